@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # "Now" for jobs that are given no other moment. It is fixed so that their results can be reproduced.
 DEFAULT_AS_OF = datetime(2026, 3, 2, tzinfo=UTC)
 
+# Models learn from the days before this one and are tested on the two weeks that remain.
+DEFAULT_HOLD_OUT_FROM = DEFAULT_AS_OF.date() - timedelta(weeks=2)
+
 
 @dataclass(frozen=True)
 class DayRange:

@@ -1,8 +1,8 @@
 """Typed access to JSON bodies through Spark's variant type.
 
-A fixed struct schema cannot tell an absent key from a null, and turns ``12`` into ``"12"``. Variants
-keep both differences: ``member`` is SQL null only for an absent key, and the ``as_*`` functions give
-null for a value of another JSON type.
+``from_json`` cannot tell an absent key from a null, and turns ``12`` into ``"12"``. Variants keep both
+differences: a variant field is SQL null only if its key is absent, and the ``as_*`` functions give null
+for a value of another JSON type.
 """
 
 from __future__ import annotations
@@ -11,28 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(text: Column) -> Column:
-    """The variant of a text that is exactly one well-formed JSON object, else null.
+def variant_fields(*names: str) -> str:
+    """The type of a struct that keeps each of the named keys as a variant."""
+    return "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">"
+
+
+def parse_object(text: Column, struct_type: str) -> Column:
+    """The declared fields of a text that is exactly one well-formed JSON object, else null.
+
+    A nested value of another shape than declared is null and leaves its neighbours intact.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
     ``[text, seal]``: the seal, a hash of the text, comes second only if nothing trails the object.
     """
     seal = F.xxhash64(text).cast("string")
-    wrapped = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    sealed = F.filter(
-        F.array(F.try_parse_json(wrapped)), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal
-    )
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
-
-
-def member(value: Column, path: str) -> Column:
-    """The variant under a path such as ``geometry.coordinates[0]``; SQL null if there is none."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == seal)
+    return F.try_variant_get(F.get(sealed, 0), "$[0]", struct_type)
 
 
 def as_text(value: Column) -> Column:
-    """The text of a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The text of a JSON string. No other JSON type can be cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_number(value: Column, sql_type: str = "double") -> Column:
@@ -40,9 +40,14 @@ def as_number(value: Column, sql_type: str = "double") -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
 
 
-def as_list(value: Column) -> Column:
-    """The elements of a JSON list, as variants."""
-    return value.try_cast("array<variant>")
+def as_texts(value: Column) -> Column:
+    """The elements of a JSON list, null where they are not strings."""
+    return value.try_cast("array<binary>").cast("array<string>")
+
+
+def list_length(value: Column) -> Column:
+    """The length of a JSON list."""
+    return F.array_size(value.try_cast("array<binary>"))
 
 
 def if_absent(value: Column, default: Column | str | float, otherwise: Column) -> Column:

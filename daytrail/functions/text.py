@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,8 @@ def base64_text(encoded: Column) -> Column:
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return F.array(*map(F.lit, texts))

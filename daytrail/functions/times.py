@@ -25,8 +25,8 @@ _PHONE_TIME = r"[A-Z][a-z]{2} \d\d?, (?!0000)\d{4} at (?:0?[1-9]|1[0-2]):[0-5]\d
 
 
 def _shaped(text: Column, shape: str, ignored_suffix: str = "") -> Column:
-    """The text if all of it has the shape, else an empty text, which no parser accepts."""
-    return F.regexp_extract(text, rf"\A({shape}){ignored_suffix}\z", 1)
+    """The text, less its suffix, if all of it has the shape."""
+    return F.nullif(F.regexp_extract(text, rf"\A({shape}){ignored_suffix}\z", 1), F.lit(""))
 
 
 def iso_instant(text: Column) -> Column:

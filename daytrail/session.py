@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -90,10 +90,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    Once one fails, those that have not begun are dropped, and its error is raised when the others have ended.
+    """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
-            return [future.result() for future in futures]
+            wait(futures, return_when=FIRST_EXCEPTION)
         finally:
             pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]

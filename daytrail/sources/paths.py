@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -83,6 +84,10 @@ class OwnFolder:
         """Where the folder is."""
         return self.parent / self.name
 
+    def subfolders(self, patterns: Sequence[str]) -> list[OwnFolder]:
+        """What has been written below this folder, with one name pattern per level; itself for no levels."""
+        return [OwnFolder(self.parent, name) for name in self.parent.glob("/".join([self.name, *patterns]))]
+
     def delete(self) -> None:
         """Remove the folder with everything in it."""
         path = self.path
