@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daytrail.functions.text import text_array
+
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 
 
@@ -42,12 +44,13 @@ def unwrap_form_data(lines: Column, header_start: str, boundary_start: str) -> C
     return F.slice(lines, first, F.greatest(last - first + 1, F.lit(0)))
 
 
-def snake_case(header_cell: Column) -> Column:
-    """A header cell as a column name: ``Heart Rate [Avg] (bpm)`` gives ``heart_rate_avg_bpm``."""
-    return F.btrim(F.regexp_replace(F.lower(header_cell), r"[ ()/\-\[\]_]+", "_"), F.lit("_"))
-
+def column_names(header: Column, new_names: Mapping[str, str], ignored: str = "") -> Column:
+    """A header's cells as column names: ``Heart Rate [Avg] (bpm)`` gives ``heart_rate_avg_bpm``.
 
-def renamed(name: Column, new_names: Mapping[str, str]) -> Column:
-    """The new name where one is listed, else the name itself."""
-    lookup = F.create_map(*[F.lit(text) for pair in new_names.items() for text in pair])
-    return F.coalesce(F.try_element_at(lookup, name), name)
+    The ``ignored`` text is dropped first, and ``new_names`` replace some of the results. Cells hold no line
+    breaks, so the whole header is converted at once, with one cell per line.
+    """
+    lowered = F.lower(F.replace(F.array_join(header, "\n"), F.lit(ignored)))
+    joined = F.regexp_replace(F.regexp_replace(lowered, r"[ ()/\-\[\]_]+", "_"), r"(?md)^_|_$", "")
+    renaming = F.map_from_arrays(text_array(new_names), text_array(new_names.values()))
+    return F.transform(F.split(joined, "\n"), lambda name: F.coalesce(F.try_element_at(renaming, name), name))

@@ -35,9 +35,14 @@ def as_text(value: Column) -> Column:
     return value.try_cast("binary").cast("string")
 
 
-def as_number(value: Column, sql_type: str = "double") -> Column:
-    """The value of a JSON number. An integer type truncates it toward zero."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(sql_type))
+def as_number(value: Column) -> Column:
+    """The value of a JSON number. No other JSON type is written in a way that reads as one."""
+    return F.to_json(value).try_cast("double")
+
+
+def as_whole_number(value: Column) -> Column:
+    """The value of a JSON number, truncated toward zero."""
+    return as_number(value).try_cast("bigint")
 
 
 def as_texts(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -38,11 +39,16 @@ def base64_text(encoded: Column) -> Column:
     return F.try_validate_utf8(F.unbase64(F.when(well_formed, encoded)).cast("string"))
 
 
+def unbroken_base64(content: Column) -> Column:
+    """Standard base64 of text or bytes, without the line breaks that Spark puts into it."""
+    return F.replace(F.base64(content), F.lit("\r\n"))
+
+
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
 def text_array(texts: Iterable[str]) -> Column:
-    """A constant array of texts."""
-    return F.array(*map(F.lit, texts))
+    """A constant array of texts, handed to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

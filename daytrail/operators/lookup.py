@@ -12,10 +12,6 @@ class DuplicateKeyError(ValueError):
     """Rows that must be unique by a key are not."""
 
 
-class MissingMatchError(LookupError):
-    """Rows that must all have a match in a lookup table do not."""
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", only_if: Column | None = None
 ) -> DataFrame:
@@ -35,9 +31,3 @@ def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
     repeated = rows.groupBy(*key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
     if example := repeated.select(*key).first():
         raise DuplicateKeyError(f"{what} holds the key {example.asDict()} more than once.")
-
-
-def require_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], what: str) -> None:
-    """Fail, naming an example, if a key of ``rows`` is not in ``table``."""
-    if example := rows.select(*key).distinct().join(table, list(key), "left_anti").first():
-        raise MissingMatchError(f"{what} has no entry for {example.asDict()}.")

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytrail.functions.times import MICROS_PER_SECOND, time_bucket
+from daytrail.operators.lookup import lookup
 from daytrail.session import checkpointed
 
 # A bucket is this many times as long as the greatest gap, so one row in so many is copied to a neighbour.
-GAPS_PER_BUCKET = 8
+GAPS_PER_BUCKET = 4
 
 
 def with_previous(
@@ -30,13 +31,26 @@ def with_next(rows: DataFrame, key: Sequence[str], time: str, columns: Sequence[
     return _with_adjacent(rows, key, time, columns, max_gap_s, "next", -1).drop("_bucket")
 
 
+def with_session_start(rows: DataFrame, key: Sequence[str], time: str, max_gap_s: int) -> DataFrame:
+    """Cut each key's rows into sessions at gaps of more than ``max_gap_s``, and add ``session_start``.
+
+    No session can end inside a bucket that is as long as the gap. So the rows themselves are never sorted:
+    only the first and last time of each bucket are, which the calendar bounds. Keys must not be null.
+    """
+    rows = checkpointed(rows.withColumn("_bucket", time_bucket(time, max_gap_s)))
+    by_bucket = Window.partitionBy(*key).orderBy("_bucket")
+    pause = F.unix_micros("earliest") - F.unix_micros(F.lag("latest").over(by_bucket))
+    starts = (
+        rows.groupBy(*key, "_bucket")
+        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+        .withColumn("start", F.when(pause <= max_gap_s * MICROS_PER_SECOND, None).otherwise(F.col("earliest")))
+        .select(*key, "_bucket", F.max("start").over(by_bucket).alias("session_start"))
+    )
+    return lookup(rows, starts, [*key, "_bucket"]).drop("_bucket")
+
+
 def with_run_start(
-    rows: DataFrame,
-    key: Sequence[str],
-    time: str,
-    max_gap_s: int,
-    compared: Sequence[str] = (),
-    breaks_run: Column | None = None,
+    rows: DataFrame, key: Sequence[str], time: str, max_gap_s: int, compared: Sequence[str], breaks_run: Column
 ) -> DataFrame:
     """Cut each key's rows into runs, and add ``run_start``, the time at which a row's run began.
 
@@ -45,9 +59,7 @@ def with_run_start(
     length: one that is open at the start of a bucket is found in a table with one row per key and bucket.
     Keys must not be null.
     """
-    starts_run = F.col("previous").isNull()
-    if breaks_run is not None:
-        starts_run |= breaks_run
+    starts_run = F.col("previous").isNull() | breaks_run
     in_bucket = Window.partitionBy(*key, "_bucket").orderBy(time)
     marked = checkpointed(
         _with_adjacent(rows, key, time, compared, max_gap_s, "previous", 1)

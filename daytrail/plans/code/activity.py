@@ -1,15 +1,16 @@
-"""Weekly activity per repository."""
+"""Activity and growth per repository."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytrail.functions.times import week_start
-from daytrail.operators.ranking import keep_first
+from daytrail.operators.ranking import keep_first, keep_latest
+from daytrail.plans.code.bronze import successful_lookups
 from daytrail.plans.code.silver import CODE_ACTIVITY, PULL_REQUEST, PUSH
 from daytrail.session import checkpointed
-from daytrail.sources.feeds import Feeds
+from daytrail.sources.feeds import CODE_LOOKUPS, Feeds
 
 
 def weekly_activity(events: DataFrame) -> DataFrame:
@@ -35,6 +36,31 @@ def weekly_activity(events: DataFrame) -> DataFrame:
     return activity.join(commits, group, "left").fillna(0)
 
 
+def growth(lookups: DataFrame) -> DataFrame:
+    """Each repository's stars and forks at its last plausible lookup of a day, and the gains since the one before."""
+    answers = (
+        successful_lookups(lookups, "repository")
+        .select("repository", F.to_date("fetched_at").alias("fetch_date"), "fetched_at", "lookup_id", "repo_stats.*")
+        .where("repository != '' and stargazers_count >= 0 and forks_count >= 0")
+    )
+    by_day = Window.partitionBy("repository").orderBy("fetch_date")
+    stars, forks = F.col("stargazers_count"), F.col("forks_count")
+    return keep_latest(answers, ["repository", "fetch_date"], ["fetched_at", "lookup_id"]).select(
+        "repository",
+        "fetch_date",
+        stars.alias("stars"),
+        forks.alias("forks"),
+        (stars - F.lag(stars).over(by_day)).alias("stars_gained"),
+        (forks - F.lag(forks).over(by_day)).alias("forks_gained"),
+        F.datediff("fetch_date", F.lag("fetch_date").over(by_day)).alias("days_covered"),
+    )
+
+
 def code_activity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much happened in each repository per week and kind of branch."""
     return weekly_activity(checkpointed(CODE_ACTIVITY.compute(Feeds(spark, data_dir))))
+
+
+def repository_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars and forks that each repository gained between its nightly statistics."""
+    return growth(Feeds(spark, data_dir).read(CODE_LOOKUPS))

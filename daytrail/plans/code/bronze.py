@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,10 @@ def store_daily_events(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> i
     return stored
 
 
-def store_repository_statistics(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> int:
-    """Store the statistics of every repository that had an event on a day, and return how many are new.
+def store_repository_statistics(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> list[date]:
+    """Store the statistics of every repository that had an event on a day, and return the days that failed.
 
-    Only an answer from that day's own nightly run counts. A day on which one is missing is logged as failed.
+    Only an answer from a day's own nightly run counts. If one is missing the day fails, but keeps its others.
     """
     active = events_of_the_day(feeds.read(CODE_EVENTS, days.shifted(1)))
     active = active.select("partition_date", F.col("repo.name").alias("repository")).where("repository != ''")
@@ -93,10 +94,10 @@ def store_repository_statistics(feeds: Feeds, lake: Lake, days: DayRange = ALL_D
             lambda: failed_lookups(lake).store(failed, ["repository"], "partition_date"),
             failed.select("partition_date").distinct().collect,
         ]
-        stored, _, failed_days = run_together(lake.spark, steps)
+        failed_days = sorted(day for (day,) in run_together(lake.spark, steps)[-1])
     if failed_days:
-        logger.warning("Repository lookups failed for %s", ", ".join(sorted(str(day) for (day,) in failed_days)))
-    return stored
+        logger.warning("Repository lookups failed for %s", ", ".join(map(str, failed_days)))
+    return failed_days
 
 
 def lookup_outcomes(lake: Lake) -> DataFrame:

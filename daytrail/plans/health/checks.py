@@ -11,7 +11,7 @@ from daytrail.functions.text import text_array
 from daytrail.functions.times import day_folder
 from daytrail.operators.columns import compute_once, union_all
 from daytrail.plans.health.silver import READINGS, WORKOUTS, ExportJob
-from daytrail.plans.health.uploads import column_name, count_bad_numbers, distinct_names, open_uploads, places_of
+from daytrail.plans.health.uploads import count_bad_numbers, distinct_names, open_uploads, places_of
 from daytrail.plans.silver import ARRIVED_AT
 from daytrail.sources.feeds import HEALTH_UPLOADS, Feeds
 
@@ -25,8 +25,8 @@ def _per_data_type(names_of: Callable[[ExportJob], tuple[str, ...]]) -> Column:
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Compare each upload that has a header with its schema. Only the strict verdict minds unknown columns."""
     upload = ["request_id", "data_type"]
-    named = compute_once(open_uploads(uploads).where("header is not null"), [*upload, "lines"], names=F.col("names"))
-    placed = compute_once(named, ["*"], metric_places=places_of(_per_data_type(lambda job: job.metrics)))
+    headed = open_uploads(uploads).where("header is not null")
+    placed = compute_once(headed, ["*"], metric_places=places_of(_per_data_type(lambda job: job.metrics)))
     expected = _per_data_type(lambda job: job.expected_columns)
     findings = compute_once(
         placed,
@@ -41,13 +41,13 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
 def header_spellings(uploads: DataFrame) -> DataFrame:
     """Every header cell as it has been written, with its normalised name and who sent it when."""
+    spellings = F.array_distinct(F.arrays_zip("header", "names"))
     return (
         open_uploads(uploads)
-        .select("data_type", "user_id", "received_at", F.explode(F.array_distinct("header")).alias("raw_name"))
+        .select("data_type", "user_id", "received_at", F.inline(spellings).alias("raw_name", "column_name"))
         .where(F.col("raw_name") != "")
-        .groupBy("data_type", "raw_name")
+        .groupBy("data_type", "raw_name", "column_name")
         .agg(
-            column_name(F.col("raw_name"), F.col("data_type")).alias("column_name"),
             F.count("*").alias("uploads"),
             F.count_distinct("user_id").alias("users"),
             F.min("received_at").alias("first_seen"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.functions.csv_text import split_cells, split_lines
-from daytrail.functions.text import base64_text
+from daytrail.functions.text import base64_text, unbroken_base64
 from daytrail.operators.columns import compute_once
 from daytrail.plans.landing import Landing
 from daytrail.sources.feeds import HEALTH_UPLOADS
@@ -47,6 +47,9 @@ class HealthLanding(Landing):
             reason.alias("reason"),
         )
 
+    def _restore_body(self, records: DataFrame) -> DataFrame:
+        return records.withColumn("body", unbroken_base64(F.col("text")))
+
 
 HEALTH_LANDING = HealthLanding()
 

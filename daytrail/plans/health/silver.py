@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,52 +116,48 @@ class ExportJob(SilverJob):
     internal_columns = (*LINEAGE, UNDECLARED)
     data_type: str
     id_column: str
-    text_columns: tuple[str, ...]
+    time_columns: Mapping[str, Callable[[Column], Column]]
+    text_columns: tuple[str, ...] = ()
     metrics: tuple[str, ...]
 
-    @abstractmethod
-    def typed(self, texts: Mapping[str, Column]) -> dict[str, Column]:
-        """The values of the ``text_columns``, given their cells."""
-
     @property
     def expected_columns(self) -> tuple[str, ...]:
         """The columns of a complete export."""
-        return (*self.text_columns, *self.metrics)
+        return (*self.metrics, *self.time_columns, *self.text_columns)
 
     def precedence(self) -> list[Column]:
         return [F.to_date(ARRIVED_AT).desc(), *(F.asc(column) for column in LINEAGE)]
 
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:
-        cells = F.col("cells")
-        texts = {name: cell_at(cells, F.col("places")[index]) for index, name in enumerate(self.expected_columns)}
-        undeclared = F.transform("undeclared_places", lambda place: cell_at(cells, place))
+        cell = {name: f"nullif(get(cells, places[{n}]), '')" for n, name in enumerate(self.expected_columns)}
+        times = {name: parse(F.expr(cell[name])) for name, parse in self.time_columns.items()}
+        undeclared = F.transform_values("undeclared_places", lambda _, place: cell_at(F.col("cells"), place))
         time = F.col(self.time_column)
-        return compute_once(self._lines(raw), ["*"], **self.typed(texts)).select(
+        return compute_once(self._lines(raw), ["*"], **times).select(
             "user_id",
-            *self.text_columns,
+            *self.time_columns,
             F.md5(F.date_format(time, "yyyy-MM-dd HH:mm:ss")).alias(self.id_column),
             time.cast("date").cast("string").alias("activity_date"),
-            *(texts[metric].cast("double").alias(metric) for metric in self.metrics),
-            F.map_from_arrays("undeclared_names", undeclared).alias(UNDECLARED),
+            *(F.expr(f"{cell[name]} as {name}") for name in self.text_columns),
+            *(F.expr(f"double({cell[name]}) as {name}") for name in self.metrics),
+            undeclared.alias(UNDECLARED),
             *lineage(self.feed, F.col("line_index") + 1, F.col("defect")),
         )
 
     def _lines(self, raw: DataFrame) -> DataFrame:
         """One row per line with its ``cells`` and its upload's layout, and one per upload with a ``defect``."""
-        opened = open_uploads(raw.where(F.col("data_type") == self.data_type))
-        upload = ["request_id", "user_id", "received_at"]
-        named = compute_once(opened, [*upload, "decodable"], names=F.col("names"), lines=F.col("lines"))
-        undeclared_names = F.array_except(distinct_names(), text_array(self.schema.columns))
+        undeclared = F.array_except(distinct_names(), text_array(self.schema.columns))
         laid_out = compute_once(
-            named,
-            ["*", undeclared_names.alias("undeclared_names")],
+            open_uploads(raw.where(F.col("data_type") == self.data_type)),
+            ["*"],
             places=places_of(text_array(self.expected_columns)),
-            metric_places=places_of(text_array(self.metrics)),
-        ).withColumn("undeclared_places", places_of(F.col("undeclared_names")))
+            undeclared_places=F.map_from_arrays(undeclared, places_of(undeclared)),
+        )
+        metric_places = F.slice("places", 1, len(self.metrics))
         defect = (
             F.when(~F.col("decodable"), "no_base64_of_utf8")
             .when(F.isnull("names"), "no_header")
-            .when(count_bad_numbers(F.col("lines"), F.col("metric_places")) > 0, "bad_number")
+            .when(count_bad_numbers(F.col("lines"), metric_places) > 0, "bad_number")
         )
         usable_lines = F.when(F.isnull("defect"), F.col("lines"))
         return (
@@ -211,12 +206,9 @@ class ReadingsJob(ExportJob):
     time_column = "date_time_pst"
     data_type = HEALTH
     id_column = "health_activity_id"
-    text_columns = ("date_time_pst",)
+    time_columns = {"date_time_pst": local_second}
     metrics = HEALTH_METRICS
 
-    def typed(self, texts: Mapping[str, Column]) -> dict[str, Column]:
-        return {"date_time_pst": local_second(texts["date_time_pst"])}
-
 
 class WorkoutsJob(ExportJob):
     """One row per user and minute in which a workout began."""
@@ -228,17 +220,10 @@ class WorkoutsJob(ExportJob):
     time_column = "start_pst"
     data_type = WORKOUT
     id_column = "workout_activity_id"
-    text_columns = ("type", "start_pst", "end_pst", "duration")
+    time_columns = {"start_pst": local_minute, "end_pst": local_minute}
+    text_columns = ("type", "duration")
     metrics = WORKOUT_METRICS
 
-    def typed(self, texts: Mapping[str, Column]) -> dict[str, Column]:
-        return {
-            "type": texts["type"],
-            "start_pst": local_minute(texts["start_pst"]),
-            "end_pst": local_minute(texts["end_pst"]),
-            "duration": texts["duration"],
-        }
-
 
 READINGS = ReadingsJob()
 WORKOUTS = WorkoutsJob()

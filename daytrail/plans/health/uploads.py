@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytrail.functions.csv_text import first_match, renamed, snake_case, split_cells, split_lines, unwrap_form_data
+from daytrail.functions.csv_text import column_names, first_match, split_cells, split_lines, unwrap_form_data
 from daytrail.functions.text import DECIMAL_NUMBER, base64_text, non_empty
 from daytrail.operators.columns import compute_once
 from daytrail.sources.feeds import HEALTH_UPLOADS, Feeds
@@ -24,10 +24,10 @@ HEALTH_TIME_COLUMN_NAMES = {**TIME_COLUMN_NAMES, "date_time": "date_time_pst"}
 _UPLOAD = ("request_id", "user_id", "received_at", "data_type")
 
 
-def column_name(header_cell: Column, data_type: Column) -> Column:
-    """The normalised name of a header cell. Health exports also lose their degree signs."""
-    health_name = renamed(snake_case(F.replace(header_cell, F.lit("º"))), HEALTH_TIME_COLUMN_NAMES)
-    return F.when(data_type == HEALTH, health_name).otherwise(renamed(snake_case(header_cell), TIME_COLUMN_NAMES))
+def _normalised(header: Column) -> Column:
+    """Health exports also lose their degree signs."""
+    health_names = column_names(header, HEALTH_TIME_COLUMN_NAMES, ignored="º")
+    return F.when(F.col("data_type") == HEALTH, health_names).otherwise(column_names(header, TIME_COLUMN_NAMES))
 
 
 def open_uploads(uploads: DataFrame) -> DataFrame:
@@ -41,12 +41,12 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     decoded = compute_once(known, _UPLOAD, all_lines=split_lines(base64_text(F.col("body"))))
     unwrapped = compute_once(decoded, _UPLOAD, kept=unwrap_form_data(F.col("all_lines"), HEADER_START, BOUNDARY_START))
     located = compute_once(unwrapped, ["*"], header_no=F.nullifzero(first_match(F.col("kept"), r"\S")))
-    headed = compute_once(located, ["*"], header=split_cells(F.try_element_at("kept", "header_no")))
-    return headed.select(
+    header = split_cells(F.try_element_at("kept", "header_no"))
+    return compute_once(located, ["*"], header=header, names=_normalised(header)).select(
         *_UPLOAD,
         F.isnotnull("kept").alias("decodable"),
         "header",
-        F.transform("header", lambda cell: column_name(cell, F.col("data_type"))).alias("names"),
+        "names",
         F.transform(F.slice("kept", F.col("header_no") + 1, F.size("kept")), split_cells).alias("lines"),
     )
 
@@ -77,14 +77,12 @@ def count_bad_numbers(lines: Column, places: Column) -> Column:
 
 def long_form(uploads: DataFrame) -> DataFrame:
     """One row per non-empty cell of every readable upload. Of equally named columns the leftmost counts."""
-    opened = open_uploads(uploads).where("header is not null")
-    named = compute_once(opened, [*_UPLOAD, "lines"], names=F.col("names"))
-    placed = compute_once(named, ["*"], column_name=distinct_names(), place=places_of(distinct_names()))
+    columns = F.map_from_arrays(distinct_names(), places_of(distinct_names()))
     return (
-        placed.select(*_UPLOAD, F.arrays_zip("column_name", "place").alias("columns"), "lines")
+        compute_once(open_uploads(uploads), [*_UPLOAD, "lines"], columns=columns)
         .select(*_UPLOAD, "columns", F.posexplode_outer("lines").alias("line_index", "cells"))
-        .select(*_UPLOAD, (F.col("line_index") + 1).alias("line_no"), "cells", F.inline_outer("columns"))
-        .withColumn("value", cell_at(F.col("cells"), F.col("place")))
+        .select("*", F.explode_outer("columns").alias("column_name", "place"))
+        .withColumns({"line_no": F.col("line_index") + 1, "value": cell_at(F.col("cells"), F.col("place"))})
         .where("value is not null")
         .select("request_id", "line_no", "column_name", "user_id", "data_type", "value")
     )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from daytrail.days import ALL_DAYS, DayRange
 from daytrail.operators.columns import union_all
 from daytrail.session import cached, run_together
 from daytrail.sources.day_folders import DayFolders
@@ -55,6 +58,14 @@ class Landing(ABC):
             ]
             return LandingReport(*run_together(lake.spark, writes))
 
+    def requests(self, lake: Lake, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The stored requests in the folders of some days, as rows of the feed again."""
+        return self._restore_body(self.stored(lake).read(days)).to(StructType.fromDDL(self.feed.schema))
+
+    def feeding(self, feeds: Feeds, lake: Lake) -> Feeds:
+        """The same inputs, with this feed read from its landed folders, for the silver jobs to build on."""
+        return feeds.reading(self.feed, partial(self.requests, lake))
+
     def receipts(self, lake: Lake) -> DataFrame:
         """Every request in the lake with its ``status`` and, if it was stored, its ``folder`` and record."""
         stored = self.stored(lake).read().withColumn("status", F.lit("stored"))
@@ -68,3 +79,6 @@ class Landing(ABC):
         lake = Lake.scratch(spark, self.name)
         self.land(Feeds(spark, data_dir).read_for_parsing(self.feed), lake)
         return self.receipts(lake)
+
+    def _restore_body(self, records: DataFrame) -> DataFrame:
+        return records

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytrail.days import ALL_DAYS, DayRange
 from daytrail.functions.geo import on_globe
 from daytrail.functions.json_values import as_number, as_text, as_texts, if_absent, parse_object, variant_fields
 from daytrail.functions.times import iso_instant
@@ -71,9 +72,9 @@ def _reading(name: str) -> Column:
     return if_absent(value, UNKNOWN_VALUES[name], typed) if name in UNKNOWN_VALUES else typed
 
 
-def features(feeds: Feeds) -> DataFrame:
-    """Every reported point that has valid coordinates, repeats included."""
-    elements = batch_elements(feeds.read_for_parsing(LOCATION_BATCHES))
+def features(feeds: Feeds, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Every point with valid coordinates that arrived on some days, repeats included."""
+    elements = batch_elements(feeds.read_for_parsing(LOCATION_BATCHES, days))
     return elements.where("defect is null").select(
         "request_id",
         "position",

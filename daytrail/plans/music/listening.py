@@ -10,7 +10,7 @@ from daytrail.functions.times import week_start
 from daytrail.operators.history import END, START, valid_on
 from daytrail.operators.lookup import lookup
 from daytrail.operators.ranking import top_per_key
-from daytrail.operators.sequences import with_run_start
+from daytrail.operators.sequences import with_session_start
 from daytrail.plans.music.artists import ARTIST_HISTORY
 from daytrail.plans.music.plays import ARTIST_IDS, PLAYS
 from daytrail.sources.feeds import PLAY_FETCHES, Feeds
@@ -67,8 +67,9 @@ def top_artists(plays: DataFrame, count: int = TOP_ARTISTS) -> DataFrame:
 
 def sessions(plays: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """One row per run of a user's plays with no pause longer than ``gap_s``."""
-    runs = with_run_start(plays.select("user_id", "played_at", "song_id", "duration_ms"), ["user_id"], "played_at", gap_s)
-    return runs.groupBy("user_id", F.col("run_start").alias("first_played_at")).agg(
+    plays = plays.select("user_id", "played_at", "song_id", "duration_ms")
+    in_sessions = with_session_start(plays, ["user_id"], "played_at", gap_s)
+    return in_sessions.groupBy("user_id", F.col("session_start").alias("first_played_at")).agg(
         F.max("played_at").alias("last_played_at"),
         F.count("*").alias("plays"),
         F.count_distinct("song_id").alias("songs"),

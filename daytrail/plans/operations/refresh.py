@@ -16,33 +16,14 @@ from pyspark.sql import functions as F
 from daytrail.days import DayRange
 from daytrail.operators.columns import union_all
 from daytrail.plans.archive import archive, from_archive
-from daytrail.plans.code.silver import CODE_ACTIVITY
-from daytrail.plans.console.silver import GAME_PROFILES, GAME_TOTALS
-from daytrail.plans.health.silver import READINGS, WORKOUTS
-from daytrail.plans.location.silver import POINTS
-from daytrail.plans.music.artists import ARTIST_HISTORY
-from daytrail.plans.music.plays import PLAYS
+from daytrail.plans.jobs import SILVER_JOBS
 from daytrail.plans.operations.environment import Environment
-from daytrail.plans.screen.silver import DESKTOP_APPS, PHONE_DAYS
 from daytrail.plans.silver import SilverJob
 from daytrail.session import run_together
 from daytrail.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
-SILVER_JOBS = (
-    POINTS,
-    READINGS,
-    WORKOUTS,
-    PHONE_DAYS,
-    DESKTOP_APPS,
-    GAME_TOTALS,
-    GAME_PROFILES,
-    ARTIST_HISTORY,
-    PLAYS,
-    CODE_ACTIVITY,
-)
-
 SUCCESS = "success"
 ERROR = "error"
 

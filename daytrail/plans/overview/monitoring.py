@@ -1,16 +1,22 @@
-"""Reports for those who run the jobs: which sources have gone quiet, and how much arrives twice."""
+"""Reports for those who run the jobs: which sources have gone quiet, and what arrives twice, late or broken."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
 from daytrail.operators.columns import union_all
+from daytrail.plans.code.silver import CODE_ACTIVITY
 from daytrail.plans.console.silver import GAME_PROFILES, GAME_TOTALS
+from daytrail.plans.health.silver import READINGS, WORKOUTS
+from daytrail.plans.jobs import SILVER_JOBS
 from daytrail.plans.location.silver import POINTS
 from daytrail.plans.music.plays import PLAYS
-from daytrail.plans.silver import SilverJob
+from daytrail.plans.screen.silver import DESKTOP_APPS, PHONE_DAYS
+from daytrail.plans.silver import ARRIVED_AT, SilverJob
 from daytrail.sources.feeds import (
     CODE_EVENTS,
     CONSOLE_FETCHES,
@@ -67,6 +73,27 @@ def duplicates_per_day(job: SilverJob, feeds: Feeds) -> DataFrame:
     )
 
 
+def rejections_per_day(job: SilverJob, feeds: Feeds) -> DataFrame:
+    """How many records a job quarantines per arrival day and reason, and from how many raw rows they come."""
+    cases = job.rejections(feeds).withColumn("reason", F.explode("reasons"))
+    return cases.groupBy(F.lit(job.name).alias("table_name"), "arrival_date", "reason").agg(
+        F.count("*").alias("records"), F.count_distinct("record_id").alias("raw_rows")
+    )
+
+
+def delays(jobs: Sequence[SilverJob], feeds: Feeds) -> DataFrame:
+    """Per job, the valid rows by the days from their own day to their arrival, and the share in by then."""
+    rows = union_all(
+        job.valid_rows(feeds).select(
+            F.lit(job.name).alias("table_name"), F.datediff(ARRIVED_AT, F.to_date(job.day_column)).alias("days_late")
+        )
+        for job in jobs
+    )
+    table = Window.partitionBy("table_name")
+    share = F.sum("records").over(table.orderBy("days_late")) / F.sum("records").over(table)
+    return rows.groupBy("table_name", "days_late").agg(F.count("*").alias("records")).withColumn("share_arrived", share)
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each user's data last arrived from each source, and how many of the last 30 days are missing."""
     return freshness(Feeds(spark, data_dir))
@@ -76,3 +103,15 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicates that the jobs for points, plays, game totals and game profiles remove per day."""
     feeds = Feeds(spark, data_dir)
     return union_all(duplicates_per_day(job, feeds) for job in (POINTS, PLAYS, GAME_TOTALS, GAME_PROFILES))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each silver job turns records away, per arrival day, to notice when a source starts to misbehave."""
+    feeds = Feeds(spark, data_dir)
+    return union_all(rejections_per_day(job, feeds) for job in SILVER_JOBS)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late records reach the tables that are dated by content, which tells when a day can be trusted."""
+    jobs = (POINTS, PLAYS, CODE_ACTIVITY, PHONE_DAYS, DESKTOP_APPS, READINGS, WORKOUTS)
+    return delays(jobs, Feeds(spark, data_dir))

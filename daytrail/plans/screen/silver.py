@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytrail.functions.json_values import as_number, as_text, if_absent
+from daytrail.functions.json_values import as_text, as_whole_number, if_absent
 from daytrail.functions.text import hash_key, non_empty, whole_number
 from daytrail.functions.times import iso_date
 from daytrail.operators.columns import compute_once
@@ -78,7 +78,7 @@ class PhoneScreenJob(ScreenTimeJob):
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:
         day = F.when(F.isnull("stated_day"), F.to_date("updated_at")).otherwise(iso_date(F.col("stated_day")))
         stated = F.col("report.usage_seconds")
-        seconds = if_absent(stated, 0, F.coalesce(as_number(stated, "bigint"), whole_number(F.trim(as_text(stated)))))
+        seconds = if_absent(stated, 0, F.coalesce(as_whole_number(stated), whole_number(F.trim(as_text(stated)))))
         return (
             compute_once(self.reports(raw), ["*"], usage_date=day.cast("string"), total_usage_seconds=seconds)
             .withColumn("id", hash_key("device_id", "usage_date"))
@@ -150,7 +150,7 @@ def _app_entry(app: Column, place: Column) -> Column:
     return F.struct(
         place.alias("place"),
         as_text(app["bundle_id"]).alias("bundle_id"),
-        if_absent(seconds, 0, as_number(seconds, "bigint")).alias("total_usage_seconds"),
+        if_absent(seconds, 0, as_whole_number(seconds)).alias("total_usage_seconds"),
     )
 
 

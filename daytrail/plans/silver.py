@@ -133,6 +133,10 @@ class SilverJob(ABC):
         candidates = self.candidates(feeds.read_for_parsing(self.feed) if raw is None else raw, feeds)
         return candidates.where(~self._is_rejected()).drop(DEFECT)
 
+    def rejections(self, feeds: Feeds) -> DataFrame:
+        """What a load of the whole feed would put into quarantine."""
+        return self._cases(self.candidates(feeds.read_for_parsing(self.feed), feeds).where(self._is_rejected()))
+
     def winners(self, feeds: Feeds) -> DataFrame:
         """The valid candidate that is kept for each key."""
         return keep_first(self.valid_rows(feeds), self.key, self.precedence())
@@ -190,17 +194,20 @@ class SilverJob(ABC):
     def _is_rejected(self) -> Column:
         return F.col(DEFECT).isNotNull() | breaks_any(self.rules)
 
-    def _quarantine(self, rejected: DataFrame, lake: Lake) -> None:
+    def _cases(self, rejected: DataFrame) -> DataFrame:
+        """Rejected candidates as rows of a quarantine table. Copies of one raw row count once."""
         content = [column for column in rejected.columns if column not in (*LINEAGE, DEFECT)]
-        cases = rejected.select(
+        return rejected.select(
             F.to_date(ARRIVED_AT).alias("arrival_date"),
             F.col(RECORD_ID).alias("record_id"),
             F.col(POSITION).alias("position"),
             F.when(F.col(DEFECT).isNull(), reasons(self.rules)).otherwise(F.array(DEFECT)).alias("reasons"),
             F.to_json(F.struct(*content)).alias("content"),
-        )
+        ).distinct()
+
+    def _quarantine(self, rejected: DataFrame, lake: Lake) -> None:
         table = lake.register(f"quarantine/{self.name}")
-        insert_missing(table, cases.distinct(), ["record_id", "position"], ["arrival_date"])
+        insert_missing(table, self._cases(rejected), ["record_id", "position"], ["arrival_date"])
 
 
 def load_history(lake: Lake) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.functions.sketches import distinct_sketch, union_estimate
-from daytrail.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from daytrail.functions.times import SECONDS_PER_DAY
 from daytrail.operators.intervals import merge_overlaps
 from daytrail.plans.usage.sessions import app_sessions, lasting_app_sessions, log_instant
 from daytrail.sources.feeds import USAGE_SESSIONS, Feeds
 
 TRAILING_DAYS = 7
+_SLICE_S = 900
 
 
 def active_time_per_day(sessions: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def active_time_per_day(sessions: DataFrame) -> DataFrame:
     )
     length = F.col("end_s") - F.col("start_s")
     return (
-        merge_overlaps(pieces, ["user_id", "day"], "start_s", "end_s", slice_width=SECONDS_PER_HOUR)
+        merge_overlaps(pieces, ["user_id", "day"], "start_s", "end_s", _SLICE_S)
         .groupBy("user_id", "day")
         .agg(
             F.sum("summed_length").alias("logged_seconds"),

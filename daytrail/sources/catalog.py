@@ -125,13 +125,18 @@ class Catalog:
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV or Parquet by the path's suffix, in any case, or else a stored table."""
+    """Read CSV or Parquet by the path's suffix, in any case, or else a stored table.
+
+    A Delta table is recognised too; reading it needs Delta Lake on the class path.
+    """
     location = StoragePath(spark, path)
     match _suffix_format(location):
         case "csv":
             return _read_csv(location)
         case "parquet":
             return spark.read.parquet(path)
+    if (location / "_delta_log").exists():
+        return spark.read.load(path, "delta")
     table = Table(spark, path)
     if not table.exists():
         raise ValueError(f"The format of {path} is unknown: it is neither CSV, Parquet nor a stored table.")

@@ -6,15 +6,14 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DayRange
 from daytrail.functions.times import ISO_MICROS_FORMAT, day_folder
-from daytrail.session import cached
 from daytrail.sources.paths import StoragePath
-from daytrail.sources.table import balanced, no_rows, partitions_in, write_counted
+from daytrail.sources.table import Partition, balanced, no_rows, partitions_in, write_counted
 
 _DAY_FOLDER = re.compile(r"(?:^|[=/])(\d{4})_(\d\d)_(\d\d)$")
 _SAFE_KIND = r"\A[A-Za-z0-9_-]{1,64}\z"
@@ -46,22 +45,18 @@ class DayFolders:
     def store(self, records: DataFrame, key: Sequence[str], day: Column | str, kind: Column | None = None) -> int:
         """Write the records that are not stored yet, and return their number.
 
-        A kind that is no safe folder name is filed under ``other``.
+        A kind that is no safe folder name is filed under ``other``. Once the data set has folders,
+        ``records`` are read twice, so costly ones should be cached.
         """
         placement = [day_folder(day).alias("folder")]
         if kind is not None:
             placement.append(F.when(kind.rlike(_SAFE_KIND), kind).otherwise("other").alias("kind"))
         placed = records.select(*self.schema.names, *placement)
-        existing = self._folders()
-        if not existing:
-            return self._write(placed)
-        with cached(placed):
-            touched = {
-                "/".join(f"{level}={value}" for level, value in zip(self.levels, partition, strict=True))
-                for partition in partitions_in(placed, self.levels)
-            }
-            stored = self._read(sorted(touched.intersection(existing)))
-            return self._write(placed.join(stored, [*self.levels, *key], "left_anti"))
+        if existing := self._folders():
+            touched = {self._folder_of(partition) for partition in partitions_in(placed, self.levels)}
+            placed = placed.join(self._read(sorted(touched.intersection(existing))), [*self.levels, *key], "left_anti")
+        rows = balanced(placed, self.levels)
+        return write_counted(rows, "json", str(self.path), self.levels, timestampFormat=ISO_MICROS_FORMAT)
 
     def read(self, days: DayRange = ALL_DAYS, kind: str = "*") -> DataFrame:
         """The stored records of some days, with the name of their ``folder``. No folders give no rows."""
@@ -91,7 +86,10 @@ class DayFolders:
         pattern = f"kind={kind}/folder=*" if "kind" in self.levels else "folder=*"
         return [folder for folder in self.path.glob(pattern) if folder_day(folder)]
 
-    def _json_reader(self, **options: str):
+    def _folder_of(self, partition: Partition) -> str:
+        return "/".join(f"{level}={value}" for level, value in zip(self.levels, partition, strict=True))
+
+    def _json_reader(self, **options: str) -> DataFrameReader:
         return self.spark.read.format("json").schema(self.schema).options(**_READ_OPTIONS, **options)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -102,7 +100,3 @@ class DayFolders:
             return no_rows(self.spark, schema)
         reader = self._json_reader(basePath=str(self.path)).schema(schema)
         return reader.load([str(self.path / folder) for folder in folders])
-
-    def _write(self, placed: DataFrame) -> int:
-        rows = balanced(placed, self.levels)
-        return write_counted(rows, "json", str(self.path), self.levels, timestampFormat=ISO_MICROS_FORMAT)

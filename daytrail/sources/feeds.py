@@ -28,6 +28,10 @@ class Feed:
     arrival: str | None
     schema: str
 
+    def arrived_on(self, rows: DataFrame, days: DayRange) -> DataFrame:
+        """Those of the feed's rows that came on some days. A feed without arrivals is always whole."""
+        return rows if self.arrival is None or days == ALL_DAYS else rows.where(days.covers(F.col(self.arrival)))
+
 
 LOCATION_BATCHES = Feed(
     name="location_batches",
@@ -223,17 +227,16 @@ class Feeds:
         """The rows of a feed that arrived on the given days, in its declared schema."""
         if feed in self.readers:
             return self.readers[feed](days)
-        rows = self.spark.read.schema(feed.schema).parquet(str(self.path(feed)))
-        return rows if feed.arrival is None or days == ALL_DAYS else rows.where(days.covers(F.col(feed.arrival)))
+        return feed.arrived_on(self.spark.read.schema(feed.schema).parquet(str(self.path(feed))), days)
 
     def read_for_parsing(self, feed: Feed, days: DayRange = ALL_DAYS) -> DataFrame:
         """Like ``read``, but a small feed of request bodies is spread out so that all cores parse it."""
         rows = self.read(feed, days)
         return rows if feed in self.readers else self._spread(feed, rows)
 
-    def read_as_stored(self, feed: Feed) -> DataFrame:
-        """A feed in the schema of its files, for jobs that inspect that schema."""
-        return self.spark.read.parquet(str(self.path(feed)))
+    def read_as_stored(self, feed: Feed, days: DayRange = ALL_DAYS) -> DataFrame:
+        """Like ``read``, but in the schema of the feed's files, for jobs that check that schema."""
+        return feed.arrived_on(self.spark.read.parquet(str(self.path(feed))), days)
 
     def stream(self, feed: Feed, options: Mapping[str, str] | None = None) -> DataFrame:
         """A feed as a stream of the files that appear in it."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DayRange
+from daytrail.functions.text import unbroken_base64
 from daytrail.functions.times import DAY_FOLDER_FORMAT
 from daytrail.sources.day_folders import folder_day
 from daytrail.sources.paths import StoragePath
@@ -42,7 +43,7 @@ class RequestFiles:
 
     def csv(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """Health uploads, one per ``.csv`` file. The folder above the day's names the data type."""
-        body = F.regexp_replace(F.base64("content"), r"\s", "").alias("body")
+        body = unbroken_base64(F.col("content")).alias("body")
         data_type = F.col("kind").alias("data_type")
         return self._files("*.csv", days).select("request_id", "user_id", "received_at", data_type, body)
 

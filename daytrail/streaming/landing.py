@@ -9,22 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daytrail.operators.columns import union_all
-from daytrail.plans.health.landing import HEALTH_LANDING
-from daytrail.plans.location.landing import LOCATION_LANDING
-from daytrail.plans.screen.landing import SCREEN_TIME_LANDING
+from daytrail.plans.jobs import LANDINGS
+from daytrail.plans.landing import Landing
 from daytrail.sources.feeds import Feeds
 from daytrail.sources.lake import Lake
 from daytrail.streaming.runner import CATCH_UP, Pace, run_to_end, start_batches
 
-LANDINGS = (LOCATION_LANDING, SCREEN_TIME_LANDING, HEALTH_LANDING)
 
-
-def start_landing(feeds: Feeds, lake: Lake, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
-    """Start one stream per kind of request."""
-    return [
-        start_batches(landing.name, feeds, landing.feed, partial(landing.land, lake=lake), lake, pace)
-        for landing in LANDINGS
-    ]
+def start_landing(landing: Landing, feeds: Feeds, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Start landing one kind of request."""
+    return start_batches(landing.name, feeds, landing.feed, partial(landing.land, lake=lake), lake, pace)
 
 
 def folder_counts(lake: Lake) -> DataFrame:
@@ -48,6 +42,6 @@ def folder_counts(lake: Lake) -> DataFrame:
 
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream GPS batches, screen time reports and health uploads into their folders, and count what is there."""
-    lake = Lake.scratch(spark, "stream_landing")
-    run_to_end(*start_landing(Feeds(spark, data_dir), lake))
+    feeds, lake = Feeds(spark, data_dir), Lake.scratch(spark, "stream_landing")
+    run_to_end(*(start_landing(landing, feeds, lake) for landing in LANDINGS))
     return folder_counts(lake)

@@ -39,7 +39,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _sorted_rows(table: pa.Table, columns: list[str]) -> list[tuple[Any, ...]]:
     rows = zip(*([_plain(value) for value in table[name].to_pylist()] for name in columns), strict=True)
-    return sorted(rows, key=lambda row: [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row])
+    return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
+
+
+def _sort_key(value: Any) -> tuple[str, float]:
+    return ("", value) if isinstance(value, float) and not math.isnan(value) else (repr(value), 0.0)
 
 
 def _plain(value: Any) -> Any:
