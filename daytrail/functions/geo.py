@@ -104,7 +104,8 @@ class GeohashGrid:
 
 def _index(degrees: Column, span: int, cells: int) -> Column:
     """Dividing before shifting keeps a point just short of a border on its own side."""
-    return F.least(F.floor(degrees / (span / cells)) + cells // 2, F.lit(cells - 1))
+    last_of_hemisphere = F.when(degrees < 0, cells // 2 - 1).otherwise(cells - 1)
+    return F.least(F.floor(degrees / (span / cells)) + cells // 2, last_of_hemisphere)
 
 
 def _spread_bits(number: Column) -> Column:

@@ -39,7 +39,8 @@ def repository_statistics(lake: Lake) -> DayFolders:
     """The statistics of each repository, for the days on which it had events."""
     counts = ", ".join(f"{name} bigint" for name in REPOSITORY_COUNTS)
     times = "created_at string, updated_at string, fetched_at timestamp"
-    return lake.folders("bronze/code/repository_statistics", f"partition_date date, repository string, {counts}, {times}")
+    schema = f"partition_date date, repository string, {counts}, {times}"
+    return lake.folders("bronze/code/repository_statistics", schema)
 
 
 def failed_lookups(lake: Lake) -> DayFolders:

@@ -36,7 +36,8 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         bad_numbers=count_bad_numbers(F.col("lines"), F.col("metric_places")),
     )
     lenient = (F.size("missing_columns") == 0) & (F.col("bad_numbers") == 0)
-    return findings.withColumns({"passes_lenient": lenient, "passes_strict": lenient & (F.size("unknown_columns") == 0)})
+    strict = lenient & (F.size("unknown_columns") == 0)
+    return findings.withColumns({"passes_lenient": lenient, "passes_strict": strict})
 
 
 def header_spellings(uploads: DataFrame) -> DataFrame:

@@ -24,14 +24,20 @@ WORKOUT_FOREST = Forest(
 
 
 def workout_features(workouts: DataFrame) -> DataFrame:
-    """Add the model's inputs that are not metrics of the export."""
-    per_minute = F.try_divide("active_energy_kcal", workout_minutes())
-    return workouts.withColumns({"minutes": workout_minutes(), "active_kcal_per_minute": per_minute})
+    """The model's inputs for each workout, with its start and its recorded type."""
+    return workouts.select(
+        *WORKOUT_FOREST.key,
+        "start_pst",
+        "type",
+        *WORKOUT_METRICS,
+        workout_minutes().alias("minutes"),
+        F.try_divide("active_energy_kcal", workout_minutes()).alias("active_kcal_per_minute"),
+    )
 
 
 def classify_workouts(workouts: DataFrame, lake: Lake, hold_out_from: date) -> DataFrame:
     """Train and save a model on the workouts before a day, then predict and evaluate those from that day on."""
-    rows = checkpointed(workout_features(workouts).select(*WORKOUT_FOREST.key, *WORKOUT_FOREST.features, "type", "start_pst"))
+    rows = checkpointed(workout_features(workouts))
     held_out = F.col("start_pst").cast("date") >= hold_out_from
     model = WORKOUT_FOREST.train(rows.where(~held_out), lake)
     predictions = WORKOUT_FOREST.predict(model, rows.where(held_out))
@@ -48,7 +54,9 @@ def _published(predictions: DataFrame) -> DataFrame:
     return predictions.select(*WORKOUT_FOREST.key, "type", F.col("predicted").alias("predicted_type"), "confidence")
 
 
-def workout_type_classifier(spark: SparkSession, data_dir: str, hold_out_from: date = DEFAULT_HOLD_OUT_FROM) -> DataFrame:
+def workout_type_classifier(
+    spark: SparkSession, data_dir: str, hold_out_from: date = DEFAULT_HOLD_OUT_FROM
+) -> DataFrame:
     """The predicted type of every recent workout, by a model that has seen only earlier ones."""
     lake = Lake.scratch(spark, "workout_type_classifier")
     return classify_workouts(WORKOUTS.compute(Feeds(spark, data_dir)), lake, hold_out_from)

@@ -16,7 +16,7 @@ from daytrail.plans.music.plays import PLAYS
 from daytrail.session import checkpointed
 from daytrail.sources.feeds import Feeds
 
-# Exports are written in this zone all year round.
+# Exports are written in this zone, in summer too.
 EXPORT_ZONE = "-08:00"
 
 MODERATE_FROM_BPM = 110

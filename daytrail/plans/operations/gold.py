@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from daytrail.plans.code.activity import weekly_activity
 from daytrail.plans.code.silver import CODE_ACTIVITY
-from daytrail.plans.console import progress
+from daytrail.plans.console.progress import playtime_between_snapshots, trophy_gains
 from daytrail.plans.console.silver import GAME_PROFILES, GAME_TOTALS
 from daytrail.plans.health import readings, workouts
 from daytrail.plans.health.silver import READINGS, WORKOUTS
@@ -69,8 +69,8 @@ GOLD_TABLES = (
     GoldTable("music", "genre_listening_weekly", listening.genres_per_week, (PLAYS, ARTIST_HISTORY), "week_start"),
     GoldTable("music", "top_artists_weekly", listening.top_artists, (PLAYS,), "week_start"),
     GoldTable("music", "listening_sessions", listening.sessions, (PLAYS,)),
-    GoldTable("console", "console_daily_playtime", progress.playtime_between_snapshots, (GAME_TOTALS,), "processed_date"),
-    GoldTable("console", "trophy_gains_weekly", progress.trophy_gains, (GAME_PROFILES,), "week_start"),
+    GoldTable("console", "console_daily_playtime", playtime_between_snapshots, (GAME_TOTALS,), "processed_date"),
+    GoldTable("console", "trophy_gains_weekly", trophy_gains, (GAME_PROFILES,), "week_start"),
     GoldTable("code", "code_activity_weekly", weekly_activity, (CODE_ACTIVITY,), "week_start"),
     GoldTable("screen", "screen_time_daily", summaries.screen_time_per_day, (PHONE_DAYS, DESKTOP_APPS), "day"),
     GoldTable("screen", "top_apps_weekly", summaries.top_apps, (DESKTOP_APPS,), "week_start"),

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytrail.operators.columns import report_frame
+from daytrail.operators.columns import report_frame, union_all
 from daytrail.operators.lookup import lookup
 from daytrail.session import checkpointed
 from daytrail.sources.lake import Lake
-from daytrail.sources.table import Table, balanced, partition_label
+from daytrail.sources.table import Partition, Snapshot, Table, partition_label
 
 logger = logging.getLogger(__name__)
 
@@ -24,84 +25,79 @@ MIN_RETENTION_HOURS = 1
 MAX_RETENTION_HOURS = 8760
 EXPIRED_FILES_KEY = "outbox/maintenance/expired_files"
 
+Figures = dict[str, int]
+
 
 def maintained_keys(lake: Lake, layers: Collection[str] = MAINTAINED_LAYERS) -> list[str]:
     """The registered tables that have one of the layers as a whole part of their key."""
     return [key for key in lake.registered_keys() if not set(layers).isdisjoint(key.split("/"))]
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Figures:
     """Rewrite the partitions that have more files than their size calls for, and describe the table afterwards.
 
-    Old files are dealt whole to the new ones, so a large partition is rewritten by several tasks and never
-    ends up with more files. The old files stay on storage until they are vacuumed.
+    The old files stay on storage until they are vacuumed.
     """
     before = table.existing_snapshot()
-    partition = partition_label(before.partition_by).alias("_partition")
-    wanted = F.greatest(F.ceil(F.sum("length") / target_bytes), F.lit(1))
-    sizes = before.files().groupBy(partition).agg(F.count("*").alias("files"), wanted.alias("_wanted"))
-    inventory = sizes.collect()
-    crowded = [entry for entry in inventory if entry.files > entry["_wanted"]]
-
+    sizes = before.files().groupBy(partition_label(before.partition_by).alias("partition"))
+    needed = F.greatest(F.ceil(F.sum("length") / target_bytes), F.lit(1))
+    inventory = sizes.agg(F.count("*").alias("files"), needed.alias("needed")).collect()
+    crowded = [entry for entry in inventory if entry.files > entry.needed]
     if crowded:
-        rows = before.read({tuple(entry["_partition"]) for entry in crowded})
-        dealt = lookup(rows.select("*", partition, F.input_file_name().alias("_file")), sizes.drop("files"), ["_partition"])
-        tasks = sum(entry["_wanted"] for entry in crowded)
-        dealt = dealt.repartition(tasks, "_partition", F.pmod(F.xxhash64("_file"), "_wanted"))
-        table.swap(before, {tuple(entry["_partition"]) for entry in crowded}, dealt.to(rows.schema), before.partition_by)
+        _rewrite(table, before, {tuple(entry.partition): entry.needed for entry in crowded})
 
     after = table.existing_snapshot()
-    removed = sum(entry.files for entry in crowded)
-    untouched = sum(entry.files for entry in inventory) - removed
+    rows = after.read()
+    untouched_files = sum(entry.files for entry in inventory if entry.files <= entry.needed)
     return {
-        "row_count": after.read().count(),
+        "row_count": rows.count(),
         "partition_count": len(after.partitions),
-        "files_removed": removed,
-        "files_added": after.files().count() - untouched,
+        "files_removed": sum(entry.files for entry in crowded),
+        "files_added": len(rows.inputFiles()) - untouched_files,
     }
 
 
+def _rewrite(table: Table, base: Snapshot, file_counts: Mapping[Partition, int]) -> None:
+    """Old files are dealt whole to the new ones, so several tasks share a large partition and none gains files."""
+    targets = [{"_partition": partition, "_files": files} for partition, files in file_counts.items()]
+    rows = base.read(file_counts).withColumns(
+        {"_partition": partition_label(base.partition_by), "_old_file": F.xxhash64(F.input_file_name())}
+    )
+    rows = lookup(rows, report_frame(table.spark, targets, "_partition array<string>, _files int"), ["_partition"])
+    dealt = rows.repartition(sum(file_counts.values()), "_partition", F.pmod("_old_file", "_files"))
+    table.swap(base, file_counts, dealt.to(base.schema), base.partition_by)
+
+
 def expired_files(table: Table, cutoff: datetime) -> DataFrame:
     """The files that the table has not used since ``cutoff``: replaced ones, and remains of failed writes."""
-    snapshot = table.existing_snapshot()
-    files = table.spark.read.load(str(table.data), "binaryFile", recursiveFileLookup=True)
-    files = files.withColumn("folder", F.regexp_extract("path", r".*/data/(_write=.*)/[^/]+\z", 1))
-    history = table.history()
+    version, history = table.existing_snapshot().version, table.history()
+    live = history.where(F.col("version") >= version).select(F.explode("folders").alias("folder"))
     retired = history.select(F.explode("retired").alias("folder"), F.col("written_at").alias("retired_at"))
-    live = history.where(F.col("version") >= snapshot.version).select(F.explode("folders").alias("folder"))
     return (
-        files.join(live, "folder", "left_anti")
+        table.all_files()
+        .join(live, "folder", "left_anti")
         .join(retired, "folder", "left")
         .select("folder", "path", "length", F.coalesce("retired_at", "modificationTime").alias("unused_since"))
         .where(F.col("unused_since") < cutoff)
     )
 
 
-def vacuum(lake: Lake, key: str, cutoff: datetime) -> dict[str, int]:
-    """Delete a table's expired files if this very run wrote them, and list all others for the storage's owner.
+def vacuum(table: Table, cutoff: datetime) -> tuple[Figures, DataFrame]:
+    """Delete the expired files that this very run wrote, and return figures and all other expired files."""
+    own_folders = [{"folder": folder.name, "own": True} for folder in table.own_folders]
+    owners = report_frame(table.spark, own_folders, "folder string, own boolean")
+    expired = checkpointed(expired_files(table, cutoff).join(owners, "folder", "left"))
 
-    A long-running process, such as a stream, thus cleans up after itself. Files of earlier runs are never
-    deleted from here; they are kept in the table ``EXPIRED_FILES_KEY``, ready for a bulk deletion.
-    """
-    table = lake.table(key)
-    own = report_frame(lake.spark, ({"folder": f.name, "own": True} for f in table.own_folders), "folder string, own boolean")
-    expired = checkpointed(expired_files(table, cutoff).join(own, "folder", "left").fillna({"own": False}))
-
-    deletable = {row.folder for row in expired.where("own").select("folder").distinct().collect()}
-    for folder in [folder for folder in table.own_folders if folder.name in deletable]:
-        folder.delete()
-        table.own_folders.remove(folder)
-
-    listing = lake.register(EXPIRED_FILES_KEY)
-    left = expired.where("not own").select(F.lit(key).alias("table_key"), "path", "length", "unused_since")
-    listed = listing.swap(listing.snapshot(), [(key,)], balanced(left, ["table_key"]), ["table_key"])
-    deleted = expired.where("own").agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
-    return {
-        "row_count": table.read().count(),
-        "files_deleted": deleted[0],
-        "bytes_deleted": deleted[1],
-        "files_listed": listed.row_count,
-    }
+    own = F.isnotnull("own")
+    tally = expired.agg(
+        F.collect_set(F.when(own, F.col("folder"))).alias("deletable"),
+        F.count_if(own).alias("files_deleted"),
+        F.zeroifnull(F.sum(F.when(own, F.col("length")))).alias("bytes_deleted"),
+        F.count_if(~own).alias("files_listed"),
+    )
+    figures = tally.first().asDict()
+    table.delete_own(set(figures.pop("deletable")))
+    return {"row_count": table.read().count(), **figures}, expired.where(~own).select("path", "length", "unused_since")
 
 
 def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -111,15 +107,30 @@ def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
 
 
 def vacuum_lake(lake: Lake, retention_hours: int = DEFAULT_RETENTION_HOURS, now: datetime | None = None) -> DataFrame:
-    """Vacuum every silver and gold table of the files unused for longer than the retention, and report per table."""
+    """Find the files that silver and gold tables have not used for the retention period, and report per table.
+
+    Those written through this ``lake`` object are deleted, so a long-running process cleans up after itself.
+    Files of earlier runs are never deleted from here. They are listed in the table ``EXPIRED_FILES_KEY``, for
+    the storage's owner to delete in bulk.
+    """
     if not MIN_RETENTION_HOURS <= retention_hours <= MAX_RETENTION_HOURS:
         raise ValueError(f"The retention must be from {MIN_RETENTION_HOURS} to {MAX_RETENTION_HOURS} hours.")
     cutoff = (now or datetime.now(UTC)) - timedelta(hours=retention_hours)
-    figures = "row_count bigint, files_deleted bigint, bytes_deleted bigint, files_listed bigint"
-    return _for_each_table(lake, lambda key: vacuum(lake, key, cutoff), figures)
+    listings = []
+
+    def vacuum_and_list(key: str) -> Figures:
+        figures, remaining = vacuum(lake.table(key), cutoff)
+        listings.append(remaining.select(F.lit(key).alias("table_key"), "*"))
+        return figures
+
+    columns = "row_count bigint, files_deleted bigint, bytes_deleted bigint, files_listed bigint"
+    report = _for_each_table(lake, vacuum_and_list, columns)
+    if listings:
+        lake.register(EXPIRED_FILES_KEY).overwrite(union_all(listings))
+    return report
 
 
-def _for_each_table(lake: Lake, maintain: Callable[[str], dict[str, int]], figures: str) -> DataFrame:
+def _for_each_table(lake: Lake, maintain: Callable[[str], Figures], figure_columns: str) -> DataFrame:
     """One table's failure is reported in its row and does not stop the others."""
 
     def outcome(key: str) -> dict[str, object]:
@@ -129,5 +140,5 @@ def _for_each_table(lake: Lake, maintain: Callable[[str], dict[str, int]], figur
             logger.warning("Maintenance of %s failed: %s", key, error)
             return {"table_key": key, "status": "error", "error": f"{type(error).__name__}: {error}"}
 
-    outcomes = [outcome(key) for key in maintained_keys(lake)]
-    return report_frame(lake.spark, outcomes, f"table_key string, status string, {figures}, error string")
+    outcomes = run_together(lake.spark, [partial(outcome, key) for key in maintained_keys(lake)])
+    return report_frame(lake.spark, outcomes, f"table_key string, status string, {figure_columns}, error string")

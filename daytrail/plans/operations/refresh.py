@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -102,7 +102,9 @@ def refresh(
     return outcomes
 
 
-def _run_jobs_of_feed(jobs: Sequence[SilverJob], environment: Environment, arrival_days: DayRange) -> Iterable[JobOutcome]:
+def _run_jobs_of_feed(
+    jobs: Sequence[SilverJob], environment: Environment, arrival_days: DayRange
+) -> Iterator[JobOutcome]:
     """Archive the jobs' common feed once, then run them one after another on the archived files."""
     feeds, lake, archived = environment.feeds, environment.lake, False
     for job in jobs:
@@ -110,7 +112,8 @@ def _run_jobs_of_feed(jobs: Sequence[SilverJob], environment: Environment, arriv
             if not archived:
                 archive(feeds, job.feed, lake, arrival_days)
                 archived = True
-            write = job.run(from_archive(feeds, job.feed, lake), lake, arrival_days.shifted(-job.arrival_lag_days)).write
+            job_days = arrival_days.shifted(-job.arrival_lag_days)
+            write = job.run(from_archive(feeds, job.feed, lake), lake, job_days).write
         except Exception as error:
             logger.exception("%s failed for %s", job.name, arrival_days)
             yield JobOutcome(job.name, ERROR, error=f"{type(error).__name__}: {error}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,17 +46,21 @@ USER_FEEDS = (
 def freshness(feeds: Feeds) -> DataFrame:
     """Per source and user: the last arrival before today, and the days of the window without any."""
     today = feeds.as_of.date()
-    before_today = DayRange(last=DayRange.before(today, 1).last)
+    before_today = DayRange(last=today - timedelta(days=1))
     arrivals = union_all(
-        feeds.read(feed, before_today).select(F.lit(feed.name).alias("source"), "user_id", F.col(feed.arrival).alias("at"))
+        feeds.read(feed, before_today).selectExpr(f"'{feed.name}' as source", "user_id", f"{feed.arrival} as arrival")
         for feed in USER_FEEDS
     )
-    days_ago = F.datediff(F.lit(today), F.to_date("at"))
+    days_ago = F.datediff(F.lit(today), F.to_date("arrival"))
     day_bit = F.when(days_ago <= FRESHNESS_WINDOW_DAYS, F.pow(F.lit(2), days_ago - 1).cast("bigint")).otherwise(0)
     gaps = F.split(F.lpad(F.bin("days_seen"), FRESHNESS_WINDOW_DAYS, "0"), "1")
     return (
         arrivals.groupBy("source", "user_id")
-        .agg(F.max("at").alias("last_arrival"), F.min(days_ago).alias("days_behind"), F.bit_or(day_bit).alias("days_seen"))
+        .agg(
+            F.max("arrival").alias("last_arrival"),
+            F.min(days_ago).alias("days_behind"),
+            F.bit_or(day_bit).alias("days_seen"),
+        )
         .withColumn("missing_days", FRESHNESS_WINDOW_DAYS - F.bit_count("days_seen"))
         .withColumn("longest_gap_days", F.length(F.array_max(gaps)))
         .drop("days_seen")

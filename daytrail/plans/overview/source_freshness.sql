@@ -10,7 +10,9 @@ WITH arrivals AS (
     )
     WHERE arrival < TIMESTAMPTZ '2026-03-02 00:00:00+00'
 ), seen AS (
-    SELECT source, user_id, max(arrival) AS last_arrival, list(DISTINCT arrival::DATE) AS days FROM arrivals GROUP BY ALL
+    SELECT source, user_id, max(arrival) AS last_arrival, list(DISTINCT arrival::DATE) AS days
+    FROM arrivals
+    GROUP BY ALL
 ), missing AS (
     SELECT source, user_id, day - (row_number() OVER (PARTITION BY source, user_id ORDER BY day))::INT AS gap
     FROM (SELECT *, DATE '2026-03-02' - unnest(range(1, 31))::INT AS day FROM seen)

@@ -11,7 +11,9 @@ WITH pieces AS (
     FROM pieces
 ), merged AS (
     SELECT user_id, day, sum(closes - opens) AS logged, max(closes) - min(opens) AS length
-    FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id, day ORDER BY opens) AS stretch FROM marked)
+    FROM (
+        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id, day ORDER BY opens) AS stretch FROM marked
+    )
     GROUP BY user_id, day, stretch
 )
 SELECT user_id, day, sum(logged) AS logged_seconds, sum(length) AS active_seconds, count(*) AS stretches,

@@ -126,6 +126,19 @@ class Table:
         """One row per write: its time, its report, the table's folders after it and those it stopped using."""
         return self.spark.read.schema(_HISTORY_SCHEMA).json(str(self.path / "_versions" / "*.json"))
 
+    def all_files(self) -> DataFrame:
+        """Every data file that any write has left, used or not, with the ``folder`` that holds it."""
+        files = self.spark.read.load(str(self.data), "binaryFile", recursiveFileLookup=True).drop("content")
+        folder = F.regexp_extract("path", rf".*/data/({_WRITE_COLUMN}=.*)/[^/]+\z", 1)
+        return files.withColumn("folder", folder).where("folder != ''")
+
+    def delete_own(self, folders: Collection[str]) -> None:
+        """Delete those of the named folders that this object wrote and that the table no longer uses."""
+        deletable = set(folders).difference(self.snapshot().folders)
+        for folder in [folder for folder in self.own_folders if folder.name in deletable]:
+            folder.delete()
+            self.own_folders.remove(folder)
+
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> WriteReport:
         """Replace the table's rows, columns and partitioning. ``rows`` may be computed from the table."""
         base = self.snapshot()

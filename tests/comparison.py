@@ -22,7 +22,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir) / f"{feed.name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed.name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
