@@ -1,4 +1,4 @@
-"""Approximate distinct counts from HyperLogLog sketches, which can be merged across tasks and days."""
+"""Approximate distinct counts and quantiles, from small sketches that can be merged across tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # 2**14 registers give a standard error of about 0.8%. Small sets are kept almost exactly, and small.
 REGISTER_BITS = 14
 
+# A quantile's rank is off by at most one in so many values.
+RANK_ACCURACY = 1000
+
 
 def distinct_sketch(values: Column | str) -> Column:
     """An aggregate: the sketch of a group's values."""
@@ -22,3 +25,9 @@ def distinct_estimate(values: Column | str) -> Column:
 def union_estimate(sketches: Column | str) -> Column:
     """An aggregate: the estimated number of distinct values in a group of sketches, 0 if there are none."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
+
+
+def quantile_estimates(values: Column | str, **quantiles: float) -> list[Column]:
+    """Aggregates: one named column per quantile, each a value of the group. They share one summary."""
+    estimates = F.percentile_approx(values, list(quantiles.values()), RANK_ACCURACY)
+    return [estimates[place].alias(name) for place, name in enumerate(quantiles)]

@@ -77,6 +77,15 @@ def store_daily_events(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> i
     return stored
 
 
+def from_daily_events(feeds: Feeds, lake: Lake) -> Feeds:
+    """The same inputs, with code events read from their day folders, which hold no late listings."""
+
+    def events(arrival_days: DayRange) -> DataFrame:
+        return daily_events(lake).read(arrival_days.shifted(-1)).drop("partition_date", "folder")
+
+    return feeds.reading(CODE_EVENTS, events)
+
+
 def store_repository_statistics(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> list[date]:
     """Store the statistics of every repository that had an event on a day, and return the days that failed.
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from daytrail.days import ALL_DAYS, DayRange
 from daytrail.operators.lookup import lookup
+from daytrail.operators.ranking import keep_latest
 from daytrail.session import run_together
 from daytrail.sources.day_folders import DayFolders
 from daytrail.sources.feeds import CONSOLE_FETCHES, TITLE_DETAILS, Feeds
 from daytrail.sources.lake import Lake
 
+_FETCH = ("fetch_id", "user_id", "fetched_at")
+
 
 def store_answers(title_details: DataFrame) -> DataFrame:
     """Each title's ``detail``: the last element of the store's list, null if there is none."""
@@ -26,25 +29,54 @@ def daily_title_details(fetches: DataFrame, title_details: DataFrame) -> DataFra
     return lookup(titles.dropna().distinct(), store_answers(title_details), ["title_id"])
 
 
-def store_console_bronze(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> DayFolders:
-    """Store profiles, totals and title details as three data sets by day, and return the last."""
+def profile_folders(lake: Lake) -> DayFolders:
+    """Each fetch's profile."""
+    return lake.folders("bronze/console/profiles", CONSOLE_FETCHES.fields(*_FETCH, "profile"))
+
+
+def totals_folders(lake: Lake) -> DayFolders:
+    """Each fetch's lifetime totals per title."""
+    return lake.folders("bronze/console/title_totals", CONSOLE_FETCHES.fields(*_FETCH, "title_stats"))
+
+
+def details_folders(lake: Lake) -> DayFolders:
+    """What the store knew about each title on each day on which it was in someone's totals."""
+    detail = TITLE_DETAILS.fields("details")[0].dataType.elementType.simpleString()
+    return lake.folders("bronze/console/title_details", f"processed_date date, title_id string, detail {detail}")
+
+
+def store_console_bronze(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> None:
+    """Store profiles, totals and title details as three data sets by day."""
     fetches = feeds.read(CONSOLE_FETCHES, days)
-    profiles, totals = fetches.drop("title_stats"), fetches.drop("profile")
     details = daily_title_details(fetches, feeds.read(TITLE_DETAILS))
-    details_folders = lake.folders("bronze/console/title_details", details.schema)
     writes = [
-        lambda: lake.folders("bronze/console/profiles", profiles.schema).store(profiles, ["fetch_id"], "fetched_at"),
-        lambda: lake.folders("bronze/console/title_totals", totals.schema).store(totals, ["fetch_id"], "fetched_at"),
-        lambda: details_folders.store(details, ["title_id"], "processed_date"),
+        lambda: profile_folders(lake).store(fetches, ["fetch_id"], "fetched_at"),
+        lambda: totals_folders(lake).store(fetches, ["fetch_id"], "fetched_at"),
+        lambda: details_folders(lake).store(details, ["title_id"], "processed_date"),
     ]
     run_together(lake.spark, writes)
-    return details_folders
+
+
+def from_console_bronze(feeds: Feeds, lake: Lake) -> Feeds:
+    """The same inputs, with fetches and each title's newest details read from the three data sets."""
+
+    def fetches(days: DayRange) -> DataFrame:
+        profiles, totals = profile_folders(lake).read(days), totals_folders(lake).read(days)
+        return profiles.join(totals, list(_FETCH)).drop("folder")
+
+    def details(days: DayRange) -> DataFrame:
+        newest = keep_latest(details_folders(lake).read(days), ["title_id"], ["processed_date"])
+        return newest.select("title_id", F.array("detail").alias("details"))
+
+    return feeds.reading(CONSOLE_FETCHES, fetches).reading(TITLE_DETAILS, details)
 
 
 def console_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw console data by day, and return what the store knew about each day's titles."""
-    details = store_console_bronze(Feeds(spark, data_dir), Lake.scratch(spark, "console_bronze"))
-    return details.read().select(
+    lake = Lake.scratch(spark, "console_bronze")
+    store_console_bronze(Feeds(spark, data_dir), lake)
+    details = details_folders(lake).read()
+    return details.select(
         "processed_date",
         "title_id",
         F.isnotnull("detail").alias("found"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daytrail.functions.sketches import quantile_estimates
 from daytrail.operators.correlation import pairwise_correlations
 from daytrail.plans.health.silver import HEALTH_METRICS, READINGS
 from daytrail.sources.feeds import Feeds
@@ -40,7 +41,7 @@ def resting_trend(readings: DataFrame) -> DataFrame:
         .where(rate.isNotNull())
         .select("user_id", "day", rate, F.sort_array(F.collect_list(rate).over(week_before)).alias("earlier"))
         .withColumns({"baseline_days": days, "baseline": F.when(days >= MIN_BASELINE_DAYS, middle_two / 2)})
-        .withColumn("elevated", F.coalesce(rate - F.col("baseline") >= ELEVATED_BY_BPM, F.lit(False)))
+        .withColumn("elevated", F.coalesce(F.round(rate - F.col("baseline"), 9) >= ELEVATED_BY_BPM, F.lit(False)))
         .drop("earlier")
     )
 
@@ -55,10 +56,8 @@ def metric_ranges(readings: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
-            F.percentile_approx("value", [0.05, 0.5, 0.95]).alias("quantiles"),
+            *quantile_estimates("value", p05=0.05, p50=0.5, p95=0.95),
         )
-        .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(("p05", "p50", "p95"))})
-        .drop("quantiles")
     )
 
 

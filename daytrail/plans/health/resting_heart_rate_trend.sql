@@ -1,5 +1,5 @@
 -- uses: health_daily_summary
-SELECT *, coalesce(resting_heart_rate - baseline >= 5, false) AS elevated
+SELECT *, coalesce(round(resting_heart_rate - baseline, 9) >= 5, false) AS elevated
 FROM (
     SELECT user_id, day, resting_heart_rate, (count(*) OVER week)::INT AS baseline_days,
         CASE WHEN count(*) OVER week >= 3 THEN median(resting_heart_rate) OVER week END AS baseline

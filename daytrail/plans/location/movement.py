@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.functions.geo import great_circle_m
+from daytrail.functions.sketches import quantile_estimates
 from daytrail.functions.text import non_empty
 from daytrail.functions.times import SECONDS_PER_HOUR, seconds_between, week_start
 from daytrail.operators.sequences import with_next, with_previous, with_run_start
@@ -98,10 +99,8 @@ def accuracy_quantiles(points: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("points"),
             F.max("horizontal_accuracy").alias("worst"),
-            F.percentile_approx("horizontal_accuracy", [0.5, 0.9, 0.99]).alias("quantiles"),
+            *quantile_estimates("horizontal_accuracy", p50=0.5, p90=0.9, p99=0.99),
         )
-        .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(("p50", "p90", "p99"))})
-        .drop("quantiles")
     )
 
 

@@ -26,8 +26,7 @@ _DAILY_ARTIST = ["fetch_date", "artist_id"]
 
 def artist_details(lake: Lake) -> DayFolders:
     """The service's answer for each artist on each day on which the artist was played."""
-    schema = "fetch_date date, artist_id string, artist_name string, genres array<string>, popularity bigint"
-    return lake.folders("bronze/music/artist_details", schema)
+    return lake.folders("bronze/music/artist_details", f"fetch_date date, {ARTIST_FETCHES.schema}")
 
 
 def unanswered_artists(lake: Lake) -> DayFolders:
@@ -60,6 +59,11 @@ def store_artist_details(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) ->
     return stored
 
 
+def from_artist_details(feeds: Feeds, lake: Lake) -> Feeds:
+    """The same inputs, with the stored details as the service's answers, for a history of played artists only."""
+    return feeds.reading(ARTIST_FETCHES, lambda days: artist_details(lake).read(days).drop("fetch_date", "folder"))
+
+
 def plays_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all play responses as JSON by day, and describe each from what is read back."""
     lake = Lake.scratch(spark, "plays_bronze")
@@ -81,4 +85,4 @@ def artist_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the details of the artists played on each day, and return them as stored."""
     lake = Lake.scratch(spark, "artist_bronze")
     store_artist_details(Feeds(spark, data_dir), lake)
-    return artist_details(lake).read().drop("folder")
+    return artist_details(lake).read().select(*_DAILY_ARTIST, "artist_name", "genres", "popularity")

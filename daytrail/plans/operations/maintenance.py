@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daytrail.operators.columns import report_frame, union_all
 from daytrail.operators.lookup import lookup
-from daytrail.session import checkpointed
+from daytrail.session import checkpointed, run_together
 from daytrail.sources.lake import Lake
 from daytrail.sources.table import Partition, Snapshot, Table, partition_label
 

@@ -44,6 +44,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give an existing session the settings that the jobs rely on."""
+    _activate(spark)
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     for name, value in PREFERRED_SETTINGS.items():
@@ -94,10 +95,20 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_onc
 
     Once one fails, those that have not begun are dropped, and its error is raised when the others have ended.
     """
+
+    def run(action: Callable[[], T]) -> T:
+        _activate(spark)
+        return action()
+
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         try:
             wait(futures, return_when=FIRST_EXCEPTION)
         finally:
             pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]
+
+
+def _activate(spark: SparkSession) -> None:
+    """In a thread without an active session, Spark plans partly with default settings and then misses its cache."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)

@@ -8,25 +8,35 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DEFAULT_AS_OF, DayRange
 from daytrail.session import configure
 from daytrail.sources.paths import StoragePath
 
-# Spark cuts no scan into pieces below 4 MiB, but 64 KiB of compressed bodies keep a task busy.
+# Spark cuts no scan into pieces below 4 MiB, but 64 KiB of compressed bodies or lists keep a task busy.
 _SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
-_BODY_BYTES_PER_TASK = 64 * 1024
+_PACKED_BYTES_PER_TASK = 64 * 1024
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One raw input with its declared schema. ``arrival`` names the column that says when a row came."""
+    """One raw input with its declared schema.
+
+    ``arrival`` names the column that says when a row came. A ``packed`` feed holds many records in each row.
+    """
 
     name: str
     domain: str
     id_column: str
     arrival: str | None
     schema: str
+    packed: bool = False
+
+    def fields(self, *names: str) -> StructType:
+        """The declared schema of some of the feed's columns."""
+        declared = StructType.fromDDL(self.schema)
+        return StructType([declared[name] for name in names])
 
     def arrived_on(self, rows: DataFrame, days: DayRange) -> DataFrame:
         """Those of the feed's rows that came on some days. A feed without arrivals is always whole."""
@@ -39,6 +49,7 @@ LOCATION_BATCHES = Feed(
     id_column="request_id",
     arrival="received_at",
     schema="request_id bigint, user_id bigint, received_at timestamp, body string",
+    packed=True,
 )
 
 GEOCODE_CACHE = Feed(
@@ -70,6 +81,7 @@ PLAY_FETCHES = Feed(
                 album struct<
                     name string, release_date string, available_markets array<string>,
                     album_type string, total_tracks bigint>>>>""",
+    packed=True,
 )
 
 ARTIST_FETCHES = Feed(
@@ -97,6 +109,7 @@ CONSOLE_FETCHES = Feed(
         title_stats array<struct<
             title_id string, name string, play_count bigint,
             first_played_date_time string, last_played_date_time string, play_duration double>>""",
+    packed=True,
 )
 
 TITLE_DETAILS = Feed(
@@ -150,6 +163,7 @@ SCREEN_REPORTS = Feed(
     id_column="request_id",
     arrival="received_at",
     schema="request_id bigint, user_id bigint, received_at timestamp, body string",
+    packed=True,
 )
 
 HEALTH_UPLOADS = Feed(
@@ -158,6 +172,7 @@ HEALTH_UPLOADS = Feed(
     id_column="request_id",
     arrival="received_at",
     schema="request_id bigint, user_id bigint, received_at timestamp, data_type string, body string",
+    packed=True,
 )
 
 USAGE_SESSIONS = Feed(
@@ -230,7 +245,7 @@ class Feeds:
         return feed.arrived_on(self.spark.read.schema(feed.schema).parquet(str(self.path(feed))), days)
 
     def read_for_parsing(self, feed: Feed, days: DayRange = ALL_DAYS) -> DataFrame:
-        """Like ``read``, but a small feed of request bodies is spread out so that all cores parse it."""
+        """Like ``read``, but a small packed feed is spread out so that all cores parse it."""
         rows = self.read(feed, days)
         return rows if feed in self.readers else self._spread(feed, rows)
 
@@ -246,10 +261,10 @@ class Feeds:
         return self._spread(feed, rows)
 
     def _spread(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        if "body" not in rows.columns:
+        if not feed.packed:
             return rows
         size = self.path(feed).size()
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BODY_BYTES_PER_TASK)
+        tasks = min(cores, size // _PACKED_BYTES_PER_TASK)
         scan_fills_cores = size >= cores * _SMALLEST_SCAN_BYTES
         return rows if scan_fills_cores or tasks < 2 else rows.repartition(tasks, feed.id_column)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from daytrail.days import DayRange
 from daytrail.operators.validation import SchemaError
 from daytrail.plans.code import bronze, checks
 from daytrail.plans.code.silver import CODE_ACTIVITY, PULL_REQUEST, PUSH, branch_type
@@ -63,6 +64,8 @@ def test_a_nightly_run_keeps_exactly_the_day_just_ended(feeds_of, lake):
     assert [bronze.store_daily_events(feeds, lake) for _ in range(2)] == [2, 0]
     assert values(bronze.daily_events(lake).read(), "record_id", "folder") == [(0, "2026_02_16"), (1, "2026_02_16")]
     assert values(bronze.unreadable_events(lake).read(), "record_id") == [(5,)]
+    listed_that_night = bronze.from_daily_events(feeds, lake).read(CODE_EVENTS, DayRange.only(date(2026, 2, 17)))
+    assert values(listed_that_night) == values(feeds.read(CODE_EVENTS).where("record_id < 2").distinct())
 
 
 def test_a_day_fails_until_all_of_its_repositories_have_statistics(feeds_of, lake):

@@ -3,7 +3,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from daytrail.plans.console.bronze import store_console_bronze
+from daytrail.plans.console import bronze
 from daytrail.plans.console.progress import playtime_between_snapshots
 from daytrail.plans.console.silver import GAME_PROFILES, GAME_TOTALS
 from tests.builders import at, values
@@ -68,9 +68,11 @@ def test_playtime_skips_unusable_totals_and_restarts_after_a_reset(feeds_of):
     ]
 
 
-def test_a_rerun_leaves_all_three_bronze_data_sets_as_they_are(spark, feeds_of, lake):
+def test_the_bronze_data_sets_survive_a_rerun_and_feed_the_silver_job(feeds_of, lake):
     feeds = feeds_of(console_fetches=[fetch(1, 3, title("good"), title("good"), None)], title_details=STORE)
     for _ in range(2):
-        store_console_bronze(feeds, lake)
-    for name in ("profiles", "title_totals", "title_details"):
-        assert spark.read.text(str(lake.path(f"bronze/console/{name}"))).count() == 1
+        bronze.store_console_bronze(feeds, lake)
+    for folders in (bronze.profile_folders, bronze.totals_folders, bronze.details_folders):
+        assert folders(lake).read().count() == 1
+    from_bronze = GAME_TOTALS.compute(bronze.from_console_bronze(feeds_of(), lake))
+    assert values(from_bronze) == values(GAME_TOTALS.compute(feeds)) != []

@@ -41,6 +41,7 @@ def test_artists_without_an_answer_that_day_are_set_aside(feeds_of, lake):
     assert [bronze.store_artist_details(feeds, lake) for _ in range(2)] == [1, 0]
     assert values(bronze.artist_details(lake).read(), "artist_id", "genres") == [("a", ["late"])]
     assert values(bronze.unanswered_artists(lake).read(), "artist_id") == [("b",)]
+    assert values(ARTIST_HISTORY.compute(bronze.from_artist_details(feeds, lake)), "artist_id") == [("a",)]
 
 
 def test_a_daily_run_upserts_only_closed_and_new_versions(feeds_of, lake):

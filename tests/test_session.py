@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
-from daytrail.session import checkpointed, run_together, scratch_path, shared_folder
-from tests.builders import at, frame, values
+from daytrail.functions.json_values import parse_object
+from daytrail.session import cached, checkpointed, run_together, scratch_path, shared_folder
+from tests.builders import at, final_plan, frame, values
 
 
 def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
@@ -31,6 +32,18 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
         run_together(spark, [spark.range(3).count, lambda: 1 / 0, spark.range(3).count], at_once=1)
 
 
+def test_a_frame_cached_in_another_thread_is_found_in_the_cache(spark):
+    def parse_and_cache():
+        bodies = spark.range(3).selectExpr("""concat('{"a": 0, "a": ', id, '}') as body""")
+        with cached(bodies.select(parse_object(F.col("body"), "struct<a: int>")["a"].alias("a"))) as parsed:
+            return values(parsed), final_plan(parsed.where("a > 0"))
+
+    with cached(spark.range(1)):
+        ((numbers, plan),) = run_together(spark, [parse_and_cache])
+    assert numbers == [(0,), (1,), (2,)]
+    assert "InMemoryRelation" in plan
+
+
 def test_a_day_range_holds_both_of_its_ends_whole(spark):
     times = ["2026-02-01 23:59:59.999999", "2026-02-02", "2026-02-03 23:59:59.999999", "2026-02-04"]
     days = DayRange(date(2026, 2, 1), date(2026, 2, 2)).shifted(1)
