@@ -12,7 +12,9 @@ SELECT request_id, position, user_id, received_at,
         THEN (p ->> '$.speed')::DOUBLE END AS speed,
     CASE json_type(p, '$.motion')
         WHEN 'VARCHAR' THEN p ->> '$.motion'
-        WHEN 'ARRAY' THEN coalesce(array_to_string(p ->> '$.motion[*]', ','), '') END AS motion,
+        WHEN 'ARRAY' THEN coalesce(array_to_string(
+            [(item ->> '$') FOR item IN json_extract(p, '$.motion[*]') IF json_type(item) = 'VARCHAR'], ','
+        ), '') END AS motion,
     CASE WHEN json_type(p, '$.battery_state') = 'VARCHAR' THEN p ->> '$.battery_state' END AS battery_state,
     CASE WHEN json_type(p, '$.battery_level') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN (p ->> '$.battery_level')::DOUBLE END AS battery_level,

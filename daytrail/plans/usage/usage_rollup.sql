@@ -3,7 +3,7 @@ SELECT session.host_id,
     value_string AS bundle_id,
     coalesce(peer.model, 'Mac') AS device_model,
     sum(end_s - start_s) AS total_usage_seconds,
-    round(sum(end_s - start_s) / 60, 2) AS total_usage_minutes
+    floor(sum(end_s - start_s) * 100 / 60 + 0.5) / 100 AS total_usage_minutes
 FROM (SELECT DISTINCT * FROM usage_sessions) AS session
 JOIN usage_hosts USING (host_id)
 LEFT JOIN (SELECT host_id, unnest(sources, recursive := true) FROM usage_hosts) AS source

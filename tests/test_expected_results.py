@@ -13,6 +13,10 @@ import pytest
 from daytrail import plans, streaming
 from daytrail.expected import expected_sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.damage import write_damaged_copy
+
+# The modules whose jobs read raw values. All other jobs build on these.
+RAW_READERS = ("landing", "bronze", "silver", "features", "addresses", "plays", "artists", "uploads", "rollup")
 
 
 def jobs_with_statements() -> list[Callable]:
@@ -31,3 +35,19 @@ def test_job_matches_its_statement(spark, data_dir, job):
     expected = run_sql(expected_sql(job.__name__), data_dir)
     assert expected.num_rows > 0
     assert_same_rows(job(spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(data_dir, tmp_path_factory):
+    directory = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(data_dir, directory)
+    return str(directory)
+
+
+def reads_raw_values(job: Callable) -> bool:
+    return job.__module__.startswith(plans.__name__) and job.__module__.rpartition(".")[2] in RAW_READERS
+
+
+@pytest.mark.parametrize("job", list(filter(reads_raw_values, jobs_with_statements())), ids=lambda job: job.__name__)
+def test_job_matches_its_statement_on_damaged_feeds(spark, damaged_dir, job):
+    assert_same_rows(job(spark, damaged_dir), run_sql(expected_sql(job.__name__), damaged_dir))
