@@ -14,6 +14,7 @@ from daytrail.plans.code.bronze import store_daily_events, store_repository_stat
 from daytrail.plans.code.checks import check_events, check_statistics
 from daytrail.plans.console.bronze import store_console_bronze
 from daytrail.plans.jobs import LANDINGS, SILVER_JOBS
+from daytrail.plans.location.addresses import valid_entries
 from daytrail.plans.location.cache import cache_statistics, hand_over_misses, purge_expired, stored_cache
 from daytrail.plans.location.features import features
 from daytrail.plans.music.bronze import store_artist_details
@@ -83,7 +84,7 @@ def _addresses(environment: Environment, args: Namespace) -> bool:
     cache = stored_cache(feeds, lake)
     print(f"{purge_expired(cache, feeds.as_of)} expired entries removed")
     _show(cache_statistics(cache.read(), feeds.as_of))
-    _show(hand_over_misses(features(feeds, _days(args)), cache.read(), feeds.as_of, lake))
+    _show(hand_over_misses(features(feeds, _days(args)), valid_entries(feeds), lake))
     return True
 
 

@@ -77,9 +77,10 @@ class Forest:
         """Add the ``predicted`` label and the forest's ``confidence`` in it; nulls without a model."""
         if model is None:
             return rows.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-        labels = text_array(model.stages[0].labelsArray[0])
-        return model.transform(self._with_vector(rows).withColumnRenamed(self.label, "_truth")).select(
-            *(F.col("_truth").alias(name) if name == self.label else name for name in rows.columns),
+        indexer, forest = model.stages
+        labels = text_array(indexer.labelsArray[0])
+        return forest.transform(self._with_vector(rows)).select(
+            *rows.columns,
             labels[F.col("prediction").cast("int")].alias("predicted"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )

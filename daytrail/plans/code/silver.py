@@ -111,7 +111,7 @@ class CodeEventsJob(SilverJob):
         # JSON keeps the parts of the key apart, and a missing commit apart from any text.
         primary_key = F.md5(F.to_json(F.array(F.col("date").cast("string"), "event_id", "commit_sha")))
         return (
-            lookup(commits, commit_sizes(feeds.read(CODE_LOOKUPS)), ["target_repo", "commit_sha"])
+            lookup(commits, commit_sizes(feeds.read_lookup(CODE_LOOKUPS)), ["target_repo", "commit_sha"])
             .fillna(0, subset=list(CHANGE_SIZES))
             .withColumn("primary_key", primary_key)
             .select(*self.schema.columns, *lineage(self.feed, F.col("position")))

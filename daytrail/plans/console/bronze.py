@@ -48,7 +48,7 @@ def details_folders(lake: Lake) -> DayFolders:
 def store_console_bronze(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> None:
     """Store profiles, totals and title details as three data sets by day."""
     fetches = feeds.read(CONSOLE_FETCHES, days)
-    details = daily_title_details(fetches, feeds.read(TITLE_DETAILS))
+    details = daily_title_details(fetches, feeds.read_lookup(TITLE_DETAILS))
     writes = [
         lambda: profile_folders(lake).store(fetches, ["fetch_id"], "fetched_at"),
         lambda: totals_folders(lake).store(fetches, ["fetch_id"], "fetched_at"),

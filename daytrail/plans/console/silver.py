@@ -102,7 +102,7 @@ class GameTotalsJob(SilverJob):
         )
         defect = F.when(F.isnull("in_store"), "no_title_details")
         return (
-            lookup(titles, title_facts(feeds.read(TITLE_DETAILS)), ["title_id"])
+            lookup(titles, title_facts(feeds.read_lookup(TITLE_DETAILS)), ["title_id"])
             .withColumn("play_history_id", hash_key(F.col("processed_date").cast("string"), "title_id"))
             .select(*self.schema.columns, *lineage(self.feed, F.col("position"), defect))
         )

@@ -40,10 +40,10 @@ def is_expired(as_of: datetime) -> Column:
     return F.col("expires_at") <= as_of
 
 
-def valid_entries(cache: DataFrame, as_of: datetime) -> DataFrame:
-    """The entries that have not expired. A cache with two entries for one cell is refused."""
-    require_unique(cache, ["geohash"], "The address cache")
-    return cache.where(~is_expired(as_of))
+def valid_entries(feeds: Feeds) -> DataFrame:
+    """The cache's entries that have not expired. A cache with two entries for one cell is refused."""
+    require_unique(feeds.read(GEOCODE_CACHE), ["geohash"], "The address cache")
+    return feeds.read_lookup(GEOCODE_CACHE).where(~is_expired(feeds.as_of))
 
 
 def flatten_addresses(cache: DataFrame, levels: Mapping[str, str] = ADDRESS_LEVELS) -> DataFrame:
@@ -86,9 +86,9 @@ def match_entries(points: DataFrame, entries: DataFrame, grid: GeohashGrid = CAC
     return lookup(with_cell(points, grid), coverage(entries, grid), ["cell"])
 
 
-def with_addresses(points: DataFrame, cache: DataFrame, as_of: datetime) -> DataFrame:
-    """Add the address columns to any rows with coordinates. No row is added or dropped."""
-    addresses = flatten_addresses(valid_entries(cache, as_of)).select("geohash", *ADDRESS_COLUMNS)
+def with_addresses(points: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the address columns, from valid entries, to any rows with coordinates. No row is added or dropped."""
+    addresses = flatten_addresses(entries).select("geohash", *ADDRESS_COLUMNS)
     return match_entries(points, addresses).select(*points.columns, *ADDRESS_COLUMNS)
 
 
@@ -100,8 +100,7 @@ def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct pair of coordinates with the cached address that serves it, and from which cell."""
     feeds = Feeds(spark, data_dir)
-    entries = valid_entries(feeds.read(GEOCODE_CACHE), feeds.as_of)
-    entries = entries.select("geohash", "geocoding_data.formatted_address", "geocoding_data.place_id")
+    entries = valid_entries(feeds).select("geohash", "geocoding_data.formatted_address", "geocoding_data.place_id")
     return match_entries(features(feeds).select("latitude", "longitude").distinct(), entries).select(
         "latitude",
         "longitude",

@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytrail.operators.grid import TILE_SIDE, claim_in_order
+from daytrail.days import DayRange
+from daytrail.operators.grid import claim_in_order
 from daytrail.operators.merge import insert_missing, upsert
 from daytrail.operators.ranking import keep_first, keep_latest
 from daytrail.plans.location.addresses import (
@@ -56,6 +57,16 @@ def stored_cache(feeds: Feeds, lake: Lake) -> Table:
     return table
 
 
+def with_stored_cache(feeds: Feeds, lake: Lake) -> Feeds:
+    """The same inputs, with the lake's entries beside the feed's. Of a cell's two, the longer-lived one counts."""
+    table = lake.table(CACHE_KEY)
+
+    def entries(_days: DayRange) -> DataFrame:
+        return keep_latest(feeds.read(GEOCODE_CACHE).unionByName(table.read()), ["geohash"], ["expires_at"])
+
+    return feeds.reading(GEOCODE_CACHE, entries) if table.exists() else feeds
+
+
 def cache_statistics(cache: DataFrame, as_of: datetime) -> DataFrame:
     """One row with the numbers of valid and expired entries, and the cache's settings."""
     return cache.agg(
@@ -84,7 +95,7 @@ def refresh_cache(cache: Table, points: DataFrame, resolver: Resolver, as_of: da
     """
     entries = cache.read()
     latest = keep_latest(_located(points), ["cell"], _ARRIVAL_ORDER)
-    answers = resolver(_unserved(latest, entries, as_of).select("latitude", "longitude"))
+    answers = resolver(_unserved(latest, entries.where(~is_expired(as_of))).select("latitude", "longitude"))
     new_entries = with_cell(answers.where("geocoding_data is not null")).select(
         CACHE_GRID.geohash(F.col("cell")).alias("geohash"),
         F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lng")).alias("coordinates"),
@@ -97,10 +108,10 @@ def refresh_cache(cache: Table, points: DataFrame, resolver: Resolver, as_of: da
     return new_entries
 
 
-def hand_over_misses(points: DataFrame, cache: DataFrame, as_of: datetime, lake: Lake) -> DataFrame:
+def hand_over_misses(points: DataFrame, entries: DataFrame, lake: Lake) -> DataFrame:
     """Store each missed pair of coordinates once for an outside resolver, and return hits per arrival day."""
     pairs = points.select(F.to_date("received_at").alias("arrival_date"), "latitude", "longitude").distinct()
-    matched = checkpointed(match_entries(pairs, valid_entries(cache, as_of).select("geohash")))
+    matched = checkpointed(match_entries(pairs, entries.select("geohash")))
     missed = F.isnull("match_rank")
     pair = ["latitude", "longitude"]
     insert_missing(lake.register(MISSES_KEY), matched.where(missed).select(*pair).distinct(), pair, ())
@@ -114,13 +125,13 @@ def hand_over_misses(points: DataFrame, cache: DataFrame, as_of: datetime, lake:
     )
 
 
-def paid_requests(points: DataFrame, cache: DataFrame, as_of: datetime, tile_side: int = TILE_SIDE) -> DataFrame:
+def paid_requests(points: DataFrame, entries: DataFrame) -> DataFrame:
     """The points that cause a request if points are looked up as they arrive and answers are cached at once.
 
     Only a cell's first point can cause one, and it does unless a neighbouring cell caused one earlier.
     """
     first_points = keep_first(_located(points), ["cell"], _ARRIVAL_ORDER)
-    requests = claim_in_order(_unserved(first_points, cache, as_of), CACHE_GRID, _ARRIVAL_ORDER, tile_side)
+    requests = claim_in_order(_unserved(first_points, entries), CACHE_GRID, _ARRIVAL_ORDER)
     geohash = CACHE_GRID.geohash(F.col("cell")).alias("geohash")
     return requests.select(geohash, "request_id", "position", "received_at", "latitude", "longitude")
 
@@ -129,8 +140,8 @@ def _located(points: DataFrame) -> DataFrame:
     return with_cell(points.select(*_ARRIVAL_ORDER, "latitude", "longitude"))
 
 
-def _unserved(cells: DataFrame, cache: DataFrame, as_of: datetime) -> DataFrame:
-    return cells.join(coverage(valid_entries(cache, as_of).select("geohash")), "cell", "left_anti")
+def _unserved(cells: DataFrame, entries: DataFrame) -> DataFrame:
+    return cells.join(coverage(entries.select("geohash")), "cell", "left_anti")
 
 
 def geocode_cache_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,10 +178,10 @@ def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache's hit rate per arrival day; the missed coordinates are stored for a resolver."""
     feeds = Feeds(spark, data_dir)
     lake = Lake.scratch(spark, "geocode_misses")
-    return hand_over_misses(features(feeds), feeds.read(GEOCODE_CACHE), feeds.as_of, lake)
+    return hand_over_misses(features(feeds), valid_entries(feeds), lake)
 
 
 def geocode_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address requests that must be paid for if every answer at once serves its neighbourhood."""
     feeds = Feeds(spark, data_dir)
-    return paid_requests(features(feeds), feeds.read(GEOCODE_CACHE), feeds.as_of)
+    return paid_requests(features(feeds), valid_entries(feeds))

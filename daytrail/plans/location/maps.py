@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daytrail.functions.geo import GeohashGrid
 from daytrail.operators.columns import union_all
-from daytrail.operators.grid import TILE_SIDE, label_areas
+from daytrail.operators.grid import label_areas
 from daytrail.operators.lookup import lookup
 from daytrail.plans.location.addresses import CACHE_GRID, with_cell
 from daytrail.plans.location.features import features
@@ -41,7 +41,7 @@ def heat_map(points: DataFrame, precisions: Sequence[int] = HEAT_MAP_PRECISIONS)
     return union_all(level(GeohashGrid(precision)) for precision in precisions)
 
 
-def connected_areas(points: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def connected_areas(points: DataFrame) -> DataFrame:
     """One row per user and area of visited cells that touch each other, named by its smallest geohash."""
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     daily_visits = checkpointed(
@@ -50,7 +50,7 @@ def connected_areas(points: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
         .groupBy("user_id", "cell", "date")
         .agg(F.count("*").alias("points"), *seen)
     )
-    areas = label_areas(daily_visits.select("user_id", "cell").distinct(), CACHE_GRID, "user_id", tile_side)
+    areas = label_areas(daily_visits.select("user_id", "cell").distinct(), CACHE_GRID, "user_id")
     return (
         daily_visits.join(areas.withColumn("geohash", CACHE_GRID.geohash(F.col("cell"))), ["user_id", "cell"])
         .groupBy("user_id", "area")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from daytrail.operators.merge import insert_missing
 from daytrail.operators.validation import TableSchema, in_range, not_null, reasons
-from daytrail.plans.location.addresses import ADDRESS_COLUMNS, with_addresses
+from daytrail.plans.location.addresses import ADDRESS_COLUMNS, valid_entries, with_addresses
 from daytrail.plans.location.features import READINGS, batch_elements
 from daytrail.plans.silver import WHOLE_RECORD, SilverJob, lineage
-from daytrail.sources.feeds import GEOCODE_CACHE, LOCATION_BATCHES, Feeds
+from daytrail.sources.feeds import LOCATION_BATCHES, Feeds
 from daytrail.sources.lake import Lake
 
 _READING_RULES = (in_range("speed", -1), in_range("battery_level", 0, 1, reason="battery_range"))
@@ -53,7 +53,7 @@ class PointsJob(SilverJob):
 
     def finish(self, rows: DataFrame, feeds: Feeds) -> DataFrame:
         points = rows.withColumn("timestamp_utc", F.col("timestamp"))
-        return with_addresses(points, feeds.read(GEOCODE_CACHE), feeds.as_of)
+        return with_addresses(points, valid_entries(feeds))
 
 
 POINTS = PointsJob()

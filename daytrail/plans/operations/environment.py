@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from daytrail.plans.location.cache import CACHE_KEY
+from daytrail.plans.location.cache import with_stored_cache
 from daytrail.sources.catalog import Catalog
-from daytrail.sources.feeds import GEOCODE_CACHE, Feeds
+from daytrail.sources.feeds import Feeds
 from daytrail.sources.lake import Lake
 
 # The data set of the configuration whose entries ``feeds`` and ``lake`` describe the environments.
@@ -23,10 +23,7 @@ class Environment:
 
     @classmethod
     def from_catalog(cls, catalog: Catalog, as_of: datetime) -> Environment:
-        """The catalog's environment. If its lake maintains an address cache, that one replaces the feed's."""
+        """The catalog's environment. Addresses that have been resolved into its lake count as cached."""
         feeds = Feeds(catalog.spark, catalog.path(PLATFORM, "feeds"), as_of)
         lake = Lake(catalog.spark, catalog.path(PLATFORM, "lake"))
-        cache = lake.table(CACHE_KEY)
-        if cache.exists():
-            feeds = feeds.reading(GEOCODE_CACHE, lambda _days: cache.read())
-        return cls(feeds, lake)
+        return cls(with_stored_cache(feeds, lake), lake)

@@ -109,7 +109,7 @@ def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame
 def vacuum_lake(lake: Lake, retention_hours: int = DEFAULT_RETENTION_HOURS, now: datetime | None = None) -> DataFrame:
     """Find the files that silver and gold tables have not used for the retention period, and report per table.
 
-    Those written through this ``lake`` object are deleted, so a long-running process cleans up after itself.
+    Those written through this ``lake`` object are deleted, so a long-running process can clean up after itself.
     Files of earlier runs are never deleted from here. They are listed in the table ``EXPIRED_FILES_KEY``, for
     the storage's owner to delete in bulk.
     """

@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 SUCCESS = "success"
 ERROR = "error"
 
-_RUNS_KEY = "_runs"
+_RUNS_KEY = "logs/runs"
 _OUTCOME_SCHEMA = """
     job string, days string, status string, error string,
     row_count bigint, column_count int, preview array<string>, finished_at timestamp"""
@@ -123,7 +123,7 @@ def _run_jobs_of_feed(
 
 def run_history(lake: Lake) -> DataFrame:
     """Every recorded outcome of every refresh of a lake."""
-    return lake.spark.read.schema(_OUTCOME_SCHEMA).json(str(lake.path(_RUNS_KEY) / "*" / "*" / "*.json"))
+    return lake.spark.read.schema(_OUTCOME_SCHEMA).json(str(lake.path(_RUNS_KEY)), recursiveFileLookup=True)
 
 
 def silver_overview(lake: Lake, jobs: Sequence[SilverJob] = SILVER_JOBS) -> DataFrame:

@@ -142,7 +142,7 @@ class DesktopScreenJob(ScreenTimeJob):
             derive=lambda winners: self.conformed(self.finish(winners, feeds)),
             partition_by=[self.day_column],
         )
-        return StoreReport(merged, write, write.row_count)
+        return StoreReport(merged, write)
 
 
 def _app_entry(app: Column, place: Column) -> Column:

@@ -39,7 +39,7 @@ DEFECT = "_defect"
 # The position of a candidate that stands for a whole raw row instead of one of its elements.
 WHOLE_RECORD = -1
 
-_LOADS_KEY = "_loads"
+_LOADS_KEY = "logs/loads"
 _LOADS_SCHEMA = """
     job string, loaded_at timestamp, valid_rows bigint, quarantined_rows bigint, duplicates_removed bigint,
     rows_upserted bigint, earliest string, latest string,
@@ -48,11 +48,14 @@ _LOADS_SCHEMA = """
 
 @dataclass(frozen=True)
 class StoreReport:
-    """The merge of a batch's candidates, the write of the job's table, and the rows that went into that."""
+    """The merge of a batch's candidates and the write of the job's table.
+
+    ``rows_upserted`` is given by jobs that work out their changed rows before they write.
+    """
 
     merge: MergeReport
     write: WriteReport
-    rows_upserted: int
+    rows_upserted: int | None = None
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class LoadReport:
     valid_rows: int
     quarantined_rows: int
     duplicates_removed: int
-    rows_upserted: int
+    rows_upserted: int | None
     earliest: str | None
     latest: str | None
     write: WriteReport
@@ -118,7 +121,7 @@ class SilverJob(ABC):
     def store(self, valid: DataFrame, feeds: Feeds, lake: Lake) -> StoreReport:
         """Check the columns of a batch of valid candidates and merge it into the table."""
         merged = self.merge(lake.register(self.table_key), self.conformed(self.finish(valid, feeds)))
-        return StoreReport(merged, merged.write, merged.write.row_count)
+        return StoreReport(merged, merged.write)
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The rows, once their columns and types have been checked against the table's schema."""
@@ -212,7 +215,7 @@ class SilverJob(ABC):
 
 def load_history(lake: Lake) -> DataFrame:
     """One row per load into a lake, with the figures of its report."""
-    return lake.spark.read.schema(_LOADS_SCHEMA).json(str(lake.path(_LOADS_KEY) / "*" / "*.json"))
+    return lake.spark.read.schema(_LOADS_SCHEMA).json(str(lake.path(_LOADS_KEY)), recursiveFileLookup=True)
 
 
 def _record(report: LoadReport, lake: Lake) -> None:

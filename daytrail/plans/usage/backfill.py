@@ -75,7 +75,7 @@ def backfill(feeds: Feeds, lake: Lake, look_back_days: int = LOOK_BACK_DAYS) ->
     """
     window = DayRange.before(feeds.as_of.date(), look_back_days)
     hosts, manifest = feeds.read(USAGE_HOSTS), lake.register(MANIFEST_KEY)
-    usage = daily_app_usage(feeds.read(USAGE_SESSIONS), hosts)
+    usage = daily_app_usage(feeds.read(USAGE_SESSIONS), feeds.read_lookup(USAGE_HOSTS))
     usage = usage.where(F.col("usage_date").between(window.first, window.last))
     reports = checkpointed(build_reports(missing_days(hosts, window, manifest), usage, feeds.as_of))
 

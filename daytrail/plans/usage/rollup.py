@@ -16,14 +16,14 @@ OWN_MODEL = "Mac"
 def source_models(hosts: DataFrame) -> DataFrame:
     """The device models behind each source of a host, and through how many list entries (``matches``).
 
-    Both lists are counted before they meet, so repeated entries multiply numbers instead of rows.
+    Sources and peers lie in the same row, so they are matched there, without a join.
     """
-    sources = hosts.select("host_id", F.inline("sources")).groupBy("host_id", "source_no", "device_id")
-    peers = hosts.select("host_id", F.inline("peers")).groupBy("host_id", "device_id", "model")
+    own_peers = F.filter("peers", lambda peer: peer["device_id"] == F.col("device_id"))
     return (
-        sources.agg(F.count("*").alias("sources"))
-        .join(peers.agg(F.count("*").alias("peers")), ["host_id", "device_id"], "left")
-        .select("host_id", "source_no", "model", (F.col("sources") * F.coalesce("peers", F.lit(1))).alias("matches"))
+        hosts.select("host_id", "peers", F.inline("sources"))
+        .select("host_id", "source_no", F.explode_outer(own_peers["model"]).alias("model"))
+        .groupBy("host_id", "source_no", "model")
+        .agg(F.count("*").alias("matches"))
     )
 
 
@@ -58,4 +58,4 @@ def daily_app_usage(sessions: DataFrame, hosts: DataFrame) -> DataFrame:
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily usage per app that each desktop reports, computed from its log."""
     feeds = Feeds(spark, data_dir)
-    return daily_app_usage(feeds.read(USAGE_SESSIONS), feeds.read(USAGE_HOSTS))
+    return daily_app_usage(feeds.read(USAGE_SESSIONS), feeds.read_lookup(USAGE_HOSTS))

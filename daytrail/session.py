@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# These can only be set before a session starts. Recording each expression's call site slows planning down.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Results, or the handling of hot keys, depend on these.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,16 +33,23 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark's size estimates shrink with every explode, so only a size that it has measured may start a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
+# Preferred as well on a single machine.
+LOCAL_SETTINGS = {
     # Opening a file per day dominates a small write, so even little data should use several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # Listing a quarter's day folders directly is quicker than starting a job for it.
+    # Listing half a year's day folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "192",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a configured session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("daytrail").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("daytrail").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
@@ -47,7 +60,8 @@ def configure(spark: SparkSession) -> SparkSession:
     _activate(spark)
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_SETTINGS.items():
+    preferred = PREFERRED_SETTINGS | LOCAL_SETTINGS if _is_local(spark) else PREFERRED_SETTINGS
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -61,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="daytrail-")
     if context.getCheckpointDir() is None:
@@ -82,9 +96,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block that runs several actions on them."""
+    """Cache ``rows`` for the length of a block that runs several actions on them.
+
+    The cache is filled first, since actions that start side by side would each compute the rows themselves.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
@@ -109,6 +127,10 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_onc
     return [future.result() for future in futures]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _activate(spark: SparkSession) -> None:
     """In a thread without an active session, Spark plans partly with default settings and then misses its cache."""
     getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)

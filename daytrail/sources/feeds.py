@@ -18,6 +18,9 @@ from daytrail.sources.paths import StoragePath
 _SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
 _PACKED_BYTES_PER_TASK = 64 * 1024
 
+# Decompressed, and with every address spread over nine cells, such a lookup is still some tens of MiB.
+BROADCAST_LOOKUP_BYTES = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -247,7 +250,16 @@ class Feeds:
     def read_for_parsing(self, feed: Feed, days: DayRange = ALL_DAYS) -> DataFrame:
         """Like ``read``, but a small packed feed is spread out so that all cores parse it."""
         rows = self.read(feed, days)
-        return rows if feed in self.readers else self._spread(feed, rows)
+        return self._spread(rows, feed, _file_bytes(rows)) if feed.packed and feed not in self.readers else rows
+
+    def read_lookup(self, feed: Feed) -> DataFrame:
+        """A whole feed that other rows are looked up in, marked for broadcast if its files are small.
+
+        Those rows then need no shuffle. A larger feed is joined by shuffle, with hot keys split.
+        """
+        rows = self.read(feed)
+        is_small = feed not in self.readers and _file_bytes(rows) <= BROADCAST_LOOKUP_BYTES
+        return F.broadcast(rows) if is_small else rows
 
     def read_as_stored(self, feed: Feed, days: DayRange = ALL_DAYS) -> DataFrame:
         """Like ``read``, but in the schema of the feed's files, for jobs that check that schema."""
@@ -258,13 +270,15 @@ class Feeds:
         # The braces make a glob, which the file source accepts for a single file as well as for a folder.
         pattern = StoragePath(self.spark, self.directory) / f"{{{feed.name}}}.parquet"
         rows = self.spark.readStream.schema(feed.schema).options(**(options or {})).parquet(str(pattern))
-        return self._spread(feed, rows)
+        return self._spread(rows, feed, self.path(feed).size()) if feed.packed else rows
 
-    def _spread(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        if not feed.packed:
-            return rows
-        size = self.path(feed).size()
+    def _spread(self, rows: DataFrame, feed: Feed, size: int) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _PACKED_BYTES_PER_TASK)
         scan_fills_cores = size >= cores * _SMALLEST_SCAN_BYTES
         return rows if scan_fills_cores or tasks < 2 else rows.repartition(tasks, feed.id_column)
+
+
+def _file_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())

@@ -4,7 +4,7 @@ Spark cannot safely overwrite Parquet files that the same job reads, and a faile
 every write goes to a new folder, and a small JSON file then names the folders that make up the table::
 
     data/_write=<id>/<column>=<value>/part-*.parquet
-    _versions/00000001.json
+    versions/00000001.json
 
 Readers see the last complete version. Folders that a version stops using stay in place for readers that
 are still at work. A table has one writer at a time; a second one fails instead of losing the first's rows.
@@ -40,7 +40,7 @@ Partition = tuple[str, ...]
 
 @dataclass(frozen=True)
 class WriteReport:
-    """What one write added: its rows, its columns and a few rows as JSON."""
+    """The rows and columns of one write, with a few rows as JSON. Rows that a merge carried over count too."""
 
     version: int
     row_count: int
@@ -124,7 +124,7 @@ class Table:
 
     def history(self) -> DataFrame:
         """One row per write: its time, its report, the table's folders after it and those it stopped using."""
-        return self.spark.read.schema(_HISTORY_SCHEMA).json(str(self.path / "_versions" / "*.json"))
+        return self.spark.read.schema(_HISTORY_SCHEMA).json(str(self.path / "versions"))
 
     def all_files(self) -> DataFrame:
         """Every data file that any write has left, used or not, with the ``folder`` that holds it."""
@@ -189,7 +189,7 @@ class Table:
         return report
 
     def _version_file(self, version: int) -> StoragePath:
-        return self.path / "_versions" / f"{version:08d}.json"
+        return self.path / "versions" / f"{version:08d}.json"
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one however many a stream has written."""

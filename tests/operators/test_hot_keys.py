@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from daytrail.operators.columns import compute_once
 from daytrail.operators.lookup import lookup
 from daytrail.operators.ranking import keep_latest, top_per_key
+from daytrail.plans.location.silver import POINTS
+from daytrail.sources.feeds import Feeds
 from tests.builders import final_plan, frame, values
 
 
@@ -26,7 +28,7 @@ def test_rows_are_cut_down_to_the_first_before_the_shuffle(spark):
 def test_a_lookup_in_a_large_grouped_table_splits_the_hot_key(spark, settings):
     settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }
@@ -37,6 +39,16 @@ def test_a_lookup_in_a_large_grouped_table_splits_the_hot_key(spark, settings):
     assert enriched.where("found = key + 500").count() == 60_000
 
 
+def test_a_lookup_feed_is_broadcast_only_while_its_files_are_small(spark, small_data_dir, settings, monkeypatch):
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    broadcast = POINTS.compute(Feeds(spark, small_data_dir))
+    monkeypatch.setattr("daytrail.sources.feeds.BROADCAST_LOOKUP_BYTES", 100)
+    shuffled = POINTS.compute(Feeds(spark, small_data_dir))
+    assert "Broadcast" in final_plan(broadcast)
+    assert "Broadcast" not in final_plan(shuffled)
+    assert values(broadcast) == values(shuffled)
+
+
 def test_null_keys_match_nothing_in_a_lookup(spark):
     rows = frame(spark, [(1, None), (1, "x")], "a int, b string")
     table = frame(spark, [(1, None, "wrong"), (1, "x", "right")], "a int, b string, found string")

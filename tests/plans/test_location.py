@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daytrail.expected import compose, expected_sql
 from daytrail.operators.lookup import DuplicateKeyError
 from daytrail.plans.location import cache, maps, movement
-from daytrail.plans.location.addresses import flatten_addresses, geocode_lookup
+from daytrail.plans.location.addresses import flatten_addresses, geocode_lookup, valid_entries
 from daytrail.plans.location.features import features
 from daytrail.plans.location.silver import POINTS, store_failure_cases
 from daytrail.sources.feeds import GEOCODE_CACHE, LOCATION_BATCHES
@@ -129,12 +129,31 @@ def test_a_refresh_stores_what_the_resolver_answers_and_asks_again_only_for_the_
         ("-10.00000, 9.50000", at("2026-04-01")),
         ("10.00010, 9.50000", at("2026-04-01")),
     ]
+    later = feeds_of(geocode_cache=[cache_entry("u4pruy", "delivered"), cache_entry(geohash(10.0, 9.5), "older")])
+    addresses = values(valid_entries(cache.with_stored_cache(later, lake)), "geocoding_data.formatted_address")
+    assert addresses == [("-10.00000, 9.50000",), ("10.00010, 9.50000",), ("delivered",)]
+
+
+def test_the_resolver_is_asked_once_per_cell(spark, feeds_of, lake):
+    requests = spark.sparkContext.accumulator(0)
+
+    def count_requests(batches):
+        for points in batches:
+            requests.add(points.num_rows)
+            yield points
+
+    def metered(points):
+        return cache.label_with_coordinates(points.mapInArrow(count_requests, points.schema))
+
+    feeds = feeds_of(location_batches=[batch(1, point(lat=10.0), point(lat=10.0001), point(lat=-10.0))])
+    cache.refresh_cache(cache.stored_cache(feeds, lake), features(feeds), metered, feeds.as_of)
+    assert requests.value == 2
 
 
 def test_each_missed_pair_is_handed_over_once(feeds_of, lake):
     feeds = feeds_of(location_batches=[batch(1, point(lat=0.0)), batch(2, point(lat=-0.0), received="2026-02-05")])
     for _ in range(2):
-        days = cache.hand_over_misses(features(feeds), feeds.read(GEOCODE_CACHE), feeds.as_of, lake)
+        days = cache.hand_over_misses(features(feeds), valid_entries(feeds), lake)
     assert values(days, "misses", "hit_rate") == [(1, 0.0), (1, 0.0)]
     assert values(lake.table(cache.MISSES_KEY).read()) == [(0.0, 9.5)]
 
