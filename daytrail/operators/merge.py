@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from daytrail.operators.columns import union_all
 from daytrail.operators.lookup import require_unique
@@ -67,7 +68,7 @@ def upsert(
 def upsert_preferred(
     table: Table, batch: DataFrame, key: Sequence[str], precedence: Sequence[Column], partition_by: Sequence[str]
 ) -> MergeReport:
-    """Keep, per key, whichever stored or incoming row comes first by ``precedence``.
+    """Keep, per key, whichever stored or incoming row comes first by ``precedence``; on a tie, the incoming.
 
     Batches may thus come in any order, repeat keys and be applied twice. All rows of a key must belong to
     one partition. ``batch`` is read twice unless the table is new, so a costly one should be cached.
@@ -79,7 +80,8 @@ def upsert_preferred(
 
     partitions = partitions_in(batch, partition_by)
     stored = base.read(partitions)
-    winners = keep_first(union_all([stored, batch]), key, precedence)
+    rivals = union_all([stored, batch.withColumn("_incoming", F.lit(True))])
+    winners = keep_first(rivals, key, [*precedence, F.desc("_incoming")]).drop("_incoming")
     write = table.swap(base, partitions, balanced(winners, partition_by), partition_by)
     return MergeReport(write, write.row_count - stored.count(), partitions)
 

@@ -86,10 +86,17 @@ def match_entries(points: DataFrame, entries: DataFrame, grid: GeohashGrid = CAC
     return lookup(with_cell(points, grid), coverage(entries, grid), ["cell"])
 
 
-def with_addresses(points: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the address columns, from valid entries, to any rows with coordinates. No row is added or dropped."""
-    addresses = flatten_addresses(entries).select("geohash", *ADDRESS_COLUMNS)
-    return match_entries(points, addresses).select(*points.columns, *ADDRESS_COLUMNS)
+def with_addresses(
+    rows: DataFrame,
+    entries: DataFrame,
+    coordinates: tuple[str, str] = ("latitude", "longitude"),
+    levels: Mapping[str, str] = ADDRESS_LEVELS,
+    grid: GeohashGrid = CACHE_GRID,
+) -> DataFrame:
+    """Add the address, its place id and its ``levels`` to any rows with coordinates. No row is added or dropped."""
+    addresses = flatten_addresses(entries, levels).select("geohash", "formatted_address", "place_id", *levels)
+    served = coverage(addresses, grid).withColumnRenamed("cell", "_cell").drop("geohash", "match_rank")
+    return lookup(rows.withColumn("_cell", grid.cell(*map(F.col, coordinates))), served, ["_cell"]).drop("_cell")
 
 
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:

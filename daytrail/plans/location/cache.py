@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from daytrail.plans.location.addresses import (
     with_cell,
 )
 from daytrail.plans.location.features import features
+from daytrail.plans.location.resolvers import Resolver, label_with_coordinates
 from daytrail.session import checkpointed
 from daytrail.sources.feeds import GEOCODE_CACHE, Feeds
 from daytrail.sources.lake import Lake
@@ -33,22 +33,9 @@ TTL_DAYS = 30
 CACHE_KEY = "silver/location/geocode_cache"
 MISSES_KEY = "outbox/location/missed_points"
 
-# Takes rows with ``latitude`` and ``longitude`` and adds ``geocoding_data``, null where it found nothing.
-Resolver = Callable[[DataFrame], DataFrame]
-
 _ARRIVAL_ORDER = ("received_at", "request_id", "position")
 
 
-def label_with_coordinates(points: DataFrame) -> DataFrame:
-    """A resolver that needs no network: a place's address is its own coordinates."""
-    answer = F.struct(
-        F.format_string("%.5f, %.5f", "latitude", "longitude").alias("formatted_address"),
-        F.lit(None).cast("string").alias("place_id"),
-        F.array().alias("address_components"),
-    )
-    return points.withColumn("geocoding_data", answer)
-
-
 def stored_cache(feeds: Feeds, lake: Lake) -> Table:
     """The lake's own copy of the cache, seeded from the feed on first use."""
     table = lake.register(CACHE_KEY)
@@ -88,7 +75,9 @@ def purge_expired(cache: Table, as_of: datetime) -> int:
     return expired
 
 
-def refresh_cache(cache: Table, points: DataFrame, resolver: Resolver, as_of: datetime) -> DataFrame:
+def refresh_cache(
+    cache: Table, points: DataFrame, resolver: Resolver, as_of: datetime, ttl_days: int = TTL_DAYS
+) -> DataFrame:
     """Resolve the latest point of every cell that no entry serves, and return the entries that this adds.
 
     The resolver is asked once per cell. Expired entries are removed in the same write.
@@ -101,7 +90,7 @@ def refresh_cache(cache: Table, points: DataFrame, resolver: Resolver, as_of: da
         F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lng")).alias("coordinates"),
         F.col("geocoding_data").cast(entries.schema["geocoding_data"].dataType),
         F.lit(as_of).alias("cached_at"),
-        F.lit(as_of + timedelta(days=TTL_DAYS)).alias("expires_at"),
+        F.lit(as_of + timedelta(days=ttl_days)).alias("expires_at"),
     )
     new_entries = checkpointed(new_entries)
     upsert(cache, new_entries, ["geohash"], withdrawn=entries.where(is_expired(as_of)))

@@ -22,19 +22,20 @@ SESSION_GAP_S = 1800
 def genres_per_week(plays: DataFrame, history: DataFrame) -> DataFrame:
     """Plays and seconds per user, week and genre, by the genres that the artists had on the day of the play.
 
-    A play counts fully in each of its genres, once, and as ``unknown`` if it has none.
+    A play counts fully in each of its genres, once, and as ``unknown`` if it has none. Plays by the same
+    artists are counted per user and day first, and only those few artists' genres are ever gathered in a list.
     """
-    line_up = ["user_id", "played_date", ARTIST_IDS]
-    credits = (
-        plays.groupBy(*line_up)
+    credited = (
+        plays.groupBy("user_id", "played_date", ARTIST_IDS)
         .agg(F.count("*").alias("plays"), F.sum("duration_seconds").alias("seconds"))
+        .withColumn("line_up", F.md5(F.to_json(ARTIST_IDS)))
         .withColumn("artist_id", F.explode_outer(F.array_distinct(ARTIST_IDS)))
     )
     genres_over_time = history.select("artist_id", START, END, "genres")
     named = F.array_distinct(F.filter("genres", lambda genre: genre != ""))
     return (
-        lookup(credits, genres_over_time, ["artist_id"], only_if=valid_on(F.col("played_date")))
-        .groupBy(*line_up)
+        lookup(credited, genres_over_time, ["artist_id"], only_if=valid_on(F.col("played_date")))
+        .groupBy("user_id", "played_date", "line_up")
         .agg(
             F.max("plays").alias("plays"),
             F.max("seconds").alias("seconds"),

@@ -13,7 +13,7 @@ from daytrail.operators.merge import rebuild_partitions
 from daytrail.operators.ranking import keep_first
 from daytrail.operators.validation import Rule, TableSchema, in_range, not_null
 from daytrail.plans.screen.reports import DESKTOP, PHONE, parse_reports, report_time
-from daytrail.plans.silver import ARRIVED_AT, RECORD_ID, SilverJob, StoreReport, lineage
+from daytrail.plans.silver import ARRIVED_AT, RECORD_ID, WHOLE_RECORD, SilverJob, StoreReport, lineage
 from daytrail.sources.feeds import SCREEN_REPORTS, Feeds
 from daytrail.sources.lake import Lake
 
@@ -109,18 +109,17 @@ class DesktopScreenJob(ScreenTimeJob):
         listed = compute_once(self.reports(raw), ["*"], entries=F.transform("report.data", _app_entry))
         good = F.filter("entries", lambda entry: _entry_defect(entry).isNull())
         bad = F.filter("entries", lambda entry: _entry_defect(entry).isNotNull())
-        report_then_bad = F.concat(F.array(F.lit(None)), F.coalesce(bad, F.array()))
-
-        entry = F.col("bad_entry")
-        defect = F.when(entry.isNull(), F.col("defect")).otherwise(_entry_defect(entry))
-        return listed.withColumn("bad_entry", F.explode(report_then_bad)).select(
+        whole_report = _part(good, F.lit(WHOLE_RECORD), F.col("defect"))
+        bad_entries = F.transform(bad, lambda entry: _part(F.array(entry), entry["place"], _entry_defect(entry)))
+        parts = F.array_prepend(F.coalesce(bad_entries, F.array()), whole_report)
+        return listed.select("*", F.inline(parts)).select(
             "user_id",
             "device_id",
             iso_date(F.col("stated_day")).cast("string").alias("usage_date"),
             "updated_at",
             "device_name",
-            F.when(entry.isNull(), good).otherwise(F.array(entry)).alias("apps"),
-            *lineage(self.feed, entry["place"], defect),
+            "apps",
+            *lineage(self.feed, F.col("position"), F.col("part_defect")),
         )
 
     def finish(self, rows: DataFrame, feeds: Feeds) -> DataFrame:
@@ -154,6 +153,10 @@ def _app_entry(app: Column, place: Column) -> Column:
     )
 
 
+def _part(apps: Column, position: Column, defect: Column) -> Column:
+    return F.struct(apps.alias("apps"), position.alias("position"), defect.alias("part_defect"))
+
+
 def _entry_defect(entry: Column) -> Column:
     entry_rules = [rule for rule in DESKTOP_SCHEMA.rules if rule not in _REPORT_RULES]
     return F.coalesce(*(F.when(rule.is_bad(entry[rule.column]), rule.reason) for rule in entry_rules))

@@ -47,7 +47,10 @@ def missing_days(hosts: DataFrame, window: DayRange, manifest: Table) -> DataFra
 
 
 def build_reports(days: DataFrame, usage: DataFrame, as_of: datetime) -> DataFrame:
-    """A report for each host and day, with its list of apps; ``status`` is ``empty`` if it has none."""
+    """A report for each host and day, with its list of apps; ``status`` is ``empty`` if it has none.
+
+    ``usage`` is already rolled up, so a list grows with a desktop's apps, not with its sessions.
+    """
     app = F.struct(
         "bundle_id",
         "device_model",

@@ -36,12 +36,17 @@ PREFERRED_SETTINGS = {
     # Spark's size estimates shrink with every explode, so only a size that it has measured may start a broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Split a join's partition once it is twice the usual size, not five times.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 # Preferred as well on a single machine.
 LOCAL_SETTINGS = {
     # Opening a file per day dominates a small write, so even little data should use several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # With few cores, a hot day or key holds a job up long before it reaches the sizes that suit a cluster.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     # Listing half a year's day folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "192",
 }

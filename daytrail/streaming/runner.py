@@ -17,19 +17,16 @@ class Pace:
     """When a stream takes a batch, and how large.
 
     With ``every``, such as ``"5 minutes"``, it runs until it is stopped; without, it works off what is there
-    and ends. ``max_files`` or else ``max_bytes`` splits a backlog into batches, oldest files first.
+    and ends. A backlog is one batch, unless ``max_files`` splits it up, oldest files first.
     """
 
     every: str | None = None
     max_files: int | None = None
-    max_bytes: int = 64 * 1024**3
 
     @property
     def source_options(self) -> dict[str, str]:
         """The options that limit the file source's batches."""
-        if self.max_files:
-            return {"maxFilesPerTrigger": str(self.max_files)}
-        return {"maxBytesPerTrigger": str(self.max_bytes)}
+        return {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
 
 
 CATCH_UP = Pace()

@@ -49,6 +49,14 @@ def test_a_lookup_feed_is_broadcast_only_while_its_files_are_small(spark, small_
     assert values(broadcast) == values(shuffled)
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, lake, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"})
+    table = lake.table("silver/skewed")
+    table.overwrite(skewed_rows(spark).toDF("id", "key", "text").withColumn("day", F.col("key") % 5), ["day"])
+    assert table.snapshot().files().where("day = 0").count() >= 3
+    assert table.read().count() == 60_000
+
+
 def test_null_keys_match_nothing_in_a_lookup(spark):
     rows = frame(spark, [(1, None), (1, "x")], "a int, b string")
     table = frame(spark, [(1, None, "wrong"), (1, "x", "right")], "a int, b string, found string")

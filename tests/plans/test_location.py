@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from daytrail.expected import compose, expected_sql
 from daytrail.operators.lookup import DuplicateKeyError
 from daytrail.plans.location import cache, maps, movement
-from daytrail.plans.location.addresses import flatten_addresses, geocode_lookup, valid_entries
+from daytrail.plans.location.addresses import flatten_addresses, geocode_lookup, valid_entries, with_addresses
 from daytrail.plans.location.features import features
+from daytrail.plans.location.resolvers import label_with_coordinates, service_resolver
 from daytrail.plans.location.silver import POINTS, store_failure_cases
 from daytrail.sources.feeds import GEOCODE_CACHE, LOCATION_BATCHES
-from tests.builders import ABSENT, at, batch, cache_entry, point, request, values
+from tests.builders import ABSENT, at, batch, cache_entry, frame, point, request, values
 from tests.comparison import run_sql
 from tests.plain_geohash import geohash, neighbours
 
@@ -67,6 +68,19 @@ def test_the_last_valid_copy_of_a_point_wins(feeds_of, lake):
     assert (report.valid_rows, report.quarantined_rows, report.duplicates_removed) == (3, 1, 2)
 
 
+def test_a_rerun_picks_up_addresses_that_were_cached_since(feeds_of, lake):
+    for entries in ([], [cache_entry(geohash(45.5, 9.5), "found later")]):
+        POINTS.run(feeds_of(location_batches=[batch(1, point())], geocode_cache=entries), lake)
+    assert values(POINTS.read(lake), "formatted_address") == [("found later",)]
+
+
+def test_any_rows_can_be_enriched_with_any_levels(spark, feeds_of):
+    entry = cache_entry("u4pruy", "1 Dune Way", components=[{"long_name": "Dune Way", "types": ["route"]}])
+    rows = frame(spark, [("a", 57.64911, 10.40744), ("b", None, 0.0)], "cell string, y double, x double")
+    enriched = with_addresses(rows, valid_entries(feeds_of(geocode_cache=[entry])), ("y", "x"), {"street": "route"})
+    assert values(enriched, "cell", "street") == [("a", "Dune Way"), ("b", None)]
+
+
 def test_a_point_takes_the_first_valid_entry_around_it(spark, feeds_of):
     places = {"own": (10.0, 10.0), "expired": (20.0, 20.0), "edge": (89.999, 179.999), "miss": (30.0, 30.0)}
     entries = [
@@ -117,12 +131,12 @@ def test_a_purge_rewrites_the_cache_only_if_something_expired(feeds_of, lake):
 
 def test_a_refresh_stores_what_the_resolver_answers_and_asks_again_only_for_the_rest(feeds_of, lake):
     def only_the_north(points):
-        answered = cache.label_with_coordinates(points)
+        answered = label_with_coordinates(points)
         return answered.withColumn("geocoding_data", F.when(F.col("latitude") > 0, F.col("geocoding_data")))
 
     feeds = feeds_of(location_batches=[batch(1, point(lat=10.0), point(lat=10.0001), point(lat=-10.0))])
     table = cache.stored_cache(feeds, lake)
-    resolvers = (only_the_north, cache.label_with_coordinates, cache.label_with_coordinates)
+    resolvers = (only_the_north, label_with_coordinates, label_with_coordinates)
     added = [cache.refresh_cache(table, features(feeds), resolver, feeds.as_of) for resolver in resolvers]
     assert [values(entries, "coordinates.lat") for entries in added] == [[(10.0001,)], [(-10.0,)], []]
     assert values(table.read(), "geocoding_data.formatted_address", "expires_at") == [
@@ -134,20 +148,18 @@ def test_a_refresh_stores_what_the_resolver_answers_and_asks_again_only_for_the_
     assert addresses == [("-10.00000, 9.50000",), ("10.00010, 9.50000",), ("delivered",)]
 
 
-def test_the_resolver_is_asked_once_per_cell(spark, feeds_of, lake):
+def test_a_service_is_asked_once_per_cell(spark, feeds_of, lake):
     requests = spark.sparkContext.accumulator(0)
 
-    def count_requests(batches):
-        for points in batches:
-            requests.add(points.num_rows)
-            yield points
-
-    def metered(points):
-        return cache.label_with_coordinates(points.mapInArrow(count_requests, points.schema))
+    def ask(latitude, _longitude):
+        requests.add(1)
+        return {"formatted_address": "up north"} if latitude > 0 else None
 
     feeds = feeds_of(location_batches=[batch(1, point(lat=10.0), point(lat=10.0001), point(lat=-10.0))])
-    cache.refresh_cache(cache.stored_cache(feeds, lake), features(feeds), metered, feeds.as_of)
+    table = cache.stored_cache(feeds, lake)
+    cache.refresh_cache(table, features(feeds), service_resolver(ask, tasks=2), feeds.as_of, ttl_days=1)
     assert requests.value == 2
+    assert values(table.read(), "geocoding_data.formatted_address", "expires_at") == [("up north", at("2026-03-03"))]
 
 
 def test_each_missed_pair_is_handed_over_once(feeds_of, lake):
