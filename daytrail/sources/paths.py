@@ -55,12 +55,16 @@ class StoragePath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """Like ``publish``, for UTF-8 text."""
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         folder, _, name = self.uri.rpartition("/")
         draft = StoragePath(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}.draft")._path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
