@@ -40,11 +40,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
         yield slice(first, end), as_list(encoded[first:end])
 
 
-def text_function(of_slice: Callable[[list[bytes]], pa.Array], kind: pa.DataType) -> Callable[[Column], Column]:
+def text_function(
+    of_slice: Callable[[list[bytes]], pa.Array], kind: pa.DataType, limit: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function that applies ``of_slice`` to one slice of texts after the other."""
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([of_slice(part) for _, part in text_slices(texts)], kind).combine_chunks()
+        return pa.chunked_array([of_slice(part) for _, part in text_slices(texts, limit)], kind).combine_chunks()
 
     ship_library(SparkSession.active())
     return F.arrow_udf(of_batch, from_arrow_type(kind))
@@ -116,6 +118,12 @@ def character_positions(text: bytes, byte_positions: np.ndarray) -> np.ndarray:
     return byte_positions - np.searchsorted(continuations, byte_positions)
 
 
+def without_spans(text: bytes, spans: np.ndarray) -> bytes:
+    """What is left of a text without some ordered, half-open spans of bytes."""
+    kept = np.concatenate([[0], spans.ravel(), [len(text)]]).reshape(-1, 2)
+    return b"".join(text[start:end] for start, end in kept.tolist())
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. ``codes[bounds[i]:bounds[i + 1]]`` are those of text i, as places in ``vocabulary``."""

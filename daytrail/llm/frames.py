@@ -36,6 +36,11 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder, by default in the shared one, where they outlive any executor.
 

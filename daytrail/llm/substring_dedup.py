@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from daytrail.llm.arrays import character_positions, merge_spans, offsets, scramble, text_slices
+from daytrail.llm.arrays import character_positions, merge_spans, offsets, scramble, text_slices, without_spans
 from daytrail.llm.frames import ids_and_texts, read_table, stored, whole_text
 from daytrail.llm.shared_keys import shared_entries
 
@@ -143,9 +143,7 @@ def _shorten(texts: pa.Array, runs: pa.Array) -> pa.Array:
         starts, lengths = (field.to_numpy() for field in own.values.flatten())
         spans = [_narrowed(text, *span) for span in np.column_stack(merge_spans(starts, starts + lengths)).tolist()]
         edges = np.array([span for span in spans if span[0] < span[1]], np.int64).reshape(-1, 2)
-        kept = np.concatenate([[0], edges.ravel(), [len(text)]]).reshape(-1, 2).tolist()
-        removed = character_positions(text, edges).tolist()
-        results.append((b"".join(text[start:end] for start, end in kept), list(map(tuple, removed))))
+        results.append((without_spans(text, edges), list(map(tuple, character_positions(text, edges).tolist()))))
     return pa.array(results, _SHORTENED)
 
 
