@@ -11,17 +11,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daytrail.sources.feeds import ALL_FEEDS
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """The result of a DuckDB statement over the feeds of a folder."""
+    """The result of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for feed in ALL_FEEDS:
-            path = Path(data_dir) / f"{feed.name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(feed.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
