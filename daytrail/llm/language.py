@@ -82,7 +82,7 @@ class LanguageModel:
         results = [(UNDETERMINED, 0.0, [])] * len(texts)
         if not (self.languages and words.vocabulary):
             return pa.array(results, _PREDICTION)
-        spelling = _Spelling(words.vocabulary, _bucket_bits(len(self.languages)))
+        spelling = _Spelling(words.vocabulary, bits=len(self.log_likelihoods).bit_length() - 1)
         places = np.flatnonzero(spelling.letters[words.codes])
         codes, bounds = words.codes[places], np.searchsorted(places, words.bounds)
         scores = self._word_scores(spelling).take(codes, axis=1)

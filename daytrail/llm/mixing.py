@@ -36,15 +36,19 @@ class Weights:
 
 
 def temperature_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 1_000) -> Weights:
-    """Weights in proportion to a power of each source's documents: 1 keeps the shares, and 0 makes them equal.
+    """Weights that damp large sources: one of k times the average documents counts as ``k ** exponent`` times.
 
-    They sum to about ``resolution``. Sources too small for a weight of 1 are pooled, which bounds what is collected.
+    Smaller sources keep their proportions. Weighed up, they would run out early and end the mix for all. The weights
+    sum to about ``resolution``. Sources too small for a weight of 1 are pooled, which bounds what is collected.
     """
-    masses = stored(docs.groupBy(_source()).agg(F.pow(F.count("*"), exponent).alias("mass")))
-    unit = (masses.agg(F.sum("mass")).first()[0] or 1.0) / resolution
-    named = masses.where(F.col("mass") >= unit).orderBy("source").collect()
-    pooled = masses.where(F.col("mass") < unit).agg(F.ceil(F.sum("mass") / unit)).first()[0]
-    return Weights({row.source: round(round(row.mass / unit, 6)) for row in named}, pooled or 0)
+    sizes = stored(docs.groupBy(_source()).count())
+    relative = F.col("count") / (sizes.agg(F.avg("count")).first()[0] or 1)
+    masses = sizes.select("source", F.least(relative, F.pow(relative, exponent)).alias("mass"))
+    unit = (masses.agg(F.sum("mass")).first()[0] or 1) / resolution
+    weights = masses.select("source", F.round(F.col("mass") / unit, 9).alias("weight"))
+    named = {source: int(weight) for source, weight in weights.where("weight >= 1").orderBy("source").collect()}
+    pooled = weights.where("weight < 1").agg(F.sum("weight")).first()[0]
+    return Weights(named, 0 if pooled is None else max(1, int(pooled)))
 
 
 def pfair_schedule(
@@ -105,7 +109,7 @@ def mix_sources(docs: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot of every document, with sources weighed by the square root of their documents."""
+    """The slot of every document, at weights that damp large sources by a square root."""
     docs = read_table(spark, data_dir, "documents")
     return pfair_schedule(docs, temperature_weights(docs))
 

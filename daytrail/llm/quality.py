@@ -102,7 +102,8 @@ def learn_abusive_stems(docs: DataFrame, labels: DataFrame, max_labelled_docs: i
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
     )
     telling = counted.where("toxic >= 0.8 * (texts + 1)").orderBy(F.desc("toxic"), "stem").limit(_MOST_STEMS)
-    return sorted(row.stem for row in telling.collect())
+    found = {row.stem for row in telling.collect()}
+    return sorted(stem for stem in found if found.isdisjoint(stem[:letters] for letters in range(len(stem))))
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

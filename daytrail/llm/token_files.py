@@ -12,6 +12,7 @@ Tasks write through PyArrow, so the folder must be on a file system that both it
 
 from __future__ import annotations
 
+import logging
 import uuid
 import zlib
 from collections import deque
@@ -34,6 +35,8 @@ from daytrail.llm.tokenizing import Encoding, encoder_for
 from daytrail.session import scratch_path
 from daytrail.sources.paths import StoragePath
 
+logger = logging.getLogger(__name__)
+
 SEQUENCES_PER_BATCH = 256
 
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
@@ -84,11 +87,12 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(partial(_read_files, folder=_qualified(spark, folder)), from_arrow_schema(_SUMMARY))
 
 
-def export_tokens(docs: DataFrame, order: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
-    """Write documents to a new data set in the shared folder, by the lower-case word BPE, and read them back."""
-    folder = scratch_path(docs.sparkSession, "tokens")
+def export_tokens(docs: DataFrame, order: Sequence[Column | str] = ("doc_id",), folder: str | None = None) -> DataFrame:
+    """Write documents by the lower-case word BPE, by default to a new folder in the shared one, and read them back."""
+    folder = folder or scratch_path(docs.sparkSession, "tokens")
     write_token_files(docs, folder, Encoding.from_file("word_bpe_49k.json", end_id=1), order=order)
-    return read_token_documents(docs.sparkSession, folder).withColumn("folder", F.lit(folder))
+    logger.info("The token files are in %s", folder)
+    return read_token_documents(docs.sparkSession, folder)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,16 @@ GOOD, ABSTAIN, JUNK = 1, 0, -1
 
 _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = (1 << bit for bit in range(5))
 # The marks that ordinary prose is punctuated with.
-_PROSE_MARKS = ".,;:!?'\"()-‘’“”«»–—…¿¡、。，"
-# Combining accents, and the blocks of scripts that write vowels as marks. Those marks are parts of words.
-_MARK_RANGES = [(0x0300, 0x036F), (0x0591, 0x05C7), (0x064B, 0x065F), (0x0900, 0x109F)]
+_PROSE_MARKS = ".,;:!?'\"()-‘’“”«»–—…¿¡"
+# Marks that are parts of words: accents, vowel signs, and the punctuation of scripts that are written without spaces.
+_MARK_RANGES = [
+    (0x0300, 0x036F),
+    (0x0591, 0x05C7),
+    (0x064B, 0x065F),
+    (0x0900, 0x109F),
+    (0x3000, 0x303F),
+    (0xFF01, 0xFF1F),
+]
 # Shares are taken as if a text had this many more plain words, so that a few words do not settle anything.
 PRIOR_WORDS = 4
 
