@@ -35,19 +35,20 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null being one, by the square roots of their sizes, and drop what exceeds those shares.
+    """Interleave the sources at weights that damp the large ones, and drop what exceeds those shares.
 
-    Repeated rows stay or go together.
+    Null is a source like any other. Repeated rows stay or go together.
     """
     return mix_sources(docs, pfair_schedule(docs, temperature_weights(docs)))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files, a null text as an empty one, and report where each lies.
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every row to token files, a null text as an empty one, and report where each lies in them.
 
     The files follow the order in which the rows are stored, which is the interleaving of the stage before.
     """
-    return export_tokens(docs, [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()])
+    as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    return export_tokens(docs, as_stored, folder)
 
 
 STAGES = [
@@ -59,9 +60,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. What each keeps is written to the shared folder as Parquet and read again.
+
+    The token files go to ``token_folder``, or else to a new folder in the shared one, which is logged.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selecting, (_, writing) = STAGES
+    for _, stage in selecting:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return writing(spark, docs, sf_dir, token_folder)
