@@ -7,27 +7,56 @@ for a value of another JSON type.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daytrail.functions.times import ISO_MICROS_FORMAT
+
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+# Spark's quick parser refuses a string of more characters than this. Its other one can be told not to.
+_QUICK_PARSER_LIMIT = 20_000_000
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_STRING_LENGTH}
+_EXACT_TIMES = {"timestampFormat": ISO_MICROS_FORMAT, "timestampNTZFormat": ISO_MICROS_FORMAT.rstrip("X")}
+
 
 def variant_fields(*names: str) -> str:
     """The type of a struct that keeps each of the named keys as a variant."""
     return "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">"
 
 
-def parse_object(text: Column, struct_type: str) -> Column:
+def parse_object(text: Column, struct_type: str = "struct<any: variant>") -> Column:
     """The declared fields of a text that is exactly one well-formed JSON object, else null.
 
     A nested value of another shape than declared is null and leaves its neighbours intact.
+    """
+    return _sole_value(text, struct_type)
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one well-formed JSON value."""
+    return _sole_value(text, "variant").isNotNull()
+
+
+def _sole_value(text: Column, value_type: str) -> Column:
+    """The one JSON value of a text.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
-    ``[text, seal]``: the seal, a hash of the text, comes second only if nothing trails the object.
+    ``[text, seal]``: the seal, a hash of the text, comes second only if nothing trails the value.
     """
     seal = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    is_long = F.octet_length(text) > _QUICK_PARSER_LIMIT
+    pair = F.when(is_long, F.from_json(listed, "variant", _STRICT_OPTIONS)).otherwise(F.try_parse_json(listed))
     sealed = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", struct_type)
+    return F.try_variant_get(F.get(sealed, 0), "$[0]", value_type)
+
+
+def row_as_json(columns: Iterable[Column | str]) -> Column:
+    """Some columns of any types as a JSON object that keeps microseconds."""
+    return F.to_json(F.struct(*columns), _EXACT_TIMES)
 
 
 def as_text(value: Column) -> Column:

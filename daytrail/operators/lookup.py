@@ -1,4 +1,4 @@
-"""Many-to-one joins that enrich rows from a lookup table."""
+"""Joins that enrich rows from a lookup table, or cut them down to some keys."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytrail.functions.json_values import row_as_json
+
+# Counted as JSON, which takes about as much room as the rows do in a hash table.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 class DuplicateKeyError(ValueError):
     """Rows that must be unique by a key are not."""
@@ -26,6 +31,27 @@ def lookup(
     return rows.join(entries, matches if only_if is None else matches & only_if, how).drop("_entry_key")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure the rows now, and mark them for broadcast if they are small. Larger ones are joined by shuffle."""
+    size = rows.agg(F.sum(F.octet_length(row_as_json(["*"])))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns, nulls included. Few keys cost the rows no shuffle."""
+    return _join_keys(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _join_keys(rows, keys, "left_anti")
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = broadcast_if_small(keys.select(F.struct(*keys.columns).alias("_key")))
+    return rows.join(wanted, F.struct(*keys.columns) == F.col("_key"), how)
+
+
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
     """Fail, naming an example, if two rows share a key."""
     repeated = rows.groupBy(*key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)

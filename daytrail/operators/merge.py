@@ -1,4 +1,8 @@
-"""Keyed writes into stored tables. Each reads and rewrites only the partitions that a batch touches."""
+"""Keyed writes into stored tables, at a cost that follows the batch.
+
+Stored rows are cut down to the batch's keys before anything is ranked or compared. New rows are appended. Only a
+partition that loses a row is rewritten, and a batch that changes nothing writes nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +10,24 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytrail.functions.json_values import row_as_json
+from daytrail.functions.text import column_named
 from daytrail.operators.columns import union_all
-from daytrail.operators.lookup import require_unique
+from daytrail.operators.lookup import require_unique, with_keys, without_keys
 from daytrail.operators.ranking import keep_first
 from daytrail.session import cached
-from daytrail.sources.table import Partition, Table, WriteReport, balanced, partitions_in
+from daytrail.sources.table import Partition, Snapshot, Table, WriteReport, balanced, partitions_in
 
 
 @dataclass(frozen=True)
 class MergeReport:
-    """A merge's write, the number of keys that it added, and its partitions (None on a first load: all)."""
+    """A merge's write, the distinct keys of its batch, how many were new, and their partitions (None: all)."""
 
     write: WriteReport
+    batch_keys: int
     keys_added: int
     partitions: Collection[Partition] | None
 
@@ -51,51 +58,79 @@ def upsert(
     if not key:
         raise ValueError("An upsert needs at least one key column.")
     base = table.snapshot()
-    with cached(batch):
+    with cached(batch, fill=False):
         require_unique(batch, key, "The batch")
         if not base.exists:
             return table.swap(base, (), balanced(batch, partition_by), partition_by)
 
         outdated = batch.select(*key) if withdrawn is None else batch.select(*key).union(withdrawn.select(*key))
-        places = batch.select(*partition_by)
-        if withdrawn is not None or not set(partition_by) <= set(key):
-            places = places.union(base.read().join(outdated, list(key), "left_semi").select(*partition_by))
-        partitions = partitions_in(places, partition_by)
-        kept = base.read(partitions).join(outdated, list(key), "left_anti")
-        return table.swap(base, partitions, balanced(union_all([batch, kept]), partition_by), partition_by)
+        may_move = withdrawn is not None or not set(partition_by) <= set(key)
+        stored = base.read(None if may_move else partitions_in(batch, partition_by))
+        return _exchange(table, base, with_keys(stored, outdated.dropna()), batch, key, partition_by)
 
 
 def upsert_preferred(
-    table: Table, batch: DataFrame, key: Sequence[str], precedence: Sequence[Column], partition_by: Sequence[str]
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    precedence: Sequence[Column],
+    partition_by: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> MergeReport:
     """Keep, per key, whichever stored or incoming row comes first by ``precedence``; on a tie, the incoming.
 
     Batches may thus come in any order, repeat keys and be applied twice. All rows of a key must belong to
-    one partition. ``batch`` is read twice unless the table is new, so a costly one should be cached.
+    one partition. ``finish`` completes the batch's rows once its own repeats are gone.
     """
-    base = table.snapshot()
+    base, best = table.snapshot(), finish(keep_first(batch, key, precedence))
     if not base.exists:
-        write = table.swap(base, (), balanced(keep_first(batch, key, precedence), partition_by), partition_by)
-        return MergeReport(write, write.row_count, None)
+        write = table.swap(base, (), balanced(best, partition_by), partition_by)
+        return MergeReport(write, write.row_count, write.row_count, None)
+
+    with cached(best, fill=False):
+        partitions = partitions_in(best, partition_by)
+        rivals = with_keys(base.read(partitions), best.select(*key))
+        contest = union_all([best.withColumn("_incoming", F.lit(True)), rivals])
+        content = row_as_json(map(column_named, contest.drop("_incoming").columns))
+        order = Window.partitionBy(*key).orderBy(*precedence, F.desc("_incoming"))
+        ranked = contest.withColumns({"_rank": F.row_number().over(order), "_beaten": F.lead(content).over(order)})
+        winners = ranked.where(F.col("_incoming") & (F.col("_rank") == 1) & ~content.eqNullSafe(F.col("_beaten")))
+        winners = winners.withColumn("_replaces", F.isnotnull("_beaten")).drop("_incoming", "_rank", "_beaten")
+        with cached(winners, fill=False):
+            replacing = winners.where("_replaces")
+            rewritten = partitions_in(replacing, partition_by)
+            write = _apply(table, base, winners.drop("_replaces"), replacing.select(*key), rewritten, partition_by)
+    return MergeReport(write, partitions.total(), write.row_count - rewritten.total(), set(partitions))
+
+
+def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> WriteReport:
+    """Append the rows whose key is not yet in their partition. No stored file is rewritten.
 
-    partitions = partitions_in(batch, partition_by)
-    stored = base.read(partitions)
-    rivals = union_all([stored, batch.withColumn("_incoming", F.lit(True))])
-    winners = keep_first(rivals, key, [*precedence, F.desc("_incoming")]).drop("_incoming")
-    write = table.swap(base, partitions, balanced(winners, partition_by), partition_by)
-    return MergeReport(write, write.row_count - stored.count(), partitions)
+    ``batch`` must be unique by key. It is read several times unless the table is new, so a costly one should be cached.
+    """
+    base = table.snapshot()
+    if base.exists:
+        present = with_keys(base.read(partitions_in(batch, partition_by)).select(*key), batch.select(*key))
+        batch = batch.join(present, list(key), "left_anti")
+    return table.swap(base, (), balanced(batch, partition_by), partition_by)
 
 
-def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> MergeReport:
-    """Append the rows whose key is not yet in their partition. No stored file is rewritten.
+def replace_groups(
+    table: Table,
+    groups: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    partition_by: Sequence[str] = (),
+    partitions: Collection[Partition] | None = None,
+) -> WriteReport:
+    """Make ``rows``, unique by ``key``, the only rows with the values that ``groups`` lists for some columns.
 
-    ``batch`` must be unique by key, with no nulls in it.
+    ``partitions`` are those in which such rows can be; by default, all.
     """
     base = table.snapshot()
-    partitions = partitions_in(batch, partition_by) if base.exists else None
-    new_rows = batch.join(base.read(partitions), list(key), "left_anti") if base.exists else batch
-    write = table.swap(base, (), balanced(new_rows, partition_by), partition_by)
-    return MergeReport(write, write.row_count, partitions)
+    if not base.exists:
+        return table.swap(base, (), balanced(rows, partition_by), partition_by)
+    return _exchange(table, base, with_keys(base.read(partitions), groups), rows, key, partition_by)
 
 
 def replace_partitions(table: Table, rows: DataFrame, partition_by: Sequence[str], covering: DataFrame) -> WriteReport:
@@ -105,19 +140,28 @@ def replace_partitions(table: Table, rows: DataFrame, partition_by: Sequence[str
     return table.swap(base, partitions, balanced(rows, partition_by), partition_by)
 
 
-def rebuild_partitions(
-    target: Table,
-    source: Table,
-    partitions: Collection[Partition] | None,
-    derive: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str],
+def _exchange(
+    table: Table, base: Snapshot, old: DataFrame, new: DataFrame, key: Sequence[str], partition_by: Sequence[str]
 ) -> WriteReport:
-    """Recompute some partitions (None: all) of a derived table from the same partitions of its source.
+    """Put ``new`` rows in the place of some ``old`` ones. A key whose row is the same in both is left alone."""
+    both = union_all([new.withColumn("_is_new", F.lit(True)), old.withColumn("_is_new", F.lit(False))])
+    content, of_key = row_as_json(map(column_named, both.drop("_is_new").columns)), Window.partitionBy(*key)
+    unchanged = (F.count("*").over(of_key) == 2) & (F.min(content).over(of_key) == F.max(content).over(of_key))
+    marked = both.withColumn("_unchanged", unchanged & F.bool_or("_is_new").over(of_key))
+    with cached(marked.where("not _unchanged").drop("_unchanged"), fill=False) as changes:
+        added, gone = changes.where("_is_new").drop("_is_new"), changes.where("not _is_new")
+        return _apply(table, base, added, gone.select(*key), partitions_in(gone, partition_by), partition_by)
 
-    A partition for which ``derive`` gives no rows any more is dropped.
-    """
-    base = target.snapshot()
-    if partitions is None or not base.exists:
-        return target.overwrite(derive(source.read()), partition_by)
-    rows = derive(source.existing_snapshot().read(partitions))
-    return target.swap(base, partitions, balanced(rows, partition_by), partition_by)
+
+def _apply(
+    table: Table,
+    base: Snapshot,
+    added: DataFrame,
+    outdated: DataFrame,
+    rewritten: Collection[Partition],
+    partition_by: Sequence[str],
+) -> WriteReport:
+    """Add some rows, and rewrite some partitions without the ``outdated`` keys."""
+    carried = [without_keys(base.read(rewritten), outdated)] if rewritten else []
+    rows = balanced(union_all([added, *carried]), partition_by)
+    return table.swap(base, rewritten, rows, partition_by, news=added if rewritten else None)

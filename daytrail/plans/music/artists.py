@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from daytrail.functions.text import non_empty
 from daytrail.operators.history import END, START, daily_changes, versions
-from daytrail.operators.merge import upsert, upsert_preferred
+from daytrail.operators.lookup import with_keys
+from daytrail.operators.merge import replace_groups, upsert_preferred
 from daytrail.operators.validation import TableSchema, not_null
 from daytrail.plans.silver import SilverJob, StoreReport, lineage
-from daytrail.session import checkpointed
 from daytrail.sources.feeds import ARTIST_FETCHES, Feeds
 from daytrail.sources.lake import Lake
 
@@ -30,9 +30,9 @@ _VERSION_KEY = ["artist_id", START]
 class ArtistHistoryJob(SilverJob):
     """One row per version of an artist. Only the last answer of each day counts.
 
-    Those daily answers are kept in a table of their own. A load replays them from its first day on, on top
-    of the versions opened before. In daily use that is one day, and yet a day that comes late, or a change
-    that is undone within its day, still gives the history that loading in order would have given.
+    Those daily answers are kept in a table of their own. A load replays those of its own artists from its first
+    day on, on top of the versions opened before. In daily use that is one day, and yet a day that comes late, or a
+    change that is undone within its day, still gives the history that loading in order would have given.
     """
 
     name = "artist_history_silver"
@@ -61,17 +61,14 @@ class ArtistHistoryJob(SilverJob):
         answers, history = lake.register(self.answers_key), lake.register(self.table_key)
         merged = upsert_preferred(answers, valid, self.key, self.precedence(), [ANSWERED_ON])
         if not history.exists():
-            write = history.overwrite(self.conformed(self.finish(answers.read(), feeds)))
-            return StoreReport(merged, write, write.row_count)
+            return StoreReport(merged, history.overwrite(self.conformed(self.finish(answers.read(), feeds))))
 
         (first_day,) = valid.agg(F.min(ANSWERED_ON)).first()
-        replayed = F.lit(False) if first_day is None else F.col(ANSWERED_ON) >= first_day
-        stored = history.read()
-        observations = stored.where(~replayed).select(*_ANSWER).union(answers.read().where(replayed).select(*_ANSWER))
-        wanted = checkpointed(self.conformed(self.finish(observations, feeds)))
-        changed = checkpointed(wanted.subtract(stored.select(*wanted.columns)))
-        write = upsert(history, changed, _VERSION_KEY, withdrawn=stored.join(wanted, _VERSION_KEY, "left_anti"))
-        return StoreReport(merged, write, changed.count())
+        replayed, artists = F.col(ANSWERED_ON) >= F.lit(first_day), valid.select("artist_id").distinct()
+        earlier, later = history.read().where(~replayed), answers.read().where(replayed)
+        observations = with_keys(earlier.select(*_ANSWER).union(later.select(*_ANSWER)), artists)
+        wanted = self.conformed(self.finish(observations, feeds))
+        return StoreReport(merged, replace_groups(history, artists, wanted, _VERSION_KEY))
 
 
 ARTIST_HISTORY = ArtistHistoryJob()

@@ -9,7 +9,8 @@ from daytrail.functions.json_values import as_text, as_whole_number, if_absent
 from daytrail.functions.text import hash_key, non_empty, whole_number
 from daytrail.functions.times import iso_date
 from daytrail.operators.columns import compute_once
-from daytrail.operators.merge import rebuild_partitions
+from daytrail.operators.lookup import with_keys
+from daytrail.operators.merge import replace_groups
 from daytrail.operators.ranking import keep_first
 from daytrail.operators.validation import Rule, TableSchema, in_range, not_null
 from daytrail.plans.screen.reports import DESKTOP, PHONE, parse_reports, report_time
@@ -89,9 +90,9 @@ class PhoneScreenJob(ScreenTimeJob):
 class DesktopScreenJob(ScreenTimeJob):
     """One row per desktop, day and app in that day's newest report.
 
-    The candidates are whole reports. The winning ones are kept in a table of their own, from which the days
-    that a batch touches are derived anew. So a newer report removes the apps that it lacks, and even an empty
-    one keeps a stale report from bringing them back.
+    The candidates are whole reports. The winning ones are kept in a table of their own, from which the apps
+    of a batch's desktops and days are derived anew. So a newer report removes the apps that it lacks, and even an
+    empty one keeps a stale report from bringing them back.
     """
 
     name = "desktop_screen_silver"
@@ -132,15 +133,15 @@ class DesktopScreenJob(ScreenTimeJob):
         return keep_first(apps, [*self.key, "bundle_id"], ["place"]).withColumns(derived).drop("place")
 
     def store(self, valid: DataFrame, feeds: Feeds, lake: Lake) -> StoreReport:
-        reports = lake.register(self.reports_key)
+        reports, apps = lake.register(self.reports_key), lake.register(self.table_key)
         merged = self.merge(reports, valid)
-        write = rebuild_partitions(
-            target=lake.register(self.table_key),
-            source=reports,
-            partitions=merged.partitions,
-            derive=lambda winners: self.conformed(self.finish(winners, feeds)),
-            partition_by=[self.day_column],
-        )
+        if not apps.exists():
+            rows = self.conformed(self.finish(reports.read(), feeds))
+            return StoreReport(merged, apps.overwrite(rows, [self.day_column]))
+
+        reported = valid.select(*self.key).distinct()
+        rows = self.conformed(self.finish(with_keys(reports.snapshot().read(merged.partitions), reported), feeds))
+        write = replace_groups(apps, reported, rows, [*self.key, "bundle_id"], [self.day_column], merged.partitions)
         return StoreReport(merged, write)
 
 

@@ -11,6 +11,7 @@ import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -42,31 +43,26 @@ WHOLE_RECORD = -1
 _LOADS_KEY = "logs/loads"
 _LOADS_SCHEMA = """
     job string, loaded_at timestamp, valid_rows bigint, quarantined_rows bigint, duplicates_removed bigint,
-    rows_upserted bigint, earliest string, latest string,
-    write struct<version int, row_count bigint, column_count int, preview array<string>>"""
+    earliest string, latest string,
+    write struct<version int, row_count bigint, rows_carried bigint, column_count int, preview array<string>>"""
 
 
 @dataclass(frozen=True)
 class StoreReport:
-    """The merge of a batch's candidates and the write of the job's table.
-
-    ``rows_upserted`` is given by jobs that work out their changed rows before they write.
-    """
+    """The merge of a batch's candidates and the write of the job's table."""
 
     merge: MergeReport
     write: WriteReport
-    rows_upserted: int | None = None
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. A valid row is a duplicate if its key was in the batch or the table already."""
+    """What one load did. Duplicates are repeats of a key within the batch; ``write`` counts what was new or changed."""
 
     job: str
     valid_rows: int
     quarantined_rows: int
     duplicates_removed: int
-    rows_upserted: int | None
     earliest: str | None
     latest: str | None
     write: WriteReport
@@ -120,16 +116,19 @@ class SilverJob(ABC):
 
     def store(self, valid: DataFrame, feeds: Feeds, lake: Lake) -> StoreReport:
         """Check the columns of a batch of valid candidates and merge it into the table."""
-        merged = self.merge(lake.register(self.table_key), self.conformed(self.finish(valid, feeds)))
+        table = lake.register(self.table_key)
+        merged = self.merge(table, valid, lambda winners: self.conformed(self.finish(winners, feeds)))
         return StoreReport(merged, merged.write)
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The rows, once their columns and types have been checked against the table's schema."""
         return self.schema.conform(rows, also_allowed=self.internal_columns)
 
-    def merge(self, table: Table, rows: DataFrame) -> MergeReport:
+    def merge(
+        self, table: Table, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> MergeReport:
         """Upsert rows by the job's key and precedence into a table partitioned by day."""
-        return upsert_preferred(table, rows, self.key, self.precedence(), [self.day_column])
+        return upsert_preferred(table, rows, self.key, self.precedence(), [self.day_column], finish)
 
     def valid_rows(self, feeds: Feeds, raw: DataFrame | None = None) -> DataFrame:
         """The candidates that pass all rules, repeats included, from ``raw`` or else from the whole feed."""
@@ -150,24 +149,23 @@ class SilverJob(ABC):
 
     def load(self, raw: DataFrame, feeds: Feeds, lake: Lake) -> LoadReport:
         """Load a batch of raw rows: quarantine what is bad, store the rest, and record what was done."""
-        with cached(self.candidates(raw, feeds).withColumn("_rejected", self._is_rejected())) as screened:
+        with cached(self.candidates(raw, feeds).withColumn("_rejected", self._is_rejected()), fill=False) as screened:
             rejected = F.col("_rejected")
             valid_time = F.when(~rejected, F.col(self.time_column))
             time_range = (bound(valid_time).cast("string") for bound in (F.min, F.max))
             tally = screened.agg(F.count_if(~rejected), F.count_if(rejected), *time_range)
-            steps = [
-                tally.first,
+            valid, quarantined, earliest, latest = tally.first()
+            writes = [
                 lambda: self.store(screened.where(~rejected).drop("_rejected", DEFECT), feeds, lake),
                 lambda: self._quarantine(screened.where(rejected).drop("_rejected"), lake),
             ]
-            (valid, quarantined, earliest, latest), stored, _ = run_together(lake.spark, steps)
+            stored, _ = run_together(lake.spark, writes)
 
         report = LoadReport(
             job=self.name,
             valid_rows=valid,
             quarantined_rows=quarantined,
-            duplicates_removed=valid - stored.merge.keys_added,
-            rows_upserted=stored.rows_upserted,
+            duplicates_removed=valid - stored.merge.batch_keys,
             earliest=earliest,
             latest=latest,
             write=stored.write,

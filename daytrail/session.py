@@ -18,19 +18,18 @@ T = TypeVar("T")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Results, or the handling of hot keys, depend on these.
+# Results depend on these, and only these are ever changed in a caller's session.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Applied only where the session has no value of its own.
+# Tuning, which ``build_session`` applies where it is given no other value.
 PREFERRED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark's size estimates shrink with every explode, so only a size that it has measured may start a broadcast.
@@ -57,18 +56,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("daytrail").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name, value in (PREFERRED_SETTINGS | LOCAL_SETTINGS if _is_local(spark) else PREFERRED_SETTINGS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Give an existing session the settings that the jobs rely on."""
+    """Give an existing session the two settings that results depend on. Its tuning is left alone."""
     _activate(spark)
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    preferred = PREFERRED_SETTINGS | LOCAL_SETTINGS if _is_local(spark) else PREFERRED_SETTINGS
-    for name, value in preferred.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
     return spark
 
 
@@ -100,14 +99,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block that runs several actions on them.
 
-    The cache is filled first, since actions that start side by side would each compute the rows themselves.
+    Actions that start side by side would each compute the rows themselves, so the cache is filled first. A block
+    whose first action runs alone needs no ``fill``.
     """
     rows.persist()
     try:
-        rows.count()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -31,7 +32,7 @@ _WRITE_COLUMN = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HISTORY_SCHEMA = """
-    version int, written_at timestamp, row_count bigint, column_count int,
+    version int, written_at timestamp, row_count bigint, rows_carried bigint, column_count int,
     preview array<string>, folders array<string>, retired array<string>"""
 
 # The values of a partition's columns as text, with null and empty text as "".
@@ -40,12 +41,13 @@ Partition = tuple[str, ...]
 
 @dataclass(frozen=True)
 class WriteReport:
-    """The rows and columns of one write, with a few rows as JSON. Rows that a merge carried over count too."""
+    """The rows that one write brought, a few of them as JSON, and the stored rows that it had to write again."""
 
     version: int
     row_count: int
     column_count: int
     preview: list[str]
+    rows_carried: int = 0
 
 
 @dataclass(frozen=True)
@@ -149,16 +151,22 @@ class Table:
         return self.swap(self.snapshot(), (), balanced(rows, partition_by), partition_by)
 
     def swap(
-        self, base: Snapshot, partitions: Collection[Partition], rows: DataFrame, partition_by: Sequence[str]
+        self,
+        base: Snapshot,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        news: DataFrame | None = None,
     ) -> WriteReport:
         """Drop some partitions of ``base`` and add ``rows``, as they are distributed, in one step.
 
-        New columns widen the table; a changed type or partitioning is refused.
+        New columns widen the table; a changed type or partitioning is refused. If some of the rows are only carried
+        over, ``news`` are the others. A swap that changes nothing makes no version.
         """
         if base.exists and tuple(partition_by) != base.partition_by:
             raise ValueError(f"{self.path} is partitioned by {base.partition_by}, not by {tuple(partition_by)}.")
         schema = _widened(base.schema, rows.schema)
-        return self._commit(base, rows, schema, partition_by, base.folders_of(partitions))
+        return self._commit(base, rows, schema, partition_by, base.folders_of(partitions), news)
 
     def _commit(
         self,
@@ -167,16 +175,21 @@ class Table:
         schema: StructType,
         partition_by: Sequence[str],
         retired: Collection[str],
+        news: DataFrame | None = None,
     ) -> WriteReport:
-        target = self.data.new_folder(f"{_WRITE_COLUMN}=")
-        row_count = write_counted(rows, "parquet", str(target.path), partition_by)
+        target, schema = self.data.new_folder(f"{_WRITE_COLUMN}="), schema.toNullable()
+        total = write_counted(rows, "parquet", str(target.path), partition_by)
+        if not (total or retired) and (schema, tuple(partition_by)) == (base.schema, base.partition_by):
+            target.delete()
+            return WriteReport(base.version, 0, len(schema), [])
         written = target.subfolders(["*=*"] * len(partition_by))
         self.own_folders.extend(written)
         added = [folder.name for folder in written]
 
-        version, schema = base.version + 1, schema.toNullable()
-        sample = Snapshot(self.data, version, schema, tuple(partition_by), tuple(added[:PREVIEW_ROWS]))
-        report = WriteReport(version, row_count, len(schema), preview(sample.read()) if row_count else [])
+        version, row_count = base.version + 1, total if news is None else news.count()
+        if news is None:
+            news = Snapshot(self.data, version, schema, tuple(partition_by), tuple(added[:PREVIEW_ROWS])).read()
+        report = WriteReport(version, row_count, len(schema), preview(news) if row_count else [], total - row_count)
         record = {
             **asdict(report),
             "written_at": datetime.now(UTC).isoformat(),
@@ -224,12 +237,10 @@ def partition_label(partition_by: Sequence[str]) -> Column:
     return F.array(*texts).cast("array<string>")
 
 
-def partitions_in(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition]:
-    """The partitions that rows belong to. An unpartitioned table counts as one partition."""
-    if not partition_by:
-        return {()}
-    labels = rows.select(*partition_by).distinct().select(partition_label(partition_by))
-    return {tuple(label) for (label,) in labels.collect()}
+def partitions_in(rows: DataFrame, partition_by: Sequence[str]) -> Counter[Partition]:
+    """The partitions that rows belong to, with their number in each. An unpartitioned table counts as one partition."""
+    counts = rows.groupBy(*partition_by).agg(F.count("*").alias("_rows")).select(partition_label(partition_by), "_rows")
+    return Counter({tuple(label): count for label, count in counts.collect() if count})
 
 
 def preview(rows: DataFrame) -> list[str]:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daytrail.operators.lookup import with_keys
+from daytrail.operators.merge import replace_groups
 from daytrail.plans.location.movement import DEVICE
 from daytrail.plans.location.silver import POINTS
 from daytrail.plans.silver import ARRIVED_AT, LINEAGE
+from daytrail.session import cached
 from daytrail.sources.feeds import LOCATION_BATCHES, Feeds
 from daytrail.sources.lake import Lake
 from daytrail.streaming.runner import CATCH_UP, Pace, run_to_end, start_batches
@@ -28,11 +31,15 @@ def update_positions(batches: DataFrame, feeds: Feeds, lake: Lake) -> None:
     """
     table = lake.register(POSITIONS_KEY)
     points = POINTS.valid_rows(feeds, batches).select(*DEVICE, *_POINT, F.col(ARRIVED_AT).alias("last_received_at"))
-    known = points.unionByName(table.read()) if table.exists() else points
-    devices = known.groupBy(*DEVICE).agg(
-        F.max(F.struct(*_POINT)).alias("point"), F.max("last_received_at").alias("last_received_at")
-    )
-    table.overwrite(devices.select(*DEVICE, "point.*", "last_received_at"))
+    with cached(_last_points(points), fill=False) as latest:
+        devices = latest.select(*DEVICE)
+        rows = _last_points(latest.unionByName(with_keys(table.read(), devices))) if table.exists() else latest
+        replace_groups(table, devices, rows, DEVICE)
+
+
+def _last_points(points: DataFrame) -> DataFrame:
+    last = F.max(F.struct(*_POINT)).alias("point"), F.max("last_received_at").alias("last_received_at")
+    return points.groupBy(*DEVICE).agg(*last).select(*DEVICE, "point.*", "last_received_at")
 
 
 def start_last_position(feeds: Feeds, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:

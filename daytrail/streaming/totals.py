@@ -1,7 +1,8 @@
 """Live totals that stay right when rows are repeated, revised or arbitrarily late.
 
 A streaming aggregation would need a watermark, which drops late rows, or state that grows for ever. These
-streams store the rows themselves by day instead, and recompute the totals of the days that a batch touches.
+streams store the rows themselves by day instead, and recompute the totals that a batch has rows for. A batch
+that is replayed after a crash names the same totals, even if its rows are stored by then.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daytrail.operators.merge import insert_missing, rebuild_partitions
+from daytrail.operators.lookup import with_keys
+from daytrail.operators.merge import insert_missing, replace_groups
 from daytrail.plans.health.readings import daily_summary
 from daytrail.plans.health.silver import ReadingsJob
 from daytrail.plans.silver import StoreReport
@@ -20,6 +22,7 @@ from daytrail.plans.usage.sessions import lasting_app_sessions, log_instant
 from daytrail.session import cached
 from daytrail.sources.feeds import USAGE_SESSIONS, Feeds
 from daytrail.sources.lake import Lake
+from daytrail.sources.table import partitions_in
 from daytrail.streaming.runner import CATCH_UP, Pace, run_to_end, start_batches
 from daytrail.streaming.silver import start_silver
 
@@ -29,12 +32,18 @@ HOURLY_USAGE_KEY = "gold/usage/live_hourly_app_usage"
 
 
 class ReadingsWithTotalsJob(ReadingsJob):
-    """Stores health readings, then renews the daily totals of the days that they fall on."""
+    """Stores health readings, then renews the totals of their users and days."""
 
     def store(self, valid: DataFrame, feeds: Feeds, lake: Lake) -> StoreReport:
         stored = super().store(valid, feeds, lake)
-        totals, readings = lake.register(HEALTH_TOTALS_KEY), lake.table(self.table_key)
-        rebuild_partitions(totals, readings, stored.merge.partitions, daily_summary, ["day"])
+        totals, readings = lake.register(HEALTH_TOTALS_KEY), lake.table(self.table_key).snapshot()
+        if totals.exists():
+            days, affected = stored.merge.partitions, valid.select("user_id", self.day_column).distinct()
+            groups = affected.select("user_id", F.to_date(self.day_column).alias("day"))
+            rows = daily_summary(with_keys(readings.read(days), affected))
+            replace_groups(totals, groups, rows, groups.columns, ["day"], days)
+        else:
+            totals.overwrite(daily_summary(readings.read()), ["day"])
         return stored
 
 
@@ -51,7 +60,7 @@ def hourly_usage(sessions: DataFrame) -> DataFrame:
 
 
 def add_sessions(batch: DataFrame, lake: Lake) -> None:
-    """Store the sessions that are new and renew the hourly totals of their days.
+    """Store the sessions that are new and renew the totals of their hours and apps.
 
     Copies of a session share its start, so they are looked for in that one day only.
     """
@@ -65,9 +74,12 @@ def add_sessions(batch: DataFrame, lake: Lake) -> None:
         "seconds",
     )
     table = lake.register(APP_SESSIONS_KEY)
-    with cached(sessions.distinct()) as distinct_sessions:
-        added = insert_missing(table, distinct_sessions, ["session_id"], ["day"])
-    rebuild_partitions(lake.register(HOURLY_USAGE_KEY), table, added.partitions, hourly_usage, ["day"])
+    with cached(sessions.distinct(), fill=False) as distinct_sessions:
+        insert_missing(table, distinct_sessions, ["session_id"], ["day"])
+        days = partitions_in(distinct_sessions, ["day"])
+        affected = distinct_sessions.select("hour_start", "bundle_id").distinct()
+        rows = hourly_usage(with_keys(table.snapshot().read(days), affected))
+        replace_groups(lake.register(HOURLY_USAGE_KEY), affected, rows, affected.columns, ["day"], days)
 
 
 def start_hourly_app_usage(feeds: Feeds, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -4,9 +4,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from daytrail.operators import lookup
 from daytrail.operators.lookup import DuplicateKeyError
-from daytrail.operators.merge import insert_missing, replace_partitions, save, upsert, upsert_preferred
-from tests.builders import frame, values
+from daytrail.operators.merge import insert_missing, replace_groups, replace_partitions, save, upsert, upsert_preferred
+from tests.builders import final_plan, frame, values
 
 SCHEMA = "id int, day string, value int"
 
@@ -49,10 +50,49 @@ def test_the_preferred_row_wins_whether_it_is_stored_or_incoming(spark, table):
     assert (report.keys_added, report.partitions) == (1, {("a",), ("b",)})
 
 
+def merge_by_value(table, rows):
+    return upsert_preferred(table, rows, ["id"], [F.desc("value")], ["day"]).write
+
+
+def merge_by_arrival(table, rows):
+    return upsert(table, rows, ["id"], ["day"])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, -1], ids=["small batch", "large batch"])
+@pytest.mark.parametrize("merge", [merge_by_value, merge_by_arrival])
+def test_a_merge_writes_no_more_than_it_must(spark, table, monkeypatch, merge, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    first_folders, new_keys = set(table.snapshot().folders), frame(spark, [(4, "a", 40), (5, "b", 50)], SCHEMA)
+    assert merge(table, new_keys).row_count == 2
+    appended = table.snapshot()
+    assert first_folders < set(appended.folders)
+
+    assert [merge(table, rows).row_count for rows in (new_keys, frame(spark, [], SCHEMA))] == [0, 0]
+    assert table.snapshot() == appended and len(table.data.glob("_write=*")) == 2
+
+    write = merge(table, frame(spark, [(1, "a", 11), (5, "b", 50)], SCHEMA))
+    assert (write.row_count, write.rows_carried, write.preview) == (1, 1, ['{"id":1,"day":"a","value":11}'])
+    assert set(appended.folders) - set(table.snapshot().folders) == set(appended.folders_of({("a",)}))
+    assert values(table.read(), "id", "value") == [(1, 11), (2, 20), (3, 30), (4, 40), (5, 50)]
+
+
+def test_stored_rows_are_not_shuffled_to_meet_a_few_keys(spark, table):
+    plan = final_plan(lookup.with_keys(table.read(), frame(spark, [(1,)], "id int")))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_replaced_group_loses_the_rows_that_it_no_longer_has(spark, table):
+    kept = table.snapshot().folders_of({("b",), ("c",)})
+    groups, rows = frame(spark, [("a",), ("b",)], "day string"), frame(spark, [(2, "b", 20), (6, "b", 60)], SCHEMA)
+    assert replace_groups(table, groups, rows, ["id"], ["day"]).row_count == 1
+    assert values(table.read(), "id") == [(2,), (3,), (6,)]
+    assert set(kept) < set(table.snapshot().folders)
+
+
 def test_insert_missing_rewrites_nothing(spark, table):
     before = set(table.snapshot().folders)
     report = insert_missing(table, frame(spark, [(1, "a", 99), (4, "a", 40)], SCHEMA), ["id"], ["day"])
-    assert report.keys_added == 1
+    assert report.row_count == 1
     assert values(table.read().where("day = 'a'")) == [(1, "a", 10), (4, "a", 40)]
     assert before < set(table.snapshot().folders)
 

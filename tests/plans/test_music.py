@@ -53,7 +53,7 @@ def test_a_daily_run_upserts_only_closed_and_new_versions(feeds_of, lake):
     ]
     reports = [ARTIST_HISTORY.run(feeds_of(artist_fetches=answers), lake) for answers in (first, second, second)]
 
-    assert [report.rows_upserted for report in reports] == [3, 3, 0]
+    assert [report.write.row_count for report in reports] == [3, 3, 0]
     assert history(lake) == [
         ("a", FIRST_START, OPEN_END, ["pop"]),
         ("b", FIRST_START, date(2026, 3, 1), ["pop"]),

@@ -70,7 +70,7 @@ def test_partitions_with_odd_values_are_found_again(spark, lake):
     table = lake.table("silver/odd")
     rows = frame(spark, enumerate([None, "a/b", "x=1", "50%", "a b+c", "{[*]}", "007"]), "id int, part string")
     table.overwrite(rows, ["part"])
-    assert table.snapshot().partitions == partitions_in(rows, ["part"])
+    assert table.snapshot().partitions == set(partitions_in(rows, ["part"]))
     assert values(table.read()) == values(rows)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
 from daytrail.functions.json_values import parse_object
-from daytrail.session import cached, checkpointed, run_together, scratch_path, shared_folder
+from daytrail.session import cached, checkpointed, configure, run_together, scratch_path, shared_folder
 from tests.builders import at, final_plan, frame, values
 
 
@@ -20,6 +20,14 @@ def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
     assert scratch_path(spark, "job") != scratch_path(spark, "job")
 
 
+def test_a_callers_session_keeps_its_tuning(spark):
+    own = spark.newSession()
+    before = own.conf.getAll
+    changed = {name for name, value in configure(own).conf.getAll.items() if before.get(name) != value}
+    configure(spark)
+    assert changed <= {"spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
