@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +70,11 @@ WORKOUT_METRICS = (
     "elevation_descended_m",
 )
 
-# Undeclared columns become text columns of the stored table. So that junk headers cannot widen it without
-# end, those beyond this number stay together in the map ``UNDECLARED``; no value is lost either way.
-MAX_ADDED_COLUMNS = 200
+# Candidates hold the cells of undeclared columns in this map. Each becomes a text column of the stored table.
 UNDECLARED = "_undeclared"
+# Spark compares column names without case, and so takes some different letters for one, such as micro and mu. A name
+# that it would confuse with an earlier one is stored with this mark and a number. No normalised name holds the mark.
+_VARIANT_MARK = "__"
 
 READINGS_SCHEMA = TableSchema(
     columns={
@@ -112,8 +114,8 @@ class ExportJob(SilverJob):
 
     feed = HEALTH_UPLOADS
     day_column = "activity_date"
+    measure = "active_energy_kcal"
     arrival_lag_days = 1
-    internal_columns = (*LINEAGE, UNDECLARED)
     data_type: str
     id_column: str
     time_columns: Mapping[str, Callable[[Column], Column]]
@@ -177,8 +179,8 @@ class ExportJob(SilverJob):
     def undeclared_values(self, lake: Lake) -> DataFrame:
         """One row per stored row and undeclared column with a value: its ``text``, and ``value`` if a number."""
         stored = lake.table(self.table_key).read()
-        pairs = [part for name in self.added_columns(stored.columns) for part in (F.lit(name), column_named(name))]
-        cells = F.map_concat(F.create_map(*pairs).cast("map<string, string>"), UNDECLARED)
+        pairs = [(F.lit(_normalised_name(name)), column_named(name)) for name in self.added_columns(stored.columns)]
+        cells = F.create_map(*chain.from_iterable(pairs)).cast("map<string, string>")
         return (
             stored.select(*self.key, F.explode(cells).alias("column_name", "text"))
             .where("text is not null")
@@ -187,13 +189,24 @@ class ExportJob(SilverJob):
 
 
 def _promote_undeclared(rows: DataFrame, already_added: list[str]) -> DataFrame:
-    """Move undeclared values from their map into columns: those that the table has, and new ones that fit."""
-    names = rows.select(F.explode(F.map_keys(UNDECLARED)).alias("name")).where(~F.col("name").isin(already_added))
-    room = max(MAX_ADDED_COLUMNS - len(already_added), 0)
-    promoted = already_added + [row.name for row in names.distinct().orderBy("name").limit(room).collect()]
-    remainder = F.map_filter(UNDECLARED, lambda name, _: ~name.isin(promoted))
-    columns = [F.try_element_at(UNDECLARED, F.lit(name)).alias(name) for name in promoted]
-    return rows.select("*", *columns).withColumn(UNDECLARED, remainder)
+    """Move all undeclared values from their map into columns: those that the table has, and new ones."""
+    stored_as = {_normalised_name(column): column for column in already_added}
+    taken = {_caseless(column) for column in (*rows.columns, *already_added)}
+    names = {name for (name,) in rows.select(F.explode(F.map_keys(UNDECLARED))).distinct().collect()}
+    for name in sorted(names.difference(stored_as)):
+        spellings = chain([name], (f"{name}{_VARIANT_MARK}{number}" for number in count(2)))
+        stored_as[name] = next(spelling for spelling in spellings if _caseless(spelling) not in taken)
+        taken.add(_caseless(stored_as[name]))
+    columns = [F.try_element_at(UNDECLARED, F.lit(name)).alias(column) for name, column in stored_as.items()]
+    return rows.select("*", *columns).drop(UNDECLARED)
+
+
+def _normalised_name(column: str) -> str:
+    return column.partition(_VARIANT_MARK)[0]
+
+
+def _caseless(column: str) -> str:
+    return column.upper().casefold()
 
 
 class ReadingsJob(ExportJob):

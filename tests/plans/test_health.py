@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from daytrail.days import DayRange
 from daytrail.plans.health import silver, workouts
 from daytrail.plans.health.checks import check_uploads
@@ -70,14 +72,14 @@ def test_a_later_day_revises_a_reading_but_the_same_day_does_not(feeds_of):
     assert values(READINGS.compute(feeds_of(health_uploads=uploads)), "step_count_steps") == [(2.0,)]
 
 
-def test_the_table_takes_on_columns_and_loses_no_value_when_it_is_full(feeds_of, lake, monkeypatch):
-    monkeypatch.setattr(silver, "MAX_ADDED_COLUMNS", 3)
+def test_the_table_takes_on_columns(feeds_of, lake):
     first = upload(1, wrapped("Date,Mood,User Id", f"{EIGHT},3,99", f"{NINE},good,99"))
     second = upload(2, wrapped("Date,O2.max (%),Request Id,Zinc", f"{EIGHT},97.5,5,1"), received="2026-02-18")
     for export in (first, second):
         READINGS.run(feeds_of(health_uploads=[export]), lake)
 
-    assert READINGS.added_columns(lake.table(READINGS.table_key).read().columns) == ["mood", "o2.max_%", "request_id"]
+    stored = lake.table(READINGS.table_key).read()
+    assert READINGS.added_columns(stored.columns) == ["mood", "o2.max_%", "request_id", "zinc"]
     assert values(READINGS.undeclared_values(lake), "column_name", "user_id", "text", "value") == [
         ("mood", 1, "good", None),
         ("o2.max_%", 1, "97.5", 97.5),
@@ -86,6 +88,24 @@ def test_the_table_takes_on_columns_and_loses_no_value_when_it_is_full(feeds_of,
     ]
 
 
+def test_any_number_of_unknown_columns_is_stored(feeds_of, lake):
+    junk = upload(1, wrapped(",".join(["Date", *(f"junk {n}" for n in range(250))]), EIGHT))
+    for export in (junk, upload(2, wrapped("Date,VO2 Max", f"{NINE},41"))):
+        READINGS.run(feeds_of(health_uploads=[export]), lake)
+    stored = lake.table(READINGS.table_key).read()
+    assert len(READINGS.added_columns(stored.columns)) == 251
+    assert values(stored, "vo2_max") == [(None,), ("41",)]
+
+
+@pytest.mark.parametrize("batches", [[(0, 1)], [(0,), (1,)], [(1,), (0, 1)]], ids=str)
+def test_micro_and_mu_give_two_columns(feeds_of, lake, batches):
+    lines = [("Date,Folate (\u00b5g)", f"{EIGHT},1"), ("Date,Folate (\u03bcg)", f"{NINE},2")]
+    for numbers in batches:
+        READINGS.run(feeds_of(health_uploads=[upload(n, wrapped(*lines[n])) for n in numbers]), lake)
+    found = values(READINGS.undeclared_values(lake), "column_name", "value")
+    assert found == [("folate_\u00b5g", 1.0), ("folate_\u03bcg", 2.0)]
+
+
 def test_only_the_strict_check_minds_unknown_columns(feeds_of):
     complete = ",".join(["Type", "Start", "End", "Duration", *silver.WORKOUT_METRICS])
     texts = [wrapped(complete), wrapped(f"{complete},Zeta,Alpha,alpha,"), wrapped(complete, "Run,,,,1e3, 1,-2.5")]
