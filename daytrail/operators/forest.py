@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import logging
 import math
+import sys
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytrail.functions.text import text_array
@@ -22,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 SEED = 17
 # A missing value is placed below all real ones, where a single split can set it apart.
-_VALUE_LIMIT = 1e9
+_BEYOND_ALL_VALUES = sys.float_info.max / 2
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
@@ -101,6 +102,9 @@ class Forest:
         return accuracy
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
-        limit = F.lit(_VALUE_LIMIT)
-        values = [F.least(F.greatest(F.col(name).cast("double"), -limit), limit) for name in self.features]
+        def finite(value: Column) -> Column:
+            stand_in = F.when(value == math.inf, _BEYOND_ALL_VALUES).otherwise(-_BEYOND_ALL_VALUES)
+            return F.when(F.abs(value) < math.inf, value).otherwise(stand_in)
+
+        values = [finite(F.col(name).cast("double")) for name in self.features]
         return rows.withColumn("_features", array_to_vector(F.array(*values)))
