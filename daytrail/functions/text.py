@@ -33,10 +33,15 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
 
 
+def base64_bytes(encoded: Column) -> Column:
+    """Decode padded standard base64; null for anything else."""
+    well_formed = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+    return F.unbase64(F.when(well_formed, encoded))
+
+
 def base64_text(encoded: Column) -> Column:
     """Decode padded standard base64 that holds valid UTF-8; null for anything else."""
-    well_formed = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
-    return F.try_validate_utf8(F.unbase64(F.when(well_formed, encoded)).cast("string"))
+    return F.try_validate_utf8(base64_bytes(encoded).cast("string"))
 
 
 def unbroken_base64(content: Column) -> Column:

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from daytrail.days import ALL_DAYS, DayRange
+from daytrail.days import ALL_DAYS
+from daytrail.functions.json_values import ANY_STRING_LENGTH, is_one_value, row_as_json
 from daytrail.functions.times import ISO_MICROS_FORMAT, day_folder
+from daytrail.operators.lookup import with_keys, without_keys
+from daytrail.session import cached
+from daytrail.sources.loose_files import write_files
 from daytrail.sources.paths import StoragePath
-from daytrail.sources.table import Partition, balanced, no_rows, partitions_in, write_counted
+from daytrail.sources.table import Table, balanced, no_rows, partitions_in, write_counted
 
 _DAY_FOLDER = re.compile(r"(?:^|[=/])(\d{4})_(\d\d)_(\d\d)$")
-_SAFE_KIND = r"\A[A-Za-z0-9_-]{1,64}\z"
-_READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+# What Spark can escape into a name that every file system takes and that does not read back as null.
+_NAMEABLE = r"\A(?!__)[ -~]{1,80}\z"
+_READ_OPTIONS = {"mode": "FAILFAST", **ANY_STRING_LENGTH}
 
 
 def folder_day(folder: str) -> date | None:
@@ -29,44 +34,59 @@ def folder_day(folder: str) -> date | None:
         return None
 
 
+def kind_folder(kind: Column) -> Column:
+    """The name of a kind's own folder: the kind itself, or where no folder can be called so, its start and its hash."""
+    hashed = F.concat(F.left(F.url_encode(kind), F.lit(40)), F.lit("~"), F.sha2(kind, 256))
+    return F.when(kind.rlike(_NAMEABLE), kind).otherwise(hashed)
+
+
 class DayFolders:
     """JSON records under ``<path>/folder=yyyy_MM_dd``, or ``<path>/kind=<kind>/folder=yyyy_MM_dd``.
 
-    Files are only ever added. A record is written unless its key is already in its folder, so a rerun, or
-    a restart after a write that stopped half-way, stores nothing twice.
+    Files are only ever added. A record is written unless its key is already in its day, so a rerun, or a restart
+    after a write that stopped half-way, stores nothing twice. ``key_table`` opens a narrow table of the keys in each
+    file. A file is entered there when its day next gets a batch, so it is parsed once at most, however many follow.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by_kind: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, by_kind: bool, key_table: Callable[[], Table]
+    ) -> None:
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.levels = ("kind", "folder") if by_kind else ("folder",)
+        self._key_table = key_table
 
     def store(self, records: DataFrame, key: Sequence[str], day: Column | str, kind: Column | None = None) -> int:
         """Write the records that are not stored yet, and return their number.
 
-        A kind that is no safe folder name is filed under ``other``. Once the data set has folders,
-        ``records`` are read twice, so costly ones should be cached.
+        Once the data set has folders, ``records`` are read several times, so costly ones should be cached.
         """
-        placement = [day_folder(day).alias("folder")]
-        if kind is not None:
-            placement.append(F.when(kind.rlike(_SAFE_KIND), kind).otherwise("other").alias("kind"))
-        placed = records.select(*self.schema.names, *placement)
-        if existing := self._folders():
-            touched = {self._folder_of(partition) for partition in partitions_in(placed, self.levels)}
-            placed = placed.join(self._read(sorted(touched.intersection(existing))), [*self.levels, *key], "left_anti")
-        rows = balanced(placed, self.levels)
-        return write_counted(rows, "json", str(self.path), self.levels, timestampFormat=ISO_MICROS_FORMAT)
-
-    def read(self, days: DayRange = ALL_DAYS, kind: str = "*") -> DataFrame:
+        placement = [day_folder(day).alias("folder"), *([] if kind is None else [kind_folder(kind).alias("kind")])]
+        placed = records.select(*self.schema.names, *placement, row_as_json(key).alias("_record_key"))
+        existing = self._folders()
+        days = {folder_day(name) for (name,) in partitions_in(placed, ["folder"])} if existing else ()
+        touched = [folder for folder in existing if folder_day(folder) in days]
+        if not touched:
+            return self._write(placed)
+        with cached(with_keys(self._stored_keys(touched, key), placed.select("folder", "_record_key")), False) as seen:
+            return self._write(without_keys(placed, seen))
+
+    def store_texts(self, texts: DataFrame, name: Column | str, text: Column | str, day: Column | str) -> int:
+        """Write each text unchanged as ``<name>.txt`` in its day's folder, and return their number."""
+        path = F.concat(F.lit("folder="), day_folder(day), F.lit("/"), F.url_encode(name), F.lit(".txt"))
+        return write_files(texts.select(path, text), self.path)
+
+    def read(self, days: Container[date] = ALL_DAYS, kind: str | None = None) -> DataFrame:
         """The stored records of some days, with the name of their ``folder``. No folders give no rows."""
-        return self._read([folder for folder in self._folders(kind) if folder_day(folder) in days])
+        records = self._read([folder for folder in self._folders() if folder_day(folder) in days])
+        return records if kind is None else records.where(F.col("kind") == kind_folder(F.lit(kind)))
 
     def read_day(self, day: date | None = None) -> DataFrame:
         """Everything in one day's folder, by default the latest, whoever wrote it.
 
-        Besides the files of ``store``, the folder may hold JSON files with one object or a list of objects,
-        and ``.txt`` files, each of which gives one record with its content in the column ``text``.
+        A ``.json`` file holds an object or a list of objects, either as a whole or on each of its lines; anything else
+        is an error. Each ``.txt`` file gives one record with its content in the column ``text``.
         """
         folders = [folder for folder in self.path.glob("*") if folder_day(folder)]
         day = day or max(map(folder_day, folders), default=None)
@@ -74,20 +94,39 @@ class DayFolders:
         paths = [str(folder) for folder in chosen if folder.glob("*.{json,txt}")]
         if not paths:
             raise FileNotFoundError(f"{self.path} has no records for {day or 'any day'}.")
-
-        written_by_spark = F.col("_metadata.file_name").startswith("part-")
-        lines = self._json_reader(pathGlobFilter="*.json").load(paths).where(written_by_spark)
-        documents = self._json_reader(pathGlobFilter="*.json", multiLine="true").load(paths).where(~written_by_spark)
         texts = self.spark.read.text(paths, wholetext=True, pathGlobFilter="*.txt").toDF("text")
-        records = lines.unionByName(documents).unionByName(texts, allowMissingColumns=True)
+        records = self._any_json(paths).unionByName(texts, allowMissingColumns=True)
         return records.withColumn("folder", day_folder(F.lit(day)))
 
-    def _folders(self, kind: str = "*") -> list[str]:
-        pattern = f"kind={kind}/folder=*" if "kind" in self.levels else "folder=*"
-        return [folder for folder in self.path.glob(pattern) if folder_day(folder)]
+    def _any_json(self, paths: list[str]) -> DataFrame:
+        file, text = F.col("_metadata.file_path"), F.col("value")
+        lines = self.spark.read.text(paths, pathGlobFilter="*.json").where(text.rlike(r"\S"))
+        is_whole = file.isin([name for (name,) in lines.where(~is_one_value(text)).select(file).distinct().collect()])
+        refusal = F.raise_error(F.concat(file, F.lit(" is neither one JSON value nor one per line.")))
+        listed = F.from_json(F.when(is_one_value(text), text).otherwise(refusal), ArrayType(self.schema), _READ_OPTIONS)
+        wholes = self.spark.read.text(paths, wholetext=True, pathGlobFilter="*.json").where(is_whole)
+        by_line = self._json_reader(pathGlobFilter="*.json").load(paths).where(~is_whole)
+        return by_line.unionByName(wholes.select(F.inline(listed)))
+
+    def _write(self, placed: DataFrame) -> int:
+        rows = balanced(placed.drop("_record_key"), self.levels)
+        return write_counted(rows, "json", str(self.path), self.levels, timestampFormat=ISO_MICROS_FORMAT)
 
-    def _folder_of(self, partition: Partition) -> str:
-        return "/".join(f"{level}={value}" for level, value in zip(self.levels, partition, strict=True))
+    def _stored_keys(self, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """The keys in the files that some folders hold now. Files that the key table lacks are entered first."""
+        table, scan, depth = self._key_table(), self._read(folders), len(self.levels) + 1
+        files = {"/".join(file.split("/")[-depth:]) for file in scan.inputFiles()}
+        days = {(folder.rpartition("=")[2],) for folder in folders}
+        known = table.snapshot().read(days).select("file").distinct().collect() if table.exists() else []
+        if (unknown := files.difference(name for (name,) in known)) or not table.exists():
+            file = F.substring_index("_metadata.file_path", "/", -depth)
+            keys = scan.where(file.isin(unknown)).select("folder", file, row_as_json(key))
+            table.append(keys.toDF("folder", "file", "_record_key"), ["folder"])
+        return table.snapshot().read(days).where(F.col("file").isin(files)).select("folder", "_record_key")
+
+    def _folders(self) -> list[str]:
+        pattern = "/".join(f"{level}=*" for level in self.levels)
+        return [folder for folder in self.path.glob(pattern) if folder_day(folder)]
 
     def _json_reader(self, **options: str) -> DataFrameReader:
         return self.spark.read.format("json").schema(self.schema).options(**_READ_OPTIONS, **options)

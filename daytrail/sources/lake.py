@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -52,4 +53,4 @@ class Lake:
 
     def folders(self, key: str, schema: StructType | str, by_kind: bool = False) -> DayFolders:
         """The bronze data set of a key."""
-        return DayFolders(self.spark, str(self.path(key)), schema, by_kind)
+        return DayFolders(self.spark, str(self.path(key)), schema, by_kind, partial(self.register, f"index/{key}"))

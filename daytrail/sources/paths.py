@@ -36,6 +36,11 @@ class StoragePath:
         """This path with its scheme and authority, such as the default file system's."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def for_arrow(self) -> str:
+        """This path as PyArrow must be given it to reach the same place."""
+        uri = self.qualified()
+        return uri.removeprefix("file:") if uri.startswith("file:") else uri.replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
@@ -50,6 +55,11 @@ class StoragePath:
         matches = self._file_system.globStatus((self / pattern)._path) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders in this one, which need not exist."""
+        listed = self._file_system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in listed if entry.isDirectory())
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._path)

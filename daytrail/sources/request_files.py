@@ -1,35 +1,40 @@
-"""Requests that a collector landed as one file each, anywhere below folders named ``yyyy_MM_dd``.
-
-The readers give the same rows as the pushed feeds, so the silver jobs run on either::
-
-    feeds.reading(LOCATION_BATCHES, RequestFiles(spark, "s3a://bucket/location").json)
-"""
+"""Requests that a collector landed as one file each, anywhere below folders named ``yyyy_MM_dd``."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DayRange
+from daytrail.functions.json_values import parse_object
 from daytrail.functions.text import unbroken_base64
-from daytrail.functions.times import DAY_FOLDER_FORMAT
+from daytrail.functions.times import DAY_FOLDER_FORMAT, day_folder
 from daytrail.sources.day_folders import folder_day
+from daytrail.sources.loose_files import write_files
 from daytrail.sources.paths import StoragePath
 from daytrail.sources.table import no_rows
 
-_SCHEMA = "request_id bigint, user_id bigint, received_at timestamp, kind string, content binary"
-_PLACE = r".*/(([^/]+)/(\d{4}_\d\d_\d\d)/.+)\z"
+_TIME_FORMAT = "HHmmssSSSSSS"
+_DAY = r"/(?:[^/]*=)?(\d{4}_\d\d_\d\d)/"
+_USER = r"/user_id=(-?\d+)(?=[/,])"
 
 
 @dataclass(frozen=True)
 class RequestFiles:
-    """The files below ``<path>/yyyy_MM_dd`` and ``<path>/<kind>/yyyy_MM_dd``.
+    """The files in the day folders at any depth below ``path``, as rows of a pushed feed.
+
+    A file's kind is the nearest folder above its day's that names no user. Its folders or its name may hold the parts
+    ``user_id=<n>``, ``request_id=<n>`` and ``time=<HHmmssSSSSSS>``. Without them it belongs to ``default_user_id``, its
+    id is a hash of its place, and it arrived at its modification time, held within its folder's day.
 
-    A file belongs to the user in a ``user_id=<n>`` part of its path, or else to ``default_user_id``. Its
-    request id is a hash of its place, and it arrived at its modification time, held within its folder's day.
+    Every file gives a row, with its ``path`` and ``length``. One that is empty, cannot be opened or holds the wrong
+    thing has no body but a ``reason``.
     """
 
     spark: SparkSession
@@ -38,30 +43,67 @@ class RequestFiles:
 
     def json(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """GPS batches or screen time reports, one per ``.json`` file."""
-        body = F.col("content").cast("string").alias("body")
-        return self._files("*.json", days).select("request_id", "user_id", "received_at", body)
+        reason = F.coalesce("reason", F.when(parse_object(F.col("body")).isNull(), "no_json_object"))
+        files = self._files("*.json", days).withColumn("reason", reason)
+        return files.withColumn("body", F.when(F.isnull("reason"), F.col("body"))).drop("kind")
 
     def csv(self, days: DayRange = ALL_DAYS) -> DataFrame:
-        """Health uploads, one per ``.csv`` file. The folder above the day's names the data type."""
-        body = unbroken_base64(F.col("content")).alias("body")
-        data_type = F.col("kind").alias("data_type")
-        return self._files("*.csv", days).select("request_id", "user_id", "received_at", data_type, body)
+        """Health uploads, one per ``.csv`` file. The kind is the data type."""
+        files = self._files("*.csv", days).withColumnRenamed("kind", "data_type")
+        return files.withColumn("body", unbroken_base64(F.col("body")))
+
+    def write(self, requests: DataFrame, kind: Column, content: Column, suffix: str) -> int:
+        """Store each request's content unchanged in a file whose path tells all else, and return their number."""
+        layout = f"%s/%s/user_id=%d,request_id=%d,time=%s{suffix}"
+        time = F.date_format("received_at", _TIME_FORMAT)
+        path = F.format_string(layout, kind, day_folder("received_at"), "user_id", "request_id", time)
+        return write_files(requests.select(path, content), StoragePath(self.spark, self.path))
 
     def _files(self, name_pattern: str, days: DayRange) -> DataFrame:
         root = StoragePath(self.spark, self.path)
-        dated = {folder: folder_day(folder) for folder in root.glob("????_??_??") + root.glob("*/????_??_??")}
-        folders = [str(root / folder) for folder, day in dated.items() if day and day in days]
-        if not folders:
-            return no_rows(self.spark, StructType.fromDDL(_SCHEMA))
+        depth = _one_slash(root.qualified()).count("/")
+        place = F.regexp_extract("path", rf"\A(?:[^/]*/){{{depth - 1}}}[^/]*(/.*)", 1)
+
+        def part(pattern: str) -> Column:
+            return F.nullif(F.regexp_extract(place, pattern, 1), F.lit(""))
 
-        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-        user_id = F.regexp_extract("path", r"/user_id=(\d+)/", 1).try_cast("bigint")
-        day_start = F.to_timestamp(F.regexp_extract("path", _PLACE, 3), DAY_FOLDER_FORMAT)
+        day_start = F.try_to_timestamp(part(_DAY), F.lit(DAY_FOLDER_FORMAT))
         day_end = day_start + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")
-        return files.select(
-            F.xxhash64(user_id, F.regexp_extract("path", _PLACE, 1)).alias("request_id"),
-            F.coalesce(user_id, F.lit(self.default_user_id)).alias("user_id"),
-            F.least(F.greatest("modificationTime", day_start), day_end).alias("received_at"),
-            F.regexp_extract("path", _PLACE, 2).alias("kind"),
-            "content",
+        stated_time = F.concat_ws(" ", part(_DAY), part(r"[/,]time=(\d{12})"))
+        received_at = F.try_to_timestamp(stated_time, F.lit(f"{DAY_FOLDER_FORMAT} {_TIME_FORMAT}"))
+        body = F.try_validate_utf8(F.col("content").cast("string"))
+        return self._contents([str(folder) for folder in _day_folders(root, days)], name_pattern).select(
+            F.coalesce(part(r"[/,]request_id=(-?\d+)").try_cast("bigint"), F.xxhash64(place)).alias("request_id"),
+            F.coalesce(part(_USER).try_cast("bigint"), F.lit(self.default_user_id)).alias("user_id"),
+            F.coalesce(received_at, F.least(F.greatest("modificationTime", day_start), day_end)).alias("received_at"),
+            F.regexp_extract(F.regexp_replace(place, rf"{_USER}(?=/)", ""), f"/([^/]+){_DAY}", 1).alias("kind"),
+            body.alias("body"),
+            "path",
+            F.zeroifnull("length").alias("length"),
+            F.when(F.isnull("content"), "empty_or_unopenable").when(body.isNull(), "no_utf8").alias("reason"),
         )
+
+    def _contents(self, folders: list[str], name_pattern: str) -> DataFrame:
+        """Spark passes over files that are empty or fail to open, so what it read is joined to what it listed."""
+        if not folders:
+            schema = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
+            return no_rows(self.spark, schema)
+        options = dict.fromkeys(("recursiveFileLookup", "ignoreCorruptFiles", "ignoreMissingFiles"), True)
+        scan = self.spark.read.load(folders, "binaryFile", pathGlobFilter=name_pattern, **options)
+        listed = pa.table({"path": pa.array(map(_one_slash, scan.inputFiles()), pa.string())})
+        read = scan.withColumn("path", F.regexp_replace("_metadata.file_path", ":///", ":/"))
+        return self.spark.createDataFrame(listed).join(read, "path", "left")
+
+
+def _one_slash(uri: str) -> str:
+    """Hadoop writes a path without an authority in two ways."""
+    return uri.replace(":///", ":/")
+
+
+def _day_folders(folder: StoragePath, days: DayRange) -> Iterator[StoragePath]:
+    """The walk ends at each day folder, so the files of other days are never listed."""
+    for name in folder.subfolders():
+        if (day := folder_day(name)) is None:
+            yield from _day_folders(folder / name, days)
+        elif day in days:
+            yield StoragePath(folder.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder / name)))

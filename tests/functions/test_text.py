@@ -92,3 +92,12 @@ def test_header_cells_become_snake_case_names(spark):
         "(),,a__b,Oxygen (%)": ["", "", "a_b", "oxygen_%"],
     }
     assert evaluate(spark, names, cases) == cases
+
+
+def test_a_very_long_string_is_parsed_as_strictly_as_a_short_one(spark):
+    def with_padding(ending):
+        body = F.concat(F.lit('{"padding": "'), F.repeat(F.lit("x"), 21_000_000), ending)
+        return json_values.as_number(parsed(body)["a"])
+
+    cases = {'", "a": 1, "a": 2}': 2.0, '", "a": 2} 3': None, "\", 'a': 2}": None, '", "a": 2, "b": NaN}': None}
+    assert evaluate(spark, with_padding, cases) == cases

@@ -35,19 +35,19 @@ def test_iso_instant_applies_offsets_and_refuses_near_misses(spark):
 
 
 def test_wall_clocks_discard_the_offset(spark):
-    cases = {"2026-02-16T18:57:00-08:00": at("2026-02-16 18:57"), "2026-02-16T18:57:00-8": None}
+    cases = {"2026-02-16T16:12:00-08:00": at("2026-02-16 16:12"), "2026-02-16T16:12:00-8": None}
     assert evaluate(spark, times.iso_wall_clock, cases) == cases
 
 
 def test_phone_times(spark):
     cases = {
-        "Feb 16, 2026 at 6:57 PM": at("2026-02-16 18:57"),
+        "Feb 16, 2026 at 4:12 PM": at("2026-02-16 16:12"),
         "Feb 3, 2026 at 12:05\u202fAM": at("2026-02-03 00:05"),
         "Dec 31, 2025 at 12:00 PM": at("2025-12-31 12:00"),
-        "Feb 30, 2026 at 6:57 PM": None,
-        "Foo 3, 2026 at 6:57 PM": None,
+        "Feb 30, 2026 at 4:12 PM": None,
+        "Foo 3, 2026 at 4:12 PM": None,
         "Feb 3, 2026 at 13:57 PM": None,
-        "February 3, 2026 at 6:57 PM": None,
+        "February 3, 2026 at 4:12 PM": None,
     }
     assert evaluate(spark, times.phone_wall_clock, cases) == cases
 

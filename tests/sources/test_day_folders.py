@@ -37,12 +37,34 @@ def test_only_the_folders_of_the_wanted_days_are_read(spark, folders):
     assert all("2026_02_02" in file for file in second_day.inputFiles())
 
 
-def test_kinds_that_are_no_safe_folder_names_are_filed_together(spark, lake):
+def test_every_kind_is_read_back_from_a_folder_of_its_own(spark, lake):
+    kinds = ["mac", "health.v2", "../up", "a=b/*{c}%20 d", "007", "", "x" * 300, "x" * 301, "zoë", "zoé"]
     folders = lake.folders("bronze/things", "id int, name string", by_kind=True)
-    rows = frame(spark, enumerate(["mac", "../up", "", "x" * 300]), "id int, name string")
+    rows = frame(spark, enumerate(kinds), "id int, name string")
+    assert [folders.store(rows, ["id"], F.lit(date(2026, 2, 1)), F.col("name")) for _ in range(3)] == [len(kinds), 0, 0]
+    assert [values(folders.read(kind=kind), "id", "name") for kind in kinds] == [[row] for row in enumerate(kinds)]
+    assert len(folders.path.glob("kind=*")) == len(kinds) and (folders.path / "kind=health.v2").exists()
+
+
+def test_earlier_files_are_parsed_for_their_keys_once_at_most(spark, folders):
+    def store(*ids):
+        return folders.store(frame(spark, [(n, at("2026-02-01"), None) for n in ids], SCHEMA), ["id"], "time")
+
+    store(1)
+    (first_file,) = Path(str(folders.path)).glob("*/*.json")
+    assert store(1, 2) == 1
+    # The damage is made up for the test: parsing this file again would fail.
+    first_file.write_text("no JSON")
+    assert store(1, 2, 3) == 1
+    first_file.unlink()
+    assert store(1, 2, 3) == 1
+
+
+def test_texts_are_stored_unchanged(spark, folders):
+    texts = [("a/b", "two\r\nlines"), ("é", "ends in a line feed\n")]
     for _ in range(2):
-        folders.store(rows, ["id"], F.lit(date(2026, 2, 1)), F.col("name"))
-    assert values(folders.read(), "id", "kind") == [(0, "mac"), (1, "other"), (2, "other"), (3, "other")]
+        folders.store_texts(frame(spark, texts, "name string, text string"), "name", "text", F.lit(date(2026, 2, 1)))
+    assert values(folders.read_day(), "text") == sorted((text,) for _, text in texts)
 
 
 def test_without_a_day_the_latest_folder_is_read(spark, folders):
@@ -60,6 +82,17 @@ def test_list_files_object_files_and_text_files_are_all_read(folders):
     assert values(folders.read_day(), "id", "text") == [(None, "two\nlines"), (1, None), (2, None), (3, None)]
 
 
+def test_the_content_of_a_file_decides_how_it_is_read_and_nothing_is_passed_over(folders):
+    day = Path(str(folders.path)) / "2026_02_03"
+    day.mkdir(parents=True)
+    (day / "export.json").write_text('{"id": 1}\n\n{"id": 2}\n[{"id": 3}, {"id": 4}]\n')
+    (day / "part-1.json").write_text('[\n {"id": 5},\n {"id": 6}\n]')
+    assert values(folders.read_day(), "id") == [(n,) for n in range(1, 7)]
+    (day / "run on.json").write_text('{"id": 7} {"id": 8}')
+    with pytest.raises(Exception, match="neither one JSON value nor one per line"):
+        values(folders.read_day())
+
+
 def test_a_missing_or_empty_day_is_an_error(folders):
     with pytest.raises(FileNotFoundError, match="any day"):
         folders.read_day()
