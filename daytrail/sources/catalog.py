@@ -7,6 +7,7 @@ import operator
 import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -39,24 +40,46 @@ _COMPARISONS = {
     ">=": operator.ge,
 }
 
-# Under these options outer spaces, quotes, line breaks and microseconds survive a trip through CSV.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": ISO_MICROS_FORMAT,
-}
-_FOREIGN_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "inferSchema": "true"}
 _CSV_SCHEMA_FILE = "_schema.json"
 
 
+@dataclass(frozen=True)
+class CsvDialect:
+    """How CSV files are written. Compression is recognised by a file's suffix, and a line end of None by its content.
+
+    Files whose cells hold no ``line_breaks`` can be split between tasks; others take one task each.
+    """
+
+    separator: str = ","
+    encoding: str = "UTF-8"
+    header: bool = True
+    compression: str = "none"
+    line_end: str | None = None
+    line_breaks: bool = True
+
+    def options(self) -> dict[str, str | bool]:
+        """Spark's options, under which outer spaces, quotes and line breaks survive."""
+        return {
+            "sep": self.separator,
+            "encoding": self.encoding,
+            "header": self.header,
+            "compression": self.compression,
+            "multiLine": self.line_breaks,
+            "escape": '"',
+            "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False,
+            **({"lineSep": self.line_end} if self.line_end else {}),
+        }
+
+
+_OWN_CSV = CsvDialect(line_end="\n")
+
+
 class Catalog:
     """Named tables, configured as ``{"paths": {data set: {table: {environment: path}}}}``.
 
-    The environment is the one given, else the one in ``DAYTRAIL_ENVIRONMENT``, else ``local``.
+    The environment is the one given, else the one in ``DAYTRAIL_ENVIRONMENT``, else ``local``. Its further
+    settings are under ``{"settings": {environment: {...}}}``.
     """
 
     def __init__(self, spark: SparkSession, config: Mapping[str, Any], environment: str | None = None) -> None:
@@ -64,6 +87,7 @@ class Catalog:
             raise ValueError("The configuration is malformed: it has no 'paths'.")
         self.spark = configure(spark)
         self.environment = environment or os.environ.get(ENVIRONMENT_VARIABLE, DEFAULT_ENVIRONMENT)
+        self.settings: Mapping[str, Any] = config.get("settings", {}).get(self.environment, {})
         self._paths = config["paths"]
 
     @classmethod
@@ -92,9 +116,11 @@ class Catalog:
         filters: Sequence[Filter] = (),
         columns: Sequence[str] | None = None,
         limit: int | None = None,
+        schema: StructType | str | None = None,
+        dialect: CsvDialect | None = None,
     ) -> DataFrame:
-        """A table in the format that its path shows, optionally cut down by filters, columns and a limit."""
-        rows = where_all(read_path(self.spark, self.path(dataset, table)), filters)
+        """A table as ``read_path`` gives it, optionally cut down by filters, columns and a limit."""
+        rows = where_all(read_path(self.spark, self.path(dataset, table), schema, dialect), filters)
         rows = rows if columns is None else rows.select(*columns)
         return rows if limit is None else rows.limit(limit)
 
@@ -109,32 +135,47 @@ class Catalog:
         """Pass a table through ``function`` in Arrow batches, on the executors, without loading it whole."""
         return self.load(dataset, table, filters).mapInArrow(function, result_schema)
 
-    def create(self, dataset: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store rows under a name that holds nothing yet, in the format that the path's suffix asks for."""
+    def create(
+        self,
+        dataset: str,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        dialect: CsvDialect | None = None,
+    ) -> None:
+        """Store rows under a name that holds nothing yet, in the format that the path's suffix asks for.
+
+        CSV is stored with its schema, unless a ``dialect`` makes it an export for another system.
+        """
         path = StoragePath(self.spark, self.path(dataset, table))
         if path.exists():
             raise FileExistsError(str(path))
-        match _suffix_format(path):
+        match "csv" if dialect else _suffix_format(path):
             case "csv":
-                rows.write.options(**_CSV_OPTIONS).partitionBy(*partition_by).csv(str(path))
-                (path / _CSV_SCHEMA_FILE).publish_text(rows.schema.json())
+                options = (dialect or _OWN_CSV).options() | {"timestampFormat": ISO_MICROS_FORMAT}
+                rows.write.options(**options).partitionBy(*partition_by).csv(str(path))
+                if dialect is None:
+                    (path / _CSV_SCHEMA_FILE).publish_text(rows.schema.json())
             case "parquet":
                 rows.write.partitionBy(*partition_by).parquet(str(path))
             case _:
                 Table(self.spark, str(path)).overwrite(rows, partition_by)
 
 
-def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV or Parquet by the path's suffix, in any case, or else a stored table.
+def read_path(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, dialect: CsvDialect | None = None
+) -> DataFrame:
+    """Read CSV if a ``dialect`` is given, else CSV or Parquet by the path's suffix, in any case, else a stored table.
 
-    A Delta table is recognised too; reading it needs Delta Lake on the class path.
+    A declared ``schema`` spares CSV a pass that guesses the types. A Delta table is recognised too; reading it needs
+    Delta Lake on the class path.
     """
     location = StoragePath(spark, path)
-    match _suffix_format(location):
+    match "csv" if dialect else _suffix_format(location):
         case "csv":
-            return _read_csv(location)
+            return _read_csv(location, schema, dialect)
         case "parquet":
-            return spark.read.parquet(path)
+            return spark.read.load(path, "parquet", schema)
     if (location / "_delta_log").exists():
         return spark.read.load(path, "delta")
     table = Table(spark, path)
@@ -164,13 +205,14 @@ def _condition(rows: DataFrame, column: str, comparison: str, value: Any) -> Col
 
 
 def _suffix_format(path: StoragePath) -> str:
-    return str(path).rstrip("/").rpartition(".")[2].lower()
+    return str(path).rstrip("/").lower().removesuffix(".gz").rpartition(".")[2]
 
 
-def _read_csv(path: StoragePath) -> DataFrame:
-    schema_file = path / _CSV_SCHEMA_FILE
-    if not schema_file.exists():
-        return path.spark.read.options(**_FOREIGN_CSV_OPTIONS).csv(str(path))
-    schema = StructType.fromJson(json.loads(schema_file.read_text()))
+def _read_csv(path: StoragePath, schema: StructType | str | None, dialect: CsvDialect | None) -> DataFrame:
+    if (schema_file := path / _CSV_SCHEMA_FILE).exists():
+        schema, dialect = schema or StructType.fromJson(json.loads(schema_file.read_text())), dialect or _OWN_CSV
+    reader = path.spark.read.options(**(dialect or CsvDialect()).options())
+    if schema is None:
+        return reader.csv(str(path), inferSchema=True)
     # With a null marker that no cell holds, only bare empty cells are null, and "" stays empty text.
-    return path.spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue=uuid.uuid4().hex).csv(str(path))
+    return reader.csv(str(path), schema, nullValue=uuid.uuid4().hex)

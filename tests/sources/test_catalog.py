@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import date
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
-from daytrail.sources.catalog import ENVIRONMENT_VARIABLE, Catalog
+from daytrail.sources.catalog import ENVIRONMENT_VARIABLE, Catalog, CsvDialect, read_path
 from daytrail.sources.feeds import PLAY_FETCHES, Feeds
 from tests.builders import at, final_plan, frame, values
 
@@ -100,3 +101,25 @@ def test_a_day_range_reaches_the_parquet_scan(spark, small_data_dir, settings):
     plan = final_plan(rows.select("fetch_id"))
     assert "GreaterThanOrEqual(fetched_at" in plan
     assert "ReadSchema: struct<fetch_id:bigint,fetched_at:timestamp>" in plan
+
+
+@pytest.mark.parametrize(
+    "dialect",
+    [CsvDialect(";", "UTF-16", line_end="\n"), CsvDialect("\t", header=False, compression="gzip", line_end="\n")],
+    ids=["semicolons in UTF-16", "compressed tabs"],
+)
+def test_awkward_values_survive_a_foreign_dialect(spark, catalog, dialect):
+    texts = [None, "", " 007 ", '"', "a;b\tc", "a\r\nb", "\r", "\n", "x\\", "#x", "\ufeffé🌿", "id"] * 2
+    schema = "id int, time timestamp, text string, number long"
+    original = frame(spark, [(1, at("2026-02-03 04:05:06.000007"), text, None) for text in texts], schema)
+    catalog.create("shop", "table", original.repartition(3), dialect=dialect)
+    loaded = catalog.load("shop", "table", columns=["time", "text", "number"], schema=schema, dialect=dialect)
+    assert values(loaded) == values(original.drop("id"))
+
+
+def test_another_systems_file_is_read_with_its_options(spark, tmp_path):
+    path = tmp_path / "export.csv.gz"
+    path.write_bytes(gzip.compress("007|café|2026-02-03 04:05:06\r\n".encode("latin-1")))
+    dialect = CsvDialect("|", "ISO-8859-1", header=False, line_breaks=False)
+    loaded = read_path(spark, str(path), "code string, name string, time timestamp", dialect)
+    assert values(loaded) == [("007", "café", at("2026-02-03 04:05:06"))]
