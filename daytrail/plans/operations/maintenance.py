@@ -1,17 +1,18 @@
-"""Weekly upkeep of silver and gold tables: compact small files, and deal with files that are no longer used."""
+"""Weekly upkeep of stored tables: compact small files, and deal with files that are no longer used."""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytrail.operators.columns import report_frame, union_all
-from daytrail.operators.lookup import lookup
 from daytrail.session import checkpointed, run_together
 from daytrail.sources.lake import Lake
 from daytrail.sources.table import Partition, Snapshot, Table, partition_label
@@ -19,6 +20,7 @@ from daytrail.sources.table import Partition, Snapshot, Table, partition_label
 logger = logging.getLogger(__name__)
 
 MAINTAINED_LAYERS = ("silver", "gold")
+ALL_LAYERS = (*MAINTAINED_LAYERS, "quarantine", "outbox", "index")
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_RETENTION_HOURS = 168
 MIN_RETENTION_HOURS = 1
@@ -59,13 +61,13 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Figures:
 
 def _rewrite(table: Table, base: Snapshot, file_counts: Mapping[Partition, int]) -> None:
     """Old files are dealt whole to the new ones, so several tasks share a large partition and none gains files."""
-    targets = [{"_partition": partition, "_files": files} for partition, files in file_counts.items()]
-    rows = base.read(file_counts).withColumns(
-        {"_partition": partition_label(base.partition_by), "_old_file": F.xxhash64(F.input_file_name())}
-    )
-    rows = lookup(rows, report_frame(table.spark, targets, "_partition array<string>, _files int"), ["_partition"])
-    dealt = rows.repartition(sum(file_counts.values()), "_partition", F.pmod("_old_file", "_files"))
-    table.swap(base, file_counts, dealt.to(base.schema), base.partition_by)
+    firsts = accumulate(file_counts.values(), initial=0)
+    slots = {"\0".join(partition): [first, count] for (partition, count), first in zip(file_counts.items(), firsts)}
+    label = F.array_join(partition_label(base.partition_by), "\0")
+    own = F.from_json(F.lit(json.dumps(slots)), "map<string, array<int>>")[label]
+    task = own[0] + F.pmod(F.hash(F.input_file_name()), own[1])
+    dealt = base.read(file_counts).withColumn("_task", task).repartitionById(sum(file_counts.values()), "_task")
+    table.swap(base, file_counts, dealt.drop("_task"), base.partition_by, news=base.read(()))
 
 
 def expired_files(table: Table, cutoff: datetime) -> DataFrame:
@@ -94,20 +96,28 @@ def vacuum(table: Table, cutoff: datetime) -> tuple[Figures, DataFrame]:
         F.count_if(own).alias("files_deleted"),
         F.zeroifnull(F.sum(F.when(own, F.col("length")))).alias("bytes_deleted"),
         F.count_if(~own).alias("files_listed"),
+        F.zeroifnull(F.sum(F.when(~own, F.col("length")))).alias("bytes_listed"),
     )
     figures = tally.first().asDict()
     table.delete_own(set(figures.pop("deletable")))
     return {"row_count": table.read().count(), **figures}, expired.where(~own).select("path", "length", "unused_since")
 
 
-def compact_lake(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact every silver and gold table, and report per table."""
+def compact_lake(
+    lake: Lake, target_bytes: int = TARGET_FILE_BYTES, layers: Collection[str] = MAINTAINED_LAYERS
+) -> DataFrame:
+    """Compact every table of some layers, by default silver and gold, and report per table."""
     figures = "row_count bigint, partition_count bigint, files_removed bigint, files_added bigint"
-    return _for_each_table(lake, lambda key: compact(lake.table(key), target_bytes), figures)
+    return _for_each_table(lake, layers, lambda key: compact(lake.table(key), target_bytes), figures)
 
 
-def vacuum_lake(lake: Lake, retention_hours: int = DEFAULT_RETENTION_HOURS, now: datetime | None = None) -> DataFrame:
-    """Find the files that silver and gold tables have not used for the retention period, and report per table.
+def vacuum_lake(
+    lake: Lake,
+    retention_hours: int = DEFAULT_RETENTION_HOURS,
+    now: datetime | None = None,
+    layers: Collection[str] = MAINTAINED_LAYERS,
+) -> DataFrame:
+    """Find the files that the tables of some layers have not used for the retention period, and report per table.
 
     Those written through this ``lake`` object are deleted, so a long-running process can clean up after itself.
     Files of earlier runs are never deleted from here. They are listed in the table ``EXPIRED_FILES_KEY``, for
@@ -123,14 +133,16 @@ def vacuum_lake(lake: Lake, retention_hours: int = DEFAULT_RETENTION_HOURS, now:
         listings.append(remaining.select(F.lit(key).alias("table_key"), "*"))
         return figures
 
-    columns = "row_count bigint, files_deleted bigint, bytes_deleted bigint, files_listed bigint"
-    report = _for_each_table(lake, vacuum_and_list, columns)
+    columns = "row_count bigint, files_deleted bigint, bytes_deleted bigint, files_listed bigint, bytes_listed bigint"
+    report = _for_each_table(lake, layers, vacuum_and_list, columns)
     if listings:
         lake.register(EXPIRED_FILES_KEY).overwrite(union_all(listings))
     return report
 
 
-def _for_each_table(lake: Lake, maintain: Callable[[str], Figures], figure_columns: str) -> DataFrame:
+def _for_each_table(
+    lake: Lake, layers: Collection[str], maintain: Callable[[str], Figures], figure_columns: str
+) -> DataFrame:
     """One table's failure is reported in its row and does not stop the others."""
 
     def outcome(key: str) -> dict[str, object]:
@@ -140,5 +152,5 @@ def _for_each_table(lake: Lake, maintain: Callable[[str], Figures], figure_colum
             logger.warning("Maintenance of %s failed: %s", key, error)
             return {"table_key": key, "status": "error", "error": f"{type(error).__name__}: {error}"}
 
-    outcomes = run_together(lake.spark, [partial(outcome, key) for key in maintained_keys(lake)])
+    outcomes = run_together(lake.spark, [partial(outcome, key) for key in maintained_keys(lake, layers)])
     return report_frame(lake.spark, outcomes, f"table_key string, status string, {figure_columns}, error string")

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from daytrail.plans.operations.maintenance import EXPIRED_FILES_KEY, compact, compact_lake, vacuum_lake
+from daytrail.plans.operations.maintenance import ALL_LAYERS, EXPIRED_FILES_KEY, compact, compact_lake, vacuum_lake
 from daytrail.sources.lake import Lake
 from daytrail.sources.paths import StoragePath
-from tests.builders import values
+from tests.builders import final_plan, values
 
 
 def fragmented(lake, key, partition_by=("part",)):
@@ -44,6 +44,22 @@ def test_silver_and_gold_tables_are_compacted_past_a_missing_one(lake):
     assert compact(tables[0])["files_removed"] == 0
 
 
+def test_quarantine_and_outbox_tables_are_compacted_on_request(lake):
+    for key in ("quarantine/a", "outbox/b"):
+        fragmented(lake, key)
+    assert compact_lake(lake).count() == 0
+    assert values(compact_lake(lake, layers=ALL_LAYERS), "files_removed", "files_added") == [(8, 2)] * 2
+
+
+def test_compaction_shuffles_once_into_one_task_per_file(lake, monkeypatch):
+    table, written = fragmented(lake, "silver/a"), []
+    monkeypatch.setattr(table, "swap", lambda _base, _partitions, rows, *_others, **_named: written.append(rows))
+    compact(table)
+    plan = final_plan(written[0]).partition("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert values(written[0].groupBy(F.spark_partition_id()).count()) == [(0, 200), (1, 200)]
+
+
 def test_partitions_whose_files_are_large_enough_are_left_alone(lake):
     table = fragmented(lake, "silver/a")
     figures = compact(table, target_bytes=100)
