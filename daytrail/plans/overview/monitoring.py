@@ -16,7 +16,7 @@ from daytrail.plans.health.silver import READINGS, WORKOUTS
 from daytrail.plans.jobs import SILVER_JOBS
 from daytrail.plans.location.silver import POINTS
 from daytrail.plans.music.plays import PLAYS
-from daytrail.plans.screen.silver import DESKTOP_APPS, PHONE_DAYS
+from daytrail.plans.screen.silver import DESKTOP_APPS, PHONE_DAYS, ScreenTimeJob
 from daytrail.plans.silver import ARRIVED_AT, SilverJob
 from daytrail.sources.feeds import (
     CODE_EVENTS,
@@ -28,6 +28,7 @@ from daytrail.sources.feeds import (
     USAGE_SESSIONS,
     Feeds,
 )
+from daytrail.sources.lake import Lake
 
 # The window's days are kept as the bits of one number, so it can be at most 63 days long.
 FRESHNESS_WINDOW_DAYS = 30
@@ -78,25 +79,35 @@ def duplicates_per_day(job: SilverJob, feeds: Feeds) -> DataFrame:
     )
 
 
-def rejections_per_day(job: SilverJob, feeds: Feeds) -> DataFrame:
-    """How many records a job quarantines per arrival day and reason, and from how many raw rows they come."""
-    cases = job.rejections(feeds).withColumn("reason", F.explode("reasons"))
+def rejections_per_day(job: SilverJob, cases: DataFrame) -> DataFrame:
+    """A job's quarantined records, stored or computed, per arrival day and reason, and from how many raw rows."""
+    cases = cases.withColumn("reason", F.explode("reasons"))
     return cases.groupBy(F.lit(job.name).alias("table_name"), "arrival_date", "reason").agg(
         F.count("*").alias("records"), F.count_distinct("record_id").alias("raw_rows")
     )
 
 
+def stored_rejections(lake: Lake, jobs: Sequence[SilverJob] = SILVER_JOBS) -> DataFrame:
+    """The ``rejections_per_day`` of some jobs from their quarantine tables, without parsing any raw row again."""
+    return union_all(rejections_per_day(job, job.quarantined(lake)) for job in jobs)
+
+
 def delays(jobs: Sequence[SilverJob], feeds: Feeds) -> DataFrame:
-    """Per job, the valid rows by the days from their own day to their arrival, and the share in by then."""
-    rows = union_all(
-        job.valid_rows(feeds).select(
-            F.lit(job.name).alias("table_name"), F.datediff(ARRIVED_AT, F.to_date(job.day_column)).alias("days_late")
-        )
-        for job in jobs
-    )
+    """Per job, the records by the days from their own day to their arrival, and the share in by then.
+
+    A record has arrived with its first copy, however often it is sent again. Screen time reports revise their day, so
+    there it has arrived with the report that rules.
+    """
+
+    def arrivals(job: SilverJob) -> DataFrame:
+        rows = job.winners(feeds) if isinstance(job, ScreenTimeJob) else job.valid_rows(feeds)
+        days_late = F.min(F.datediff(ARRIVED_AT, F.to_date(job.day_column))).alias("days_late")
+        return rows.groupBy(*job.key).agg(days_late).select(F.lit(job.name).alias("table_name"), "days_late")
+
     table = Window.partitionBy("table_name")
     share = F.sum("records").over(table.orderBy("days_late")) / F.sum("records").over(table)
-    return rows.groupBy("table_name", "days_late").agg(F.count("*").alias("records")).withColumn("share_arrived", share)
+    counted = union_all(map(arrivals, jobs)).groupBy("table_name", "days_late").agg(F.count("*").alias("records"))
+    return counted.withColumn("share_arrived", share)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +124,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each silver job turns records away, per arrival day, to notice when a source starts to misbehave."""
     feeds = Feeds(spark, data_dir)
-    return union_all(rejections_per_day(job, feeds) for job in SILVER_JOBS)
+    return union_all(rejections_per_day(job, job.rejections(feeds)) for job in SILVER_JOBS)
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from daytrail.plans.location.silver import POINTS
 from daytrail.plans.music.plays import PLAYS
 from daytrail.plans.overview import monitoring
 from daytrail.plans.overview.data_catalog import data_catalog
+from daytrail.plans.screen.silver import PHONE_DAYS
 from daytrail.sources.feeds import ALL_FEEDS
-from tests.builders import batch, play, play_fetch, point, values
+from tests.builders import batch, phone_report, play, play_fetch, point, request, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -37,7 +38,7 @@ def test_freshness_counts_gaps_at_the_edges_and_ignores_today(feeds_of):
 
 
 def test_delays_add_up_to_all_records_of_each_table(feeds_of):
-    points = [point(f"2026-02-0{day}T10:00:00Z") for day in (1, 3, 3, 4)]
+    points = [point(f"2026-02-0{day}T1{hour}:00:00Z") for hour, day in enumerate((1, 3, 3, 4))]
     fetch = play_fetch(1, "2026-02-03", play("2026-02-04T10:00:00Z"), play("pending"))
     feeds = feeds_of(location_batches=[batch(1, *points)], play_fetches=[fetch])
     assert values(monitoring.delays([POINTS, PLAYS], feeds)) == [
@@ -48,15 +49,23 @@ def test_delays_add_up_to_all_records_of_each_table(feeds_of):
     ]
 
 
-def test_arrival_delays_agree_with_the_valid_points(spark, data_dir):
-    statement = "SELECT received_at::DATE - date AS days_late, count(*) AS records FROM valid_points GROUP BY ALL"
+def test_a_record_that_is_sent_again_is_not_late_but_a_revised_report_is(feeds_of):
+    batches = [batch(n, point("2026-02-03T10:00:00Z"), received=f"2026-02-0{n}") for n in (3, 5, 9)]
+    times = {16: "2026-02-16T09:00:00", 17: "2026-02-16T23:00:00", 20: "2026-02-16T23:00:00"}
+    reports = [request(day, phone_report(day, time), f"2026-02-{day}") for day, time in times.items()]
+    rows = monitoring.delays([POINTS, PHONE_DAYS], feeds_of(location_batches=batches, screen_reports=reports))
+    assert values(rows) == [("location_silver", 0, 1, 1.0), ("phone_screen_silver", 1, 1, 1.0)]
+
+
+def test_arrival_delays_count_each_stored_point_once(spark, data_dir):
     of_points = monitoring.arrival_delays(spark, data_dir).where("table_name = 'location_silver'")
-    assert_same_rows(of_points.select("days_late", "records"), run_sql(compose(statement, ["valid_points"]), data_dir))
+    expected = run_sql(compose("SELECT count(*) AS records FROM location_silver", ["location_silver"]), data_dir)
+    assert_same_rows(of_points.selectExpr("sum(records) as records"), expected)
 
 
 def test_a_record_counts_under_each_of_its_reasons(feeds_of):
     feeds = feeds_of(location_batches=[batch(1, point("", speed=-2), point(speed=-3), point())])
-    assert values(monitoring.rejections_per_day(POINTS, feeds)) == [
+    assert values(monitoring.rejections_per_day(POINTS, POINTS.rejections(feeds))) == [
         ("location_silver", date(2026, 2, 4), "null_timestamp", 1, 1),
         ("location_silver", date(2026, 2, 4), "speed_range", 2, 1),
     ]
