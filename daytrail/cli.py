@@ -9,28 +9,41 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from daytrail.days import DayRange
+from daytrail.days import ALL_DAYS, DayRange
 from daytrail.plans.code.bronze import store_daily_events, store_repository_statistics
 from daytrail.plans.code.checks import check_events, check_statistics
 from daytrail.plans.console.bronze import store_console_bronze
 from daytrail.plans.jobs import LANDINGS, SILVER_JOBS
+from daytrail.plans.location.address_backfill import fill_addresses
 from daytrail.plans.location.addresses import valid_entries
-from daytrail.plans.location.cache import cache_statistics, hand_over_misses, purge_expired, stored_cache
+from daytrail.plans.location.cache import (
+    cache_statistics,
+    hand_over_misses,
+    purge_expired,
+    stored_cache,
+    with_stored_cache,
+)
 from daytrail.plans.location.features import features
+from daytrail.plans.location.resolvers import table_resolver
 from daytrail.plans.music.bronze import store_artist_details
+from daytrail.plans.operations.bronze_steps import ARCHIVES, COLLECTORS
 from daytrail.plans.operations.environment import Environment
 from daytrail.plans.operations.gold import GOLD_TABLES, publish
-from daytrail.plans.operations.maintenance import DEFAULT_RETENTION_HOURS, compact_lake, vacuum_lake
+from daytrail.plans.operations.maintenance import ALL_LAYERS, DEFAULT_RETENTION_HOURS, compact_lake, vacuum_lake
 from daytrail.plans.operations.refresh import SUCCESS, refresh
 from daytrail.plans.overview.data_catalog import create_views, lake_listings, raw_listings
+from daytrail.plans.overview.monitoring import stored_rejections
+from daytrail.plans.request_files import load_request_files
 from daytrail.plans.usage.backfill import backfill
+from daytrail.plans.usage.collector import collect_desktop_usage
 from daytrail.session import build_session
-from daytrail.sources.catalog import Catalog
+from daytrail.sources.catalog import Catalog, read_path
 from daytrail.sources.feeds import CODE_EVENTS, CODE_LOOKUPS
 from daytrail.streaming.jobs import STREAMS
 from daytrail.streaming.runner import Pace, run_to_end
 
 SHOWN_ROWS = 100
+BRONZE_SOURCES = {"archive": ARCHIVES, "collected": COLLECTORS}
 
 # A command returns whether it succeeded.
 Command = Callable[[Environment, Namespace], bool]
@@ -39,7 +52,7 @@ Command = Callable[[Environment, Namespace], bool]
 def _land(environment: Environment, args: Namespace) -> bool:
     """Land pushed requests in their bronze folders."""
     for landing in LANDINGS:
-        report = landing.land(environment.feeds.read_for_parsing(landing.feed, _days(args)), environment.lake)
+        report = landing.run(environment.feeds, environment.lake, _days(args))
         print(f"{landing.name}: {report.stored} stored, {report.rejected} rejected")
     return True
 
@@ -55,14 +68,28 @@ def _bronze(environment: Environment, args: Namespace) -> bool:
 
 
 def _refresh(environment: Environment, args: Namespace) -> bool:
-    """Archive raw rows and bring silver tables up to date, resuming an unfinished run."""
+    """Store raw rows as bronze and bring silver tables up to date from there, resuming an unfinished run."""
     jobs = [job for job in SILVER_JOBS if not args.jobs or job.name in args.jobs]
-    outcomes = refresh(environment, _days(args), jobs, resume=not args.afresh)
+    outcomes = refresh(environment, _days(args), jobs, resume=not args.afresh, bronze=BRONZE_SOURCES[args.source])
     for outcome in outcomes:
         print(f"{outcome.job}: {outcome.error or f'{outcome.row_count} rows written'}")
     return all(outcome.status == SUCCESS for outcome in outcomes)
 
 
+def _files(environment: Environment, args: Namespace) -> bool:
+    """Load day folders of loose request files, and quarantine those that cannot be read."""
+    for report in load_request_files(args.folder, environment.feeds, environment.lake, _days(args)):
+        print(f"{report.job}: {report.write.row_count} rows written")
+    return True
+
+
+def _rejections(environment: Environment, args: Namespace) -> bool:
+    """Count what the silver jobs have quarantined, per day and reason."""
+    counts, days = stored_rejections(environment.lake), _days(args)
+    _show(counts.where(counts.arrival_date.between(days.first, days.last)).orderBy("records", ascending=False))
+    return True
+
+
 def _check(environment: Environment, args: Namespace) -> bool:
     """Check raw code events and repository statistics."""
     verdicts = [
@@ -72,33 +99,39 @@ def _check(environment: Environment, args: Namespace) -> bool:
     return all([_show(verdict).where("not passed").isEmpty() for verdict in verdicts])
 
 
-def _backfill(environment: Environment, _args: Namespace) -> bool:
+def _backfill(environment: Environment, args: Namespace) -> bool:
     """Build the desktop reports that are missing from the last 30 days."""
-    _show(backfill(environment.feeds, environment.lake).groupBy("status").count())
+    job = collect_desktop_usage if args.load else backfill
+    _show(job(environment.feeds, environment.lake).groupBy("status").count())
     return True
 
 
 def _addresses(environment: Environment, args: Namespace) -> bool:
-    """Purge the lake's address cache and hand the points that it misses to the outbox."""
+    """Purge the lake's address cache, take in a resolver's answers, and hand the remaining misses to the outbox."""
     feeds, lake = environment.feeds, environment.lake
     cache = stored_cache(feeds, lake)
     print(f"{purge_expired(cache, feeds.as_of)} expired entries removed")
-    _show(cache_statistics(cache.read(), feeds.as_of))
-    _show(hand_over_misses(features(feeds, _days(args)), valid_entries(feeds), lake))
+    if args.answers:
+        resolver = table_resolver(read_path(lake.spark, args.answers), feeds.cache.grid)
+        print(f"{fill_addresses(feeds, lake, resolver)} points got an address")
+    _show(cache_statistics(cache.read(), feeds.as_of, feeds.cache))
+    entries = valid_entries(with_stored_cache(feeds, lake))
+    _show(hand_over_misses(features(feeds, _days(args)), entries, lake, feeds.cache.grid))
     return True
 
 
 def _gold(environment: Environment, args: Namespace) -> bool:
-    """Rebuild gold tables from the stored silver tables."""
+    """Bring gold tables up to date with the silver rows that arrived on some days."""
     tables = [table for table in GOLD_TABLES if not args.tables or table.name in args.tables]
-    for name, write in publish(environment.lake, tables).items():
+    for name, write in publish(environment.lake, tables, ALL_DAYS if args.rebuild else _days(args)).items():
         print(f"{name}: {write.row_count} rows written")
     return True
 
 
 def _maintain(environment: Environment, args: Namespace) -> bool:
-    """Compact silver and gold tables, and list their expired files for deletion."""
-    reports = [compact_lake(environment.lake), vacuum_lake(environment.lake, args.retention_hours)]
+    """Compact all tables, and list their expired files for deletion."""
+    lake = environment.lake
+    reports = [compact_lake(lake, layers=ALL_LAYERS), vacuum_lake(lake, args.retention_hours, layers=ALL_LAYERS)]
     return all([_show(report).where("status = 'error'").isEmpty() for report in reports])
 
 
@@ -112,7 +145,11 @@ def _stream(environment: Environment, args: Namespace) -> bool:
 def _sql(environment: Environment, args: Namespace) -> bool:
     """Run a SQL query over the feeds and the lake's tables."""
     create_views([*raw_listings(environment.feeds), *lake_listings(environment.lake)])
-    _show(environment.lake.spark.sql(args.query))
+    result = environment.lake.spark.sql(args.query)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
     return True
 
 
@@ -151,17 +188,29 @@ def _parser() -> ArgumentParser:
     refreshing = command("refresh", _refresh, by_day=True)
     refreshing.add_argument("--jobs", nargs="+", choices=[job.name for job in SILVER_JOBS], help="default: all")
     refreshing.add_argument("--afresh", action="store_true", help="also run jobs that the unfinished run has done")
+    refreshing.add_argument(
+        "--source",
+        choices=list(BRONZE_SOURCES),
+        default="archive",
+        help="build on all raw rows, or only on what the landing and bronze jobs accept (default: archive)",
+    )
+    command("files", _files, by_day=True).add_argument("folder", help="holds the folders location, screen and health")
+    command("rejections", _rejections, by_day=True)
     command("check", _check, by_day=True)
-    command("backfill", _backfill)
-    command("addresses", _addresses, by_day=True)
-    publishing = command("gold", _gold)
+    command("backfill", _backfill).add_argument("--load", action="store_true", help="land and load the reports")
+    addressing = command("addresses", _addresses, by_day=True)
+    addressing.add_argument("--answers", help="a table of latitude, longitude and geocoding_data")
+    publishing = command("gold", _gold, by_day=True)
+    publishing.add_argument("--rebuild", action="store_true", help="recompute all days")
     publishing.add_argument("--tables", nargs="+", choices=[table.name for table in GOLD_TABLES], help="default: all")
     command("maintain", _maintain).add_argument("--retention-hours", type=int, default=DEFAULT_RETENTION_HOURS)
     streaming = command("stream", _stream)
     streaming.add_argument("streams", nargs="+", choices=list(STREAMS))
     streaming.add_argument("--every", help='the time between batches, such as "5 minutes"')
     streaming.add_argument("--max-files", type=int, help="the most files in one batch")
-    command("sql", _sql).add_argument("query")
+    querying = command("sql", _sql)
+    querying.add_argument("query")
+    querying.add_argument("--output", help=f"a new folder for all rows as Parquet (default: show {SHOWN_ROWS})")
     return parser
 
 

@@ -42,6 +42,11 @@ class DayRange:
         """The ``length`` days that end on the eve of ``day``."""
         return cls(day - timedelta(days=length), day - timedelta(days=1))
 
+    @classmethod
+    def split_at(cls, day: date) -> tuple[DayRange, DayRange]:
+        """All days before one, and all from it on."""
+        return cls(last=day - timedelta(days=1)), cls(first=day)
+
     def shifted(self, days: int) -> DayRange:
         """The same range, moved by a number of days."""
         step = timedelta(days=days)

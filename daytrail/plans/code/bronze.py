@@ -36,10 +36,10 @@ def unreadable_events(lake: Lake) -> DayFolders:
 
 
 def repository_statistics(lake: Lake) -> DayFolders:
-    """The statistics of each repository, for the days on which it had events."""
+    """The statistics of each repository, for the days on which it had events. A rerun adds later answers."""
     counts = ", ".join(f"{name} bigint" for name in REPOSITORY_COUNTS)
     times = "created_at string, updated_at string, fetched_at timestamp"
-    schema = f"partition_date date, repository string, {counts}, {times}"
+    schema = f"partition_date date, repository string, {counts}, {times}, lookup_id bigint"
     return lake.folders("bronze/code/repository_statistics", schema)
 
 
@@ -100,7 +100,7 @@ def store_repository_statistics(feeds: Feeds, lake: Lake, days: DayRange = ALL_D
     with cached(active.distinct().join(latest, _DAILY_REPOSITORY, "left")) as looked_up:
         found, failed = looked_up.where("lookup_id is not null"), looked_up.where("lookup_id is null")
         steps = [
-            lambda: repository_statistics(lake).store(found, ["repository"], "partition_date"),
+            lambda: repository_statistics(lake).store(found, ["lookup_id"], "partition_date"),
             lambda: failed_lookups(lake).store(failed, ["repository"], "partition_date"),
             failed.select("partition_date").distinct().collect,
         ]
@@ -112,7 +112,7 @@ def store_repository_statistics(feeds: Feeds, lake: Lake, days: DayRange = ALL_D
 
 def lookup_outcomes(lake: Lake) -> DataFrame:
     """Every stored lookup with ``found``. A failure no longer shows once a rerun has found the statistics."""
-    found = repository_statistics(lake).read()
+    found = keep_latest(repository_statistics(lake).read(), _DAILY_REPOSITORY, ["fetched_at", "lookup_id"])
     failed = failed_lookups(lake).read().join(found, _DAILY_REPOSITORY, "left_anti")
     outcomes = union_all([found.withColumn("found", F.lit(True)), failed.withColumn("found", F.lit(False))])
     return outcomes.select(*_DAILY_REPOSITORY, "found", *REPOSITORY_COUNTS, "created_at", "updated_at", "fetched_at")

@@ -91,6 +91,7 @@ class CodeEventsJob(SilverJob):
     key = ("primary_key",)
     day_column = "date"
     time_column = "created_at"
+    measure = "code_additions"
 
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:
         event_type, payload = F.col("event_type"), F.col("payload")
@@ -110,8 +111,9 @@ class CodeEventsJob(SilverJob):
         )
         # JSON keeps the parts of the key apart, and a missing commit apart from any text.
         primary_key = F.md5(F.to_json(F.array(F.col("date").cast("string"), "event_id", "commit_sha")))
+        wanted = commits.selectExpr("target_repo as repository", "commit_sha as sha").dropna()
         return (
-            lookup(commits, commit_sizes(feeds.read_lookup(CODE_LOOKUPS)), ["target_repo", "commit_sha"])
+            lookup(commits, commit_sizes(feeds.read_lookup(CODE_LOOKUPS, wanted)), ["target_repo", "commit_sha"])
             .fillna(0, subset=list(CHANGE_SIZES))
             .withColumn("primary_key", primary_key)
             .select(*self.schema.columns, *lineage(self.feed, F.col("position")))

@@ -14,6 +14,7 @@ from daytrail.sources.feeds import CONSOLE_FETCHES, TITLE_DETAILS, Feeds
 from daytrail.sources.lake import Lake
 
 _FETCH = ("fetch_id", "user_id", "fetched_at")
+_DAILY_TITLE = ["processed_date", "title_id"]
 
 
 def store_answers(title_details: DataFrame) -> DataFrame:
@@ -42,19 +43,31 @@ def totals_folders(lake: Lake) -> DayFolders:
 def details_folders(lake: Lake) -> DayFolders:
     """What the store knew about each title on each day on which it was in someone's totals."""
     detail = TITLE_DETAILS.fields("details")[0].dataType.elementType.simpleString()
-    return lake.folders("bronze/console/title_details", f"processed_date date, title_id string, detail {detail}")
+    schema = f"processed_date date, title_id string, revision int, detail {detail}"
+    return lake.folders("bronze/console/title_details", schema)
 
 
-def store_console_bronze(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> None:
-    """Store profiles, totals and title details as three data sets by day."""
+def latest_details(lake: Lake, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The last revision of the details per day and title."""
+    return keep_latest(details_folders(lake).read(days), _DAILY_TITLE, ["revision"])
+
+
+def store_console_bronze(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> int:
+    """Store profiles, totals and title details as three data sets by day, and return the number of new fetches.
+
+    If the store answers otherwise on a rerun, the day gets a new revision of those details.
+    """
     fetches = feeds.read(CONSOLE_FETCHES, days)
-    details = daily_title_details(fetches, feeds.read_lookup(TITLE_DETAILS))
+    known = latest_details(lake, days).withColumnRenamed("detail", "known")
+    details = daily_title_details(fetches, feeds.read_lookup(TITLE_DETAILS)).join(known, _DAILY_TITLE, "left")
+    revised = details.where("revision is null or not detail <=> known")
+    revised = revised.withColumn("revision", F.zeroifnull("revision") + 1)
     writes = [
         lambda: profile_folders(lake).store(fetches, ["fetch_id"], "fetched_at"),
         lambda: totals_folders(lake).store(fetches, ["fetch_id"], "fetched_at"),
-        lambda: details_folders(lake).store(details, ["title_id"], "processed_date"),
+        lambda: details_folders(lake).store(revised, ["title_id", "revision"], "processed_date"),
     ]
-    run_together(lake.spark, writes)
+    return run_together(lake.spark, writes)[0]
 
 
 def from_console_bronze(feeds: Feeds, lake: Lake) -> Feeds:
@@ -65,7 +78,7 @@ def from_console_bronze(feeds: Feeds, lake: Lake) -> Feeds:
         return profiles.join(totals, list(_FETCH)).drop("folder")
 
     def details(days: DayRange) -> DataFrame:
-        newest = keep_latest(details_folders(lake).read(days), ["title_id"], ["processed_date"])
+        newest = keep_latest(details_folders(lake).read(days), ["title_id"], ["processed_date", "revision"])
         return newest.select("title_id", F.array("detail").alias("details"))
 
     return feeds.reading(CONSOLE_FETCHES, fetches).reading(TITLE_DETAILS, details)
@@ -75,8 +88,7 @@ def console_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw console data by day, and return what the store knew about each day's titles."""
     lake = Lake.scratch(spark, "console_bronze")
     store_console_bronze(Feeds(spark, data_dir), lake)
-    details = details_folders(lake).read()
-    return details.select(
+    return latest_details(lake).select(
         "processed_date",
         "title_id",
         F.isnotnull("detail").alias("found"),

@@ -82,6 +82,7 @@ class GameTotalsJob(SilverJob):
     feed = CONSOLE_FETCHES
     table_key = "silver/console/game_totals"
     schema = GAME_TOTALS_SCHEMA
+    measure = "play_count"
     key = ("user_id", "processed_date", "title_id")
     day_column = "processed_date"
     time_column = "processed_date"
@@ -115,6 +116,7 @@ class GameProfilesJob(SilverJob):
     feed = CONSOLE_FETCHES
     table_key = "silver/console/game_profiles"
     schema = GAME_PROFILES_SCHEMA
+    measure = "trophy_level"
     key = ("processed_date", "account_id")
     day_column = "processed_date"
     time_column = "processed_date"

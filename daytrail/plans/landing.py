@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Container
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DayRange
 from daytrail.operators.columns import union_all
+from daytrail.operators.merge import insert_missing
 from daytrail.session import cached, run_together
 from daytrail.sources.day_folders import DayFolders
 from daytrail.sources.feeds import Feed, Feeds
@@ -29,12 +32,16 @@ class LandingReport:
 
 
 class Landing(ABC):
-    """Routes one feed's requests into bronze folders by day, below a folder per ``kind_column`` if it has one."""
+    """Routes one feed's requests into bronze folders by day, below a folder per ``kind_column`` if it has one.
+
+    Unless the day is that of arrival, a small table notes into which days' folders each day's arrivals went.
+    """
 
     name: str
     feed: Feed
     record_schema: str
     kind_column: str | None = None
+    by_arrival_day: bool = True
 
     @abstractmethod
     def route(self, requests: DataFrame) -> DataFrame:
@@ -52,16 +59,31 @@ class Landing(ABC):
         """Store or reject every request that the lake does not hold yet."""
         kind = F.col(self.kind_column) if self.kind_column else None
         with cached(self.route(requests)) as routed:
+            if not self.by_arrival_day:
+                filed = routed.where("reason is null").select(F.to_date("received_at").alias("arrival_date"), "day")
+                insert_missing(lake.register(self._filing_key), filed.distinct(), ["arrival_date", "day"], ())
             writes = [
                 lambda: self.stored(lake).store(routed.where("reason is null"), _KEY, "day", kind),
                 lambda: self.rejected(lake).store(routed.where("reason is not null"), _KEY, "received_at"),
             ]
             return LandingReport(*run_together(lake.spark, writes))
 
-    def requests(self, lake: Lake, days: DayRange = ALL_DAYS) -> DataFrame:
+    def run(self, feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> LandingReport:
+        """Land what arrived on some days."""
+        return self.land(feeds.read_for_parsing(self.feed, days), lake)
+
+    def filed_under(self, lake: Lake, days: Container[date]) -> DataFrame:
         """The stored requests in the folders of some days, as rows of the feed again."""
         return self._restore_body(self.stored(lake).read(days)).to(StructType.fromDDL(self.feed.schema))
 
+    def requests(self, lake: Lake, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The stored requests that arrived on some days. Only the folders that got any of them are read."""
+        filing, folder_days = lake.table(self._filing_key), days
+        if not self.by_arrival_day and filing.exists():
+            filed = filing.read().where(days.covers(F.col("arrival_date").cast("timestamp")))
+            folder_days = {day for (day,) in filed.select("day").distinct().collect()}
+        return self.feed.arrived_on(self.filed_under(lake, folder_days), days)
+
     def feeding(self, feeds: Feeds, lake: Lake) -> Feeds:
         """The same inputs, with this feed read from its landed folders, for the silver jobs to build on."""
         return feeds.reading(self.feed, partial(self.requests, lake))
@@ -77,8 +99,12 @@ class Landing(ABC):
     def build(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Land a whole feed in a scratch lake and return the receipts."""
         lake = Lake.scratch(spark, self.name)
-        self.land(Feeds(spark, data_dir).read_for_parsing(self.feed), lake)
+        self.run(Feeds(spark, data_dir), lake)
         return self.receipts(lake)
 
+    @property
+    def _filing_key(self) -> str:
+        return f"index/{self.name}_days"
+
     def _restore_body(self, records: DataFrame) -> DataFrame:
         return records

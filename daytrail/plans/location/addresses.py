@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from daytrail.functions.geo import NEIGHBOUR_STEPS, GeohashGrid
 from daytrail.operators.columns import compute_once
-from daytrail.operators.lookup import lookup, require_unique
+from daytrail.operators.lookup import broadcast_if_small, lookup, require_unique, with_keys
 from daytrail.operators.ranking import keep_first
 from daytrail.plans.location.features import features
-from daytrail.sources.feeds import GEOCODE_CACHE, Feeds
+from daytrail.session import checkpointed
+from daytrail.sources.feeds import GEOCODE_CACHE, CacheSettings, Feeds
 
-CACHE_GRID = GeohashGrid(precision=6)
+CACHE_GRID = CacheSettings().grid
 
 # Our name for each level of an address, and the component type that the address service gives it.
 ADDRESS_LEVELS = {
@@ -46,6 +47,19 @@ def valid_entries(feeds: Feeds) -> DataFrame:
     return feeds.read_lookup(GEOCODE_CACHE).where(~is_expired(feeds.as_of))
 
 
+def entries_near(points: DataFrame, cache: DataFrame, grid: GeohashGrid = CACHE_GRID) -> DataFrame:
+    """The entries in and around the cells of some points, which is all of the cache that a batch needs.
+
+    The cache is scanned once, and not shuffled unless the points cover very many cells. Two entries for one of those
+    cells are refused.
+    """
+    cells = with_cell(points, grid).select("cell").distinct()
+    around = cells.select(F.explode(grid.steps(F.col("cell"), SEARCH_STEPS)).alias("cell")).dropna()
+    nearby = checkpointed(with_keys(cache, around.select(grid.geohash(F.col("cell")).alias("geohash"))))
+    require_unique(nearby, ["geohash"], "The address cache")
+    return broadcast_if_small(nearby)
+
+
 def flatten_addresses(cache: DataFrame, levels: Mapping[str, str] = ADDRESS_LEVELS) -> DataFrame:
     """One row per entry with a column, and a ``_short`` one, per level. A type's last component counts."""
 
@@ -92,10 +106,15 @@ def with_addresses(
     coordinates: tuple[str, str] = ("latitude", "longitude"),
     levels: Mapping[str, str] = ADDRESS_LEVELS,
     grid: GeohashGrid = CACHE_GRID,
+    rank: str | None = None,
 ) -> DataFrame:
-    """Add the address, its place id and its ``levels`` to any rows with coordinates. No row is added or dropped."""
+    """Add the address, its place id and its ``levels`` to any rows with coordinates. No row is added or dropped.
+
+    A column named by ``rank`` tells which of the ``SEARCH_STEPS`` found an entry, and is null on a miss.
+    """
     addresses = flatten_addresses(entries, levels).select("geohash", "formatted_address", "place_id", *levels)
-    served = coverage(addresses, grid).withColumnRenamed("cell", "_cell").drop("geohash", "match_rank")
+    served = coverage(addresses, grid).withColumnRenamed("cell", "_cell").drop("geohash")
+    served = served.withColumnRenamed("match_rank", rank) if rank else served.drop("match_rank")
     return lookup(rows.withColumn("_cell", grid.cell(*map(F.col, coordinates))), served, ["_cell"]).drop("_cell")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
+from daytrail.functions.geo import GeohashGrid
 from daytrail.operators.grid import claim_in_order
 from daytrail.operators.merge import insert_missing, upsert
 from daytrail.operators.ranking import keep_first, keep_latest
@@ -23,13 +24,12 @@ from daytrail.plans.location.addresses import (
 from daytrail.plans.location.features import features
 from daytrail.plans.location.resolvers import Resolver, label_with_coordinates
 from daytrail.session import checkpointed
-from daytrail.sources.feeds import GEOCODE_CACHE, Feeds
+from daytrail.sources.feeds import GEOCODE_CACHE, CacheSettings, Feeds
 from daytrail.sources.lake import Lake
 from daytrail.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-TTL_DAYS = 30
 CACHE_KEY = "silver/location/geocode_cache"
 MISSES_KEY = "outbox/location/missed_points"
 
@@ -54,14 +54,14 @@ def with_stored_cache(feeds: Feeds, lake: Lake) -> Feeds:
     return feeds.reading(GEOCODE_CACHE, entries) if table.exists() else feeds
 
 
-def cache_statistics(cache: DataFrame, as_of: datetime) -> DataFrame:
+def cache_statistics(cache: DataFrame, as_of: datetime, settings: CacheSettings = CacheSettings()) -> DataFrame:
     """One row with the numbers of valid and expired entries, and the cache's settings."""
     return cache.agg(
         F.count("*").alias("total_entries"),
         F.count_if(~is_expired(as_of)).alias("valid_entries"),
         F.count_if(is_expired(as_of)).alias("expired_entries"),
-        F.lit(CACHE_GRID.precision).alias("cache_precision"),
-        F.lit(TTL_DAYS).alias("ttl_days"),
+        F.lit(settings.precision).alias("cache_precision"),
+        F.lit(settings.ttl_days).alias("ttl_days"),
     )
 
 
@@ -76,31 +76,31 @@ def purge_expired(cache: Table, as_of: datetime) -> int:
 
 
 def refresh_cache(
-    cache: Table, points: DataFrame, resolver: Resolver, as_of: datetime, ttl_days: int = TTL_DAYS
+    cache: Table, points: DataFrame, resolver: Resolver, as_of: datetime, settings: CacheSettings = CacheSettings()
 ) -> DataFrame:
     """Resolve the latest point of every cell that no entry serves, and return the entries that this adds.
 
     The resolver is asked once per cell. Expired entries are removed in the same write.
     """
-    entries = cache.read()
-    latest = keep_latest(_located(points), ["cell"], _ARRIVAL_ORDER)
-    answers = resolver(_unserved(latest, entries.where(~is_expired(as_of))).select("latitude", "longitude"))
-    new_entries = with_cell(answers.where("geocoding_data is not null")).select(
-        CACHE_GRID.geohash(F.col("cell")).alias("geohash"),
+    entries, grid = cache.read(), settings.grid
+    latest = keep_latest(_located(points, grid), ["cell"], _ARRIVAL_ORDER)
+    answers = resolver(_unserved(latest, entries.where(~is_expired(as_of)), grid).select("latitude", "longitude"))
+    new_entries = with_cell(answers.where("geocoding_data is not null"), grid).select(
+        grid.geohash(F.col("cell")).alias("geohash"),
         F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lng")).alias("coordinates"),
         F.col("geocoding_data").cast(entries.schema["geocoding_data"].dataType),
         F.lit(as_of).alias("cached_at"),
-        F.lit(as_of + timedelta(days=ttl_days)).alias("expires_at"),
+        F.lit(as_of + timedelta(days=settings.ttl_days)).alias("expires_at"),
     )
     new_entries = checkpointed(new_entries)
     upsert(cache, new_entries, ["geohash"], withdrawn=entries.where(is_expired(as_of)))
     return new_entries
 
 
-def hand_over_misses(points: DataFrame, entries: DataFrame, lake: Lake) -> DataFrame:
+def hand_over_misses(points: DataFrame, entries: DataFrame, lake: Lake, grid: GeohashGrid = CACHE_GRID) -> DataFrame:
     """Store each missed pair of coordinates once for an outside resolver, and return hits per arrival day."""
     pairs = points.select(F.to_date("received_at").alias("arrival_date"), "latitude", "longitude").distinct()
-    matched = checkpointed(match_entries(pairs, entries.select("geohash")))
+    matched = checkpointed(match_entries(pairs, entries.select("geohash"), grid))
     missed = F.isnull("match_rank")
     pair = ["latitude", "longitude"]
     insert_missing(lake.register(MISSES_KEY), matched.where(missed).select(*pair).distinct(), pair, ())
@@ -114,23 +114,23 @@ def hand_over_misses(points: DataFrame, entries: DataFrame, lake: Lake) -> DataF
     )
 
 
-def paid_requests(points: DataFrame, entries: DataFrame) -> DataFrame:
+def paid_requests(points: DataFrame, entries: DataFrame, grid: GeohashGrid = CACHE_GRID) -> DataFrame:
     """The points that cause a request if points are looked up as they arrive and answers are cached at once.
 
     Only a cell's first point can cause one, and it does unless a neighbouring cell caused one earlier.
     """
-    first_points = keep_first(_located(points), ["cell"], _ARRIVAL_ORDER)
-    requests = claim_in_order(_unserved(first_points, entries), CACHE_GRID, _ARRIVAL_ORDER)
-    geohash = CACHE_GRID.geohash(F.col("cell")).alias("geohash")
+    first_points = keep_first(_located(points, grid), ["cell"], _ARRIVAL_ORDER)
+    requests = claim_in_order(_unserved(first_points, entries, grid), grid, _ARRIVAL_ORDER)
+    geohash = grid.geohash(F.col("cell")).alias("geohash")
     return requests.select(geohash, "request_id", "position", "received_at", "latitude", "longitude")
 
 
-def _located(points: DataFrame) -> DataFrame:
-    return with_cell(points.select(*_ARRIVAL_ORDER, "latitude", "longitude"))
+def _located(points: DataFrame, grid: GeohashGrid) -> DataFrame:
+    return with_cell(points.select(*_ARRIVAL_ORDER, "latitude", "longitude"), grid)
 
 
-def _unserved(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    return cells.join(coverage(entries.select("geohash")), "cell", "left_anti")
+def _unserved(cells: DataFrame, entries: DataFrame, grid: GeohashGrid) -> DataFrame:
+    return cells.join(coverage(entries.select("geohash"), grid), "cell", "left_anti")
 
 
 def geocode_cache_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from daytrail.functions.geo import GeohashGrid
+from daytrail.operators.lookup import lookup
+from daytrail.operators.ranking import keep_first
 from daytrail.sources.feeds import GEOCODE_CACHE
 
 # Takes rows with ``latitude`` and ``longitude`` and adds ``geocoding_data``, null where it found nothing.
@@ -28,6 +31,26 @@ def label_with_coordinates(points: DataFrame) -> DataFrame:
     return points.withColumn("geocoding_data", answer)
 
 
+def table_resolver(answers: DataFrame, grid: GeohashGrid) -> Resolver:
+    """A resolver that knows the ``geocoding_data`` that an outside one gave for some ``latitude`` and ``longitude``.
+
+    An answer serves its whole cell, as it will in the cache. Of several in one cell, the southernmost counts.
+    """
+    cell = grid.cell(F.col("latitude"), F.col("longitude"))
+    given = answers.where("geocoding_data is not null").withColumn("_cell", cell)
+    known = keep_first(given, ["_cell"], ["latitude", "longitude"]).select("_cell", "geocoding_data")
+    return lambda points: lookup(points.withColumn("_cell", cell), known, ["_cell"]).drop("_cell")
+
+
+def district_resolver(entries: DataFrame, precision: int = 5) -> Resolver:
+    """A resolver that needs no network: the first cache entry, expired or not, in the same larger cell answers."""
+    grid = GeohashGrid(precision)
+    given = entries.where("geocoding_data is not null").withColumn("_district", F.substring("geohash", 1, precision))
+    known = keep_first(given, ["_district"], ["geohash"]).select("_district", "geocoding_data")
+    district = grid.geohash(grid.cell(F.col("latitude"), F.col("longitude")))
+    return lambda points: lookup(points.withColumn("_district", district), known, ["_district"]).drop("_district")
+
+
 def service_resolver(
     ask: Callable[[float, float], dict[str, Any] | None], requests_per_second: float = 40, tasks: int = 8
 ) -> Resolver:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from daytrail.operators.merge import insert_missing
 from daytrail.operators.validation import TableSchema, in_range, not_null, reasons
-from daytrail.plans.location.addresses import ADDRESS_COLUMNS, valid_entries, with_addresses
+from daytrail.plans.location.addresses import ADDRESS_COLUMNS, entries_near, is_expired, valid_entries, with_addresses
 from daytrail.plans.location.features import READINGS, batch_elements
-from daytrail.plans.silver import WHOLE_RECORD, SilverJob, lineage
-from daytrail.sources.feeds import LOCATION_BATCHES, Feeds
+from daytrail.plans.silver import LINEAGE, WHOLE_RECORD, SilverJob, StoreReport, lineage
+from daytrail.sources.feeds import GEOCODE_CACHE, LOCATION_BATCHES, Feeds
 from daytrail.sources.lake import Lake
 
+# Where a stored point got its address. It is null as long as no entry of the cache has served the point.
+ADDRESS_SOURCE = "_address_source"
+
 _READING_RULES = (in_range("speed", -1), in_range("battery_level", 0, 1, reason="battery_range"))
 
 POINTS_SCHEMA = TableSchema(
@@ -46,14 +49,27 @@ class PointsJob(SilverJob):
     key = ("user_id", "device_id", "timestamp")
     day_column = "date"
     time_column = "timestamp"
+    measure = "horizontal_accuracy"
+    internal_columns = (*LINEAGE, ADDRESS_SOURCE)
 
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:
         origin = lineage(self.feed, F.col("position"), F.col("defect"))
         return batch_elements(raw).select(*self.key, "date", "latitude", "longitude", *READINGS, *origin)
 
     def finish(self, rows: DataFrame, feeds: Feeds) -> DataFrame:
-        points = rows.withColumn("timestamp_utc", F.col("timestamp"))
-        return with_addresses(points, valid_entries(feeds))
+        return _addressed(rows, valid_entries(feeds), feeds)
+
+    def store(self, valid: DataFrame, feeds: Feeds, lake: Lake) -> StoreReport:
+        entries = entries_near(valid, feeds.read(GEOCODE_CACHE), feeds.cache.grid).where(~is_expired(feeds.as_of))
+        table = lake.register(self.table_key)
+        merged = self.merge(table, valid, lambda winners: self.conformed(_addressed(winners, entries, feeds)))
+        return StoreReport(merged, merged.write)
+
+
+def _addressed(points: DataFrame, entries: DataFrame, feeds: Feeds) -> DataFrame:
+    rows = with_addresses(points, entries, grid=feeds.cache.grid, rank=ADDRESS_SOURCE)
+    source = F.when(F.isnotnull(ADDRESS_SOURCE), "cache")
+    return rows.withColumns({"timestamp_utc": F.col("timestamp"), ADDRESS_SOURCE: source})
 
 
 POINTS = PointsJob()

@@ -38,11 +38,12 @@ class ArtistHistoryJob(SilverJob):
     name = "artist_history_silver"
     feed = ARTIST_FETCHES
     table_key = "silver/music/artist_history"
-    answers_key = "silver/music/artist_daily_answers"
+    winners_key = "silver/music/artist_daily_answers"
     schema = HISTORY_SCHEMA
     key = ("artist_id", ANSWERED_ON)
     day_column = START
     time_column = ANSWERED_ON
+    measure = "size(genres)"
     internal_columns = (ANSWERED_ON,)
 
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:
@@ -58,7 +59,7 @@ class ArtistHistoryJob(SilverJob):
         return versions(rows.select(*_ANSWER), ["artist_id"], ANSWERED_ON, ["name", F.array_join("genres", ",")])
 
     def store(self, valid: DataFrame, feeds: Feeds, lake: Lake) -> StoreReport:
-        answers, history = lake.register(self.answers_key), lake.register(self.table_key)
+        answers, history = lake.register(self.winners_key), lake.register(self.table_key)
         merged = upsert_preferred(answers, valid, self.key, self.precedence(), [ANSWERED_ON])
         if not history.exists():
             return StoreReport(merged, history.overwrite(self.conformed(self.finish(answers.read(), feeds))))

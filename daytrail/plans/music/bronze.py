@@ -25,10 +25,15 @@ _DAILY_ARTIST = ["fetch_date", "artist_id"]
 
 
 def artist_details(lake: Lake) -> DayFolders:
-    """The service's answer for each artist on each day on which the artist was played."""
+    """The service's answers for the artists played on each day. A rerun adds those that have come since."""
     return lake.folders("bronze/music/artist_details", f"fetch_date date, {ARTIST_FETCHES.schema}")
 
 
+def latest_artist_details(lake: Lake, days: DayRange = ALL_DAYS) -> DataFrame:
+    """The last stored answer per day and artist."""
+    return keep_latest(artist_details(lake).read(days), _DAILY_ARTIST, ["fetched_at", "fetch_id"])
+
+
 def unanswered_artists(lake: Lake) -> DayFolders:
     """The artists for which the service gave no answer on a day on which they were played."""
     return lake.folders("quarantine/artist_bronze", "fetch_date date, artist_id string")
@@ -50,7 +55,7 @@ def store_artist_details(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) ->
     latest = keep_latest(answers, _DAILY_ARTIST, ["fetched_at", "fetch_id"])
     with cached(played_artists(feeds.read(PLAY_FETCHES, days)).join(latest, _DAILY_ARTIST, "left")) as wanted:
         writes = [
-            lambda: artist_details(lake).store(wanted.where("fetch_id is not null"), ["artist_id"], "fetch_date"),
+            lambda: artist_details(lake).store(wanted.where("fetch_id is not null"), ["fetch_id"], "fetch_date"),
             lambda: unanswered_artists(lake).store(wanted.where("fetch_id is null"), ["artist_id"], "fetch_date"),
         ]
         stored, unanswered = run_together(lake.spark, writes)
@@ -61,7 +66,7 @@ def store_artist_details(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) ->
 
 def from_artist_details(feeds: Feeds, lake: Lake) -> Feeds:
     """The same inputs, with the stored details as the service's answers, for a history of played artists only."""
-    return feeds.reading(ARTIST_FETCHES, lambda days: artist_details(lake).read(days).drop("fetch_date", "folder"))
+    return feeds.reading(ARTIST_FETCHES, lambda days: latest_artist_details(lake, days).drop("fetch_date", "folder"))
 
 
 def plays_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +90,4 @@ def artist_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the details of the artists played on each day, and return them as stored."""
     lake = Lake.scratch(spark, "artist_bronze")
     store_artist_details(Feeds(spark, data_dir), lake)
-    return artist_details(lake).read().select(*_DAILY_ARTIST, "artist_name", "genres", "popularity")
+    return latest_artist_details(lake).select(*_DAILY_ARTIST, "artist_name", "genres", "popularity")

@@ -81,6 +81,7 @@ class PlaysJob(SilverJob):
     key = ("user_id", "play_history_id")
     day_column = "played_date"
     time_column = "played_at"
+    measure = "popularity"
     internal_columns = (*LINEAGE, ARTIST_IDS)
 
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:

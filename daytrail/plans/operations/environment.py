@@ -7,7 +7,7 @@ from datetime import datetime
 
 from daytrail.plans.location.cache import with_stored_cache
 from daytrail.sources.catalog import Catalog
-from daytrail.sources.feeds import Feeds
+from daytrail.sources.feeds import CacheSettings, Feeds
 from daytrail.sources.lake import Lake
 
 # The data set of the configuration whose entries ``feeds`` and ``lake`` describe the environments.
@@ -24,6 +24,7 @@ class Environment:
     @classmethod
     def from_catalog(cls, catalog: Catalog, as_of: datetime) -> Environment:
         """The catalog's environment. Addresses that have been resolved into its lake count as cached."""
-        feeds = Feeds(catalog.spark, catalog.path(PLATFORM, "feeds"), as_of)
+        cache = CacheSettings(**catalog.settings.get("address_cache", {}))
+        feeds = Feeds(catalog.spark, catalog.path(PLATFORM, "feeds"), as_of, cache)
         lake = Lake(catalog.spark, catalog.path(PLATFORM, "lake"))
         return cls(with_stored_cache(feeds, lake), lake)

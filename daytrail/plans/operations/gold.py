@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from daytrail.days import ALL_DAYS, DayRange
+from daytrail.operators.columns import union_all
 from daytrail.plans.code.activity import weekly_activity
 from daytrail.plans.code.silver import CODE_ACTIVITY
 from daytrail.plans.console.progress import playtime_between_snapshots, trophy_gains
@@ -19,47 +24,102 @@ from daytrail.plans.location.silver import POINTS
 from daytrail.plans.music import listening
 from daytrail.plans.music.artists import ARTIST_HISTORY
 from daytrail.plans.music.plays import PLAYS
+from daytrail.plans.operations.refresh import totals_per_day
 from daytrail.plans.overview import life
 from daytrail.plans.screen import summaries
 from daytrail.plans.screen.silver import DESKTOP_APPS, PHONE_DAYS
 from daytrail.plans.silver import SilverJob
 from daytrail.session import run_together
+from daytrail.sources.feeds import GEOCODE_CACHE, Feeds
 from daytrail.sources.lake import Lake
-from daytrail.sources.table import WriteReport
+from daytrail.sources.table import Partition, WriteReport, balanced, no_rows
+
+
+@dataclass(frozen=True)
+class Reach:
+    """A silver day bears on a report's days from ``before`` it until ``after`` it; None is any later day."""
+
+    before: int = 0
+    after: int | None = 0
+
+    def affected(self, changed: set[date], stored: set[date]) -> set[date]:
+        """The report's days that can differ after some of the ``stored`` silver days have ``changed``."""
+        if self.after is None:
+            changed = {day for day in stored if day >= min(changed, default=date.max)}
+        return _around(changed, self.before, self.after or 0)
+
+    def needed(self, days: set[date], stored: set[date]) -> set[date]:
+        """The silver days that some of the report's days are computed from."""
+        needed = _around(days, self.after or 0, self.before)
+        last = max(needed, default=date.min)
+        return needed if self.after is not None else {day for day in stored if day <= last}
 
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A report, the silver tables that it takes as arguments, and the column that partitions it."""
+    """A report, the silver tables that it takes as arguments, and the date column that partitions it.
+
+    With a ``reach`` for each input, the table can be kept current day by day. Without, it is always rebuilt.
+    """
 
     domain: str
     name: str
     report: Callable[..., DataFrame]
     inputs: tuple[SilverJob, ...]
     partition_by: str | None = None
+    reach: tuple[Reach, ...] = ()
 
     @property
     def key(self) -> str:
         """The table's key in a lake."""
         return f"gold/{self.domain}/{self.name}"
 
-    def publish(self, lake: Lake) -> WriteReport:
-        """Replace the table with a fresh result."""
-        rows = self.report(*(lake.table(job.table_key).read() for job in self.inputs))
-        return lake.register(self.key).overwrite(rows, [self.partition_by] if self.partition_by else [])
+    def publish(self, lake: Lake, changed: Mapping[SilverJob, set[date]] | None = None) -> WriteReport:
+        """Recompute the days on which the ``changed`` days of the inputs bear, or by default the whole table."""
+        table, partition_by = lake.register(self.key), [self.partition_by] if self.partition_by else []
+        sources = [lake.table(job.table_key).existing_snapshot() for job in self.inputs]
+        if changed is None or not (self.reach and table.exists()):
+            return table.overwrite(self.report(*(source.read() for source in sources)), partition_by)
+
+        stored = [{date.fromisoformat(day) for (day,) in source.partitions} for source in sources]
+        links = list(zip(self.inputs, self.reach, sources, stored, strict=True))
+        days = set().union(*(reach.affected(changed[job], held) for job, reach, _, held in links))
+        rows = self.report(*(source.read(_partitions(reach.needed(days, held))) for _, reach, source, held in links))
+        rows = rows.where(F.col(self.partition_by).cast("string").isin([day.isoformat() for day in days]))
+        return table.swap(table.snapshot(), _partitions(days), balanced(rows, partition_by), partition_by)
+
 
+def _around(days: Iterable[date], before: int, after: int) -> set[date]:
+    numbers = {day.toordinal() + step for day in days for step in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
+
+def _partitions(days: Iterable[date]) -> set[Partition]:
+    return {(day.isoformat(),) for day in days}
+
+
+_SAME_DAY = Reach()
+_SAME_WEEK = Reach(before=6)
+# A day's first leg may start at the last point of the day before.
+_LEGS = Reach(after=1)
+_BASELINE = Reach(after=readings.BASELINE_DAYS)
+_AVERAGE = Reach(after=summaries.AVERAGE_DAYS - 1)
+# A title's next snapshot may be any number of days later. The life summary counts it towards the day before.
+_SNAPSHOTS = Reach(after=None)
+_LIFE_REACH = (_LEGS, *[_SAME_DAY] * 3, Reach(before=1, after=None), *[_SAME_DAY] * 3)
+
+_SCREENS = (PHONE_DAYS, DESKTOP_APPS)
 _LIFE_INPUTS = (POINTS, READINGS, WORKOUTS, PLAYS, GAME_TOTALS, CODE_ACTIVITY, PHONE_DAYS, DESKTOP_APPS)
 
 GOLD_TABLES = (
-    GoldTable("location", "daily_movement", movement.movement_per_day, (POINTS,), "date"),
+    GoldTable("location", "daily_movement", movement.movement_per_day, (POINTS,), "date", (_LEGS,)),
     GoldTable("location", "location_stays", movement.stays, (POINTS,)),
     GoldTable("location", "time_per_city", movement.city_time_per_week, (POINTS,), "week_start"),
     GoldTable("location", "battery_drain", movement.drain_rates, (POINTS,)),
     GoldTable("location", "gps_accuracy_quantiles", movement.accuracy_quantiles, (POINTS,)),
     GoldTable("location", "visited_areas", maps.connected_areas, (POINTS,)),
-    GoldTable("health", "health_daily_summary", readings.daily_summary, (READINGS,), "day"),
-    GoldTable("health", "resting_heart_rate_trend", readings.resting_trend, (READINGS,), "day"),
+    GoldTable("health", "health_daily_summary", readings.daily_summary, (READINGS,), "day", (_SAME_DAY,)),
+    GoldTable("health", "resting_heart_rate_trend", readings.resting_trend, (READINGS,), "day", (_BASELINE,)),
     GoldTable("health", "health_metric_quantiles", readings.metric_ranges, (READINGS,)),
     GoldTable("health", "health_metric_correlation", readings.metric_correlations, (READINGS,)),
     GoldTable("health", "workout_weekly_trend", workouts.weekly_trend, (WORKOUTS,), "week_start"),
@@ -69,17 +129,54 @@ GOLD_TABLES = (
     GoldTable("music", "genre_listening_weekly", listening.genres_per_week, (PLAYS, ARTIST_HISTORY), "week_start"),
     GoldTable("music", "top_artists_weekly", listening.top_artists, (PLAYS,), "week_start"),
     GoldTable("music", "listening_sessions", listening.sessions, (PLAYS,)),
-    GoldTable("console", "console_daily_playtime", playtime_between_snapshots, (GAME_TOTALS,), "processed_date"),
+    GoldTable(
+        "console", "console_daily_playtime", playtime_between_snapshots, (GAME_TOTALS,), "processed_date", (_SNAPSHOTS,)
+    ),
     GoldTable("console", "trophy_gains_weekly", trophy_gains, (GAME_PROFILES,), "week_start"),
     GoldTable("code", "code_activity_weekly", weekly_activity, (CODE_ACTIVITY,), "week_start"),
-    GoldTable("screen", "screen_time_daily", summaries.screen_time_per_day, (PHONE_DAYS, DESKTOP_APPS), "day"),
-    GoldTable("screen", "top_apps_weekly", summaries.top_apps, (DESKTOP_APPS,), "week_start"),
+    GoldTable("screen", "screen_time_daily", summaries.screen_time_per_day, _SCREENS, "day", (_AVERAGE, _AVERAGE)),
+    GoldTable("screen", "top_apps_weekly", summaries.top_apps, (DESKTOP_APPS,), "week_start", (_SAME_WEEK,)),
     GoldTable("overview", "activity_streaks", life.streaks, (WORKOUTS, CODE_ACTIVITY, PLAYS)),
-    GoldTable("overview", "daily_life_summary", life.life_summary, _LIFE_INPUTS, "day"),
+    GoldTable("overview", "daily_life_summary", life.life_summary, _LIFE_INPUTS, "day", _LIFE_REACH),
 )
 
+# The daily tables, each with the column whose sum serves as its control total.
+DAILY_MEASURES = {
+    "daily_movement": "distance_m",
+    "health_daily_summary": "steps",
+    "resting_heart_rate_trend": "baseline",
+    "screen_time_daily": "week_avg_seconds",
+    "console_daily_playtime": "seconds_played",
+    "daily_life_summary": "listening_seconds",
+}
 
-def publish(lake: Lake, tables: Iterable[GoldTable] = GOLD_TABLES) -> dict[str, WriteReport]:
-    """Rebuild some gold tables side by side, and return each one's write by its name."""
-    work = {table.name: partial(table.publish, lake) for table in tables}
+
+def publish(
+    lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES, arrival_days: DayRange = ALL_DAYS
+) -> dict[str, WriteReport]:
+    """Bring some gold tables up to date with what arrived on some days, and return each one's write by its name.
+
+    The days to recompute follow from the stored silver rows alone, so this can be called at any time after the load.
+    """
+    changed = None
+    if arrival_days != ALL_DAYS:
+        jobs = {job for table in tables if table.reach and lake.table(table.key).exists() for job in table.inputs}
+        searches = {job: partial(job.days_changed, lake, arrival_days) for job in jobs}
+        changed = dict(zip(searches, run_together(lake.spark, list(searches.values())), strict=True))
+    work = {table.name: partial(table.publish, lake, changed) for table in tables}
     return dict(zip(work, run_together(lake.spark, list(work.values())), strict=True))
+
+
+def gold_refresh(spark: SparkSession, data_dir: str, second_run_from: date = date(2026, 2, 23)) -> DataFrame:
+    """Load the silver tables in two runs, keep the daily gold tables current after each, and total them per day."""
+    no_addresses = no_rows(spark, StructType.fromDDL(GEOCODE_CACHE.schema))
+    feeds = Feeds(spark, data_dir).reading(GEOCODE_CACHE, lambda _days: no_addresses)
+    lake, tables = Lake.scratch(spark, "gold_refresh"), [table for table in GOLD_TABLES if table.name in DAILY_MEASURES]
+    for arrivals in DayRange.split_at(second_run_from):
+        loads = [partial(job.run, feeds, lake, arrivals.shifted(-job.arrival_lag_days)) for job in _LIFE_INPUTS]
+        run_together(spark, loads)
+        publish(lake, tables, arrivals)
+    return union_all(
+        totals_per_day(table.name, lake.table(table.key).read(), table.partition_by, F.col(DAILY_MEASURES[table.name]))
+        for table in tables
+    )

@@ -1,25 +1,26 @@
-"""The daily refresh: archive what arrived on some days, and bring the silver tables up to date from it."""
+"""The daily refresh: store what arrived on some days as bronze, and bring the silver tables up to date from it."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
 from daytrail.operators.columns import union_all
-from daytrail.plans.archive import archive, from_archive
 from daytrail.plans.jobs import SILVER_JOBS
+from daytrail.plans.operations.bronze_steps import ARCHIVES, COLLECTORS, BronzeStep
 from daytrail.plans.operations.environment import Environment
 from daytrail.plans.silver import SilverJob
 from daytrail.session import run_together
+from daytrail.sources.feeds import Feed, Feeds
 from daytrail.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ _OUTCOME_SCHEMA = """
 
 @dataclass(frozen=True)
 class JobOutcome:
-    """How one job ended: with an error, or with the size and first rows of what it wrote."""
+    """How one job ended: with an error, or with the size and first rows of what its batch changed."""
 
     job: str
     status: str
@@ -75,12 +76,13 @@ def refresh(
     resume: bool = True,
     on_outcome: Callable[[JobOutcome], None] | None = None,
     feeds_at_once: int = 4,
+    bronze: Mapping[Feed, BronzeStep] = ARCHIVES,
 ) -> list[JobOutcome]:
     """Run some silver jobs over what arrived on some days, and return the outcomes of those that ran.
 
-    A failing job does not stop the others. Calling again after a stop or a failure runs only the jobs that
-    have not succeeded, unless ``resume`` is off; a job that was cut short can safely run again. ``on_outcome``
-    is called as each job ends, for example to raise an alert.
+    Each job reads what its feed's ``bronze`` step has stored. A failure holds back only the jobs that depend on it.
+    Calling again after a stop or a failure runs only the jobs that have not succeeded, unless ``resume`` is off; a job
+    that was cut short can safely run again. ``on_outcome`` is called as each job ends, for example to raise an alert.
     """
     log = RunLog(environment.lake, arrival_days)
     pending = [job for job in jobs if not (resume and log.has_succeeded(job))]
@@ -92,7 +94,8 @@ def refresh(
         return outcome
 
     def run_and_report(jobs_of_feed: list[SilverJob]) -> list[JobOutcome]:
-        return [report(outcome) for outcome in _run_jobs_of_feed(jobs_of_feed, environment, arrival_days)]
+        step = bronze[jobs_of_feed[0].feed]
+        return [report(outcome) for outcome in _run_jobs_of_feed(step, jobs_of_feed, environment, arrival_days)]
 
     feeds = dict.fromkeys(job.feed for job in pending)
     work = [partial(run_and_report, [job for job in pending if job.feed == feed]) for feed in feeds]
@@ -102,25 +105,38 @@ def refresh(
     return outcomes
 
 
+def require_success(outcomes: Sequence[JobOutcome]) -> None:
+    """Fail with the errors of all jobs that have one."""
+    if errors := [f"{outcome.job}: {outcome.error}" for outcome in outcomes if outcome.error]:
+        raise RuntimeError("; ".join(errors))
+
+
 def _run_jobs_of_feed(
-    jobs: Sequence[SilverJob], environment: Environment, arrival_days: DayRange
+    step: BronzeStep, jobs: Sequence[SilverJob], environment: Environment, arrival_days: DayRange
 ) -> Iterator[JobOutcome]:
-    """Archive the jobs' common feed once, then run them one after another on the archived files."""
-    feeds, lake, archived = environment.feeds, environment.lake, False
+    """Store the jobs' common feed once, then run them one after another on the stored files."""
+    feeds, lake = environment.feeds, environment.lake
+    try:
+        stored = step.store(feeds, lake, arrival_days)
+    except Exception as error:
+        yield from [_failure(name, error) for name in (step.name, *(job.name for job in jobs)) if name]
+        return
+    if step.name:
+        yield JobOutcome(step.name, SUCCESS, row_count=stored)
     for job in jobs:
         try:
-            if not archived:
-                archive(feeds, job.feed, lake, arrival_days)
-                archived = True
-            job_days = arrival_days.shifted(-job.arrival_lag_days)
-            write = job.run(from_archive(feeds, job.feed, lake), lake, job_days).write
+            write = job.run(step.feeding(feeds, lake), lake, arrival_days.shifted(-job.arrival_lag_days)).write
         except Exception as error:
-            logger.exception("%s failed for %s", job.name, arrival_days)
-            yield JobOutcome(job.name, ERROR, error=f"{type(error).__name__}: {error}")
+            yield _failure(job.name, error)
         else:
             yield JobOutcome(job.name, SUCCESS, None, write.row_count, write.column_count, write.preview)
 
 
+def _failure(name: str, error: Exception) -> JobOutcome:
+    logger.error("%s failed", name, exc_info=error)
+    return JobOutcome(name, ERROR, error=f"{type(error).__name__}: {error}")
+
+
 def run_history(lake: Lake) -> DataFrame:
     """Every recorded outcome of every refresh of a lake."""
     return lake.spark.read.schema(_OUTCOME_SCHEMA).json(str(lake.path(_RUNS_KEY)), recursiveFileLookup=True)
@@ -140,3 +156,22 @@ def silver_overview(lake: Lake, jobs: Sequence[SilverJob] = SILVER_JOBS) -> Data
         )
 
     return union_all(map(overview, jobs))
+
+
+def totals_per_day(name: str, rows: DataFrame, day: str, measure: Column) -> DataFrame:
+    """A table's ``row_count`` and the ``total`` of one measure per day, to reconcile it with another copy."""
+    days = rows.groupBy(F.lit(name).alias("table_name"), F.to_date(day).alias("day"))
+    return days.agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(measure.cast("double"))).alias("total"))
+
+
+def silver_totals(lake: Lake, jobs: Sequence[SilverJob] = SILVER_JOBS) -> DataFrame:
+    """The ``totals_per_day`` of each job's stored table."""
+    return union_all(totals_per_day(job.name, job.read(lake), job.day_column, F.expr(job.measure)) for job in jobs)
+
+
+def bronze_silver_chain(spark: SparkSession, data_dir: str, second_run_from: date = date(2026, 2, 28)) -> DataFrame:
+    """Land, store and load everything in two runs, through the collecting jobs, and total the silver tables."""
+    environment = Environment(Feeds(spark, data_dir), Lake.scratch(spark, "bronze_silver_chain"))
+    for arrivals in DayRange.split_at(second_run_from):
+        require_success(refresh(environment, arrivals, bronze=COLLECTORS))
+    return silver_totals(environment.lake)

@@ -19,6 +19,7 @@ class ScreenTimeLanding(Landing):
     name = "screen_time_landing"
     feed = SCREEN_REPORTS
     kind_column = "device_type"
+    by_arrival_day = False
     record_schema = f"""
         {SCREEN_REPORTS.schema}, device_type string, usage_date date,
         app_count bigint, total_seconds double, processed_at timestamp"""

@@ -50,6 +50,7 @@ class ScreenTimeJob(SilverJob):
     key = ("user_id", "device_id", "usage_date")
     day_column = "usage_date"
     time_column = "updated_at"
+    measure = "total_usage_seconds"
     device_type: str
 
     def precedence(self) -> list[Column]:
@@ -97,7 +98,7 @@ class DesktopScreenJob(ScreenTimeJob):
 
     name = "desktop_screen_silver"
     table_key = "silver/screen/desktop_apps"
-    reports_key = "silver/screen/desktop_reports"
+    winners_key = "silver/screen/desktop_reports"
     schema = DESKTOP_SCHEMA
     device_type = DESKTOP
 
@@ -133,7 +134,7 @@ class DesktopScreenJob(ScreenTimeJob):
         return keep_first(apps, [*self.key, "bundle_id"], ["place"]).withColumns(derived).drop("place")
 
     def store(self, valid: DataFrame, feeds: Feeds, lake: Lake) -> StoreReport:
-        reports, apps = lake.register(self.reports_key), lake.register(self.table_key)
+        reports, apps = lake.register(self.winners_key), lake.register(self.table_key)
         merged = self.merge(reports, valid)
         if not apps.exists():
             rows = self.conformed(self.finish(reports.read(), feeds))

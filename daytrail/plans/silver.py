@@ -13,7 +13,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from daytrail.operators.validation import Rule, TableSchema, breaks_any, reasons
 from daytrail.session import cached, run_together
 from daytrail.sources.feeds import Feed, Feeds
 from daytrail.sources.lake import Lake
-from daytrail.sources.table import Table, WriteReport
+from daytrail.sources.table import Table, WriteReport, partitions_in
 
 logger = logging.getLogger(__name__)
 
@@ -83,8 +83,9 @@ class SilverJob(ABC):
     """Turns one feed into one validated table.
 
     ``key`` identifies a candidate and determines its ``day_column``, by which the table is partitioned.
-    ``time_column`` is the one whose range a load reports. The run for a day reads what arrived
-    ``arrival_lag_days`` later. ``internal_columns`` are stored for other jobs but are not published.
+    ``time_column`` is the one whose range a load reports, and ``measure`` a SQL expression whose sum serves as a
+    control total. The run for a day reads what arrived ``arrival_lag_days`` later. ``internal_columns`` are stored
+    for other jobs but are not published.
     """
 
     name: str
@@ -94,6 +95,7 @@ class SilverJob(ABC):
     key: tuple[str, ...]
     day_column: str
     time_column: str
+    measure: str
     arrival_lag_days: int = 0
     internal_columns: tuple[str, ...] = LINEAGE
 
@@ -182,6 +184,17 @@ class SilverJob(ABC):
         table = lake.table(self.table_key)
         return table.read().select(*self.schema.columns) if table.exists() else self.schema.empty(lake.spark)
 
+    @property
+    def winners_key(self) -> str:
+        """The key of the table that holds the winning candidates with their lineage."""
+        return self.table_key
+
+    def days_changed(self, lake: Lake, arrival_days: DayRange) -> set[date]:
+        """The days that hold a winning row that arrived on some days. Parquet's statistics rule out the others."""
+        winners = lake.table(self.winners_key).existing_snapshot()
+        changed = winners.read().where(arrival_days.covers(F.col(ARRIVED_AT)))
+        return {date.fromisoformat(day) for (day,) in partitions_in(changed, winners.partition_by)}
+
     def quarantined(self, lake: Lake) -> DataFrame:
         """The records kept out of the table, with their reasons and what could be read of them."""
         return lake.table(f"quarantine/{self.name}").read()

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
-from daytrail.functions.times import iso_date
+from daytrail.functions.times import SECONDS_PER_DAY, iso_date
+from daytrail.operators.lookup import with_keys
 from daytrail.operators.merge import insert_missing
 from daytrail.plans.screen.reports import DESKTOP
 from daytrail.plans.usage.rollup import daily_app_usage
+from daytrail.plans.usage.sessions import LOG_EPOCH
 from daytrail.session import checkpointed
 from daytrail.sources.day_folders import DayFolders
 from daytrail.sources.feeds import USAGE_HOSTS, USAGE_SESSIONS, Feeds
@@ -70,19 +73,39 @@ def build_reports(days: DataFrame, usage: DataFrame, as_of: datetime) -> DataFra
     )
 
 
-def backfill(feeds: Feeds, lake: Lake, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
+def sessions_for(missing: DataFrame, hosts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions that can count towards a missing day: of those hosts, and within a range that reaches the scan."""
+    days = F.datediff("usage_date", F.lit(LOG_EPOCH.date())).cast("bigint")
+    midnight = days * SECONDS_PER_DAY - F.zeroifnull("utc_offset_minutes").cast("bigint") * 60
+    offsets = hosts.select("host_id", "utc_offset_minutes")
+    first, last = missing.join(offsets, "host_id").agg(F.min(midnight), F.max(midnight)).first()
+    if first is None:
+        return sessions.limit(0)
+    in_range = (F.col("start_s") >= float(first)) & (F.col("start_s") < float(last + SECONDS_PER_DAY))
+    return with_keys(sessions.where(in_range), missing.select("host_id").distinct())
+
+
+def backfill(
+    feeds: Feeds,
+    lake: Lake,
+    look_back_days: int = LOOK_BACK_DAYS,
+    deliver: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """Build the missing reports of the last days, mark those days as done, and return what was done.
 
-    Days are marked only after their reports are written, so a run that stops in between leaves them for
-    the next one. Days without usage are marked too, so that they are not looked at again.
+    The reports go to ``deliver``, by default into the outbox. Days are marked only afterwards, so a run that stops in
+    between leaves them for the next one. Days without usage are marked too, so that they are not looked at again.
     """
-    window = DayRange.before(feeds.as_of.date(), look_back_days)
     hosts, manifest = feeds.read(USAGE_HOSTS), lake.register(MANIFEST_KEY)
-    usage = daily_app_usage(feeds.read(USAGE_SESSIONS), feeds.read_lookup(USAGE_HOSTS))
-    usage = usage.where(F.col("usage_date").between(window.first, window.last))
-    reports = checkpointed(build_reports(missing_days(hosts, window, manifest), usage, feeds.as_of))
-
-    sent_reports(lake).store(reports.where(F.col("status") == "sent"), ["host_id"], "usage_date")
+    missing = checkpointed(missing_days(hosts, DayRange.before(feeds.as_of.date(), look_back_days), manifest))
+    usage = daily_app_usage(sessions_for(missing, hosts, feeds.read(USAGE_SESSIONS)), feeds.read_lookup(USAGE_HOSTS))
+    reports = checkpointed(build_reports(missing, usage, feeds.as_of))
+
+    sent = reports.where(F.col("status") == "sent")
+    if deliver:
+        deliver(sent)
+    else:
+        sent_reports(lake).store(sent, ["host_id"], "usage_date")
     done = reports.select(*_HOST_DAY, "status").unionByName(_days_listed_by(hosts))
     insert_missing(manifest, done, _HOST_DAY, ["usage_date"])
     return reports.select(*_HOST_DAY, "status", "app_rows", "total_seconds")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DEFAULT_AS_OF, DayRange
+from daytrail.functions.geo import GeohashGrid
+from daytrail.operators.lookup import with_keys
 from daytrail.session import configure
 from daytrail.sources.paths import StoragePath
 
@@ -218,6 +220,23 @@ ALL_FEEDS = (
 FeedReader = Callable[[DayRange], DataFrame]
 
 
+@dataclass(frozen=True)
+class CacheSettings:
+    """The characters in a geohash of the address cache, and the days for which an entry is valid."""
+
+    precision: int = 6
+    ttl_days: int = 30
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.precision <= 12 or self.ttl_days < 1:
+            raise ValueError("The address cache needs a precision from 1 to 12 and a life of at least a day.")
+
+    @property
+    def grid(self) -> GeohashGrid:
+        """The cells that entries are kept for."""
+        return GeohashGrid(self.precision)
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The inputs of a job: a folder with one ``<feed>.parquet`` per feed, and the moment that counts as now.
@@ -228,6 +247,7 @@ class Feeds:
     spark: SparkSession
     directory: str
     as_of: datetime = DEFAULT_AS_OF
+    cache: CacheSettings = CacheSettings()
     readers: Mapping[Feed, FeedReader] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -252,14 +272,16 @@ class Feeds:
         rows = self.read(feed, days)
         return self._spread(rows, feed, _file_bytes(rows)) if feed.packed and feed not in self.readers else rows
 
-    def read_lookup(self, feed: Feed) -> DataFrame:
-        """A whole feed that other rows are looked up in, marked for broadcast if its files are small.
+    def read_lookup(self, feed: Feed, wanted: DataFrame | None = None) -> DataFrame:
+        """A feed that other rows are looked up in, marked for broadcast if its files are small.
 
-        Those rows then need no shuffle. A larger feed is joined by shuffle, with hot keys split.
+        Those rows then need no shuffle. A larger feed is joined by shuffle, with hot keys split, after it has been
+        cut down to the ``wanted`` values of some of its columns.
         """
         rows = self.read(feed)
-        is_small = feed not in self.readers and _file_bytes(rows) <= BROADCAST_LOOKUP_BYTES
-        return F.broadcast(rows) if is_small else rows
+        if feed not in self.readers and _file_bytes(rows) <= BROADCAST_LOOKUP_BYTES:
+            return F.broadcast(rows)
+        return rows if wanted is None else with_keys(rows, wanted)
 
     def read_as_stored(self, feed: Feed, days: DayRange = ALL_DAYS) -> DataFrame:
         """Like ``read``, but in the schema of the feed's files, for jobs that check that schema."""

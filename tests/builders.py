@@ -116,6 +116,15 @@ def artist(fetch_id: int, fetched: str, genres: Any, artist_id: str | None = "a"
     return {"fetch_id": fetch_id, "fetched_at": at(fetched), "genres": genres, **identity}
 
 
+def game_details() -> Record:
+    return {"title_id": "game", "details": [{"default_product": {"release_date": "2020-01-01"}}]}
+
+
+def game_total(seconds: float) -> Record:
+    played = dict.fromkeys(("first_played_date_time", "last_played_date_time"), "2026-01-01T10:00:00Z")
+    return {"title_id": "game", "play_duration": seconds, **played}
+
+
 def code_event(record_id: int, event_type: str | None, payload: Record | None = None, **fields: Any) -> Record:
     defaults = {
         "user_id": 1,
@@ -132,7 +141,7 @@ def code_lookup(lookup_id: int, kind: str, fetched: str = "2026-02-17 00:10", **
     return {"lookup_id": lookup_id, "kind": kind, "fetched_at": at(fetched), **defaults, **fields}
 
 
-def phone_report(seconds: Any, updated_at: Any = "Feb 16, 2026 at 6:57 PM", **fields: Any) -> Record:
+def phone_report(seconds: Any, updated_at: Any = "Feb 16, 2026 at 4:12 PM", **fields: Any) -> Record:
     return _present({"device_id": "phone", "updated_at": updated_at, "usage_seconds": seconds, **fields})
 
 

@@ -9,6 +9,7 @@ from daytrail.days import DayRange
 from daytrail.operators.validation import SchemaError
 from daytrail.plans.code import bronze, checks
 from daytrail.plans.code.silver import CODE_ACTIVITY, PULL_REQUEST, PUSH, branch_type
+from daytrail.sources import feeds as feeds_module
 from daytrail.sources.feeds import CODE_EVENTS, CODE_LOOKUPS
 from tests.builders import at, code_event, code_lookup, evaluate, values
 
@@ -104,3 +105,18 @@ def test_the_statistics_check_counts_all_copies_and_every_negative_value(feeds_o
     ]
     verdicts = checks.check_statistics(feeds_of(code_lookups=lookups).read(CODE_LOOKUPS), lake)
     assert values(verdicts) == [(date(2026, 2, 17), 4, 2, 2, 2, "failed", False)]
+
+
+def test_a_large_table_of_lookups_is_cut_to_the_batch_before_it_is_ranked(feeds_of, monkeypatch):
+    monkeypatch.setattr(feeds_module, "BROADCAST_LOOKUP_BYTES", 0)
+    lookups = [code_lookup(n, "commit", sha=f"c{n % 3}", commit_stats={"additions": n}) for n in range(9)]
+    rows = CODE_ACTIVITY.compute(feeds_of(code_events=[code_event(1, PUSH, {"head": "c1"})], code_lookups=lookups))
+    assert values(rows, "commit_sha", "code_additions") == [("c1", 7)]
+    assert "LeftSemi" in rows._jdf.queryExecution().optimizedPlan().toString().rpartition("WindowGroupLimit")[2]
+
+
+def test_a_rerun_takes_a_later_answer_of_the_same_night(feeds_of, lake):
+    for stars in (1, 2, 2):
+        answer = code_lookup(stars, "repository", repo_stats={"stargazers_count": stars})
+        bronze.store_repository_statistics(feeds_of(code_events=[code_event(1, PUSH)], code_lookups=[answer]), lake)
+    assert values(bronze.lookup_outcomes(lake), "stargazers_count") == [(2,)]

@@ -76,3 +76,11 @@ def test_the_bronze_data_sets_survive_a_rerun_and_feed_the_silver_job(feeds_of,
         assert folders(lake).read().count() == 1
     from_bronze = GAME_TOTALS.compute(bronze.from_console_bronze(feeds_of(), lake))
     assert values(from_bronze) == values(GAME_TOTALS.compute(feeds)) != []
+
+
+def test_a_rerun_revises_what_the_store_knew(feeds_of, lake):
+    fetches = [{"fetch_id": 1, "user_id": 1, "fetched_at": at("2026-02-17"), "title_stats": [{"title_id": "game"}]}]
+    for country in (None, "AA", "BB", "AA", "AA"):
+        known = [{"title_id": "game", "details": [{"country": country}]}] if country else []
+        bronze.store_console_bronze(feeds_of(console_fetches=fetches, title_details=known), lake)
+    assert values(bronze.latest_details(lake), "revision", "detail.country") == [(4, "AA")]

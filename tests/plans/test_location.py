@@ -15,7 +15,7 @@ from daytrail.plans.location.addresses import flatten_addresses, geocode_lookup,
 from daytrail.plans.location.features import features
 from daytrail.plans.location.resolvers import label_with_coordinates, service_resolver
 from daytrail.plans.location.silver import POINTS, store_failure_cases
-from daytrail.sources.feeds import GEOCODE_CACHE, LOCATION_BATCHES
+from daytrail.sources.feeds import GEOCODE_CACHE, LOCATION_BATCHES, CacheSettings
 from tests.builders import ABSENT, at, batch, cache_entry, frame, point, request, values
 from tests.comparison import run_sql
 from tests.plain_geohash import geohash, neighbours
@@ -157,7 +157,7 @@ def test_a_service_is_asked_once_per_cell(spark, feeds_of, lake):
 
     feeds = feeds_of(location_batches=[batch(1, point(lat=10.0), point(lat=10.0001), point(lat=-10.0))])
     table = cache.stored_cache(feeds, lake)
-    cache.refresh_cache(table, features(feeds), service_resolver(ask, tasks=2), feeds.as_of, ttl_days=1)
+    cache.refresh_cache(table, features(feeds), service_resolver(ask, tasks=2), feeds.as_of, CacheSettings(ttl_days=1))
     assert requests.value == 2
     assert values(table.read(), "geocoding_data.formatted_address", "expires_at") == [("up north", at("2026-03-03"))]
 

@@ -102,3 +102,10 @@ def test_a_play_counts_once_per_genre_that_its_artists_had_that_day(feeds_of):
     feeds = feeds_of(play_fetches=[play_fetch(1, "2026-02-07", *plays)], artist_fetches=answers)
     genres = listening.genres_per_week(PLAYS.compute(feeds), ARTIST_HISTORY.compute(feeds))
     assert values(genres, "genre", "plays") == [("pop", 1), ("r,b", 1), ("rock", 1), ("unknown", 2)]
+
+
+def test_a_rerun_takes_a_later_answer_of_the_same_day(feeds_of, lake):
+    played = [play_fetch(1, "2026-02-17 03:00", play("2026-02-17T01:00:00Z"))]
+    for answer in (artist(1, "2026-02-17 04:00", ["pop"]), artist(2, "2026-02-17 05:00", ["folk"])):
+        bronze.store_artist_details(feeds_of(play_fetches=played, artist_fetches=[answer]), lake)
+    assert values(bronze.latest_artist_details(lake), "genres") == [(["folk"],)]

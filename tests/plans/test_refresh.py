@@ -3,16 +3,24 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from daytrail.days import DayRange
+from daytrail.expected import compose
 from daytrail.plans.archive import archive_of
 from daytrail.plans.health.silver import READINGS
+from daytrail.plans.jobs import SILVER_JOBS
 from daytrail.plans.music.artists import ARTIST_HISTORY
 from daytrail.plans.music.plays import PLAYS
+from daytrail.plans.operations.bronze_steps import COLLECTORS
 from daytrail.plans.operations.environment import Environment
-from daytrail.plans.operations.refresh import refresh, run_history, silver_overview
-from tests.builders import artist, play, play_fetch, upload, values, wrapped
+from daytrail.plans.operations.refresh import bronze_silver_chain, refresh, run_history, silver_overview
+from daytrail.plans.screen.landing import SCREEN_TIME_LANDING
+from daytrail.plans.screen.silver import PHONE_DAYS
+from daytrail.sources.feeds import ALL_FEEDS
+from tests.builders import artist, phone_report, play, play_fetch, request, upload, values, wrapped
+from tests.comparison import assert_same_rows, run_sql, silver_totals_sql
 
 DAY = DayRange.only(date(2026, 2, 17))
 JOBS = (PLAYS, ARTIST_HISTORY)
@@ -69,3 +77,50 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(environment):
     assert statuses(refresh(environment, DAY, JOBS)) == {ARTIST_HISTORY.name: "success"}
     assert statuses(refresh(environment, DAY, JOBS[:1])) == {PLAYS.name: "success"}
     assert PLAYS.read(environment.lake).count() == 2
+
+
+def test_a_failed_landing_holds_back_only_its_own_tables(environment):
+    def unreachable(_days):
+        raise OSError("the feed is unreachable")
+
+    broken = replace(environment, feeds=environment.feeds.reading(READINGS.feed, unreachable))
+    outcomes = statuses(refresh(broken, DAY, (PLAYS, READINGS), bronze=COLLECTORS))
+    assert [job for job, status in outcomes.items() if status == "error"] == ["health_landing", "health_silver"]
+    rerun = refresh(environment, DAY, (PLAYS, READINGS), bronze=COLLECTORS)
+    assert [(outcome.job, outcome.row_count) for outcome in rerun] == [("health_landing", 1), ("health_silver", 1)]
+
+
+def test_a_late_report_is_found_in_its_old_folder_and_no_other_is_read(feeds_of, lake):
+    reports = [
+        request(1, phone_report(10, usage_date="2026-02-01"), "2026-02-01"),
+        request(2, phone_report(20, usage_date="2026-02-09"), "2026-02-09"),
+        request(3, phone_report(30, "2026-02-17T08:00:00", usage_date="2026-02-01"), "2026-02-17"),
+    ]
+    environment = Environment(feeds_of(screen_reports=reports), lake)
+    for arrivals in DayRange.split_at(DAY.first):
+        refresh(environment, arrivals, [PHONE_DAYS], bronze=COLLECTORS)
+    assert values(PHONE_DAYS.read(lake), "total_usage_seconds") == [(20,), (30,)]
+    late = SCREEN_TIME_LANDING.requests(lake, DAY)
+    assert values(late, "request_id") == [(3,)] and all("2026_02_01" in file for file in late.inputFiles())
+
+
+# What the collecting jobs let through of the feeds that they filter.
+COLLECTED = {
+    "screen_reports": (
+        "screen_time_landing",
+        "SEMI JOIN (FROM screen_time_landing WHERE status = 'stored') USING (request_id)",
+    ),
+    "code_events": ("code_events_bronze", "SEMI JOIN code_events_bronze USING (record_id)"),
+    "artist_fetches": (
+        "artist_bronze",
+        "WHERE (artist_id, fetched_at::DATE) IN (SELECT (artist_id, fetch_date) FROM artist_bronze)",
+    ),
+}
+
+
+def test_the_chain_gives_the_silver_tables_of_what_was_collected(spark, data_dir, tmp_path):
+    for feed in ALL_FEEDS:
+        uses, condition = COLLECTED.get(feed.name, (None, ""))
+        statement = compose(f"FROM {feed.name} {condition}", [uses] if uses else [])
+        pq.write_table(run_sql(statement, data_dir), tmp_path / f"{feed.name}.parquet")
+    assert_same_rows(bronze_silver_chain(spark, data_dir), run_sql(silver_totals_sql(SILVER_JOBS), tmp_path))

@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from daytrail.plans.usage.activity import desktop_active_time
-from daytrail.plans.usage.backfill import MANIFEST_KEY, backfill, sent_reports
+from daytrail.plans.usage.backfill import MANIFEST_KEY, backfill, sent_reports, sessions_for
 from daytrail.plans.usage.rollup import usage_rollup
 from daytrail.sources.day_folders import DayFolders
-from tests.builders import session, values
+from daytrail.sources.feeds import USAGE_HOSTS, USAGE_SESSIONS
+from tests.builders import final_plan, frame, session, values
 
 
 def test_a_session_counts_once_per_match_on_its_local_day(spark, feeds_of):
@@ -68,3 +69,18 @@ def test_overlapping_sessions_count_once_and_are_split_at_midnight(spark, feeds_
         (1, date(2026, 2, 3), 5400.0, 3600.0, 1, 3600.0),
         (1, date(2026, 2, 4), 3660.5, 3660.5, 2, 3660.0),
     ]
+
+
+def test_only_the_sessions_of_missing_local_days_are_scanned(spark, settings, feeds_of):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    starts = ["2026-02-10 07:59:59", "2026-02-10 08:00", "2026-02-11 07:59:59", "2026-02-11 08:00"]
+    feeds = feeds_of(
+        usage_hosts=[{"host_id": 1, "utc_offset_minutes": -480}, {"host_id": 2}],
+        usage_sessions=[*(session(n, start, 1) for n, start in enumerate(starts)), session(9, starts[1], 1, host_id=2)],
+    )
+    missing = frame(spark, [(1, date(2026, 2, 10))], "host_id long, usage_date date")
+    hosts, sessions = feeds.read(USAGE_HOSTS), feeds.read(USAGE_SESSIONS)
+    wanted = sessions_for(missing, hosts, sessions)
+    assert values(wanted, "session_id") == [(1,), (2,)]
+    assert "GreaterThanOrEqual(start_s" in final_plan(wanted).partition("PushedFilters")[2]
+    assert "FileScan" not in final_plan(sessions_for(missing.limit(0), hosts, sessions))

@@ -6,10 +6,15 @@ import json
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from daytrail.cli import main
+from daytrail.cli import SHOWN_ROWS, main
 from daytrail.expected import expected_sql
+from daytrail.plans.location.cache import MISSES_KEY
+from daytrail.plans.location.resolvers import label_with_coordinates
+from daytrail.plans.location.silver import ADDRESS_SOURCE, POINTS
 from daytrail.plans.operations.gold import GOLD_TABLES
+from daytrail.sources.feeds import GEOCODE_CACHE
 from daytrail.sources.lake import Lake
 from tests.comparison import assert_same_rows, run_sql
 
@@ -52,16 +57,34 @@ def test_tables_and_feeds_can_be_queried_together(run, capsys):
     assert "true" in capsys.readouterr().out
 
 
+def test_a_whole_result_can_be_written_out(spark, run, tmp_path):
+    assert run("sql", "select * from silver_music_plays", "--output", str(tmp_path / "plays")) == 0
+    assert spark.read.parquet(str(tmp_path / "plays")).count() == spark.table("silver_music_plays").count() > SHOWN_ROWS
+
+
+def test_answers_for_the_missed_points_fill_all_addresses(spark, home, run, tmp_path):
+    lake, answers = Lake(spark, str(home / "lake")), str(tmp_path / "answers.parquet")
+    schema = GEOCODE_CACHE.fields("geocoding_data").add("latitude", "double").add("longitude", "double")
+    assert run("addresses", *ALL_ARRIVALS) == 0
+    label_with_coordinates(lake.table(MISSES_KEY).read()).to(schema).write.parquet(answers)
+    assert lake.table(POINTS.table_key).read().where(F.isnull(ADDRESS_SOURCE)).count() > 0
+    assert run("addresses", "--answers", answers) == 0
+    assert lake.table(POINTS.table_key).read().where(F.isnull(ADDRESS_SOURCE)).count() == 0
+
+
 @pytest.mark.parametrize(
     ("arguments", "exit_code", "printed"),
     [
         (["land", *ALL_ARRIVALS], 0, "health_landing"),
         (["bronze", "--last", "2026-01-01"], 0, ""),
         (["check", "--last", "2026-01-01"], 0, "null_ids"),
-        (["backfill"], 0, "empty"),
+        (["backfill", "--load"], 0, "empty"),
+        (["rejections", *ALL_ARRIVALS], 0, "bad_coordinates"),
+        (["refresh", "--source", "collected", "--jobs", "code_event_silver"], 0, "code_events_bronze"),
+        (["files", "no/such/folder"], 0, "workout_silver: 0 rows written"),
         (["addresses", *ALL_ARRIVALS], 0, "hit_rate"),
         (["stream", "play_log", "last_position"], 0, ""),
-        (["maintain"], 0, "silver/music/plays"),
+        (["maintain"], 0, "quarantine/plays_silver"),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
 )
