@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from daytrail.llm.arrays import decoded
@@ -16,6 +18,8 @@ from daytrail.llm.arrays import decoded
 # Each Python worker remembers the ids of up to this many words, which takes about 70 MB.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
+_WORDS_AT_ONCE = 128
+_MARK = b" ^ "
 _PROBE = " It's 12 o'clock,\tsaid  Zoë.\r\n\nThe\x0bend\x0c! "
 
 
@@ -32,6 +36,22 @@ class Encoding:
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), end_id)
 
 
+class _KnownWords(dict):
+    """Ids by word. A new word gets a blank to be filled in later, so that each word is looked up only once."""
+
+    def __init__(self, entries: Iterable[tuple[bytes, bytes]] = ()) -> None:
+        super().__init__(entries)
+        self._blanks: dict[bytes, bytearray] = {}
+
+    def __missing__(self, word: bytes) -> bytearray:
+        return self._blanks.setdefault(word, bytearray())
+
+    def take_new(self) -> Iterable[tuple[bytes, bytearray]]:
+        """The words that were missing since the last call, with their blanks."""
+        blanks, self._blanks = self._blanks, {}
+        return blanks.items()
+
+
 class Encoder:
     """Gives each text's ids as bytes: 16 bits each if the vocabulary allows, else 32.
 
@@ -45,30 +65,38 @@ class Encoder:
         self._tokenizer.no_padding()
         self.typecode = "H" if max(encoding.end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self._end = array(self.typecode, [encoding.end_id]).tobytes()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownWords()
         self.by_word = self._drops_white_space()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, followed by the end id."""
         if not self.by_word:
             return [ids + self._end for ids in self._encode_each(texts)]
-        known, split = self._known, [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(unknown, self._encode_each(unknown), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) + self._end for words in split]
-        for word in [word for word in unknown if len(word) > _LONGEST_REMEMBERED_WORD]:
-            del known[word]
+        known = self._known
+        pieces = [list(map(known.__getitem__, text.split())) for text in texts]
+        for words in batched(known.take_new(), _WORDS_AT_ONCE):
+            for (word, blank), ids in zip(words, self._encode_words([word for word, _ in words]), strict=True):
+                blank += ids
+                if len(word) <= _LONGEST_REMEMBERED_WORD:
+                    known[word] = ids
         if len(known) > _REMEMBERED_WORDS:
             # The words that came first are the frequent ones, so the later third makes room.
-            self._known = dict(islice(known.items(), 2 * _REMEMBERED_WORDS // 3))
-        return encoded
+            self._known = _KnownWords(islice(known.items(), 2 * _REMEMBERED_WORDS // 3))
+        return [b"".join(own) + self._end for own in pieces]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """One call for all words, with a mark after each, halves the cost. Words that hold the mark go one by one."""
+        marked, mark = self._encode_each([_MARK.join([*words, b""]), _MARK])
+        ids = np.frombuffer(marked, self.typecode)
+        if len(mark) == ids.itemsize:
+            ends = (np.flatnonzero(ids == np.frombuffer(mark, self.typecode)) * len(mark)).tolist()
+            if len(ends) == len(words):
+                return [marked[before + len(mark) : end] for before, end in pairwise([-len(mark), *ends])]
+        return self._encode_each(words)
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        return [
-            array(self.typecode, encoded.ids).tobytes()
-            for some in batched(texts, 512)
-            for encoded in self._tokenizer.encode_batch_fast(decoded(some), add_special_tokens=False)
-        ]
+        encodings = self._tokenizer.encode_batch_fast(decoded(texts), add_special_tokens=False)
+        return [array(self.typecode, encoded.ids).tobytes() for encoded in encodings]
 
     def _drops_white_space(self) -> bool:
         tokenizer, probe = self._tokenizer, _PROBE.encode()
