@@ -16,7 +16,8 @@ from daytrail.sources.paths import StoragePath
 def write_files(files: DataFrame, folder: StoragePath) -> int:
     """Write rows of a path below ``folder`` and a text or bytes, and return their number. Null gives an empty file.
 
-    The executors write, through PyArrow. A file appears whole or not at all, so a task can safely run twice.
+    The executors write, through PyArrow. A file appears whole or not at all, and one that exists is left as it is,
+    so a task or a job can safely run twice.
     """
     uri = folder.for_arrow()
 
@@ -26,6 +27,8 @@ def write_files(files: DataFrame, folder: StoragePath) -> int:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist(), strict=True):
                 if not path or {"", ".", ".."}.intersection(path.split("/")):
                     raise ValueError(f"{path!r} is no path inside {uri}.")
+                if file_system.get_file_info(f"{root}/{path}").is_file:
+                    continue
                 parent = f"{root}/{path}".rpartition("/")[0]
                 draft = f"{parent}/.{uuid.uuid4().hex}.draft"
                 file_system.create_dir(parent)
