@@ -7,7 +7,7 @@ and only the entries that turn out to be shared become rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,11 @@ PILE_BYTES = 8 << 20
 
 
 def shared_entries(
-    rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], layout: np.dtype, expected: int
+    rows: DataFrame,
+    order: Sequence[str],
+    entries_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    layout: np.dtype,
+    expected: int,
 ) -> DataFrame:
     """The entries whose key has several owners, each at least once, with one column per field of ``layout``.
 
@@ -32,6 +36,7 @@ def shared_entries(
 
     A hot key overloads no pile. Of the entries that a task holds for a key, only those of the lowest owner go to
     the key's own pile. If there are others, the key is known to be shared, and that group goes to a random pile.
+    Tasks take their rows in ``order``, so one that runs again after a lost executor sends everything the same way.
     """
     piles = max(4 * shuffle_partitions(rows.sparkSession), expected * layout.itemsize // PILE_BYTES)
     schema = pa.schema([*((name, pa.from_numpy_dtype(layout[name])) for name in layout.names), ("later", pa.bool_())])
@@ -47,7 +52,7 @@ def shared_entries(
         return pa.table([*(found[name] for name in layout.names), found["owner"] != lowest], schema=schema)
 
     ship_library(rows.sparkSession)
-    packed = rows.mapInArrow(pack, "pile long, entries binary")
+    packed = rows.sortWithinPartitions(*order).mapInArrow(pack, "pile long, entries binary")
     return packed.groupBy("pile").applyInArrow(sift, from_arrow_schema(schema))
 
 

@@ -53,7 +53,7 @@ def near_copy_groups(
     3. What is still apart in a large bucket is checked against the whole bucket, two blocks at a time.
     """
     with working_tables(texts.sparkSession) as store:
-        shared = shared_entries(banded, entries_of, _BAND_ENTRY, text_count * minhash.bands)
+        shared = shared_entries(banded, ["owner"], entries_of, _BAND_ENTRY, text_count * minhash.bands)
         buckets = store(shared.groupBy("owner").agg(F.collect_set("key").alias("keys")))
         candidates = store(_candidates(texts, buckets, block_bytes))
         members = store(_bucket_members(candidates, block_bytes))
@@ -108,7 +108,7 @@ def _block_cells(members: DataFrame, block_bytes: int) -> DataFrame:
     """Cells of two blocks each. The blocks of a bucket's main component come last and never meet each other."""
     components = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
     buckets = components.groupBy("key").agg(
-        F.max_by("component", "weight").alias("main"),
+        F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil(F.max("weight") / block_bytes).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("other_blocks"),
     )

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from daytrail.llm.arrays import character_positions, merge_spans, offsets, scramble, text_slices, without_spans
+from daytrail.llm.arrays import (
+    character_positions,
+    merge_spans,
+    offsets,
+    run_starts,
+    scramble,
+    text_slices,
+    without_spans,
+)
 from daytrail.llm.frames import ids_and_texts, read_table, stored, whole_text
 from daytrail.llm.shared_keys import shared_entries
 
@@ -37,7 +45,7 @@ class Chunking:
 
     A chunk ends wherever the gear hash is the least of ``window`` consecutive ones. That depends on nearby bytes only,
     so an insertion moves no cut further away. Unlike a test of some hash bits, it also leaves no long stretch uncut:
-    chunks average half a window and never exceed one, except where a text repeats a few bytes over and over.
+    chunks average half a window and do not exceed one, except at the end of a stutter such as "ha ha ha".
 
     A short chunk recurs by chance. So its digest takes in as many following chunks as make up ``min_bytes``.
     """
@@ -51,7 +59,7 @@ class Chunking:
 
     @property
     def always_found_bytes(self) -> int:
-        """A repeated passage of this length is found wherever it stands."""
+        """A repeated passage of this length is found wherever it stands, unless it begins amid a stutter."""
         return self.min_bytes + 2 * self.window + GEAR_BYTES
 
     def cuts(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
@@ -60,12 +68,17 @@ class Chunking:
         hashes = gear_hashes(gap.join([b"", *texts, b""]))
         least = _sliding(np.maximum, _sliding(np.minimum, hashes, self.window), self.window)
         chosen = np.flatnonzero(hashes[self.window - 1 : 1 - self.window] == least) + self.window - 1
-        echoes = (np.diff(chosen) <= GEAR_BYTES) & (np.diff(hashes[chosen]) == 0)
-        cuts = np.delete(chosen, np.flatnonzero(echoes) + 1) + 1
+        cuts = self._thinned(chosen, hashes[chosen]) + 1
         for start, text in zip(offsets([len(text) + len(gap) for text in texts]) + len(gap), texts, strict=False):
             first, end = np.searchsorted(cuts, [start + 1, start + len(text)])
             yield np.concatenate([[0], cuts[first:end] - start, [len(text)]])
 
+    def _thinned(self, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Where a text stutters, each repetition ties for the least hash. One per half window stays; all look alike."""
+        periods, numbers = np.diff(places, prepend=-1), np.arange(len(places))
+        repetitions = numbers - np.maximum.accumulate(numbers * run_starts(hashes))
+        return places[repetitions % np.maximum(1, self.window // 2 // periods) == 0]
+
 
 def gear_hashes(data: bytes) -> np.ndarray:
     """The gear hash after each byte. Each step doubles the number of bytes that the hashes cover."""
@@ -79,31 +92,43 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """All rows and columns, with ``text`` rid of the passages that a document with a lower ``doc_id`` has too.
 
     The added ``removed_spans`` lists them as ``start`` and ``end`` in code points of the original text, from 0 and
-    half-open; it replaces a column of that name. A span covers the repeated chunks, narrowed to whole words if it holds
-    white space, so up to a chunk and a word may stay at either end of a passage.
+    half-open. A span covers the repeated chunks, narrowed to whole words if it holds white space, so up to a chunk and
+    a word may stay at either end of a passage. ``shares_passage`` also marks the document that keeps a passage. Both
+    replace columns of those names.
 
     Null and empty texts stay as they are, as do repeats within one document. Rows with one id count as one document.
     Rows without an id neither lose passages nor cause others to.
     """
     texts = ids_and_texts(docs).where("doc_id is not null").withColumn("text_hash", F.hash("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    runs = shared_entries(texts, partial(_runs, chunking=chunking), _RUN, 2 * total_bytes // chunking.window)
-    by_document = runs.where("later").groupBy(F.struct("owner", "text_hash").alias("document"))
-    repeated = stored(by_document.agg(F.collect_list(F.struct("start", "length")).alias("runs")))
+    expected = 2 * total_bytes // chunking.window
+    runs = shared_entries(texts, ["doc_id", "text_hash"], partial(_runs, chunking=chunking), _RUN, expected)
+    later = F.collect_list(F.when(F.col("later"), F.struct("start", "length")))
+    repeated = stored(runs.groupBy(F.struct("owner", "text_hash").alias("document")).agg(later.alias("runs")))
 
     document = F.struct(F.col("doc_id").cast("long").alias("owner"), F.hash(whole_text()).alias("text_hash"))
     rows = docs.select(document.alias("document"), F.struct("*").alias("row")).join(repeated, "document", "left")
-    affected = F.when(F.col("runs").isNotNull(), F.col("row.text").cast("binary"))
-    rows = rows.select("row", F.arrow_udf(_shorten, from_arrow_type(_SHORTENED))(affected, "runs").alias("short"))
-    row = F.col("row").withField("text", F.coalesce(F.col("short.text").cast("string"), "row.text"))
-    return rows.select(row.withField("removed_spans", F.col("short.removed_spans")).alias("row")).select("row.*")
+    affected = F.when(F.array_size("runs") > 0, F.col("row.text").cast("binary"))
+    rows = rows.withColumn("short", F.arrow_udf(_shorten, from_arrow_type(_SHORTENED))(affected, "runs"))
+    row = (
+        F.col("row")
+        .withField("text", F.coalesce(F.col("short.text").cast("string"), "row.text"))
+        .withField("removed_spans", F.col("short.removed_spans"))
+        .withField("shares_passage", F.isnotnull("runs"))
+    )
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and what it lost."""
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", (removed > 0).alias("has_repeats"), removed.alias("n_removed_chars"), "removed_spans", "text"
+        "doc_id",
+        "shares_passage",
+        (removed > 0).alias("has_repeats"),
+        removed.alias("n_removed_chars"),
+        "removed_spans",
+        "text",
     )
 
 

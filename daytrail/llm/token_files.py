@@ -68,7 +68,7 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), place)
     write = partial(
         _write_range,
-        folder=_qualified(spark, folder),
+        folder=_sequences(spark, folder),
         encoding=spark.sparkContext.broadcast(encoding),
         length=sequence_length,
     )
@@ -84,7 +84,7 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_library(spark)
     files = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark))
-    return files.mapInArrow(partial(_read_files, folder=_qualified(spark, folder)), from_arrow_schema(_SUMMARY))
+    return files.mapInArrow(partial(_read_files, folder=_sequences(spark, folder)), from_arrow_schema(_SUMMARY))
 
 
 def export_tokens(docs: DataFrame, order: Sequence[Column | str] = ("doc_id",), folder: str | None = None) -> DataFrame:
@@ -115,10 +115,8 @@ class MappedSequences:
         return sequence["input_ids"].flatten().to_numpy(), sequence["attention_mask"].flatten()
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder of the stream files, as PyArrow must be told to find the one that Spark means."""
-    uri = StoragePath(spark, f"{folder}/sequences").qualified()
-    return uri.removeprefix("file:") if uri.startswith("file:") else uri.replace("s3a://", "s3://", 1)
+def _sequences(spark: SparkSession, folder: str) -> str:
+    return (StoragePath(spark, folder) / "sequences").for_arrow()
 
 
 def _write_range(

@@ -73,7 +73,8 @@ def test_entries_are_shared_within_and_across_tasks(spark):
     def entries_of(batch):
         yield np.array([tuple(row.values()) for row in batch.to_pylist()], layout)
 
-    found = shared_entries(frame(spark, rows, "key long, rest long, owner long").repartition(5), entries_of, layout, 0)
+    spread = frame(spark, rows, "key long, rest long, owner long").repartition(5)
+    found = shared_entries(spread, spread.columns, entries_of, layout, 0)
     expected = {(*row, row[2] > min(owners[row[:2]])) for row in rows if len(owners[row[:2]]) > 1}
     assert values(found.groupBy(*layout.names).agg(F.max("later"))) == sorted(expected)
 

@@ -34,8 +34,9 @@ def test_long_passages_are_removed_from_later_documents_and_nothing_else_is(spar
     passages = [prose(n, 90).encode()[: CHUNKING.always_found_bytes + 1].decode(errors="ignore") for n in range(40)]
     notice = prose(99, 15)
     texts = [f"{prose(100 + n, n)} {passages[n % 40]} {prose(300 + n, 40)}\n{notice}" for n in range(120)]
-    for doc_id, text, spans in values(drop_repeated_passages(documents(spark, enumerate(texts)))):
+    for doc_id, text, spans, shares_passage in values(drop_repeated_passages(documents(spark, enumerate(texts)))):
         original = texts[doc_id]
+        assert shares_passage
         if doc_id < 40:
             assert (text, spans) == (original, [])
         else:
@@ -45,6 +46,13 @@ def test_long_passages_are_removed_from_later_documents_and_nothing_else_is(spar
             assert set(text.split()) <= set(original.split())
 
 
+def test_a_stutter_is_cut_sparsely_and_still_found_in_another_document(spark):
+    assert len(next(CHUNKING.cuts([b"a" * 3200]))) < 110
+    rows = [(1, "ha " * 90), (2, f"{prose(8, 30)} {'ha ' * 70}{prose(9, 30)}"), (3, "ho " * 90)]
+    found = drop_repeated_passages(documents(spark, rows)).selectExpr("doc_id", "shares_passage", "size(removed_spans)")
+    assert values(found) == [(1, True, 0), (2, True, 1), (3, False, 0)]
+
+
 def test_odd_rows(spark):
     long_text, twice, unspaced = prose(4, 200_000), prose(5, 80) * 2, prose(6, 90, "水火木金土日月").replace(" ", "")
     rows = [
