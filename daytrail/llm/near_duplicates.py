@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from daytrail.llm.arrays import offsets, text_function
 from daytrail.llm.frames import digest, ids_and_texts, read_table, stored, whole_text
 from daytrail.llm.minhash import MinHash, word_shingles
-from daytrail.llm.similarity import BLOCK_BYTES, band_entries, near_copy_groups, with_first_of_group
+from daytrail.llm.similarity import Room, band_entries, near_copy_groups, with_first_of_group
 
+_BLOCK = Room(texts=4096, text_bytes=4 << 20)
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("band_keys", pa.list_(pa.int64()))])
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block: Room = _BLOCK) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the ``digest`` of its text.
 
     Two documents are linked if their sets of word shingles have a Jaccard similarity of at least ``threshold``.
@@ -38,7 +37,7 @@ def near_duplicates(
     sketched = stored(sketched.select("doc_id", "digest", "owner", "sketch.*"))
 
     banded = sketched.where("n_shingles > 0").select("owner", "band_keys")
-    groups = near_copy_groups(docs, banded, _entries, sketched.count(), minhash, block_bytes)
+    groups = near_copy_groups(docs, banded, _entries, sketched.count(), minhash, block)
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("first")), "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     return with_first_of_group(sketched, groups, F.col("doc_id")).select(

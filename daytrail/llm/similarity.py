@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytrail.llm.arrays import as_list, offsets, text_slices
+from daytrail.llm.arrays import as_list, offsets, ranges, text_slices
 from daytrail.llm.frames import Store, digest, stored, working_tables
 from daytrail.llm.minhash import MinHash
 from daytrail.llm.shared_keys import shared_entries
@@ -20,13 +21,29 @@ from daytrail.llm.union_find import union_find
 from daytrail.operators.components import relabel
 from daytrail.operators.lookup import lookup
 
-# A block of a bucket holds about this many bytes of text, or this many texts if they are short.
-BLOCK_BYTES = 1 << 20
-BLOCK_TEXTS = 512
-
 _BAND_ENTRY = np.dtype([("key", np.int64), ("owner", np.int64)])
 
 
+@dataclass(frozen=True)
+class Room:
+    """About how much of a bucket one task compares at a time: so many texts, or fewer if they exceed the bytes."""
+
+    texts: int
+    text_bytes: int
+
+    def load(self) -> Column:
+        """What a text of some ``length`` counts towards the bytes."""
+        return F.least(F.greatest("length", F.lit(self.text_bytes // self.texts)), F.lit(self.text_bytes))
+
+    def parts(self, load: Column) -> Column:
+        """Into how many parts a summed load is cut."""
+        return F.ceil(load / self.text_bytes)
+
+
+# A pivot may lead as many buckets as there are bands, so each of them gives its cell only a little.
+_CELL = Room(texts=24, text_bytes=1 << 18)
+
+
 def band_entries(text_hashes: np.ndarray, band_keys: np.ndarray) -> np.ndarray:
     """One entry per text and band, from the ``xxhash64`` of some texts and their rows of band keys."""
     entries = np.empty(band_keys.shape, _BAND_ENTRY)
@@ -40,7 +57,7 @@ def near_copy_groups(
     entries_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     text_count: int,
     minhash: MinHash,
-    block_bytes: int = BLOCK_BYTES,
+    block: Room,
 ) -> DataFrame:
     """The ``digest`` and ``component`` of each distinct ``text`` that has a near copy other than itself.
 
@@ -50,15 +67,16 @@ def near_copy_groups(
     1. Equal texts count once, and texts that are alone in all their buckets go no further.
     2. A text is sent to the cell of each of its buckets' pivots, where a task checks it against the others. That
        settles the small buckets. A large one is spread over many cells, which mostly unites it around its pivot.
-    3. What is still apart in a large bucket is checked against the whole bucket, two blocks at a time.
+    3. What is still apart in a large bucket is checked against the whole bucket, a ``block`` against a block. Only this
+       step can grow faster than the corpus: with a bucket's size times its blocks of texts that are still apart.
     """
     with working_tables(texts.sparkSession) as store:
         shared = shared_entries(banded, ["owner"], entries_of, _BAND_ENTRY, text_count * minhash.bands)
         buckets = store(shared.groupBy("owner").agg(F.collect_set("key").alias("keys")))
-        candidates = store(_candidates(texts, buckets, block_bytes))
-        members = store(_bucket_members(candidates, block_bytes))
+        candidates = store(_candidates(texts, buckets))
+        members = store(_bucket_members(candidates))
         labels = union_find(_checked_links(_pivot_cells(members), candidates, minhash), store)
-        labels = _settle_large_buckets(members, labels, candidates, minhash, block_bytes, store)
+        labels = _settle_large_buckets(members, labels, candidates, minhash, block, store)
         return stored(candidates.join(labels, "node").select("digest", "component"))
 
 
@@ -71,46 +89,51 @@ def with_first_of_group(rows: DataFrame, groups: DataFrame, place: Column) -> Da
     return lookup(rows, firsts, ["digest"])
 
 
-def _candidates(texts: DataFrame, buckets: DataFrame, block_bytes: int) -> DataFrame:
+def _candidates(texts: DataFrame, buckets: DataFrame) -> DataFrame:
     sharing = texts.select("text", F.xxhash64("text").alias("owner")).join(buckets, "owner")
     distinct = sharing.withColumn("digest", digest("text")).dropDuplicates(["digest"])
-    weight = F.least(F.greatest(F.octet_length("text"), F.lit(block_bytes // BLOCK_TEXTS)), F.lit(block_bytes))
-    return distinct.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
+    return distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.octet_length("text")})
 
 
-def _bucket_members(candidates: DataFrame, block_bytes: int) -> DataFrame:
-    """A pivot may lead as many buckets as there are bands, so each gives its cell only a quarter of a block."""
-    members = candidates.select(F.explode("keys").alias("key"), "node", "owner", "weight")
+def _bucket_members(candidates: DataFrame) -> DataFrame:
+    members = candidates.select(F.explode("keys").alias("key"), "node", "owner", "length")
     buckets = members.groupBy("key").agg(
-        F.min_by("node", "owner").alias("pivot"), F.ceil(F.sum("weight") * 4 / block_bytes).alias("cells")
+        F.min_by("node", "owner").alias("pivot"), _CELL.parts(F.sum(_CELL.load())).alias("cells")
     )
     return lookup(members, buckets, ["key"], "inner")
 
 
 def _pivot_cells(members: DataFrame) -> DataFrame:
-    seats = members.where("node != pivot").groupBy("pivot", "node").agg(F.max(F.pmod("owner", "cells")).alias("part"))
+    """A text sits with a pivot once: beside its whole bucket if that is small, else in a part of its largest one."""
+    part = F.when(F.min("cells") > 1, F.pmod(F.min("owner"), F.max("cells")))
+    seats = members.where("node != pivot").groupBy("pivot", "node").agg(part.alias("part"))
     cells = seats.select(F.xxhash64("pivot", "part").alias("cell"), F.explode(F.array("pivot", "node")).alias("node"))
     return cells.distinct().withColumn("component", F.col("node"))
 
 
 def _settle_large_buckets(
-    members: DataFrame, labels: DataFrame, candidates: DataFrame, minhash: MinHash, block_bytes: int, store: Store
+    members: DataFrame, labels: DataFrame, candidates: DataFrame, minhash: MinHash, block: Room, store: Store
 ) -> DataFrame:
     unsettled = members.where("cells > 1 and node != pivot")
     if unsettled.isEmpty():
         return labels
     unsettled = store(relabel(unsettled.withColumn("component", F.col("node")), "component", labels))
-    more_links = _checked_links(_block_cells(unsettled, block_bytes), candidates, minhash)
+    more_links = _checked_links(_block_cells(unsettled, block), candidates, minhash)
     return union_find(more_links.union(labels.select("component", "node")), store)
 
 
-def _block_cells(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Cells of two blocks each. The blocks of a bucket's main component come last and never meet each other."""
-    components = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+def _block_cells(members: DataFrame, room: Room) -> DataFrame:
+    """Cells of two blocks each. The blocks of a bucket's main component come last and never meet each other.
+
+    Large blocks only save sending the other side often. So where that side is small, the main blocks are too.
+    """
+    components = members.groupBy("key", "component").agg(F.sum(room.load()).alias("load"))
+    other_load = F.sum("load") - F.max("load")
+    main_room = F.least(F.greatest(other_load, F.lit(room.text_bytes / 10)), F.lit(room.text_bytes))
     buckets = components.groupBy("key").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.ceil(F.max("weight") / block_bytes).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("other_blocks"),
+        F.max(F.struct("load", "component"))["component"].alias("main"),
+        F.ceil(F.max("load") / main_room).alias("main_blocks"),
+        room.parts(other_load).alias("other_blocks"),
     )
     in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
     block = F.when(in_main, others + F.pmod("owner", "main_blocks")).otherwise(F.pmod("owner", others))
@@ -125,8 +148,9 @@ def _block_cells(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _checked_links(cells: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Cells differ in size, so they are dealt by ranges of even rows, not by hash."""
     seated = cells.join(candidates.select("node", "text"), "node").select("cell", "component", "text")
-    ordered = seated.repartition("cell").sortWithinPartitions("cell")
+    ordered = seated.repartitionByRange("cell").sortWithinPartitions("cell")
     return ordered.mapInArrow(partial(_check_cells, minhash=minhash), "a long, b long")
 
 
@@ -154,17 +178,49 @@ def _spanning_links(
     Of two texts in different components, at least one is outside the main component. So it is enough to check those
     outside against all. One text inside goes first, since it usually draws most of the others in.
     """
-    labels, sizes = np.array(components), np.array([len(shingles) for shingles in sets])
-    bounds = offsets(sizes)
-    vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        if minhash.accepts(common, len(sets[0]) + len(sets[1]) - common):
+            yield components[0], components[1]
+        return
+    labels, overlaps = np.array(components), Overlaps(sets)
     main = np.argsort(labels)[len(labels) // 2]
     for turn, text in enumerate([main, *range(len(sets))]):
         if turn and labels[text] == labels[main]:
             continue
-        has = np.zeros(len(vocabulary), np.uint8)
-        has[codes[bounds[text] : bounds[text + 1]]] = 1
-        common = np.add.reduceat(has.take(codes), bounds[:-1], dtype=np.int32).astype(np.int64)
-        near = minhash.accepts(common, sizes + sizes[text] - common) & (labels != labels[text])
+        near = minhash.accepts(*overlaps.with_all(text)) & (labels != labels[text])
         for joined in set(labels[near].tolist()):
             yield labels[text], joined
             labels[labels == joined] = labels[text]
+
+
+class Overlaps:
+    """Exact intersections among similar sets, from an index of how each deviates from what most of them have.
+
+    Two sets differ in just those elements in which one of them deviates and the other does not. Near copies deviate
+    in few, so this touches a small part of what comparing the sets themselves would.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        self._sizes = np.array([len(elements) for elements in sets])
+        _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owners, is_usual = np.repeat(np.arange(len(sets)), self._sizes), 2 * holders > len(sets)
+        usual, held = np.flatnonzero(is_usual), is_usual[codes]
+        lacks = np.ones((len(sets), len(usual)), bool)
+        lacks[owners[held], np.searchsorted(usual, codes[held])] = False
+        lacking, lacked = np.nonzero(lacks)
+
+        owners, codes = np.concatenate([owners[~held], lacking]), np.concatenate([codes[~held], usual[lacked]])
+        self._codes = codes[np.argsort(owners, kind="stable")]
+        self._deviations = np.bincount(owners, minlength=len(sets))
+        self._code_bounds = offsets(self._deviations)
+        self._owners, self._owner_bounds = owners[np.argsort(codes)], offsets(np.bincount(codes))
+
+    def with_all(self, one: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of one set's intersection and union with each of the sets."""
+        own = self._codes[self._code_bounds[one] : self._code_bounds[one + 1]]
+        firsts = self._owner_bounds[own]
+        alike = self._owners[ranges(firsts, self._owner_bounds[own + 1] - firsts)]
+        differing = self._deviations + len(own) - 2 * np.bincount(alike, minlength=len(self._sizes))
+        common = (self._sizes + self._sizes[one] - differing) // 2
+        return common, common + differing

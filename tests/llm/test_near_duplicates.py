@@ -4,10 +4,14 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from daytrail.expected import expected_sql
+from daytrail.llm import similarity
 from daytrail.llm.minhash import MinHash, circulant_signatures, permutations, word_shingles
 from daytrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_components, near_duplicates
+from daytrail.llm.similarity import Overlaps, Room
 from tests.builders import values
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm import corpus
@@ -43,6 +47,13 @@ def test_a_threshold_that_the_signature_cannot_serve_is_refused():
         MinHash(word_shingles, 3, 0.01, coordinates=16, universe_bits=16, miss_chance=1e-5)
 
 
+@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=7))
+def test_overlaps_from_deviations_are_those_of_the_sets(sets):
+    overlaps = Overlaps([np.array(sorted(elements)) for elements in sets])
+    for number, one in enumerate(sets):
+        assert list(zip(*overlaps.with_all(number))) == [(len(one & other), len(one | other)) for other in sets]
+
+
 def test_components_equal_those_of_all_pairs(spark):
     numbered, long_text = [f"w{n}" for n in range(40)], prose(2, 250_000)
     texts = [
@@ -59,11 +70,12 @@ def test_components_equal_those_of_all_pairs(spark):
     assert [row[2] for row in expected[:7]] == [0, 0, 2, 3, 3, 3, 3]
 
 
-def test_a_hot_group_loses_no_link_when_its_buckets_are_cut_into_blocks(spark):
+def test_a_hot_group_loses_no_link_when_its_buckets_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_CELL", Room(texts=1, text_bytes=1))
     base = prose(3, 120)
     variants = [edited(base, 1 + seed % 4, seed) for seed in range(130)]
     texts = [*variants, *(edited(text, 2, -seed) for seed, text in enumerate(variants[:50], 200)), *[variants[0]] * 60]
-    found = near_duplicates(documents(spark, enumerate(texts)), block_bytes=12_000)
+    found = near_duplicates(documents(spark, enumerate(texts)), block=Room(texts=14, text_bytes=12_000))
     expected = by_brute_force(texts, 5, "0.8")
     assert values(found.drop("digest")) == expected
     assert 20 < len({row[2] for row in expected}) < 130
