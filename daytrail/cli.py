@@ -115,8 +115,8 @@ def _addresses(environment: Environment, args: Namespace) -> bool:
         resolver = table_resolver(read_path(lake.spark, args.answers), feeds.cache.grid)
         print(f"{fill_addresses(feeds, lake, resolver)} points got an address")
     _show(cache_statistics(cache.read(), feeds.as_of, feeds.cache))
-    entries = valid_entries(with_stored_cache(feeds, lake))
-    _show(hand_over_misses(features(feeds, _days(args)), entries, lake, feeds.cache.grid))
+    points = features(feeds, _days(args))
+    _show(hand_over_misses(points, valid_entries(with_stored_cache(feeds, lake), points), lake, feeds.cache.grid))
     return True
 
 

@@ -41,10 +41,14 @@ def is_expired(as_of: datetime) -> Column:
     return F.col("expires_at") <= as_of
 
 
-def valid_entries(feeds: Feeds) -> DataFrame:
-    """The cache's entries that have not expired. A cache with two entries for one cell is refused."""
+def valid_entries(feeds: Feeds, points: DataFrame | None = None) -> DataFrame:
+    """The entries that have not expired; of a large cache, only those that can serve the ``points``, if given.
+
+    A cache with two entries for one cell is refused.
+    """
     require_unique(feeds.read(GEOCODE_CACHE), ["geohash"], "The address cache")
-    return feeds.read_lookup(GEOCODE_CACHE).where(~is_expired(feeds.as_of))
+    wanted = None if points is None else _geohashes_around(points, feeds.cache.grid)
+    return feeds.read_lookup(GEOCODE_CACHE, wanted).where(~is_expired(feeds.as_of))
 
 
 def entries_near(points: DataFrame, cache: DataFrame, grid: GeohashGrid = CACHE_GRID) -> DataFrame:
@@ -53,13 +57,17 @@ def entries_near(points: DataFrame, cache: DataFrame, grid: GeohashGrid = CACHE_
     The cache is scanned once, and not shuffled unless the points cover very many cells. Two entries for one of those
     cells are refused.
     """
-    cells = with_cell(points, grid).select("cell").distinct()
-    around = cells.select(F.explode(grid.steps(F.col("cell"), SEARCH_STEPS)).alias("cell")).dropna()
-    nearby = checkpointed(with_keys(cache, around.select(grid.geohash(F.col("cell")).alias("geohash"))))
+    nearby = checkpointed(with_keys(cache, _geohashes_around(points, grid)))
     require_unique(nearby, ["geohash"], "The address cache")
     return broadcast_if_small(nearby)
 
 
+def _geohashes_around(points: DataFrame, grid: GeohashGrid) -> DataFrame:
+    cells = with_cell(points, grid).select("cell").distinct()
+    around = cells.select(F.explode(grid.steps(F.col("cell"), SEARCH_STEPS)).alias("cell")).dropna()
+    return around.select(grid.geohash(F.col("cell")).alias("geohash"))
+
+
 def flatten_addresses(cache: DataFrame, levels: Mapping[str, str] = ADDRESS_LEVELS) -> DataFrame:
     """One row per entry with a column, and a ``_short`` one, per level. A type's last component counts."""
 
@@ -126,8 +134,10 @@ def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct pair of coordinates with the cached address that serves it, and from which cell."""
     feeds = Feeds(spark, data_dir)
-    entries = valid_entries(feeds).select("geohash", "geocoding_data.formatted_address", "geocoding_data.place_id")
-    return match_entries(features(feeds).select("latitude", "longitude").distinct(), entries).select(
+    pairs = features(feeds).select("latitude", "longitude")
+    address = ("geocoding_data.formatted_address", "geocoding_data.place_id")
+    entries = valid_entries(feeds, pairs).select("geohash", *address)
+    return match_entries(pairs.distinct(), entries).select(
         "latitude",
         "longitude",
         CACHE_GRID.geohash(F.col("cell")).alias("geohash"),

@@ -16,6 +16,7 @@ from daytrail.operators.ranking import keep_first, keep_latest
 from daytrail.plans.location.addresses import (
     CACHE_GRID,
     coverage,
+    entries_near,
     is_expired,
     match_entries,
     valid_entries,
@@ -83,8 +84,9 @@ def refresh_cache(
     The resolver is asked once per cell. Expired entries are removed in the same write.
     """
     entries, grid = cache.read(), settings.grid
-    latest = keep_latest(_located(points, grid), ["cell"], _ARRIVAL_ORDER)
-    answers = resolver(_unserved(latest, entries.where(~is_expired(as_of)), grid).select("latitude", "longitude"))
+    latest = checkpointed(keep_latest(_located(points, grid), ["cell"], _ARRIVAL_ORDER))
+    serving = entries_near(latest, entries, grid).where(~is_expired(as_of))
+    answers = resolver(_unserved(latest, serving, grid).select("latitude", "longitude"))
     new_entries = with_cell(answers.where("geocoding_data is not null"), grid).select(
         grid.geohash(F.col("cell")).alias("geohash"),
         F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lng")).alias("coordinates"),

@@ -100,6 +100,9 @@ def _partitions(days: Iterable[date]) -> set[Partition]:
 
 _SAME_DAY = Reach()
 _SAME_WEEK = Reach(before=6)
+_NEXT_WEEK = Reach(before=6, after=7)
+# A week's last point lasts until the next one, which may be on Monday.
+_LAST_STAY = Reach(before=7)
 # A day's first leg may start at the last point of the day before.
 _LEGS = Reach(after=1)
 _BASELINE = Reach(after=readings.BASELINE_DAYS)
@@ -114,15 +117,15 @@ _LIFE_INPUTS = (POINTS, READINGS, WORKOUTS, PLAYS, GAME_TOTALS, CODE_ACTIVITY, P
 GOLD_TABLES = (
     GoldTable("location", "daily_movement", movement.movement_per_day, (POINTS,), "date", (_LEGS,)),
     GoldTable("location", "location_stays", movement.stays, (POINTS,)),
-    GoldTable("location", "time_per_city", movement.city_time_per_week, (POINTS,), "week_start"),
+    GoldTable("location", "time_per_city", movement.city_time_per_week, (POINTS,), "week_start", (_LAST_STAY,)),
     GoldTable("location", "battery_drain", movement.drain_rates, (POINTS,)),
-    GoldTable("location", "gps_accuracy_quantiles", movement.accuracy_quantiles, (POINTS,)),
+    GoldTable("location", "gps_accuracy_quantiles", movement.accuracy_quantiles, (POINTS,), "date", (_SAME_DAY,)),
     GoldTable("location", "visited_areas", maps.connected_areas, (POINTS,)),
     GoldTable("health", "health_daily_summary", readings.daily_summary, (READINGS,), "day", (_SAME_DAY,)),
     GoldTable("health", "resting_heart_rate_trend", readings.resting_trend, (READINGS,), "day", (_BASELINE,)),
     GoldTable("health", "health_metric_quantiles", readings.metric_ranges, (READINGS,)),
     GoldTable("health", "health_metric_correlation", readings.metric_correlations, (READINGS,)),
-    GoldTable("health", "workout_weekly_trend", workouts.weekly_trend, (WORKOUTS,), "week_start"),
+    GoldTable("health", "workout_weekly_trend", workouts.weekly_trend, (WORKOUTS,), "week_start", (_NEXT_WEEK,)),
     GoldTable("health", "workout_heart_rate", workouts.intensity, (WORKOUTS, READINGS)),
     GoldTable("health", "workout_places", workouts.starting_places, (WORKOUTS, POINTS)),
     GoldTable("health", "workout_soundtrack", workouts.soundtrack, (WORKOUTS, PLAYS)),

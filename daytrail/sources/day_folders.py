@@ -69,7 +69,8 @@ class DayFolders:
         touched = [folder for folder in existing if folder_day(folder) in days]
         if not touched:
             return self._write(placed)
-        with cached(with_keys(self._stored_keys(touched, key), placed.select("folder", "_record_key")), False) as seen:
+        seen = with_keys(self._stored_keys(touched, key), placed.select("folder", "_record_key"))
+        with cached(seen, fill=False):
             return self._write(without_keys(placed, seen))
 
     def store_texts(self, texts: DataFrame, name: Column | str, text: Column | str, day: Column | str) -> int:

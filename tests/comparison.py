@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -12,9 +11,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daytrail.expected import compose
-from daytrail.plans.silver import SilverJob
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables of a folder."""
@@ -25,16 +21,6 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def silver_totals_sql(jobs: Sequence[SilverJob]) -> str:
-    """The statement of the rows and control totals per day of some silver tables."""
-    totals = (
-        f"SELECT '{job.name}' AS table_name, {job.day_column}::DATE AS day, count(*) AS row_count,"
-        f" coalesce(sum({job.measure.replace('size(', 'len(')}), 0)::DOUBLE AS total FROM {job.name} GROUP BY ALL"
-        for job in jobs
-    )
-    return compose("\nUNION ALL\n".join(totals), [job.name for job in jobs])
-
-
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows, in any order. Doubles may differ by the order of summation."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

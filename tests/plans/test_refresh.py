@@ -7,10 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from daytrail.days import DayRange
-from daytrail.expected import compose
+from daytrail.expected import expected_sql
 from daytrail.plans.archive import archive_of
 from daytrail.plans.health.silver import READINGS
-from daytrail.plans.jobs import SILVER_JOBS
 from daytrail.plans.music.artists import ARTIST_HISTORY
 from daytrail.plans.music.plays import PLAYS
 from daytrail.plans.operations.bronze_steps import COLLECTORS
@@ -20,7 +19,7 @@ from daytrail.plans.screen.landing import SCREEN_TIME_LANDING
 from daytrail.plans.screen.silver import PHONE_DAYS
 from daytrail.sources.feeds import ALL_FEEDS
 from tests.builders import artist, phone_report, play, play_fetch, request, upload, values, wrapped
-from tests.comparison import assert_same_rows, run_sql, silver_totals_sql
+from tests.comparison import assert_same_rows, run_sql
 
 DAY = DayRange.only(date(2026, 2, 17))
 JOBS = (PLAYS, ARTIST_HISTORY)
@@ -104,23 +103,11 @@ def test_a_late_report_is_found_in_its_old_folder_and_no_other_is_read(feeds_of,
     assert values(late, "request_id") == [(3,)] and all("2026_02_01" in file for file in late.inputFiles())
 
 
-# What the collecting jobs let through of the feeds that they filter.
-COLLECTED = {
-    "screen_reports": (
-        "screen_time_landing",
-        "SEMI JOIN (FROM screen_time_landing WHERE status = 'stored') USING (request_id)",
-    ),
-    "code_events": ("code_events_bronze", "SEMI JOIN code_events_bronze USING (record_id)"),
-    "artist_fetches": (
-        "artist_bronze",
-        "WHERE (artist_id, fetched_at::DATE) IN (SELECT (artist_id, fetch_date) FROM artist_bronze)",
-    ),
-}
-
-
 def test_the_chain_gives_the_silver_tables_of_what_was_collected(spark, data_dir, tmp_path):
     for feed in ALL_FEEDS:
-        uses, condition = COLLECTED.get(feed.name, (None, ""))
-        statement = compose(f"FROM {feed.name} {condition}", [uses] if uses else [])
-        pq.write_table(run_sql(statement, data_dir), tmp_path / f"{feed.name}.parquet")
-    assert_same_rows(bronze_silver_chain(spark, data_dir), run_sql(silver_totals_sql(SILVER_JOBS), tmp_path))
+        path = tmp_path / f"{feed.name}.parquet"
+        if feed.name in ("screen_reports", "code_events", "artist_fetches"):
+            pq.write_table(run_sql(expected_sql(f"collected_{feed.name}"), data_dir), path)
+        else:
+            path.symlink_to(f"{data_dir}/{path.name}")
+    assert_same_rows(bronze_silver_chain(spark, data_dir), run_sql(expected_sql("silver_day_totals"), tmp_path))

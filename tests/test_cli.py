@@ -19,6 +19,8 @@ from daytrail.sources.lake import Lake
 from tests.comparison import assert_same_rows, run_sql
 
 ALL_ARRIVALS = ("--first", "2026-01-01", "--last", "2026-03-01")
+EARLY_ARRIVALS = ("--first", "2026-01-01", "--last", "2026-02-22")
+LATE_ARRIVALS = ("--first", "2026-02-23", "--last", "2026-03-01")
 WITHOUT_STATEMENT = ("gps_accuracy_quantiles", "health_metric_quantiles", "visited_areas")
 
 
@@ -29,7 +31,7 @@ def home(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, small_data_dir, home):
-    """Runs a command in an environment whose silver tables have been refreshed."""
+    """Runs a command in an environment whose silver tables are current, and whose gold tables lag by some days."""
     config = home / "config.json"
     paths = {"feeds": {"staging": small_data_dir}, "lake": {"staging": str(home / "lake")}}
     config.write_text(json.dumps({"paths": {"platform": paths}}))
@@ -37,12 +39,13 @@ def run(spark, small_data_dir, home):
     def command(*arguments):
         return main(["--config", str(config), "--environment", "staging", "--as-of", "2026-03-02", *arguments])
 
-    assert command("refresh", *ALL_ARRIVALS) == 0
+    for arguments in (("refresh", *EARLY_ARRIVALS), ("gold", *EARLY_ARRIVALS), ("refresh", *LATE_ARRIVALS)):
+        assert command(*arguments) == 0
     return command
 
 
 def test_gold_tables_from_stored_silver_tables_match_their_statements(spark, small_data_dir, home, run):
-    assert run("gold") == 0
+    assert run("gold", *LATE_ARRIVALS) == 0
     lake, expected = Lake(spark, str(home / "lake")), partial(run_sql, data_dir=small_data_dir)
     for table in GOLD_TABLES:
         if table.name in WITHOUT_STATEMENT:
