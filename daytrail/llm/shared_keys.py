@@ -38,7 +38,9 @@ def shared_entries(
     the key's own pile. If there are others, the key is known to be shared, and that group goes to a random pile.
     Tasks take their rows in ``order``, so one that runs again after a lost executor sends everything the same way.
     """
-    piles = max(4 * shuffle_partitions(rows.sparkSession), expected * layout.itemsize // PILE_BYTES)
+    partitions = shuffle_partitions(rows.sparkSession)
+    piles_per_partition = 1 + expected * layout.itemsize // (partitions * PILE_BYTES)
+    piles, tasks = partitions * piles_per_partition, partitions * min(piles_per_partition, 4)
     schema = pa.schema([*((name, pa.from_numpy_dtype(layout[name])) for name in layout.names), ("later", pa.bool_())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,8 +54,8 @@ def shared_entries(
         return pa.table([*(found[name] for name in layout.names), found["owner"] != lowest], schema=schema)
 
     ship_library(rows.sparkSession)
-    packed = rows.sortWithinPartitions(*order).mapInArrow(pack, "pile long, entries binary")
-    return packed.groupBy("pile").applyInArrow(sift, from_arrow_schema(schema))
+    packed = rows.sortWithinPartitions(*order).mapInArrow(pack, "pile int, entries binary")
+    return packed.repartitionById(tasks, "pile").groupBy("pile").applyInArrow(sift, from_arrow_schema(schema))
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -89,7 +91,7 @@ def _packs(entries: np.ndarray, piles: int) -> pa.RecordBatch:
     salt = entries["owner"].sum()
     pile = scramble(np.concatenate([entries["key"][leading], entries["key"][shared] ^ salt])) % np.uint64(piles)
     order = np.argsort(pile.astype(np.min_scalar_type(piles)), kind="stable")
-    pile, entries = pile[order].astype(np.int64), entries.take(np.concatenate([leading, shared])[order])
+    pile, entries = pile[order].astype(np.int32), entries.take(np.concatenate([leading, shared])[order])
     firsts = np.flatnonzero(run_starts(pile))
     bounds = (np.append(firsts, len(entries)) * entries.itemsize).astype(np.int32)
     packs = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(bounds), pa.py_buffer(entries)])
