@@ -1,7 +1,8 @@
 """Keyed writes into stored tables, at a cost that follows the batch.
 
 Stored rows are cut down to the batch's keys before anything is ranked or compared. New rows are appended. Only a
-partition that loses a row is rewritten, and a batch that changes nothing writes nothing.
+partition that loses a row is rewritten, and a batch that changes nothing writes nothing. So that a stream's
+appends do not pile up, a partition is also rewritten once it has very many folders.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from daytrail.operators.ranking import keep_first
 from daytrail.session import cached
 from daytrail.sources.table import Partition, Snapshot, Table, WriteReport, balanced, partitions_in
 
+MOST_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -104,15 +107,15 @@ def upsert_preferred(
 
 
 def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> WriteReport:
-    """Append the rows whose key is not yet in their partition. No stored file is rewritten.
+    """Append the rows whose key is not yet in their partition. No stored row is changed.
 
     ``batch`` must be unique by key. It is read several times unless the table is new, so a costly one should be cached.
     """
     base = table.snapshot()
-    if base.exists:
-        present = with_keys(base.read(partitions_in(batch, partition_by)).select(*key), batch.select(*key))
-        batch = batch.join(present, list(key), "left_anti")
-    return table.swap(base, (), balanced(batch, partition_by), partition_by)
+    if not base.exists:
+        return table.swap(base, (), balanced(batch, partition_by), partition_by)
+    present = with_keys(base.read(partitions_in(batch, partition_by)).select(*key), batch.select(*key))
+    return _apply(table, base, batch.join(present, list(key), "left_anti"), present, (), partition_by)
 
 
 def replace_groups(
@@ -163,5 +166,7 @@ def _apply(
 ) -> WriteReport:
     """Add some rows, and rewrite some partitions without the ``outdated`` keys."""
     carried = [without_keys(base.read(rewritten), outdated)] if rewritten else []
+    if crowded := base.crowded_partitions(MOST_FOLDERS).difference(rewritten):
+        carried.append(base.read(crowded))
     rows = balanced(union_all([added, *carried]), partition_by)
-    return table.swap(base, rewritten, rows, partition_by, news=added if rewritten else None)
+    return table.swap(base, {*rewritten, *crowded}, rows, partition_by, news=added if carried else None)

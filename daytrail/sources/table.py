@@ -70,6 +70,10 @@ class Snapshot:
         """The partitions that hold rows."""
         return set(map(_partition_of, self.folders))
 
+    def crowded_partitions(self, folders: int) -> set[Partition]:
+        """The partitions that are spread over at least so many folders."""
+        return {partition for partition, count in Counter(map(_partition_of, self.folders)).items() if count >= folders}
+
     def folders_of(self, partitions: Collection[Partition] | None) -> list[str]:
         """The folders that hold some partitions, or all folders."""
         return [folder for folder in self.folders if partitions is None or _partition_of(folder) in partitions]

@@ -97,6 +97,16 @@ def test_insert_missing_rewrites_nothing(spark, table):
     assert before < set(table.snapshot().folders)
 
 
+def test_appends_do_not_pile_up_without_end(spark, table, monkeypatch):
+    monkeypatch.setattr("daytrail.operators.merge.MOST_FOLDERS", 3)
+    folders = []
+    for new_id in range(4, 8):
+        insert_missing(table, frame(spark, [(new_id, "a", 0)], SCHEMA), ["id"], ["day"])
+        folders.append(len(table.snapshot().folders_of({("a",)})))
+    assert folders == [2, 3, 1, 2]
+    assert values(table.read(), "id") == [(n,) for n in range(1, 8)]
+
+
 def test_replaced_partitions_may_end_up_empty(spark, table):
     covering = frame(spark, [("a",), ("b",)], "day string")
     replace_partitions(table, frame(spark, [(7, "a", 70)], SCHEMA), ["day"], covering)
