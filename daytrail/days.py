@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +64,14 @@ class DayRange:
 
 
 ALL_DAYS = DayRange()
+
+
+def day_number(text: str) -> int:
+    """The days from 1970 to a date as Spark writes it. Zones can move a time into years that ``date`` lacks."""
+    return int(np.datetime64(text, "D").astype(int))
+
+
+def day_text(number: int) -> str:
+    """The date of a ``day_number`` as Spark writes it."""
+    text = str(np.datetime64(number, "D"))
+    return f"+{text}" if number > day_number("9999-12-31") else text

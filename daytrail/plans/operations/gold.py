@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daytrail.days import ALL_DAYS, DayRange
+from daytrail.days import ALL_DAYS, DayRange, day_number, day_text
 from daytrail.operators.columns import union_all
 from daytrail.plans.code.activity import weekly_activity
 from daytrail.plans.code.silver import CODE_ACTIVITY
@@ -42,16 +43,16 @@ class Reach:
     before: int = 0
     after: int | None = 0
 
-    def affected(self, changed: set[date], stored: set[date]) -> set[date]:
+    def affected(self, changed: set[int], stored: set[int]) -> set[int]:
         """The report's days that can differ after some of the ``stored`` silver days have ``changed``."""
         if self.after is None:
-            changed = {day for day in stored if day >= min(changed, default=date.max)}
+            changed = {day for day in stored if day >= min(changed, default=math.inf)}
         return _around(changed, self.before, self.after or 0)
 
-    def needed(self, days: set[date], stored: set[date]) -> set[date]:
+    def needed(self, days: set[int], stored: set[int]) -> set[int]:
         """The silver days that some of the report's days are computed from."""
         needed = _around(days, self.after or 0, self.before)
-        last = max(needed, default=date.min)
+        last = max(needed, default=-math.inf)
         return needed if self.after is not None else {day for day in stored if day <= last}
 
 
@@ -74,28 +75,27 @@ class GoldTable:
         """The table's key in a lake."""
         return f"gold/{self.domain}/{self.name}"
 
-    def publish(self, lake: Lake, changed: Mapping[SilverJob, set[date]] | None = None) -> WriteReport:
+    def publish(self, lake: Lake, changed: Mapping[SilverJob, set[int]] | None = None) -> WriteReport:
         """Recompute the days on which the ``changed`` days of the inputs bear, or by default the whole table."""
         table, partition_by = lake.register(self.key), [self.partition_by] if self.partition_by else []
         sources = [lake.table(job.table_key).existing_snapshot() for job in self.inputs]
         if changed is None or not (self.reach and table.exists()):
             return table.overwrite(self.report(*(source.read() for source in sources)), partition_by)
 
-        stored = [{date.fromisoformat(day) for (day,) in source.partitions} for source in sources]
+        stored = [{day_number(day) for (day,) in source.partitions} for source in sources]
         links = list(zip(self.inputs, self.reach, sources, stored, strict=True))
         days = set().union(*(reach.affected(changed[job], held) for job, reach, _, held in links))
         rows = self.report(*(source.read(_partitions(reach.needed(days, held))) for _, reach, source, held in links))
-        rows = rows.where(F.col(self.partition_by).cast("string").isin([day.isoformat() for day in days]))
+        rows = rows.where(F.col(self.partition_by).cast("string").isin([day_text(day) for day in days]))
         return table.swap(table.snapshot(), _partitions(days), balanced(rows, partition_by), partition_by)
 
 
-def _around(days: Iterable[date], before: int, after: int) -> set[date]:
-    numbers = {day.toordinal() + step for day in days for step in range(-before, after + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+def _around(days: Iterable[int], before: int, after: int) -> set[int]:
+    return {day + step for day in days for step in range(-before, after + 1)}
 
 
-def _partitions(days: Iterable[date]) -> set[Partition]:
-    return {(day.isoformat(),) for day in days}
+def _partitions(days: Iterable[int]) -> set[Partition]:
+    return {(day_text(day),) for day in days}
 
 
 _SAME_DAY = Reach()

@@ -31,12 +31,12 @@ ERROR = "error"
 _RUNS_KEY = "logs/runs"
 _OUTCOME_SCHEMA = """
     job string, days string, status string, error string,
-    row_count bigint, column_count int, preview array<string>, finished_at timestamp"""
+    batch_rows bigint, row_count bigint, column_count int, preview array<string>, finished_at timestamp"""
 
 
 @dataclass(frozen=True)
 class JobOutcome:
-    """How one job ended: with an error, or with the size and first rows of what its batch changed."""
+    """How one job ended: with an error, or with the rows of its batch and the size and first rows of its write."""
 
     job: str
     status: str
@@ -44,6 +44,7 @@ class JobOutcome:
     row_count: int | None = None
     column_count: int | None = None
     preview: list[str] | None = None
+    batch_rows: int | None = None
 
 
 class RunLog:
@@ -125,11 +126,12 @@ def _run_jobs_of_feed(
         yield JobOutcome(step.name, SUCCESS, row_count=stored)
     for job in jobs:
         try:
-            write = job.run(step.feeding(feeds, lake), lake, arrival_days.shifted(-job.arrival_lag_days)).write
+            load = job.run(step.feeding(feeds, lake), lake, arrival_days.shifted(-job.arrival_lag_days))
         except Exception as error:
             yield _failure(job.name, error)
         else:
-            yield JobOutcome(job.name, SUCCESS, None, write.row_count, write.column_count, write.preview)
+            write, batch_rows = load.write, load.valid_rows - load.duplicates_removed
+            yield JobOutcome(job.name, SUCCESS, None, write.row_count, write.column_count, write.preview, batch_rows)
 
 
 def _failure(name: str, error: Exception) -> JobOutcome:

@@ -13,12 +13,12 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytrail.days import ALL_DAYS, DayRange
+from daytrail.days import ALL_DAYS, DayRange, day_number
 from daytrail.operators.merge import MergeReport, insert_missing, upsert_preferred
 from daytrail.operators.ranking import keep_first
 from daytrail.operators.validation import Rule, TableSchema, breaks_any, reasons
@@ -189,11 +189,11 @@ class SilverJob(ABC):
         """The key of the table that holds the winning candidates with their lineage."""
         return self.table_key
 
-    def days_changed(self, lake: Lake, arrival_days: DayRange) -> set[date]:
-        """The days that hold a winning row that arrived on some days. Parquet's statistics rule out the others."""
+    def days_changed(self, lake: Lake, arrival_days: DayRange) -> set[int]:
+        """The numbers of the days with a winning row that arrived on some days. File statistics rule out the others."""
         winners = lake.table(self.winners_key).existing_snapshot()
         changed = winners.read().where(arrival_days.covers(F.col(ARRIVED_AT)))
-        return {date.fromisoformat(day) for (day,) in partitions_in(changed, winners.partition_by)}
+        return {day_number(day) for (day,) in partitions_in(changed, winners.partition_by)}
 
     def quarantined(self, lake: Lake) -> DataFrame:
         """The records kept out of the table, with their reasons and what could be read of them."""

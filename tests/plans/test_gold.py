@@ -55,3 +55,13 @@ def test_a_missed_snapshot_corrects_the_next_one_however_far_off(feeds_of, lake)
 
     loads = fetched(1, 2, 27), fetched(12)
     assert days_rewritten("console_daily_playtime", [GAME_TOTALS], lake, *loads, date(2026, 2, 12)) == [12, 27]
+
+
+def test_points_at_the_ends_of_the_calendar_stop_nothing(feeds_of, lake):
+    times = ["0001-01-01T00:{}:00+05:00", "0001-01-01T00:{}:00Z", "9999-12-31T23:{}:00Z", "9999-12-31T23:{}:00-05:00"]
+    first, late = (batch(n, *(point(time.format(n)) for time in times), received=f"2026-02-{n}") for n in (10, 25))
+    gold = GOLD_TABLES[0]
+    for arrived in (first, late):
+        POINTS.run(feeds_of(location_batches=[arrived]), lake)
+        publish(lake, [gold], DayRange.only(date(2026, 2, 25)))
+    assert lake.table(gold.key).read().count() == gold.report(lake.table(POINTS.table_key).read()).count() > 0

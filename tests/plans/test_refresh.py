@@ -74,7 +74,8 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(environment):
     with pytest.raises(KeyboardInterrupt):
         refresh(environment, DAY, JOBS[:1], on_outcome=stop)
     assert statuses(refresh(environment, DAY, JOBS)) == {ARTIST_HISTORY.name: "success"}
-    assert statuses(refresh(environment, DAY, JOBS[:1])) == {PLAYS.name: "success"}
+    (rerun,) = refresh(environment, DAY, JOBS[:1])
+    assert (rerun.job, rerun.status, rerun.batch_rows, rerun.row_count) == (PLAYS.name, "success", 2, 0)
     assert PLAYS.read(environment.lake).count() == 2
 
 
