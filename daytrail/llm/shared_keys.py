@@ -23,7 +23,7 @@ PILE_BYTES = 8 << 20
 
 def shared_entries(
     rows: DataFrame,
-    order: Sequence[str],
+    identity: Sequence[str],
     entries_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     layout: np.dtype,
     expected: int,
@@ -34,9 +34,11 @@ def shared_entries(
     key. The added column ``later`` is true, in at least one of its rows, for each entry whose owner is not the key's
     lowest. ``expected`` estimates the number of entries and only sizes the piles.
 
+    Rows that are equal in the numeric ``identity`` columns must give equal entries. A task sorts its rows by them and
+    takes one of each. So copies add nothing, and a task that runs again after a lost executor sends the same packs.
+
     A hot key overloads no pile. Of the entries that a task holds for a key, only those of the lowest owner go to
     the key's own pile. If there are others, the key is known to be shared, and that group goes to a random pile.
-    Tasks take their rows in ``order``, so one that runs again after a lost executor sends everything the same way.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     piles_per_partition = 1 + expected * layout.itemsize // (partitions * PILE_BYTES)
@@ -44,7 +46,7 @@ def shared_entries(
     schema = pa.schema([*((name, pa.from_numpy_dtype(layout[name])) for name in layout.names), ("later", pa.bool_())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _gathered(part for batch in batches for part in entries_of(batch)):
+        for entries in _gathered(part for batch in _distinct(batches, identity) for part in entries_of(batch)):
             yield _packs(entries, piles)
 
     def sift(packs: pa.Table) -> pa.Table:
@@ -54,10 +56,21 @@ def shared_entries(
         return pa.table([*(found[name] for name in layout.names), found["owner"] != lowest], schema=schema)
 
     ship_library(rows.sparkSession)
-    packed = rows.sortWithinPartitions(*order).mapInArrow(pack, "pile int, entries binary")
+    packed = rows.sortWithinPartitions(*identity).mapInArrow(pack, "pile int, entries binary")
     return packed.repartitionById(tasks, "pile").groupBy("pile").applyInArrow(sift, from_arrow_schema(schema))
 
 
+def _distinct(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches without the rows that equal the one before in some columns."""
+    previous = None
+    for batch in filter(len, batches):
+        values = np.column_stack([batch[name].to_numpy() for name in columns])
+        is_new = np.append(not np.array_equal(values[0], previous), (values[1:] != values[:-1]).any(axis=1))
+        previous = values[-1]
+        if is_new.any():
+            yield batch.filter(is_new)
+
+
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for part in parts:

@@ -103,7 +103,7 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 2 * total_bytes // chunking.window
     runs = shared_entries(texts, ["doc_id", "text_hash"], partial(_runs, chunking=chunking), _RUN, expected)
-    later = F.collect_list(F.when(F.col("later"), F.struct("start", "length")))
+    later = F.collect_set(F.when(F.col("later"), F.struct("start", "length")))
     repeated = stored(runs.groupBy(F.struct("owner", "text_hash").alias("document")).agg(later.alias("runs")))
 
     document = F.struct(F.col("doc_id").cast("long").alias("owner"), F.hash(whole_text()).alias("text_hash"))

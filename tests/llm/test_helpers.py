@@ -79,6 +79,17 @@ def test_entries_are_shared_within_and_across_tasks(spark):
     assert values(found.groupBy(*layout.names).agg(F.max("later"))) == sorted(expected)
 
 
+def test_copies_of_a_row_send_one_entry_per_task(spark):
+    layout = np.dtype([("key", "i8"), ("owner", "i8")])
+
+    def entries_of(batch):
+        yield np.array([(7, owner) for owner in batch["owner"].to_pylist()], layout)
+
+    copies = spark.range(50_000, numPartitions=2).selectExpr("if(id = 0, 2, 1) as owner")
+    found = values(shared_entries(copies, ["owner"], entries_of, layout, 0), "owner", "later")
+    assert set(found) == {(1, False), (2, True)} and len(found) <= 4
+
+
 def test_union_find_unites_chains_and_hubs_that_span_many_tasks(spark):
     chain = random.Random(2).sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300)), (2000, 2001), (2001, 2000)]
