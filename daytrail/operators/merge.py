@@ -91,19 +91,17 @@ def upsert_preferred(
         return MergeReport(write, write.row_count, write.row_count, None)
 
     with cached(best, fill=False):
-        partitions = partitions_in(best, partition_by)
-        rivals = with_keys(base.read(partitions), best.select(*key))
-        contest = union_all([best.withColumn("_incoming", F.lit(True)), rivals])
-        content = row_as_json(map(column_named, contest.drop("_incoming").columns))
-        order = Window.partitionBy(*key).orderBy(*precedence, F.desc("_incoming"))
-        ranked = contest.withColumns({"_rank": F.row_number().over(order), "_beaten": F.lead(content).over(order)})
-        winners = ranked.where(F.col("_incoming") & (F.col("_rank") == 1) & ~content.eqNullSafe(F.col("_beaten")))
-        winners = winners.withColumn("_replaces", F.isnotnull("_beaten")).drop("_incoming", "_rank", "_beaten")
-        with cached(winners, fill=False):
-            replacing = winners.where("_replaces")
-            rewritten = partitions_in(replacing, partition_by)
-            write = _apply(table, base, winners.drop("_replaces"), replacing.select(*key), rewritten, partition_by)
-    return MergeReport(write, partitions.total(), write.row_count - rewritten.total(), set(partitions))
+        partitions, keys = partitions_in(best, partition_by), best.select(*key)
+        # Looking at keys alone first spares reading whole rows from the partitions that only gain new ones.
+        contested = partitions_in(with_keys(base.read(partitions), keys), partition_by)
+        if contested:
+            with cached(_changes(best, with_keys(base.read(contested), keys), key, precedence), fill=False) as changes:
+                replacing = changes.where("_replaces")
+                rewritten = partitions_in(replacing, partition_by)
+                write = _apply(table, base, changes.drop("_replaces"), replacing.select(*key), rewritten, partition_by)
+        else:
+            write = _apply(table, base, best, keys, (), partition_by)
+    return MergeReport(write, partitions.total(), partitions.total() - contested.total(), set(partitions))
 
 
 def insert_missing(table: Table, batch: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> WriteReport:
@@ -143,6 +141,16 @@ def replace_partitions(table: Table, rows: DataFrame, partition_by: Sequence[str
     return table.swap(base, partitions, balanced(rows, partition_by), partition_by)
 
 
+def _changes(incoming: DataFrame, rivals: DataFrame, key: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
+    """The incoming rows that have no stored rival, or that beat one that differs, which ``_replaces`` tells."""
+    contest = union_all([incoming.withColumn("_incoming", F.lit(True)), rivals])
+    content = row_as_json(map(column_named, contest.drop("_incoming").columns))
+    order = Window.partitionBy(*key).orderBy(*precedence, F.desc("_incoming"))
+    ranked = contest.withColumns({"_rank": F.row_number().over(order), "_beaten": F.lead(content).over(order)})
+    winners = ranked.where(F.col("_incoming") & (F.col("_rank") == 1) & ~content.eqNullSafe(F.col("_beaten")))
+    return winners.withColumn("_replaces", F.isnotnull("_beaten")).drop("_incoming", "_rank", "_beaten")
+
+
 def _exchange(
     table: Table, base: Snapshot, old: DataFrame, new: DataFrame, key: Sequence[str], partition_by: Sequence[str]
 ) -> WriteReport:

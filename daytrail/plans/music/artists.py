@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.functions.text import non_empty
-from daytrail.operators.history import END, START, daily_changes, versions
+from daytrail.operators.history import END, OPEN_END, START, daily_changes, versions
 from daytrail.operators.lookup import with_keys
 from daytrail.operators.merge import replace_groups, upsert_preferred
 from daytrail.operators.validation import TableSchema, not_null
@@ -23,6 +23,8 @@ HISTORY_SCHEMA = TableSchema(
     strict=True,
 )
 
+# Closed versions lie in a partition of their own, to which loads in order only ever append.
+_IS_OPEN = "_is_open"
 _ANSWER = ("artist_id", ANSWERED_ON, "name", "genres")
 _VERSION_KEY = ["artist_id", START]
 
@@ -62,14 +64,17 @@ class ArtistHistoryJob(SilverJob):
         answers, history = lake.register(self.winners_key), lake.register(self.table_key)
         merged = upsert_preferred(answers, valid, self.key, self.precedence(), [ANSWERED_ON])
         if not history.exists():
-            return StoreReport(merged, history.overwrite(self.conformed(self.finish(answers.read(), feeds))))
+            return StoreReport(merged, history.overwrite(self._stored_versions(answers.read(), feeds), [_IS_OPEN]))
 
         (first_day,) = valid.agg(F.min(ANSWERED_ON)).first()
         replayed, artists = F.col(ANSWERED_ON) >= F.lit(first_day), valid.select("artist_id").distinct()
         earlier, later = history.read().where(~replayed), answers.read().where(replayed)
         observations = with_keys(earlier.select(*_ANSWER).union(later.select(*_ANSWER)), artists)
-        wanted = self.conformed(self.finish(observations, feeds))
-        return StoreReport(merged, replace_groups(history, artists, wanted, _VERSION_KEY))
+        wanted = self._stored_versions(observations, feeds)
+        return StoreReport(merged, replace_groups(history, artists, wanted, _VERSION_KEY, [_IS_OPEN]))
+
+    def _stored_versions(self, observations: DataFrame, feeds: Feeds) -> DataFrame:
+        return self.conformed(self.finish(observations, feeds)).withColumn(_IS_OPEN, F.col(END) == OPEN_END)
 
 
 ARTIST_HISTORY = ArtistHistoryJob()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daytrail.operators.columns import union_all
 from daytrail.operators.lookup import with_keys
 from daytrail.operators.merge import replace_groups
 from daytrail.plans.location.movement import DEVICE
@@ -20,6 +21,8 @@ from daytrail.streaming.runner import CATCH_UP, Pace, run_to_end, start_batches
 
 POSITIONS_KEY = "gold/location/live_last_positions"
 
+# The table is partitioned by the day on which a device was last heard, so that silent ones are not rewritten.
+_HEARD_ON = "_heard_on"
 # The order of these fields decides which point is a device's last: by its time, then by its arrival.
 _POINT = ("timestamp", *LINEAGE, "latitude", "longitude", "battery_level", "motion")
 
@@ -33,8 +36,8 @@ def update_positions(batches: DataFrame, feeds: Feeds, lake: Lake) -> None:
     points = POINTS.valid_rows(feeds, batches).select(*DEVICE, *_POINT, F.col(ARRIVED_AT).alias("last_received_at"))
     with cached(_last_points(points), fill=False) as latest:
         devices = latest.select(*DEVICE)
-        rows = _last_points(latest.unionByName(with_keys(table.read(), devices))) if table.exists() else latest
-        replace_groups(table, devices, rows, DEVICE)
+        rows = _last_points(union_all([latest, with_keys(table.read(), devices)])) if table.exists() else latest
+        replace_groups(table, devices, rows.withColumn(_HEARD_ON, F.to_date("last_received_at")), DEVICE, [_HEARD_ON])
 
 
 def _last_points(points: DataFrame) -> DataFrame:
@@ -52,4 +55,4 @@ def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream GPS batches, and return where each device was last seen and with how much battery."""
     lake = Lake.scratch(spark, "stream_last_position")
     run_to_end(start_last_position(Feeds(spark, data_dir), lake))
-    return lake.table(POSITIONS_KEY).read().drop(*LINEAGE)
+    return lake.table(POSITIONS_KEY).read().drop(*LINEAGE, _HEARD_ON)

@@ -109,3 +109,10 @@ def test_a_rerun_takes_a_later_answer_of_the_same_day(feeds_of, lake):
     for answer in (artist(1, "2026-02-17 04:00", ["pop"]), artist(2, "2026-02-17 05:00", ["folk"])):
         bronze.store_artist_details(feeds_of(play_fetches=played, artist_fetches=[answer]), lake)
     assert values(bronze.latest_artist_details(lake), "genres") == [(["folk"],)]
+
+
+def test_a_change_rewrites_no_closed_version(feeds_of, lake):
+    past = [artist(day, f"2026-02-0{day}", [f"genre {day}"]) for day in range(1, 6)]
+    ARTIST_HISTORY.run(feeds_of(artist_fetches=[*past, artist(8, "2026-02-01", [], "b")]), lake)
+    write = ARTIST_HISTORY.run(feeds_of(artist_fetches=[artist(9, "2026-02-09", ["pop"])]), lake).write
+    assert (write.row_count, write.rows_carried, ARTIST_HISTORY.read(lake).count()) == (2, 1, 7)
