@@ -96,12 +96,13 @@ class MinHash:
         return self.coordinates // self.band_width
 
     @cached_property
-    def _exact_threshold(self) -> Fraction:
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def accepts(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
         """Whether sets of these sizes reach the threshold, decided in whole numbers."""
-        return intersection * self._exact_threshold.denominator >= union * self._exact_threshold.numerator
+        return intersection * self.exact_threshold.denominator >= union * self.exact_threshold.numerator
 
     def shingles(self, texts: Sequence[bytes]) -> Shingles:
         """The shingles of some texts."""

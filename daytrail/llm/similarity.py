@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytrail.llm.arrays import as_list, offsets, ranges, text_slices
+from daytrail.llm.crowds import certain_links, deviation_buckets, deviations_from_core, with_crowds
 from daytrail.llm.frames import Store, digest, stored, working_tables
 from daytrail.llm.minhash import MinHash
 from daytrail.llm.shared_keys import shared_entries
@@ -42,6 +43,8 @@ class Room:
 
 # A pivot may lead as many buckets as there are bands, so each of them gives its cell only a little.
 _CELL = Room(texts=24, text_bytes=1 << 18)
+# With more blocks than this outside its main component, a bucket is crowded: filtering it costs less than checking it.
+_MOST_BLOCKS = 1
 
 
 def band_entries(text_hashes: np.ndarray, band_keys: np.ndarray) -> np.ndarray:
@@ -67,8 +70,10 @@ def near_copy_groups(
     1. Equal texts count once, and texts that are alone in all their buckets go no further.
     2. A text is sent to the cell of each of its buckets' pivots, where a task checks it against the others. That
        settles the small buckets. A large one is spread over many cells, which mostly unites it around its pivot.
-    3. What is still apart in a large bucket is checked against the whole bucket, a ``block`` against a block. Only this
-       step can grow faster than the corpus: with a bucket's size times its blocks of texts that are still apart.
+    3. Buckets in which more than a ``block`` is still apart go through the exact filters of ``crowds``. Those link what
+       needs no check, and put the rest in smaller buckets wherever that leaves less to check.
+    4. What is still apart in a large bucket is checked against the whole bucket, a block against a block. Only this
+       step can grow faster than the corpus, and only for crowds whose texts have nothing rare to tell them apart.
     """
     with working_tables(texts.sparkSession) as store:
         shared = shared_entries(banded, ["owner"], entries_of, _BAND_ENTRY, text_count * minhash.bands)
@@ -117,13 +122,49 @@ def _settle_large_buckets(
     unsettled = members.where("cells > 1 and node != pivot")
     if unsettled.isEmpty():
         return labels
-    unsettled = store(relabel(unsettled.withColumn("component", F.col("node")), "component", labels))
-    more_links = _checked_links(_block_cells(unsettled, block), candidates, minhash)
-    return union_find(more_links.union(labels.select("component", "node")), store)
+    unsettled = store(_with_components(unsettled.select("key", "node", "owner", "length"), labels))
+    blocks = store(_blocks(unsettled, block))
+    crowded = blocks.where(F.col("other_blocks") > _MOST_BLOCKS).select("key")
+    if not crowded.isEmpty():
+        members = lookup(unsettled, crowded, ["key"], "left_semi")
+        thinned, labels = _thin_out(members, labels, candidates, minhash, block, store)
+        uncrowded = lookup(unsettled, crowded, ["key"], "left_anti")
+        unsettled = store(_with_components(uncrowded.unionByName(thinned), labels))
+        blocks = store(_blocks(unsettled, block))
+    return _united(labels, _checked_links(_block_cells(unsettled, blocks), candidates, minhash), store)
 
 
-def _block_cells(members: DataFrame, room: Room) -> DataFrame:
-    """Cells of two blocks each. The blocks of a bucket's main component come last and never meet each other.
+def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return relabel(rows.withColumn("component", F.col("node")), "component", labels)
+
+
+def _united(labels: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    return union_find(links.union(labels.select("component", "node")), store)
+
+
+def _thin_out(
+    members: DataFrame, labels: DataFrame, candidates: DataFrame, minhash: MinHash, block: Room, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets to check in the place of crowded ones, and the labels with the certain links."""
+    members = with_crowds(members, store)
+    texts = members.select("crowd", "node").distinct().join(candidates.select("node", "text"), "node")
+    texts = deviations_from_core(texts, minhash, store)
+    labels = _united(labels, certain_links(texts), store)
+    narrowed = deviation_buckets(_with_components(texts, labels), minhash, store)
+    narrowed = store(_with_components(narrowed.join(candidates.select("node", "owner", "length"), "node"), labels))
+
+    def cost(buckets: DataFrame, sign: int) -> DataFrame:
+        seated = _with_blocks(buckets, _blocks(buckets, block))
+        return seated.select("crowd", (sign * block.load().cast("double") * F.col("partners")).alias("cost"))
+
+    savings = cost(_with_components(members, labels), 1).union(cost(narrowed, -1))
+    cheaper = store(savings.groupBy("crowd").agg(F.sum("cost").alias("saved")).where("saved > 0").select("crowd"))
+    as_before = lookup(members, cheaper, ["crowd"], "left_anti")
+    return lookup(narrowed, cheaper, ["crowd"], "left_semi").unionByName(as_before).drop("crowd"), labels
+
+
+def _blocks(members: DataFrame, room: Room) -> DataFrame:
+    """For each bucket with several components: the ``main`` one, and the blocks that it and all others fill.
 
     Large blocks only save sending the other side often. So where that side is small, the main blocks are too.
     """
@@ -135,13 +176,23 @@ def _block_cells(members: DataFrame, room: Room) -> DataFrame:
         F.ceil(F.max("load") / main_room).alias("main_blocks"),
         room.parts(other_load).alias("other_blocks"),
     )
+    return buckets.where("other_blocks > 0")
+
+
+def _with_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add each member's ``block``, which meets the first ``partners`` blocks. Main ones come last and never meet."""
     in_main, others = F.col("component") == F.col("main"), F.col("other_blocks")
     block = F.when(in_main, others + F.pmod("owner", "main_blocks")).otherwise(F.pmod("owner", others))
-    partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1)
+    partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
+    return lookup(members, blocks, ["key"], "inner").withColumns({"block": block, "partners": partners})
+
+
+def _block_cells(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Cells of two blocks each."""
     cell = F.xxhash64("key", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        lookup(members, buckets.where(others > 0), ["key"], "inner")
-        .select("key", "node", "component", block.alias("block"), F.explode(partners).alias("partner"))
+        _with_blocks(members, blocks)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .where("block != partner")
         .select(cell.alias("cell"), "node", "component")
     )

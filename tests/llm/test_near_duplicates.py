@@ -70,8 +70,15 @@ def test_components_equal_those_of_all_pairs(spark):
     assert [row[2] for row in expected[:7]] == [0, 0, 2, 3, 3, 3, 3]
 
 
-def test_a_hot_group_loses_no_link_when_its_buckets_are_cut_into_blocks(spark, monkeypatch):
+def unhelpful_buckets(texts, minhash, store):
+    """More work than the bands left, and without half of the texts, so that links are lost if these are ever used."""
+    return texts.where("node % 2 = 0").selectExpr("crowd", "explode(sequence(1L, 300L)) as key", "node")
+
+
+@pytest.mark.parametrize("narrowing", [similarity.deviation_buckets, unhelpful_buckets])
+def test_a_hot_group_loses_no_link_when_its_buckets_are_cut_into_blocks(spark, monkeypatch, narrowing):
     monkeypatch.setattr(similarity, "_CELL", Room(texts=1, text_bytes=1))
+    monkeypatch.setattr(similarity, "deviation_buckets", narrowing)
     base = prose(3, 120)
     variants = [edited(base, 1 + seed % 4, seed) for seed in range(130)]
     texts = [*variants, *(edited(text, 2, -seed) for seed, text in enumerate(variants[:50], 200)), *[variants[0]] * 60]
