@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytrail.plans.location.addresses import ADDRESS_COLUMNS, entries_near, is_expired, with_addresses
 from daytrail.plans.location.cache import refresh_cache, stored_cache
 from daytrail.plans.location.resolvers import Resolver, district_resolver
-from daytrail.plans.location.silver import ADDRESS_SOURCE, POINTS
+from daytrail.plans.location.silver import ADDRESS_SOURCE, ADDRESSED_AT, POINTS
 from daytrail.plans.silver import ARRIVED_AT, POSITION, RECORD_ID
 from daytrail.session import cached
 from daytrail.sources.feeds import GEOCODE_CACHE, Feeds
@@ -19,7 +19,8 @@ def fill_addresses(feeds: Feeds, lake: Lake, resolver: Resolver) -> int:
     """Resolve the missed points, cache the answers, fill the points that now match, and return their number.
 
     A point stays marked as missed until it is filled. So after a stop between the two writes, the next run finds the
-    answers in the cache and fills the points without asking again.
+    answers in the cache and fills the points without asking again. A filled point counts as changed at ``as_of``,
+    so the gold run for that day brings its address into the reports, however old the point is.
     """
     points, cache, grid = lake.table(POINTS.table_key), stored_cache(feeds, lake), feeds.cache.grid
     with cached(points.read().where(F.isnull(ADDRESS_SOURCE)).drop(*ADDRESS_COLUMNS), fill=False) as missed:
@@ -28,7 +29,8 @@ def fill_addresses(feeds: Feeds, lake: Lake, resolver: Resolver) -> int:
         entries = entries_near(missed, cache.read(), grid).where(~is_expired(feeds.as_of))
         matched = with_addresses(missed, entries, grid=grid, rank="_match_rank").where("_match_rank is not null")
         source = F.when(F.col("_match_rank") == 0, "resolver").otherwise("neighbour")
-        return POINTS.merge(points, matched.withColumn(ADDRESS_SOURCE, source).drop("_match_rank")).write.row_count
+        filled = matched.withColumns({ADDRESS_SOURCE: source, ADDRESSED_AT: F.lit(feeds.as_of)})
+        return POINTS.merge(points, filled.drop("_match_rank")).write.row_count
 
 
 def location_address_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ from daytrail.operators.merge import insert_missing
 from daytrail.operators.validation import TableSchema, in_range, not_null, reasons
 from daytrail.plans.location.addresses import ADDRESS_COLUMNS, entries_near, is_expired, valid_entries, with_addresses
 from daytrail.plans.location.features import READINGS, batch_elements
-from daytrail.plans.silver import LINEAGE, WHOLE_RECORD, SilverJob, StoreReport, lineage
+from daytrail.plans.silver import ARRIVED_AT, LINEAGE, WHOLE_RECORD, SilverJob, StoreReport, lineage
 from daytrail.sources.feeds import GEOCODE_CACHE, LOCATION_BATCHES, Feeds
 from daytrail.sources.lake import Lake
 
 # Where a stored point got its address. It is null as long as no entry of the cache has served the point.
 ADDRESS_SOURCE = "_address_source"
+# When a point that the cache had missed got its address. The table gains this column with its first backfill.
+ADDRESSED_AT = "_addressed_at"
 
 _READING_RULES = (in_range("speed", -1), in_range("battery_level", 0, 1, reason="battery_range"))
 
@@ -50,7 +52,8 @@ class PointsJob(SilverJob):
     day_column = "date"
     time_column = "timestamp"
     measure = "horizontal_accuracy"
-    internal_columns = (*LINEAGE, ADDRESS_SOURCE)
+    internal_columns = (*LINEAGE, ADDRESS_SOURCE, ADDRESSED_AT)
+    change_times = (ARRIVED_AT, ADDRESSED_AT)
 
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:
         origin = lineage(self.feed, F.col("position"), F.col("defect"))

@@ -109,6 +109,8 @@ _BASELINE = Reach(after=readings.BASELINE_DAYS)
 _AVERAGE = Reach(after=summaries.AVERAGE_DAYS - 1)
 # A title's next snapshot may be any number of days later. The life summary counts it towards the day before.
 _SNAPSHOTS = Reach(after=None)
+# What is new in a week, or was gained in it, depends on all weeks before.
+_LATER_WEEKS = Reach(before=6, after=None)
 _LIFE_REACH = (_LEGS, *[_SAME_DAY] * 3, Reach(before=1, after=None), *[_SAME_DAY] * 3)
 
 _SCREENS = (PHONE_DAYS, DESKTOP_APPS)
@@ -130,13 +132,13 @@ GOLD_TABLES = (
     GoldTable("health", "workout_places", workouts.starting_places, (WORKOUTS, POINTS)),
     GoldTable("health", "workout_soundtrack", workouts.soundtrack, (WORKOUTS, PLAYS)),
     GoldTable("music", "genre_listening_weekly", listening.genres_per_week, (PLAYS, ARTIST_HISTORY), "week_start"),
-    GoldTable("music", "top_artists_weekly", listening.top_artists, (PLAYS,), "week_start"),
+    GoldTable("music", "top_artists_weekly", listening.top_artists, (PLAYS,), "week_start", (_LATER_WEEKS,)),
     GoldTable("music", "listening_sessions", listening.sessions, (PLAYS,)),
     GoldTable(
         "console", "console_daily_playtime", playtime_between_snapshots, (GAME_TOTALS,), "processed_date", (_SNAPSHOTS,)
     ),
-    GoldTable("console", "trophy_gains_weekly", trophy_gains, (GAME_PROFILES,), "week_start"),
-    GoldTable("code", "code_activity_weekly", weekly_activity, (CODE_ACTIVITY,), "week_start"),
+    GoldTable("console", "trophy_gains_weekly", trophy_gains, (GAME_PROFILES,), "week_start", (_LATER_WEEKS,)),
+    GoldTable("code", "code_activity_weekly", weekly_activity, (CODE_ACTIVITY,), "week_start", (_LATER_WEEKS,)),
     GoldTable("screen", "screen_time_daily", summaries.screen_time_per_day, _SCREENS, "day", (_AVERAGE, _AVERAGE)),
     GoldTable("screen", "top_apps_weekly", summaries.top_apps, (DESKTOP_APPS,), "week_start", (_SAME_WEEK,)),
     GoldTable("overview", "activity_streaks", life.streaks, (WORKOUTS, CODE_ACTIVITY, PLAYS)),

@@ -14,6 +14,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ class SilverJob(ABC):
     ``key`` identifies a candidate and determines its ``day_column``, by which the table is partitioned.
     ``time_column`` is the one whose range a load reports, and ``measure`` a SQL expression whose sum serves as a
     control total. The run for a day reads what arrived ``arrival_lag_days`` later. ``internal_columns`` are stored
-    for other jobs but are not published.
+    for other jobs but are not published. ``change_times`` are those of them that tell when a row came or was amended.
     """
 
     name: str
@@ -98,6 +100,7 @@ class SilverJob(ABC):
     measure: str
     arrival_lag_days: int = 0
     internal_columns: tuple[str, ...] = LINEAGE
+    change_times: tuple[str, ...] = (ARRIVED_AT,)
 
     @abstractmethod
     def candidates(self, raw: DataFrame, feeds: Feeds) -> DataFrame:
@@ -190,9 +193,10 @@ class SilverJob(ABC):
         return self.table_key
 
     def days_changed(self, lake: Lake, arrival_days: DayRange) -> set[int]:
-        """The numbers of the days with a winning row that arrived on some days. File statistics rule out the others."""
+        """The numbers of the days with a row that came or was amended on some days. File statistics skip others."""
         winners = lake.table(self.winners_key).existing_snapshot()
-        changed = winners.read().where(arrival_days.covers(F.col(ARRIVED_AT)))
+        times = [F.col(column) for column in self.change_times if column in winners.schema.names]
+        changed = winners.read().where(reduce(or_, map(arrival_days.covers, times)))
         return {day_number(day) for (day,) in partitions_in(changed, winners.partition_by)}
 
     def quarantined(self, lake: Lake) -> DataFrame:

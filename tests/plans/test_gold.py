@@ -4,10 +4,26 @@ from datetime import date
 
 from daytrail.days import DayRange
 from daytrail.plans.console.silver import GAME_TOTALS
+from daytrail.plans.location.address_backfill import fill_addresses
+from daytrail.plans.location.resolvers import district_resolver
 from daytrail.plans.location.silver import POINTS
+from daytrail.plans.music.plays import PLAYS
 from daytrail.plans.operations.gold import GOLD_TABLES, publish
 from daytrail.plans.screen.silver import DESKTOP_APPS, PHONE_DAYS
-from tests.builders import at, batch, desktop_report, game_details, game_total, point, request
+from daytrail.sources.feeds import GEOCODE_CACHE
+from tests.builders import (
+    at,
+    batch,
+    cache_entry,
+    desktop_report,
+    game_details,
+    game_total,
+    play,
+    play_fetch,
+    point,
+    request,
+    values,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -57,6 +73,29 @@ def test_a_missed_snapshot_corrects_the_next_one_however_far_off(feeds_of, lake)
     assert days_rewritten("console_daily_playtime", [GAME_TOTALS], lake, *loads, date(2026, 2, 12)) == [12, 27]
 
 
+def test_a_late_play_takes_the_discovery_from_a_later_week_and_leaves_earlier_weeks_alone(feeds_of, lake):
+    plays = [play("2026-02-03T10:00:00Z", artists=["a"]), play("2026-02-18T10:00:00Z", artists=["b"])]
+    late = play_fetch(2, "2026-02-25", play("2026-02-15T10:00:00Z", artists=["b"]))
+    loads = feeds_of(play_fetches=[play_fetch(1, "2026-02-19", *plays)]), feeds_of(play_fetches=[late])
+    assert days_rewritten("top_artists_weekly", [PLAYS], lake, *loads, date(2026, 2, 25)) == [9, 16]
+    weeks = values(lake.table("gold/music/top_artists_weekly").read(), "week_start", "artist_name", "is_new")
+    assert [row[1:] for row in weeks] == [("A", True), ("B", True), ("B", False)]
+
+
+def test_an_address_filled_in_later_reaches_the_week_of_its_old_point(feeds_of, lake):
+    town = [{"long_name": "Town", "types": ["locality"]}]
+    expired = cache_entry("u4pruy", "A", expires="2026-02-02", components=town)
+    feeds = feeds_of(location_batches=[batch(1, point(lat=57.64911, lng=10.40744))], geocode_cache=[expired])
+    (gold,) = (table for table in GOLD_TABLES if table.name == "time_per_city")
+    POINTS.run(feeds, lake)
+    publish(lake, [gold])
+    assert values(lake.table(gold.key).read(), "city") == [(None,)]
+
+    fill_addresses(feeds, lake, district_resolver(feeds.read(GEOCODE_CACHE)))
+    publish(lake, [gold], DayRange.only(feeds.as_of.date()))
+    assert values(lake.table(gold.key).read(), "city") == [("Town",)]
+
+
 def test_points_at_the_ends_of_the_calendar_stop_nothing(feeds_of, lake):
     times = ["0001-01-01T00:{}:00+05:00", "0001-01-01T00:{}:00Z", "9999-12-31T23:{}:00Z", "9999-12-31T23:{}:00-05:00"]
     first, late = (batch(n, *(point(time.format(n)) for time in times), received=f"2026-02-{n}") for n in (10, 25))
