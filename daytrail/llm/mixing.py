@@ -8,14 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daytrail.llm.frames import let, read_table, stored, with_total_before, working_tables
+from daytrail.llm.deadlines import with_slots
+from daytrail.llm.frames import Store, read_table, shuffle_partitions, stored, with_total_before, working_tables
 
 LONGEST_PERIOD = 10_000
+DOCUMENT_WEIGHT = 1_000_000
+
+_BLOCKS_PER_PART = 256
 
 
 @dataclass(frozen=True)
 class Weights:
-    """Whole-number weights of named sources, and one that all ``other`` sources share. Their sum is the period."""
+    """Whole-number weights of named sources, and one that all ``other`` sources divide by their numbers of blocks.
+
+    Their sum is the period. Finer weights than it allows can be given to ``pfair_schedule`` as a table.
+    """
 
     sources: Mapping[str | None, int]
     other: int = 0
@@ -31,29 +38,25 @@ class Weights:
 
     @property
     def period(self) -> int:
-        """The number of slots after which the schedule repeats."""
+        """The number of slots in which each named source is served as often as its weight says."""
         return sum(self.lanes)
 
 
-def temperature_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 1_000) -> Weights:
-    """Weights that damp large sources: one of k times the average documents counts as ``k ** exponent`` times.
+def temperature_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """The ``weight`` of every ``source``: one of k times the average documents counts as ``k ** exponent`` times.
 
-    Smaller sources keep their proportions. Weighed up, they would run out early and end the mix for all. The weights
-    sum to about ``resolution``. Sources too small for a weight of 1 are pooled, which bounds what is collected.
+    Smaller sources keep their exact proportions. Weighed up, they would run out early and end the mix for all. A
+    document weighs ``DOCUMENT_WEIGHT``, so a damped source's quota in the whole mix is right to a millionth of one.
     """
     sizes = stored(docs.groupBy(_source()).count())
-    relative = F.col("count") / (sizes.agg(F.avg("count")).first()[0] or 1)
-    masses = sizes.select("source", F.least(relative, F.pow(relative, exponent)).alias("mass"))
-    unit = (masses.agg(F.sum("mass")).first()[0] or 1) / resolution
-    weights = masses.select("source", F.round(F.col("mass") / unit, 9).alias("weight"))
-    named = {source: int(weight) for source, weight in weights.where("weight >= 1").orderBy("source").collect()}
-    pooled = weights.where("weight < 1").agg(F.sum("weight")).first()[0]
-    return Weights(named, 0 if pooled is None else max(1, int(pooled)))
+    average = sizes.agg(F.avg("count")).first()[0] or 1
+    damped = F.ceil(F.pow(F.col("count") / average, exponent) * average * DOCUMENT_WEIGHT)
+    return sizes.select("source", F.least(F.col("count") * DOCUMENT_WEIGHT, damped).alias("weight"))
 
 
 def pfair_schedule(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 1,
     size: Column | None = None,
     shortfall: float = 0.01,
@@ -67,35 +70,37 @@ def pfair_schedule(
     on ties that of the source named first. So at every slot, each source is less than one block off its target
     (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-    The slots of a source that has run out stay empty, and the others keep their proportions. Documents are ``in_mix``
-    until sources with more than ``shortfall`` of the weight have run out. The rest is surplus, and keeps its order.
+    A table of ``weights`` has one row per ``source``, with a whole ``weight``. It names the sources in sorted order,
+    and those it leaves out have weight 0. It may have any number of rows, and is not collected.
+
+    A source has run out at the slot of the first block that it lacks. That slot stays empty, as do those for which no
+    block is released, so the others keep their proportions. Documents are ``in_mix`` until sources with more than
+    ``shortfall`` of the weight have run out. The rest is surplus, and keeps its order.
 
     Null is a source like any other. One with weight 0 has null slots and is not in the mix. Rows equal in id and
     source, a null id included, are one document of their summed size. A null size is 0. Other columns are ignored.
     """
     if block_size < 1:
         raise ValueError("A block must hold something.")
-    spark = docs.sparkSession
     amount = F.greatest((F.lit(1) if size is None else size).cast("long"), F.lit(0))
-    names = F.lit(list(weights.sources)).cast("array<string>")
-    lanes = F.broadcast(spark.range(1).select(F.posexplode(names).alias("lane", "name")))
-    with working_tables(spark) as store:
-        sized = docs.groupBy("doc_id", _source()).agg(F.sum(amount).alias("size"))
-        queued = sized.join(lanes, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
-        queued = store(queued.fillna({"lane": len(weights.sources)}))
-        shuffled = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "source"]
-        queued = stored(with_total_before(queued, "ahead", F.col("size"), shuffled, ["lane"], store))
-
-    turns = stored(_period(spark, weights))
-    end = _end_of_mix(queued, turns, weights, block_size, shortfall)
-    block, weight = F.col("block"), F.col("weight")
-    return _with_slots(queued.withColumn("block", _floor(F.col("ahead"), F.lit(block_size))), turns, weights).select(
+    with working_tables(docs.sparkSession) as store:
+        sized = store(docs.groupBy("doc_id", _source()).agg(F.sum(amount).alias("size")))
+        shuffled = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+        queued = stored(with_total_before(sized, "ahead", F.col("size"), shuffled, ["source"], store))
+        blocks = _floor(F.sum("size") + block_size - 1, F.lit(block_size))
+        lanes = store(_lanes(sized.groupBy(_origin()).agg(blocks.alias("blocks")), weights, store))
+        last_lane, total = (value or 0 for value in lanes.agg(F.max("lane"), F.sum("weight")).first())
+        turns = stored(with_slots(_blocks(lanes, total), last_lane + 1, store))
+        end = _end_of_mix(turns, shortfall * total, store)
+
+    placed = queued.select("doc_id", "source", _origin(), _floor(F.col("ahead"), F.lit(block_size)).alias("block"))
+    return placed.join(turns, ["origin", "block"], "left").select(
         "doc_id",
         "source",
-        F.coalesce(weight / max(1, weights.period), F.lit(0.0)).alias("share"),
+        F.coalesce(F.col("weight") / max(1, total), F.lit(0.0)).alias("share"),
         "block",
-        _release(block, weight, weights.period).alias("release"),
-        _deadline(block, weight, weights.period).alias("deadline"),
+        "release",
+        "deadline",
         "slot",
         F.coalesce(F.col("slot") < end, F.lit(False)).alias("in_mix"),
     )
@@ -118,59 +123,61 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _floor(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend.cast("long"), divisor.cast("long"))
-
+def _origin() -> Column:
+    """The source in a struct, in which null joins like any other name."""
+    return F.struct(_source()).alias("origin")
 
-def _release(block: Column, weight: Column, period: int) -> Column:
-    return _floor(block * period, weight)
-
-
-def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _floor((block + 1) * period + weight - 1, weight)
 
+def _floor(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
+def _lanes(supply: DataFrame, weights: Weights | DataFrame, store: Store) -> DataFrame:
+    """Each ``origin`` that has a ``weight``, with its number of ``blocks`` and its ``lane`` in the order of naming."""
+    lanes = _named_lanes(supply, weights, store) if isinstance(weights, Weights) else _table_lanes(weights, store)
+    return lanes.where("weight > 0").join(supply, "origin", "left").fillna({"blocks": 0})
+
+
+def _table_lanes(weights: DataFrame, store: Store) -> DataFrame:
+    listed = store(weights.groupBy(_origin()).agg(F.max("weight").alias("weight"), F.count("*").alias("listings")))
+    if not listed.where("listings > 1 or weight is null or weight < 0 or weight % 1 != 0").isEmpty():
+        raise ValueError("Weights must be whole numbers, none negative, and one per source.")
+    whole = listed.select("origin", F.col("weight").cast("long").alias("weight"))
+    return with_total_before(whole, "lane", F.lit(1), ["origin"], store=store)
+
+
+def _named_lanes(supply: DataFrame, weights: Weights, store: Store) -> DataFrame:
+    """All weights are multiplied by the blocks of the other sources, so that these divide theirs without remainder."""
+    names, lane = F.lit(list(weights.sources)).cast("array<string>"), F.col("lane")
+    named = supply.sparkSession.range(1).select(F.posexplode(names).alias("lane", "source")).select(_origin(), "lane")
+    others = store(supply.join(named, "origin", "anti").select("origin", F.greatest("blocks", F.lit(1)).alias("part")))
+    parts = others.agg(F.sum("part")).first()[0]
+    if parts:
+        others = with_total_before(others, "lane", F.lit(1), ["origin"], store=store)
+    else:
+        # Like that of a named source without documents, the weight has run out from the start.
+        others, parts = supply.sparkSession.range(1).toDF("lane").withColumn("part", F.lit(1)), 1
+    others = others.withColumns({"lane": lane + len(weights.sources), "weight": F.col("part") * weights.other})
+    named = named.withColumn("weight", F.get(F.lit(weights.lanes), lane).cast("long") * parts)
+    return named.unionByName(others.drop("part"), allowMissingColumns=True)
+
+
+def _blocks(lanes: DataFrame, total: int) -> DataFrame:
+    """Each ``block`` of each lane and the first one that it lacks, with ``release`` and ``deadline``."""
+    parts = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), "blocks", F.lit(_BLOCKS_PER_PART))))
+    last = F.least("blocks", F.col("first") + _BLOCKS_PER_PART - 1)
+    # The product of a block's number and the total weight can exceed 64 bits.
+    start, weight = F.col("block").cast("decimal(19, 0)") * total, F.col("weight")
+    return (
+        parts.repartition(shuffle_partitions(lanes.sparkSession), "lane", "first")
+        .withColumn("block", F.explode(F.sequence("first", last)))
+        .withColumns({"release": _floor(start, weight), "deadline": _floor(start + total + weight - 1, weight)})
+        .drop("first")
+    )
 
-def _period(spark: SparkSession, weights: Weights) -> DataFrame:
-    """One period of earliest-deadline-first: which ``turn`` of which ``lane`` has the slot at each ``offset``.
 
-    After a period every source is exactly on target, so the same choices follow again. That is what lets all documents
-    find their slots in parallel, from a table whose size depends on the weights alone.
-    """
-    lanes = F.lit([weight or None for weight in weights.lanes]).cast("array<int>")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def urgency(served: Column, weight: Column) -> Column:
-            return F.when(_release(served, weight, weights.period) <= slot, _deadline(served, weight, weights.period))
-
-        def serve(lane: Column) -> Column:
-            served = F.transform(state["served"], lambda count, at: count + (at == lane).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], lane).alias("order"))
-
-        deadlines = F.zip_with(state["served"], lanes, urgency)
-        return let(let(deadlines, lambda due: F.array_position(due, F.array_min(due)).cast("int") - 1), serve)
-
-    idle = F.struct(F.array_repeat(F.lit(0), len(weights.lanes)), F.array())
-    slots = F.slice(F.sequence(F.lit(0), F.lit(weights.period)), 1, weights.period)
-    order = F.aggregate(slots, idle.cast("struct<served: array<int>, order: array<int>>"), fill)["order"]
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return spark.range(1).select(F.posexplode(order).alias("offset", "lane")).withColumn("turn", turn)
-
-
-def _with_slots(blocks: DataFrame, turns: DataFrame, weights: Weights) -> DataFrame:
-    """Add the ``weight`` of each row's ``lane`` and the ``slot`` of its ``block``. Both are null for weight 0."""
-    weight = F.nullif(F.get(F.lit(weights.lanes), F.col("lane")), F.lit(0))
-    rows = blocks.withColumn("weight", weight).withColumn("turn", F.col("block") % F.col("weight"))
-    slot = _floor(F.col("block"), F.col("weight")) * weights.period + F.col("offset")
-    return rows.join(F.broadcast(turns), ["lane", "turn"], "left").withColumn("slot", slot)
-
-
-def _end_of_mix(queued: DataFrame, turns: DataFrame, weights: Weights, block_size: int, shortfall: float) -> int:
-    """The slot at which sources with more than ``shortfall`` of the weight have no block left."""
-    blocks = queued.groupBy("lane").agg(_floor(F.sum("size") + block_size - 1, F.lit(block_size)).alias("block"))
-    supply = turns.where("turn = 0").select("lane").join(blocks, "lane", "left")
-    exhausted, end = 0, 0
-    for end, weight in sorted(_with_slots(supply.fillna(0), turns, weights).select("slot", "weight").collect()):
-        exhausted += weight
-        if exhausted > shortfall * weights.period:
-            break
-    return end
+def _end_of_mix(turns: DataFrame, spare_weight: float, store: Store) -> int:
+    """The slot at which sources with more than ``spare_weight`` have no block left."""
+    lacking = turns.where("block = blocks").select("slot", "weight")
+    lacking = with_total_before(lacking, "exhausted", F.col("weight"), ["slot"], store=store)
+    return lacking.where(F.col("exhausted") <= spare_weight).agg(F.max("slot")).first()[0] or 0

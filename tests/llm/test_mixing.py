@@ -53,9 +53,18 @@ def test_blocks_can_be_measured_in_tokens(spark):
     assert values(schedule.groupBy("slot").count()) == list(enumerate([2, 10] * 6))
 
 
-def test_large_sources_are_damped_and_tiny_ones_pooled(spark):
+def test_large_sources_are_damped_and_tiny_ones_keep_their_proportions(spark):
     docs = sourced(spark, {"hot": 400, "plain": 98, "x": 1, "y": 1} | {"z": 0})
-    assert temperature_weights(docs, resolution=100) == Weights({"hot": 69, "plain": 30}, other=1)
+    expected = [("hot", 223_606_798), ("plain", 98_000_000), ("x", 1_000_000), ("y", 1_000_000)]
+    assert values(temperature_weights(docs)) == expected
+
+
+def test_of_hundreds_of_uneven_sources_only_the_damped_ones_lose_documents(spark):
+    counts = {f"small{n}": 10 for n in range(200)} | {f"large{n}": 19 for n in range(400)}
+    docs, average = sourced(spark, counts), sum(counts.values()) / len(counts)
+    kept = dict(values(mix_sources(docs, pfair_schedule(docs, temperature_weights(docs))).groupBy("source").count()))
+    assert all(kept[source] >= floor(min(count, (count * average) ** 0.5)) for source, count in counts.items())
+    assert all(kept[source] <= ceil((count * average) ** 0.5) for source, count in counts.items())
 
 
 def test_odd_rows_come_out_in_the_order_of_their_slots(spark):
