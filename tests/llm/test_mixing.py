@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from fractions import Fraction
+from heapq import heappop, heappush
 from math import ceil, floor
 
 import pytest
@@ -26,6 +27,25 @@ def earliest_deadline_first(weights, slots):
     return order
 
 
+def slot_by_slot(weights, counts):
+    """Release, deadline and slot of each source's blocks. The first block that a source lacks takes a slot too."""
+    total, coming, waiting, found, slot = sum(weights.values()), [], [], {}, 0
+    for lane, (source, weight) in enumerate(weights.items()):
+        step = Fraction(total, weight)
+        coming += [(floor(j * step), ceil((j + 1) * step), lane, source, j) for j in range(counts[source] + 1)]
+    coming.sort(reverse=True)
+    while coming or waiting:
+        while coming and coming[-1][0] <= slot:
+            release, *job = coming.pop()
+            heappush(waiting, (*job, release))
+        if waiting:
+            deadline, _, source, block, release = heappop(waiting)
+            if block < counts[source]:
+                found[source, block] = release, deadline, slot
+        slot += 1
+    return found
+
+
 def test_slots_are_those_of_a_sequential_scheduler_and_never_a_block_off(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     weights = {"web": 23, "books": 7, None: 2, "code": 1, "news": 1, "law": 1}
@@ -85,3 +105,26 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_weights_are_whole_and_bounded(weight):
     with pytest.raises(ValueError, match="whole numbers"):
         Weights({"a": weight})
+
+
+def test_each_of_many_small_sources_has_its_own_share_and_is_never_a_block_off(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    counts = {f"site{k:03}": 1500 // k for k in range(1, 501)}
+    docs, average = sourced(spark, counts), sum(counts.values()) / len(counts)
+    masses = {source: min(count, (count * average) ** 0.5) for source, count in counts.items()}
+    table = temperature_weights(docs)
+    rows = pfair_schedule(docs, table).collect()
+    shares = {source: mass / sum(masses.values()) for source, mass in masses.items()}
+    assert {row.source: row.share for row in rows} == pytest.approx(shares)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    expected = slot_by_slot(dict(values(table)), counts)
+    assert {(row.source, row.block): (row.release, row.deadline, row.slot) for row in rows} == expected
+
+
+def test_unnamed_sources_divide_their_weight_and_sources_may_run_out_at_any_time(spark):
+    named, others = {"web": 5, "code": 3, "law": 1}, {f"site{k:02}": 1 + k * k % 37 for k in range(60)}
+    counts = {"web": 700, "code": 1500, "law": 900} | others
+    weights = named | {source: Fraction(2 * count, sum(others.values())) for source, count in others.items()}
+    rows = pfair_schedule(sourced(spark, counts), Weights(named, other=2)).collect()
+    expected = slot_by_slot(weights, counts)
+    assert {(row.source, row.block): (row.release, row.deadline, row.slot) for row in rows} == expected
