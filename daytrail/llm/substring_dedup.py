@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from daytrail.llm.arrays import (
+    BETWEEN_SPACES,
     character_positions,
     merge_spans,
     offsets,
@@ -48,14 +50,20 @@ class Chunking:
     chunks average half a window and do not exceed one, except at the end of a stutter such as "ha ha ha".
 
     A short chunk recurs by chance. So its digest takes in as many following chunks as make up ``min_bytes``.
+
+    Short words, numbers and code fit many words into too few bytes for that. Such stretches are cut between words as
+    well, so that a repeated passage of ``always_found_words`` is found however short they are.
     """
 
     window: int = 64
     min_bytes: int = 128
+    always_found_words: int = 51
 
     def __post_init__(self) -> None:
         if self.window < 2 or self.min_bytes < 1:
             raise ValueError("The window must span two bytes or more, and min_bytes must be positive.")
+        if self.always_found_words < GEAR_BYTES:
+            raise ValueError(f"always_found_words must be {GEAR_BYTES} or more.")
 
     @property
     def always_found_bytes(self) -> int:
@@ -73,6 +81,28 @@ class Chunking:
             first, end = np.searchsorted(cuts, [start + 1, start + len(text)])
             yield np.concatenate([[0], cuts[first:end] - start, [len(text)]])
 
+    def word_runs(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """For each text, the bytes at which its runs of short words start and end, a row for each.
+
+        A passage's outer words may be joined to their neighbours, so only the stretch between them counts. If that is
+        under ``always_found_bytes``, a run starts at the word of its first fifth with the least gear hash, and is as
+        many words long as always fit. Thus equal stretches hold an equal run, whatever surrounds them.
+        """
+        stretch = self.always_found_words - 2
+        window = stretch // 5 + 1
+        data = b" ".join([b"", *texts, b" " * GEAR_BYTES])
+        in_word = np.frombuffer(data.translate(BETWEEN_SPACES), np.uint8) != ord(" ")
+        starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+        text_starts = offsets([len(text) + 1 for text in texts])
+        firsts = np.flatnonzero(ends[stretch - 1 :] - starts[: 1 - stretch] < self.always_found_bytes)
+        firsts = firsts[ends[firsts + stretch - 1] < text_starts[np.searchsorted(text_starts, starts[firsts], "right")]]
+        hashes = gear_hashes(data)[starts + GEAR_BYTES]
+        chosen = np.unique(firsts + np.argmin([hashes[firsts + step] for step in range(window)], axis=0))
+        spans = np.column_stack([starts[chosen], ends[chosen + stretch - window]])
+        bounds = np.searchsorted(spans[:, 0], text_starts).tolist()
+        for start, (first, end) in zip(text_starts, pairwise(bounds), strict=False):
+            yield spans[first:end] - start
+
     def _thinned(self, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Where a text stutters, each repetition ties for the least hash. One per half window stays; all look alike."""
         periods, numbers = np.diff(places, prepend=-1), np.arange(len(places))
@@ -141,13 +171,14 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(batch: pa.RecordBatch, chunking: Chunking) -> Iterator[np.ndarray]:
-    """For each chunk, the digest and place of the shortest run from there on that has ``min_bytes``."""
+    """The digest and place of the shortest run from each chunk on that has ``min_bytes``, and of each run of words."""
     for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
         starts, ends, digests = [], [], []
-        for text, cuts in zip(texts, chunking.cuts(texts), strict=True):
+        for text, cuts, word_runs in zip(texts, chunking.cuts(texts), chunking.word_runs(texts), strict=True):
             reach = np.searchsorted(cuts, cuts + chunking.min_bytes)
-            ends.append(cuts[reach[reach < len(cuts)]])
-            starts.append(cuts[: len(ends[-1])])
+            reach, word_runs = reach[reach < len(cuts)], _without_echoes(text, word_runs)
+            starts.append(np.concatenate([cuts[: len(reach)], word_runs[:, 0]]))
+            ends.append(np.concatenate([cuts[reach], word_runs[:, 1]]))
             spans = zip(starts[-1].tolist(), ends[-1].tolist(), strict=True)
             digests += [xxh3_128_digest(text[start:end]) for start, end in spans]
         runs, counts = np.empty(len(digests), _RUN), [len(part) for part in starts]
@@ -159,6 +190,16 @@ def _runs(batch: pa.RecordBatch, chunking: Chunking) -> Iterator[np.ndarray]:
         yield runs
 
 
+def _without_echoes(text: bytes, spans: np.ndarray) -> np.ndarray:
+    """A stutter repeats one run at every word. Those that start in the first half of an equal one are left out."""
+    middles, kept = {}, []
+    for place, (start, end) in enumerate(spans.tolist()):
+        if start >= middles.get(run := text[start:end], 0):
+            middles[run] = (start + end) // 2
+            kept.append(place)
+    return spans[kept]
+
+
 def _shorten(texts: pa.Array, runs: pa.Array) -> pa.Array:
     results = []
     for text, own in zip(texts.to_pylist(), runs, strict=True):

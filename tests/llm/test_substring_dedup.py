@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from daytrail.llm.substring_dedup import GEAR, GEAR_BYTES, Chunking, drop_repeated_passages, gear_hashes
@@ -46,6 +48,21 @@ def test_long_passages_are_removed_from_later_documents_and_nothing_else_is(spar
             assert set(text.split()) <= set(original.split())
 
 
+def test_passages_of_51_words_are_found_however_short_the_words(spark):
+    draw = random.Random(0)
+    passages = [" ".join(str(draw.randrange(10 ** (1 + n % 4))) for _ in range(51)) for n in range(98)]
+    passages += [" ".join("0" * 51), " ".join("xyz" * 17)]
+    texts = [*passages, *(f"{prose(n, n % 30)}({text}){prose(200 + n, 20)}" for n, text in enumerate(passages))]
+    for doc_id, text, spans, shares_passage in values(drop_repeated_passages(documents(spark, enumerate(texts)))):
+        assert shares_passage
+        if doc_id < 100:
+            assert (text, spans) == (texts[doc_id], [])
+        else:
+            (span,) = spans
+            removed = texts[doc_id][span["start"] : span["end"]]
+            assert removed in passages[doc_id - 100] and len(removed.split()) >= 38
+
+
 def test_a_stutter_is_cut_sparsely_and_still_found_in_another_document(spark):
     assert len(next(CHUNKING.cuts([b"a" * 3200]))) < 110
     rows = [(1, "ha " * 90), (2, f"{prose(8, 30)} {'ha ' * 70}{prose(9, 30)}"), (3, "ho " * 90)]
