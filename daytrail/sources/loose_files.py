@@ -1,9 +1,15 @@
-"""Write one file per row with exactly the row's bytes, which none of Spark's own writers does."""
+"""Write, list and read one file per row, in tasks.
+
+None of Spark's writers stores exactly a row's bytes, and its readers hold the list of all their files in one process.
+"""
 
 from __future__ import annotations
 
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,6 +18,15 @@ from pyspark.sql import functions as F
 
 from daytrail.sources.paths import StoragePath
 
+# A task reads about so many bytes, with each file counted as a little more for opening it, and hands them on in parts.
+_TASK_BYTES = 128 * 1024 * 1024
+_OPENING_BYTES = 4 * 1024
+_PART_BYTES = 4 * 1024 * 1024
+_LEAST_FILES_PER_TASK = 100
+
+# The characters that Spark escapes when it names a file.
+_ESCAPED = re.compile(r'[\x00-\x20\x7f-\x9f\s"#%<>?\[\\\]^`{|}]')
+
 
 def write_files(files: DataFrame, folder: StoragePath) -> int:
     """Write rows of a path below ``folder`` and a text or bytes, and return their number. Null gives an empty file.
@@ -39,3 +54,70 @@ def write_files(files: DataFrame, folder: StoragePath) -> int:
 
     rows = files.toDF("path", "content").withColumn("content", F.col("content").cast("binary"))
     return rows.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+
+
+def list_folders(folders: DataFrame, root: StoragePath) -> DataFrame:
+    """One row per entry of some folders, with its ``place``, ``path``, ``is_folder``, ``size`` and ``modified_at``.
+
+    ``folders`` holds places: paths from ``root`` such as ``/a/b``, or empty text for the root. A ``path`` is a whole
+    URI. A folder that does not exist has no entries.
+    """
+    uri, prefix = root.for_arrow(), root.qualified().rstrip("/")
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+        for folder in (place for batch in batches for place in batch["place"].to_pylist()):
+            if found := file_system.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
+                places = [f"{folder}/{entry.base_name}" for entry in found]
+                yield pa.record_batch(
+                    {
+                        "place": places,
+                        "path": [_ESCAPED.sub(lambda match: quote(match[0]), prefix + place) for place in places],
+                        "is_folder": [entry.type == fs.FileType.Directory for entry in found],
+                        "size": [entry.size or 0 for entry in found],
+                        "modified_at": [(entry.mtime_ns or 0) // 1_000_000 for entry in found],
+                    }
+                )
+
+    listed = folders.mapInArrow(entries, "place string, path string, is_folder boolean, size long, modified_at long")
+    return listed.withColumn("modified_at", F.timestamp_millis("modified_at"))
+
+
+def read_files(files: DataFrame, root: StoragePath) -> DataFrame:
+    """The ``path``, ``modified_at`` and ``content`` of listed files. The list is read twice, each file once.
+
+    The content is null if a file is empty, cannot be opened, or fails the checksums that Hadoop left beside it.
+    """
+    uri = root.for_arrow()
+
+    def content_of(file_system: fs.FileSystem, path: str) -> bytes | None:
+        try:
+            with file_system.open_input_file(path) as source:
+                return source.read() or None
+        except OSError:
+            return None
+
+    def checked_content(file_system: fs.FileSystem, path: str) -> bytes | None:
+        content, (folder, _, name) = content_of(file_system, path), path.rpartition("/")
+        sums = content and file_system.type_name == "local" and content_of(file_system, f"{folder}/.{name}.crc")
+        if not (sums and sums.startswith(b"crc\0") and (step := int.from_bytes(sums[4:8]))):
+            return content
+        chunks = (content[start : start + step] for start in range(0, len(content), step))
+        return content if sums[8:] == b"".join(zlib.crc32(chunk).to_bytes(4) for chunk in chunks) else None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            contents, held = [], 0
+            for end, place in enumerate(batch["place"].to_pylist(), start=1):
+                contents.append(checked_content(file_system, base + place))
+                held += len(contents[-1] or b"")
+                if held >= _PART_BYTES or end == len(batch):
+                    part = batch.select(["path", "modified_at"])[end - len(contents) : end]
+                    yield part.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size") + _OPENING_BYTES))).first()
+    busy_cores = min(root.spark.sparkContext.defaultParallelism, count // _LEAST_FILES_PER_TASK)
+    dealt = files.select("place", "path", "modified_at").repartition(max(busy_cores, size // _TASK_BYTES + 1), "place")
+    return dealt.mapInArrow(read, "path string, modified_at timestamp, content binary")

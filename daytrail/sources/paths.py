@@ -55,11 +55,6 @@ class StoragePath:
         matches = self._file_system.globStatus((self / pattern)._path) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def subfolders(self) -> list[str]:
-        """The sorted names of the folders in this one, which need not exist."""
-        listed = self._file_system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in listed if entry.isDirectory())
-
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._path)

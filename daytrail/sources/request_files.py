@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DayRange
 from daytrail.functions.json_values import parse_object
 from daytrail.functions.text import unbroken_base64
 from daytrail.functions.times import DAY_FOLDER_FORMAT, day_folder
-from daytrail.sources.day_folders import folder_day
-from daytrail.sources.loose_files import write_files
+from daytrail.operators.columns import union_all
+from daytrail.session import checkpointed
+from daytrail.sources.loose_files import list_folders, read_files, write_files
 from daytrail.sources.paths import StoragePath
-from daytrail.sources.table import no_rows
 
 _TIME_FORMAT = "HHmmssSSSSSS"
 _DAY = r"/(?:[^/]*=)?(\d{4}_\d\d_\d\d)/"
 _USER = r"/user_id=(-?\d+)(?=[/,])"
+# Drafts, checksums and markers, which Spark's readers pass over as well.
+_HIDDEN = r"/(?:\.[^/]*|_[^/=]*|[^/]*\._COPYING_)\z"
 
 
 @dataclass(frozen=True)
@@ -34,7 +32,7 @@ class RequestFiles:
     id is a hash of its place, and it arrived at its modification time, held within its folder's day.
 
     Every file gives a row, with its ``path`` and ``length``. One that is empty, cannot be opened or holds the wrong
-    thing has no body but a ``reason``.
+    thing has no body but a ``reason``. The executors list and read the files, through PyArrow.
     """
 
     spark: SparkSession
@@ -44,12 +42,12 @@ class RequestFiles:
     def json(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """GPS batches or screen time reports, one per ``.json`` file."""
         reason = F.coalesce("reason", F.when(parse_object(F.col("body")).isNull(), "no_json_object"))
-        files = self._files("*.json", days).withColumn("reason", reason)
+        files = self._files(".json", days).withColumn("reason", reason)
         return files.withColumn("body", F.when(F.isnull("reason"), F.col("body"))).drop("kind")
 
     def csv(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """Health uploads, one per ``.csv`` file. The kind is the data type."""
-        files = self._files("*.csv", days).withColumnRenamed("kind", "data_type")
+        files = self._files(".csv", days).withColumnRenamed("kind", "data_type")
         return files.withColumn("body", unbroken_base64(F.col("body")))
 
     def write(self, requests: DataFrame, kind: Column, content: Column, suffix: str) -> int:
@@ -59,9 +57,9 @@ class RequestFiles:
         path = F.format_string(layout, kind, day_folder("received_at"), "user_id", "request_id", time)
         return write_files(requests.select(path, content), StoragePath(self.spark, self.path))
 
-    def _files(self, name_pattern: str, days: DayRange) -> DataFrame:
+    def _files(self, suffix: str, days: DayRange) -> DataFrame:
         root = StoragePath(self.spark, self.path)
-        depth = _one_slash(root.qualified()).count("/")
+        depth = root.qualified().count("/")
         place = F.regexp_extract("path", rf"\A(?:[^/]*/){{{depth - 1}}}[^/]*(/.*)", 1)
 
         def part(pattern: str) -> Column:
@@ -72,38 +70,30 @@ class RequestFiles:
         stated_time = F.concat_ws(" ", part(_DAY), part(r"[/,]time=(\d{12})"))
         received_at = F.try_to_timestamp(stated_time, F.lit(f"{DAY_FOLDER_FORMAT} {_TIME_FORMAT}"))
         body = F.try_validate_utf8(F.col("content").cast("string"))
-        return self._contents([str(folder) for folder in _day_folders(root, days)], name_pattern).select(
+        return read_files(_files_of_days(root, days).where(F.col("place").endswith(suffix)), root).select(
             F.coalesce(part(r"[/,]request_id=(-?\d+)").try_cast("bigint"), F.xxhash64(place)).alias("request_id"),
             F.coalesce(part(_USER).try_cast("bigint"), F.lit(self.default_user_id)).alias("user_id"),
-            F.coalesce(received_at, F.least(F.greatest("modificationTime", day_start), day_end)).alias("received_at"),
+            F.coalesce(received_at, F.least(F.greatest("modified_at", day_start), day_end)).alias("received_at"),
             F.regexp_extract(F.regexp_replace(place, rf"{_USER}(?=/)", ""), f"/([^/]+){_DAY}", 1).alias("kind"),
             body.alias("body"),
             "path",
-            F.zeroifnull("length").alias("length"),
+            F.zeroifnull(F.octet_length("content")).cast("bigint").alias("length"),
             F.when(F.isnull("content"), "empty_or_unopenable").when(body.isNull(), "no_utf8").alias("reason"),
         )
 
-    def _contents(self, folders: list[str], name_pattern: str) -> DataFrame:
-        """Spark passes over files that are empty or fail to open, so what it read is joined to what it listed."""
-        if not folders:
-            schema = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
-            return no_rows(self.spark, schema)
-        options = dict.fromkeys(("recursiveFileLookup", "ignoreCorruptFiles", "ignoreMissingFiles"), True)
-        scan = self.spark.read.load(folders, "binaryFile", pathGlobFilter=name_pattern, **options)
-        listed = pa.table({"path": pa.array(map(_one_slash, scan.inputFiles()), pa.string())})
-        read = scan.withColumn("path", F.regexp_replace("_metadata.file_path", ":///", ":/"))
-        return self.spark.createDataFrame(listed).join(read, "path", "left")
-
-
-def _one_slash(uri: str) -> str:
-    """Hadoop writes a path without an authority in two ways."""
-    return uri.replace(":///", ":/")
-
-
-def _day_folders(folder: StoragePath, days: DayRange) -> Iterator[StoragePath]:
-    """The walk ends at each day folder, so the files of other days are never listed."""
-    for name in folder.subfolders():
-        if (day := folder_day(name)) is None:
-            yield from _day_folders(folder / name, days)
-        elif day in days:
-            yield StoragePath(folder.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder / name)))
+
+def _files_of_days(root: StoragePath, days: DayRange) -> DataFrame:
+    """Walk the folders one level at a time. Those of other days are not entered, so their files are never listed."""
+    as_folder = F.concat("place", F.when(F.col("is_folder"), "/").otherwise(""))
+    named_days = F.regexp_extract_all(as_folder, F.lit(f"(?={_DAY})"), 1)
+    starts = F.transform(named_days, lambda name: F.try_to_timestamp(name, F.lit(DAY_FOLDER_FORMAT)))
+    day = F.get(F.array_compact(starts), 0)
+    is_wanted = F.when(day.isNull(), F.col("is_folder")).otherwise(days.covers(day) & ~F.col("place").rlike(_HIDDEN))
+
+    levels, folders = [], root.spark.range(1, numPartitions=1).select(F.lit("").alias("place"))
+    while True:
+        levels.append(checkpointed(list_folders(folders, root).where(is_wanted)))
+        folders = levels[-1].where("is_folder").select("place")
+        if not (count := folders.count()):
+            return union_all(levels).where("not is_folder")
+        folders = folders.repartition(min(count, root.spark.sparkContext.defaultParallelism))

@@ -14,7 +14,7 @@ from daytrail.plans.request_files import load_request_files, unreadable_files
 from daytrail.plans.screen.silver import PHONE_DAYS
 from daytrail.sources.feeds import LOCATION_BATCHES
 from daytrail.sources.request_files import RequestFiles
-from tests.builders import point, request, values, wrapped
+from tests.builders import final_plan, point, request, values, wrapped
 
 EXPORT = wrapped("Date,Step Count (steps)", "2026-02-16 08:00:00,2").encode()
 
@@ -68,3 +68,25 @@ def test_unreadable_files_are_quarantined_while_the_rest_load(feeds_of, lake, tm
         ("latin.csv", 4, "no_utf8"),
         ("rotten.json", 0, "empty_or_unopenable"),
     ]
+
+
+def test_files_are_listed_and_read_in_tasks_and_the_plan_holds_no_list_of_them(spark, tmp_path):
+    bodies = {n: json.dumps({"filler": "x" * (3_000_000 if n < 12 else n)}) for n in range(300)}
+    put(tmp_path, {f"gps/2026_02_1{n % 3}/request_id={n}.json": body.encode() for n, body in bodies.items()})
+    found = RequestFiles(spark, str(tmp_path)).json().select("request_id", F.length("body"))
+    assert found.inputFiles() == [] and "LocalTableScan" not in final_plan(found)
+    assert values(found) == [(n, len(body)) for n, body in bodies.items()]
+
+
+def test_files_are_named_and_passed_over_as_by_sparks_own_reader(spark, tmp_path):
+    names = ["a b%20#?[1]{2}^`|+&@;'.json", "_kept=1/a.json", "_temporary/a.json", ".a.json", "_a.json", "a.txt"]
+    day = tmp_path / "my files" / "2026_02_30" / "2026_02_17"
+    put(day, dict.fromkeys(names, b"{}"))
+    spark.range(1, numPartitions=1).select(F.repeat(F.lit("x"), 2000)).write.json(str(day / "with_checksums"))
+    expected = spark.read.load(str(day), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    found = RequestFiles(spark, str(tmp_path / "my files")).json()
+    assert values(found, "path", "length") == values(expected, "_metadata.file_path", "length")
+    assert found.count() == 3
+
+    missing = RequestFiles(spark, str(tmp_path / "missing")).json()
+    assert (missing.count(), missing.dtypes) == (0, found.dtypes)
