@@ -33,23 +33,44 @@ def lookup(
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure the rows now, and mark them for broadcast if they are small. Larger ones are joined by shuffle."""
-    size = rows.agg(F.sum(F.octet_length(row_as_json(["*"])))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return _marked(rows, _is_small(rows))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return (rows.agg(F.sum(F.octet_length(row_as_json(["*"])))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _marked(rows: DataFrame, is_small: bool) -> DataFrame:
+    """Left to itself, Spark would go by the size of compressed files."""
+    return rows.hint("broadcast" if is_small else "merge")
+
+
+class KeySet:
+    """Keys that are measured once, to cut several frames by. While it ``is_small``, their rows stay in their tasks."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._key = F.struct(*keys.columns)
+        packed = keys.select(self._key.alias("_key"))
+        self.is_small = _is_small(packed)
+        self._keys = _marked(packed, self.is_small)
+
+    def kept_in(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, nulls included."""
+        return rows.join(self._keys, self._key == F.col("_key"), "left_semi")
+
+    def dropped_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self._keys, self._key == F.col("_key"), "left_anti")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in its columns, nulls included. Few keys cost the rows no shuffle."""
-    return _join_keys(rows, keys, "left_semi")
+    return KeySet(keys).kept_in(rows)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    return _join_keys(rows, keys, "left_anti")
-
-
-def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = broadcast_if_small(keys.select(F.struct(*keys.columns).alias("_key")))
-    return rows.join(wanted, F.struct(*keys.columns) == F.col("_key"), how)
+    return KeySet(keys).dropped_from(rows)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from daytrail.functions.json_values import row_as_json
 from daytrail.functions.text import column_named
 from daytrail.operators.columns import union_all
-from daytrail.operators.lookup import require_unique, with_keys, without_keys
+from daytrail.operators.layout import in_ranges, volume_of
+from daytrail.operators.lookup import KeySet, require_unique, with_keys, without_keys
 from daytrail.operators.ranking import keep_first
 from daytrail.session import cached
 from daytrail.sources.table import Partition, Snapshot, Table, WriteReport, balanced, partitions_in
@@ -83,24 +84,25 @@ def upsert_preferred(
     """Keep, per key, whichever stored or incoming row comes first by ``precedence``; on a tie, the incoming.
 
     Batches may thus come in any order, repeat keys and be applied twice. All rows of a key must belong to
-    one partition. ``finish`` completes the batch's rows once its own repeats are gone.
+    one partition. ``finish`` completes the batch's rows, each on its own. The batch is read several times, so a costly
+    one should be cached, but one shuffle serves both to drop its repeats and to write it.
     """
-    base, best = table.snapshot(), finish(keep_first(batch, key, precedence))
+    place, volume = list(dict.fromkeys([*partition_by, *key])), volume_of(batch, key)
+    trimmed = keep_first(batch, key, precedence) if volume.has_hot_key else batch
+    base, best = table.snapshot(), keep_first(in_ranges(finish(trimmed), place, volume), place, precedence)
     if not base.exists:
-        write = table.swap(base, (), balanced(best, partition_by), partition_by)
+        write = table.swap(base, (), best, partition_by)
         return MergeReport(write, write.row_count, write.row_count, None)
 
     with cached(best, fill=False):
-        partitions, keys = partitions_in(best, partition_by), best.select(*key)
-        # Looking at keys alone first spares reading whole rows from the partitions that only gain new ones.
-        contested = partitions_in(with_keys(base.read(partitions), keys), partition_by)
-        if contested:
-            with cached(_changes(best, with_keys(base.read(contested), keys), key, precedence), fill=False) as changes:
-                replacing = changes.where("_replaces")
-                rewritten = partitions_in(replacing, partition_by)
-                write = _apply(table, base, changes.drop("_replaces"), replacing.select(*key), rewritten, partition_by)
-        else:
-            write = _apply(table, base, best, keys, (), partition_by)
+        partitions = partitions_in(best, partition_by)
+        # Looking at keys alone first spares moving whole rows, stored or incoming, that have no rival.
+        with cached(with_keys(base.read(partitions).select(*place), best.select(*key)), fill=False) as shared:
+            contested, keys = partitions_in(shared, partition_by), shared.select(*key)
+            if contested:
+                write = _contest(table, base, best, keys, contested, precedence, partition_by)
+            else:
+                write = _apply(table, base, best.limit(0), keys, (), partition_by, in_place=best)
     return MergeReport(write, partitions.total(), partitions.total() - contested.total(), set(partitions))
 
 
@@ -141,14 +143,34 @@ def replace_partitions(table: Table, rows: DataFrame, partition_by: Sequence[str
     return table.swap(base, partitions, balanced(rows, partition_by), partition_by)
 
 
-def _changes(incoming: DataFrame, rivals: DataFrame, key: Sequence[str], precedence: Sequence[Column]) -> DataFrame:
-    """The incoming rows that have no stored rival, or that beat one that differs, which ``_replaces`` tells."""
+def _contest(
+    table: Table,
+    base: Snapshot,
+    best: DataFrame,
+    shared_keys: DataFrame,
+    contested: Collection[Partition],
+    precedence: Sequence[Column],
+    partition_by: Sequence[str],
+) -> WriteReport:
+    """Write a batch's ``best`` rows, of which those with one of the ``shared_keys`` must first beat a stored row."""
+    key, shared = shared_keys.columns, KeySet(shared_keys)
+    rivals, unrivalled = shared.kept_in(base.read(contested)), shared.dropped_from(best)
+    with cached(_replacements(shared.kept_in(best), rivals, key, precedence), fill=False) as replacing:
+        in_place = unrivalled if shared.is_small else balanced(unrivalled, partition_by)
+        rewritten = partitions_in(replacing, partition_by)
+        return _apply(table, base, replacing, replacing.select(*key), rewritten, partition_by, in_place)
+
+
+def _replacements(
+    incoming: DataFrame, rivals: DataFrame, key: Sequence[str], precedence: Sequence[Column]
+) -> DataFrame:
+    """The incoming rows that beat their stored rival and differ from it."""
     contest = union_all([incoming.withColumn("_incoming", F.lit(True)), rivals])
     content = row_as_json(map(column_named, contest.drop("_incoming").columns))
     order = Window.partitionBy(*key).orderBy(*precedence, F.desc("_incoming"))
     ranked = contest.withColumns({"_rank": F.row_number().over(order), "_beaten": F.lead(content).over(order)})
     winners = ranked.where(F.col("_incoming") & (F.col("_rank") == 1) & ~content.eqNullSafe(F.col("_beaten")))
-    return winners.withColumn("_replaces", F.isnotnull("_beaten")).drop("_incoming", "_rank", "_beaten")
+    return winners.drop("_incoming", "_rank", "_beaten")
 
 
 def _exchange(
@@ -171,10 +193,16 @@ def _apply(
     outdated: DataFrame,
     rewritten: Collection[Partition],
     partition_by: Sequence[str],
+    in_place: DataFrame | None = None,
 ) -> WriteReport:
-    """Add some rows, and rewrite some partitions without the ``outdated`` keys."""
+    """Add some rows, and rewrite some partitions without the ``outdated`` keys.
+
+    ``in_place`` are further rows to add, which are already distributed for writing.
+    """
     carried = [without_keys(base.read(rewritten), outdated)] if rewritten else []
     if crowded := base.crowded_partitions(MOST_FOLDERS).difference(rewritten):
         carried.append(base.read(crowded))
     rows = balanced(union_all([added, *carried]), partition_by)
+    if in_place is not None:
+        rows, added = union_all([in_place, rows]), union_all([in_place, added])
     return table.swap(base, {*rewritten, *crowded}, rows, partition_by, news=added if carried else None)

@@ -13,12 +13,17 @@ from pyspark.sql.types import ArrayType, StructType
 from daytrail.days import ALL_DAYS
 from daytrail.functions.json_values import ANY_STRING_LENGTH, is_one_value, row_as_json
 from daytrail.functions.times import ISO_MICROS_FORMAT, day_folder
-from daytrail.operators.lookup import with_keys, without_keys
+from daytrail.operators.layout import for_writing, volume_of
+from daytrail.operators.lookup import KeySet, with_keys
 from daytrail.session import cached
 from daytrail.sources.loose_files import write_files
 from daytrail.sources.paths import StoragePath
-from daytrail.sources.table import Table, balanced, no_rows, partitions_in, write_counted
+from daytrail.sources.table import Table, no_rows, partitions_in, write_counted
 
+# A batch of up to so many bytes is stored as plain JSON, which is handier to look at. A larger one is compressed.
+PLAIN_BYTES = 4 * 1024 * 1024
+
+_JSON_FILES = "*.{json,json.gz}"
 _DAY_FOLDER = re.compile(r"(?:^|[=/])(\d{4})_(\d\d)_(\d\d)$")
 # What Spark can escape into a name that every file system takes and that does not read back as null.
 _NAMEABLE = r"\A(?!__)[ -~]{1,80}\z"
@@ -60,7 +65,7 @@ class DayFolders:
     def store(self, records: DataFrame, key: Sequence[str], day: Column | str, kind: Column | None = None) -> int:
         """Write the records that are not stored yet, and return their number.
 
-        Once the data set has folders, ``records`` are read several times, so costly ones should be cached.
+        ``records`` are read several times, so costly ones should be cached. Large batches give ``.json.gz`` files.
         """
         placement = [day_folder(day).alias("folder"), *([] if kind is None else [kind_folder(kind).alias("kind")])]
         placed = records.select(*self.schema.names, *placement, row_as_json(key).alias("_record_key"))
@@ -68,10 +73,14 @@ class DayFolders:
         days = {folder_day(name) for (name,) in partitions_in(placed, ["folder"])} if existing else ()
         touched = [folder for folder in existing if folder_day(folder) in days]
         if not touched:
-            return self._write(placed)
-        seen = with_keys(self._stored_keys(touched, key), placed.select("folder", "_record_key"))
-        with cached(seen, fill=False):
-            return self._write(without_keys(placed, seen))
+            return self._write(placed, key)
+        keys = placed.select("folder", "_record_key")
+        with cached(with_keys(self._stored_keys(touched, key), keys), fill=False) as stored_keys:
+            if (seen := KeySet(stored_keys)).is_small:
+                return self._write(seen.dropped_from(placed), key)
+            # On a rerun it is the missing keys that are few, and picking those spares the records a shuffle.
+            with cached(seen.dropped_from(keys), fill=False) as missing:
+                return self._write(with_keys(placed, missing), key)
 
     def store_texts(self, texts: DataFrame, name: Column | str, text: Column | str, day: Column | str) -> int:
         """Write each text unchanged as ``<name>.txt`` in its day's folder, and return their number."""
@@ -86,13 +95,13 @@ class DayFolders:
     def read_day(self, day: date | None = None) -> DataFrame:
         """Everything in one day's folder, by default the latest, whoever wrote it.
 
-        A ``.json`` file holds an object or a list of objects, either as a whole or on each of its lines; anything else
-        is an error. Each ``.txt`` file gives one record with its content in the column ``text``.
+        A ``.json`` or ``.json.gz`` file holds an object or a list of objects, either as a whole or on each of its
+        lines; anything else is an error. Each ``.txt`` file gives one record with its content in the column ``text``.
         """
         folders = [folder for folder in self.path.glob("*") if folder_day(folder)]
         day = day or max(map(folder_day, folders), default=None)
         chosen = [self.path / folder for folder in folders if folder_day(folder) == day]
-        paths = [str(folder) for folder in chosen if folder.glob("*.{json,txt}")]
+        paths = [str(folder) for folder in chosen if folder.glob("*.{json,json.gz,txt}")]
         if not paths:
             raise FileNotFoundError(f"{self.path} has no records for {day or 'any day'}.")
         texts = self.spark.read.text(paths, wholetext=True, pathGlobFilter="*.txt").toDF("text")
@@ -101,17 +110,21 @@ class DayFolders:
 
     def _any_json(self, paths: list[str]) -> DataFrame:
         file, text = F.col("_metadata.file_path"), F.col("value")
-        lines = self.spark.read.text(paths, pathGlobFilter="*.json").where(text.rlike(r"\S"))
+        lines = self.spark.read.text(paths, pathGlobFilter=_JSON_FILES).where(text.rlike(r"\S"))
         is_whole = file.isin([name for (name,) in lines.where(~is_one_value(text)).select(file).distinct().collect()])
         refusal = F.raise_error(F.concat(file, F.lit(" is neither one JSON value nor one per line.")))
         listed = F.from_json(F.when(is_one_value(text), text).otherwise(refusal), ArrayType(self.schema), _READ_OPTIONS)
-        wholes = self.spark.read.text(paths, wholetext=True, pathGlobFilter="*.json").where(is_whole)
-        by_line = self._json_reader(pathGlobFilter="*.json").load(paths).where(~is_whole)
+        wholes = self.spark.read.text(paths, wholetext=True, pathGlobFilter=_JSON_FILES).where(is_whole)
+        by_line = self._json_reader(pathGlobFilter=_JSON_FILES).load(paths).where(~is_whole)
         return by_line.unionByName(wholes.select(F.inline(listed)))
 
-    def _write(self, placed: DataFrame) -> int:
-        rows = balanced(placed.drop("_record_key"), self.levels)
-        return write_counted(rows, "json", str(self.path), self.levels, timestampFormat=ISO_MICROS_FORMAT)
+    def _write(self, placed: DataFrame, key: Sequence[str]) -> int:
+        records = placed.drop("_record_key")
+        volume = volume_of(records, key)
+        rows = for_writing(records, self.levels, key, volume)
+        compression = "gzip" if volume.total > PLAIN_BYTES else "none"
+        options = {"timestampFormat": ISO_MICROS_FORMAT, "compression": compression}
+        return write_counted(rows, "json", str(self.path), self.levels, **options)
 
     def _stored_keys(self, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
         """The keys in the files that some folders hold now. Files that the key table lacks are entered first."""

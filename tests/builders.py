@@ -56,6 +56,25 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that all tasks of an action write for shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def noise(seed: Column, length: int) -> Column:
+    """Text that a shuffle cannot compress."""
+    parts = F.transform(F.sequence(F.lit(1), F.lit(length // 64)), lambda n: F.sha2(F.concat_ws("/", seed, n), 256))
+    return F.array_join(parts, "")
+
+
 def feed_table(feed: Feed, records: Iterable[Record]) -> pa.Table:
     return pa.Table.from_pylist(list(records), schema=to_arrow_schema(StructType.fromDDL(feed.schema)))
 

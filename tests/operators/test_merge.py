@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from daytrail.operators import lookup
 from daytrail.operators.lookup import DuplicateKeyError
 from daytrail.operators.merge import insert_missing, replace_groups, replace_partitions, save, upsert, upsert_preferred
-from tests.builders import final_plan, frame, values
+from tests.builders import final_plan, frame, noise, shuffled_bytes, values
 
 SCHEMA = "id int, day string, value int"
 
@@ -120,3 +120,22 @@ def test_save_merges_with_a_key_and_replaces_without_one(spark, table):
     assert values(table.read()) == [("only",)]
     with pytest.raises(TypeError, match="list"):
         save(table, [("x",)])
+
+
+def test_a_merge_shuffles_its_batch_once(spark, lake):
+    def rows(first, value):
+        day, text = F.floor(F.col("id") / 100).alias("day"), noise(F.col("id"), 1024).alias("text")
+        return spark.range(first, first + 2000).select("id", day, F.lit(value).alias("value"), text)
+
+    table, batch_bytes = lake.table("silver/wide"), 2000 * 1024
+    assert batch_bytes / 2 < shuffled_bytes(spark, lambda: merge_by_value(table, rows(0, 1))) < 1.3 * batch_bytes
+    assert batch_bytes / 2 < shuffled_bytes(spark, lambda: merge_by_value(table, rows(1990, 2))) < 1.4 * batch_bytes
+    assert values(table.read(), "id", "value") == [(n, 1 if n < 1990 else 2) for n in range(3990)]
+
+
+def test_the_repeats_of_a_hot_key_are_dropped_before_the_shuffle(spark, lake, monkeypatch):
+    monkeypatch.setattr("daytrail.operators.layout.TASK_BYTES", 100_000)
+    rows = spark.range(2000).select(F.lit(1), F.lit("a"), "id", noise(F.col("id"), 1024))
+    table = lake.table("silver/hot")
+    assert shuffled_bytes(spark, lambda: merge_by_value(table, rows.toDF("id", "day", "value", "text"))) < 200_000
+    assert values(table.read(), "id", "value") == [(1, 1999)]

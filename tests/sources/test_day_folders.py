@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytrail.days import DayRange
-from tests.builders import at, frame, values
+from tests.builders import at, frame, noise, shuffled_bytes, values
 
 SCHEMA = "id int, time timestamp, tags array<string>"
 RECORDS = [
@@ -99,3 +99,16 @@ def test_a_missing_or_empty_day_is_an_error(folders):
     (Path(str(folders.path)) / "2026_02_03").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="2026-02-03"):
         folders.read_day()
+
+
+def test_a_large_batch_is_compressed_unshuffled_and_read_along_with_plain_files(spark, folders, monkeypatch):
+    tags = F.array_repeat(noise(F.col("id"), 512), 8).alias("tags")
+    records = spark.range(2000, numPartitions=4).select(F.col("id").cast("int"), F.lit(at("2026-02-01")), tags)
+    records = records.toDF("id", "time", "tags")
+    assert shuffled_bytes(spark, lambda: folders.store(records.where("id > 0"), ["id"], "time")) < 200_000
+    assert folders.path.size() < 2000 * 512 * 2
+
+    monkeypatch.setattr("daytrail.operators.lookup.BROADCAST_BYTES", 1000)
+    assert [folders.store(records, ["id"], "time") for _ in range(2)] == [1, 0]
+    assert folders.path.glob("*/*.json") and folders.path.glob("*/*.json.gz")
+    assert values(folders.read(), *records.columns) == values(folders.read_day(), *records.columns) == values(records)
