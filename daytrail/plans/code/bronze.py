@@ -73,7 +73,8 @@ def store_daily_events(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> i
         lambda: daily_events(lake).store(kept, ["record_id"], "partition_date"),
         lambda: unreadable_events(lake).store(unreadable, ["record_id"], _day_just_ended()),
     ]
-    stored, _ = run_together(lake.spark, writes)
+    with cached(kept, fill=False), cached(unreadable, fill=False):
+        stored, _ = run_together(lake.spark, writes)
     return stored
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.days import ALL_DAYS, DayRange
-from daytrail.operators.lookup import lookup
+from daytrail.operators.lookup import broadcast_if_small, lookup
 from daytrail.operators.ranking import keep_latest
-from daytrail.session import run_together
+from daytrail.session import cached, run_together
 from daytrail.sources.day_folders import DayFolders
 from daytrail.sources.feeds import CONSOLE_FETCHES, TITLE_DETAILS, Feeds
 from daytrail.sources.lake import Lake
@@ -67,7 +67,8 @@ def store_console_bronze(feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) ->
         lambda: totals_folders(lake).store(fetches, ["fetch_id"], "fetched_at"),
         lambda: details_folders(lake).store(revised, ["title_id", "revision"], "processed_date"),
     ]
-    return run_together(lake.spark, writes)[0]
+    with cached(revised, fill=False):
+        return run_together(lake.spark, writes)[0]
 
 
 def from_console_bronze(feeds: Feeds, lake: Lake) -> Feeds:
@@ -75,11 +76,12 @@ def from_console_bronze(feeds: Feeds, lake: Lake) -> Feeds:
 
     def fetches(days: DayRange) -> DataFrame:
         profiles, totals = profile_folders(lake).read(days), totals_folders(lake).read(days)
-        return profiles.join(totals, list(_FETCH)).drop("folder")
+        # Compressed files look small enough to broadcast long after their rows have stopped being so.
+        return profiles.join(totals.hint("merge"), list(_FETCH)).drop("folder")
 
     def details(days: DayRange) -> DataFrame:
         newest = keep_latest(details_folders(lake).read(days), ["title_id"], ["processed_date", "revision"])
-        return newest.select("title_id", F.array("detail").alias("details"))
+        return broadcast_if_small(newest.select("title_id", F.array("detail").alias("details")))
 
     return feeds.reading(CONSOLE_FETCHES, fetches).reading(TITLE_DETAILS, details)
 

@@ -6,7 +6,7 @@ from datetime import date
 from daytrail.plans.console import bronze
 from daytrail.plans.console.progress import playtime_between_snapshots
 from daytrail.plans.console.silver import GAME_PROFILES, GAME_TOTALS
-from tests.builders import at, values
+from tests.builders import at, final_plan, values
 
 PLAYED = "2026-01-01T10:00:00Z"
 
@@ -84,3 +84,12 @@ def test_a_rerun_revises_what_the_store_knew(feeds_of, lake):
         known = [{"title_id": "game", "details": [{"country": country}]}] if country else []
         bronze.store_console_bronze(feeds_of(console_fetches=fetches, title_details=known), lake)
     assert values(bronze.latest_details(lake), "revision", "detail.country") == [(4, "AA")]
+
+
+def test_stored_details_are_broadcast_and_stored_fetches_never(feeds_of, lake, settings):
+    bronze.store_console_bronze(feeds_of(console_fetches=[fetch(1, 3, title("good"))], title_details=STORE), lake)
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    for estimate_limit in ("-1", "10m"):
+        settings({"spark.sql.autoBroadcastJoinThreshold": estimate_limit})
+        plan = final_plan(GAME_TOTALS.valid_rows(bronze.from_console_bronze(feeds_of(), lake)))
+        assert "BroadcastHashJoin [struct(title_id" in plan and "SortMergeJoin [fetch_id" in plan
