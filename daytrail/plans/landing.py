@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from daytrail.days import ALL_DAYS, DayRange
 from daytrail.operators.columns import union_all
+from daytrail.operators.layout import in_ranges, volume_of
 from daytrail.operators.merge import insert_missing
 from daytrail.session import cached, run_together
 from daytrail.sources.day_folders import DayFolders
@@ -56,9 +57,13 @@ class Landing(ABC):
         return lake.folders(f"quarantine/{self.name}", f"{self.feed.schema}, reason string")
 
     def land(self, requests: DataFrame, lake: Lake) -> LandingReport:
-        """Store or reject every request that the lake does not hold yet."""
+        """Store or reject every request that the lake does not hold yet.
+
+        The requests are first dealt out by arrival and by the size of their bodies, however few files they came in.
+        """
         kind = F.col(self.kind_column) if self.kind_column else None
-        with cached(self.route(requests)) as routed:
+        dealt = in_ranges(requests, ["received_at", *_KEY], volume_of(requests, _KEY))
+        with cached(self.route(dealt)) as routed:
             if not self.by_arrival_day:
                 filed = routed.where("reason is null").select(F.to_date("received_at").alias("arrival_date"), "day")
                 insert_missing(lake.register(self._filing_key), filed.distinct(), ["arrival_date", "day"], ())
@@ -70,7 +75,7 @@ class Landing(ABC):
 
     def run(self, feeds: Feeds, lake: Lake, days: DayRange = ALL_DAYS) -> LandingReport:
         """Land what arrived on some days."""
-        return self.land(feeds.read_for_parsing(self.feed, days), lake)
+        return self.land(feeds.read(self.feed, days), lake)
 
     def filed_under(self, lake: Lake, days: Container[date]) -> DataFrame:
         """The stored requests in the folders of some days, as rows of the feed again."""

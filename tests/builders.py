@@ -103,6 +103,11 @@ def batch(request_id: int, *points: Any, received: str = "2026-02-04 06:00", use
     return request(request_id, {"locations": list(points)}, received, user_id)
 
 
+def bulky_batches(count: int, body_bytes: int) -> list[Record]:
+    """Batches of one moment whose bodies take next to no room once compressed."""
+    return [request(n, {"locations": [], "trip": "x" * body_bytes}) for n in range(count)]
+
+
 def cache_entry(geohash: str, address: str | None, expires: str = "2026-03-20", components: Any = None) -> Record:
     return {
         "geohash": geohash,

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daytrail.plans.location.landing import LocationLanding
 from daytrail.session import build_session
 from daytrail.sources.feeds import Feeds
 from daytrail.sources.lake import Lake
@@ -78,3 +80,17 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def routed_bytes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Gains the bytes of the bodies in each task whenever GPS batches are routed."""
+    sizes, route = [], LocationLanding.route
+
+    def measured(landing: LocationLanding, requests: DataFrame) -> DataFrame:
+        tasks = requests.select(F.spark_partition_id().alias("task"), F.octet_length("body").alias("size"))
+        sizes.extend(size for _, size in tasks.groupBy("task").sum("size").collect())
+        return route(landing, requests)
+
+    monkeypatch.setattr(LocationLanding, "route", measured)
+    return sizes

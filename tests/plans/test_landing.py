@@ -8,7 +8,18 @@ from daytrail.plans.landing import LandingReport
 from daytrail.plans.location.landing import LOCATION_LANDING
 from daytrail.plans.screen.landing import SCREEN_TIME_LANDING
 from daytrail.sources.feeds import HEALTH_UPLOADS, LOCATION_BATCHES, SCREEN_REPORTS
-from tests.builders import ABSENT, batch, desktop_report, phone_report, point, request, upload, values, wrapped
+from tests.builders import (
+    ABSENT,
+    batch,
+    bulky_batches,
+    desktop_report,
+    phone_report,
+    point,
+    request,
+    upload,
+    values,
+    wrapped,
+)
 
 
 def test_gps_batches_are_stored_whole_or_rejected_and_never_twice(feeds_of, lake):
@@ -67,3 +78,11 @@ def test_uploads_are_stored_decoded_and_can_feed_the_silver_job(feeds_of, lake):
         (3, None, None, None, None, "no_data_type"),
     ]
     assert values(READINGS.compute(HEALTH_LANDING.feeding(feeds_of(), lake)), "step_count_steps") == [(12.0,)]
+
+
+def test_a_task_gets_a_bounded_share_of_the_bodies_in_a_small_file(feeds_of, lake, monkeypatch, routed_bytes):
+    monkeypatch.setattr("daytrail.operators.layout.TASK_BYTES", 100_000)
+    feeds = feeds_of(location_batches=bulky_batches(400, 5000))
+    assert LOCATION_LANDING.run(feeds, lake) == LandingReport(stored=400, rejected=0)
+    assert max(routed_bytes) < 150_000
+    assert values(LOCATION_LANDING.requests(lake)) == values(feeds.read(LOCATION_BATCHES))
