@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from daytrail.streaming.runner import CATCH_UP, Pace, run_to_end, start_batches
 
 def start_landing(landing: Landing, feeds: Feeds, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Start landing one kind of request."""
-    return start_batches(landing.name, feeds, landing.feed, partial(landing.land, lake=lake), lake, pace)
+    # A landing deals out each batch itself, so the stream need not spread the feed first.
+    feed = replace(landing.feed, packed=False)
+    return start_batches(landing.name, feeds, feed, partial(landing.land, lake=lake), lake, pace)
 
 
 def folder_counts(lake: Lake) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from daytrail.expected import expected_sql
 from daytrail.plans.code.silver import CODE_ACTIVITY
 from daytrail.plans.jobs import LANDINGS
+from daytrail.plans.location.landing import LOCATION_LANDING
 from daytrail.plans.location.silver import POINTS
 from daytrail.plans.music.artists import ARTIST_HISTORY
 from daytrail.plans.screen.silver import DESKTOP_APPS, PHONE_DAYS
@@ -33,12 +34,12 @@ from daytrail.sources.feeds import (
 )
 from daytrail.sources.table import Table
 from daytrail.streaming import totals
-from daytrail.streaming.landing import start_landing
+from daytrail.streaming.landing import folder_counts, start_landing
 from daytrail.streaming.plays import play_log, start_play_log
 from daytrail.streaming.positions import POSITIONS_KEY, start_last_position
 from daytrail.streaming.runner import Pace, run_to_end
 from daytrail.streaming.silver import start_silver
-from tests.builders import feed_table, play, play_fetch, values
+from tests.builders import bulky_batches, feed_table, play, play_fetch, values
 from tests.comparison import assert_same_rows, run_sql
 
 FILE_BY_FILE = Pace(max_files=1)
@@ -100,6 +101,14 @@ def test_landing(data_dir, feeds, lake, monkeypatch, landing):
     assert_equals_statement(landing.receipts(lake), landing.name, data_dir)
 
 
+def test_a_backlog_is_landed_in_bounded_shares(feeds, lake, monkeypatch, routed_bytes):
+    monkeypatch.setattr("daytrail.operators.layout.TASK_BYTES", 100_000)
+    deliver(feeds, LOCATION_BATCHES, feed_table(LOCATION_BATCHES, bulky_batches(400, 5000)))
+    run_to_end(start_landing(LOCATION_LANDING, feeds, lake))
+    assert max(routed_bytes) < 150_000
+    assert values(folder_counts(lake), "folder", "requests") == [("2026_02_04", 400)]
+
+
 @pytest.mark.parametrize(
     "jobs", [[POINTS], [PHONE_DAYS, DESKTOP_APPS], [ARTIST_HISTORY], [CODE_ACTIVITY]], ids=lambda jobs: jobs[0].name
 )
