@@ -39,6 +39,8 @@ logger = logging.getLogger(__name__)
 
 SEQUENCES_PER_BATCH = 256
 
+# Each word becomes several 64-bit values, and small slices keep those in the processor's cache.
+_SLICE_BYTES = 1 << 18
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 _SUMMARY = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "n_tokens", "ids_crc32")])
 
@@ -126,7 +128,7 @@ def _write_range(
     documents = (
         document
         for batch in batches
-        for rows, texts in text_slices(batch["text"])
+        for rows, texts in text_slices(batch["text"], _SLICE_BYTES)
         for document in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(texts), strict=True)
     )
     packed = _pack(documents, np.dtype(encoder.typecode), length)

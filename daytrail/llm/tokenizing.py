@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import batched, chain, count, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from daytrail.llm.arrays import decoded
+from daytrail.llm.arrays import decoded, offsets, ranges
+from daytrail.llm.known_words import KnownWords, Runs
 
-# Each Python worker remembers the ids of up to this many words, which takes about 70 MB.
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 32
 _WORDS_AT_ONCE = 128
 _MARK = b" ^ "
 _PROBE = " It's 12 o'clock,\tsaid  Zoë.\r\n\nThe\x0bend\x0c! "
 
+# The steps by which tokenizers like CLIP's make one lower-case piece of each run of letters.
+_LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLITTING = [
+    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin, Greek and Cyrillic letters, of which no two combine into one character.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# Stops are the punctuation below "A" that has no part in a special token like <|endoftext|>.
+_IS_STOP = np.isin(np.arange(ord("A")), list(b"!\"#$%&'()*+,-./:;=?@"))
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -36,27 +49,14 @@ class Encoding:
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), end_id)
 
 
-class _KnownWords(dict):
-    """Ids by word. A new word gets a blank to be filled in later, so that each word is looked up only once."""
-
-    def __init__(self, entries: Iterable[tuple[bytes, bytes]] = ()) -> None:
-        super().__init__(entries)
-        self._blanks: dict[bytes, bytearray] = {}
-
-    def __missing__(self, word: bytes) -> bytearray:
-        return self._blanks.setdefault(word, bytearray())
-
-    def take_new(self) -> Iterable[tuple[bytes, bytearray]]:
-        """The words that were missing since the last call, with their blanks."""
-        blanks, self._blanks = self._blanks, {}
-        return blanks.items()
-
-
 class Encoder:
     """Gives each text's ids as bytes: 16 bits each if the vocabulary allows, else 32.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each word is then encoded once
-    and remembered, which is several times as fast and gives the same ids. Other tokenizers get whole texts.
+    If the tokenizer drops white space, a text's ids are those of its words in a row. Words are then remembered, in
+    84 MB for 16-bit ids, which is several times as fast and gives the same ids. Other tokenizers get whole texts.
+
+    Normalizing and splitting a new word costs more than its merges. So where those steps are known to leave a run of
+    letters in one piece, such a word goes straight to the tokenizer's model, and a stop after it is a word of its own.
     """
 
     def __init__(self, encoding: Encoding) -> None:
@@ -65,24 +65,46 @@ class Encoder:
         self._tokenizer.no_padding()
         self.typecode = "H" if max(encoding.end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self._end = array(self.typecode, [encoding.end_id]).tobytes()
-        self._known = _KnownWords()
+        long_words = KnownWords(self._encode_new, self.typecode, width=32, slot_bits=18)
+        self._known = KnownWords(long_words, self.typecode, width=16, slot_bits=21)
+        self._model = _model_of_letter_runs(json.loads(self._tokenizer.to_str()))
+        spelling = self._spell_letters() if self._model else {}
+        self._letters, self._spelling = frozenset(spelling), str.maketrans(spelling | {" ": " "})
+        self._ends_letter = np.zeros((256, 256), bool)
+        for *lead, last in map(str.encode, spelling):
+            self._ends_letter[lead or slice(None), last] = True
         self.by_word = self._drops_white_space()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, followed by the end id."""
         if not self.by_word:
             return [ids + self._end for ids in self._encode_each(texts)]
-        known = self._known
-        pieces = [list(map(known.__getitem__, text.split())) for text in texts]
-        for words in batched(known.take_new(), _WORDS_AT_ONCE):
-            for (word, blank), ids in zip(words, self._encode_words([word for word, _ in words]), strict=True):
-                blank += ids
-                if len(word) <= _LONGEST_REMEMBERED_WORD:
-                    known[word] = ids
-        if len(known) > _REMEMBERED_WORDS:
-            # The words that came first are the frequent ones, so the later third makes room.
-            self._known = _KnownWords(islice(known.items(), 2 * _REMEMBERED_WORDS // 3))
-        return [b"".join(own) + self._end for own in pieces]
+        words = _words(b" ".join([b"", *texts, b""]), self._ends_letter)
+        found = self._known(_without_capitals(words) if self._model else words)
+        ids = found.values.take(ranges(found.starts, found.lengths))
+        first_words = np.searchsorted(words.starts, offsets([len(text) + 1 for text in texts]))
+        bounds = offsets(found.lengths)[first_words].tolist()
+        return [ids[start:end].tobytes() + self._end for start, end in pairwise(bounds)]
+
+    def _encode_new(self, runs: Runs) -> Runs:
+        spaced = runs.values.take(ranges(runs.starts, runs.lengths + 1))
+        spaced[offsets(runs.lengths + 1)[1:] - 1] = ord(" ")
+        words = spaced.tobytes().decode("utf-8", "replace").split(" ")[:-1]
+        distinct = set(words)
+        plain = list(filter(self._letters.issuperset, distinct))
+        others = list(distinct.difference(plain))
+
+        ids, bounds, id_of = array(self.typecode), [0], attrgetter("id")
+        for word in " ".join(plain).translate(self._spelling).split():
+            ids.extend(map(id_of, self._model.tokenize(word)))
+            bounds.append(len(ids))
+        for batch in batched(map(str.encode, others), _WORDS_AT_ONCE):
+            for own in self._encode_words(list(batch)):
+                ids.frombytes(own)
+                bounds.append(len(ids))
+        places, bounds = dict(zip(chain(plain, others), count())), np.array(bounds)
+        encoded = Runs(np.frombuffer(ids, self.typecode), bounds[:-1], np.diff(bounds))
+        return encoded.only(np.fromiter(map(places.get, words), np.intp))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """One call for all words, with a mark after each, halves the cost. Words that hold the mark go one by one."""
@@ -105,6 +127,49 @@ class Encoder:
             return False
         return b"".join(self._encode_each(probe.split())) == self._encode_each([probe])[0]
 
+    def _spell_letters(self) -> dict[str, str]:
+        """What the model gets for each letter that is treated alike in all places of a word."""
+
+        def pieces(text: str) -> list[str]:
+            normal = self._tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        return {letter: own for letter, own in alone.items() if pieces(f"{letter}a{letter}") == [f"{own}a{own}"]}
+
+
+def _model_of_letter_runs(definition: dict) -> BPE | None:
+    """A tokenizer's model if it gets each run of letters as one piece. It has no cache, as it sees only new words."""
+    options = {name: value for name, value in definition["model"].items() if value is not None}
+    if (
+        options.pop("type") == "BPE"
+        and definition["normalizer"] == {"type": "Sequence", "normalizers": _LOWERING}
+        and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _SPLITTING}
+        and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in definition["added_tokens"])
+    ):
+        return BPE(**options | {"merges": list(map(tuple, options["merges"]))}, cache_capacity=0)
+    return None
+
+
+def _words(text: bytes, ends_letter: np.ndarray) -> Runs:
+    """Cut a text that begins and ends with a space at white space, and before a stop if two bytes end a letter."""
+    data = np.frombuffer(text, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    opens, closes = in_word[1:] > in_word[:-1], in_word[1:] < in_word[:-1]
+    cuts = np.flatnonzero(in_word & (data < ord("A")))
+    cuts = cuts[_IS_STOP[data[cuts]] & ends_letter[data[cuts - 2], data[cuts - 1]]]
+    opens[cuts - 1] = closes[cuts - 1] = True
+    before = np.flatnonzero(opens)
+    return Runs(data, before + 1, np.flatnonzero(closes) - before)
+
+
+def _without_capitals(words: Runs) -> Runs:
+    """Lower A-Z at the start of each word, unless what follows is U+0300 or above and so may combine with it."""
+    data, initials = words.values.copy(), words.values[words.starts]
+    capitals = words.starts[(initials >= ord("A")) & (initials <= ord("Z"))]
+    data[capitals[data[capitals + 1] < "\u0300".encode()[0]]] += ord("a") - ord("A")
+    return Runs(data, words.starts, words.lengths)
+
 
 @lru_cache(maxsize=1)
 def encoder_for(encoding: Encoding) -> Encoder:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import zlib
 from itertools import accumulate
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from daytrail.llm import tokenizing
 from daytrail.llm.token_files import MappedSequences, read_token_documents, write_token_files
 from daytrail.llm.tokenizing import Encoder, Encoding
 from tests.builders import values
@@ -43,6 +45,43 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(encoder, plain_ids, texts):
     assert [np.frombuffer(ids, encoder.typecode).tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
+def ids_of(encoder, texts):
+    return [np.frombuffer(ids, encoder.typecode).tolist() for ids in encoder.encode([text.encode() for text in texts])]
+
+
+def test_new_words_of_letters_are_not_normalized_and_split_one_by_one(monkeypatch):
+    encoder, sent = Encoder(Encoding.from_file("word_bpe_49k.json", end_id=1)), []
+    encode_each = encoder._encode_each
+    monkeypatch.setattr(encoder, "_encode_each", lambda texts: sent.extend(texts) or encode_each(texts))
+    encoder.encode(["Wandering herons, Größe, café. Привет, κόσμε".encode()])
+    assert set(b" ".join(sent).split()) <= {b",", b".", b"^"}
+
+
+def test_each_character_is_encoded_as_in_the_whole_text(encoder, plain_ids):
+    pattern = "_ __, a_ _a. A_._b I_ J_ it's_!? _'ll a_'s a=\u0338_ <|Endoftext|>_<|endoftext|>_"
+    texts = [pattern.replace("_", chr(code)) for code in range(0x600)]
+    assert ids_of(encoder, texts) == ids_of(encoder, texts) == list(map(plain_ids, texts))
+
+
+def test_words_that_share_a_slot_or_a_beginning_keep_their_own_ids(monkeypatch, encoding, plain_ids):
+    known_words = tokenizing.KnownWords
+    monkeypatch.setattr(tokenizing, "KnownWords", lambda *given, width, slot_bits: known_words(*given, width, 1))
+    encoder = Encoder(encoding)
+    words = [stem[:n] + end for stem in ("the" * 12, "7" * 36) for n in range(36) for end in ("", "\0", "s", "\xa0")]
+    for text in [*words, *reversed(words), *[" ".join(words)] * 2]:
+        assert ids_of(encoder, [text]) == ids_of(encoder, [text]) == [plain_ids(text)]
+
+
+@pytest.mark.parametrize("added", [[], ["heron", "e.g"]])
+def test_other_steps_and_added_words_are_left_to_the_tokenizer(added):
+    definition = json.loads(Encoding.from_file("word_bpe_49k.json", end_id=1).definition)
+    tokenizer = Tokenizer.from_str(json.dumps(definition if added else definition | {"normalizer": None}))
+    tokenizer.add_tokens(added)
+    text = "Wandering herons, e.g. Grey ones."
+    expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 70_000]
+    assert ids_of(Encoder(Encoding(tokenizer.to_str(), 70_000)), [text]) == [expected]
+
+
 def test_files_give_back_every_id_in_order(spark, settings, tmp_path, encoding, plain_ids):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None, "No id."), (-5, None), (0, ""), (2, prose(1, 30_000)), (3, "Twice."), (3, "Twice.")]
