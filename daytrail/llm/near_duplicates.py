@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytrail.llm.arrays import offsets, text_function
-from daytrail.llm.frames import digest, ids_and_texts, read_table, stored, whole_text
+from daytrail.llm.frames import digest, ids_and_texts, read_table, stored, whole_text, working_tables
 from daytrail.llm.minhash import MinHash, word_shingles
-from daytrail.llm.similarity import Room, band_entries, near_copy_groups, with_first_of_group
+from daytrail.llm.similarity import Room, band_entries, near_copy_groups, shared_buckets, with_first_of_group
 
 _BLOCK = Room(texts=4096, text_bytes=4 << 20)
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("band_keys", pa.list_(pa.int64()))])
@@ -37,7 +37,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     sketched = stored(sketched.select("doc_id", "digest", "owner", "sketch.*"))
 
     banded = sketched.where("n_shingles > 0").select("owner", "band_keys")
-    groups = near_copy_groups(docs, banded, _entries, sketched.count(), minhash, block)
+    with working_tables(docs.sparkSession) as store:
+        buckets = store(shared_buckets(banded, "owner", _entries, sketched.count(), minhash))
+        groups = near_copy_groups(docs, buckets, minhash, block)
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("first")), "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     return with_first_of_group(sketched, groups, F.col("doc_id")).select(

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from daytrail.llm.arrays import BETWEEN_SPACES, merge_spans, split_words, text_slices
 from daytrail.llm.frames import stored, with_total_before, working_tables
 from daytrail.llm.shared_keys import shared_entries
+from daytrail.llm.sieve import Sieve
 from daytrail.llm.union_find import union_find
 from tests.builders import frame, values
 from tests.llm.corpus import least_reachable
@@ -90,6 +92,27 @@ def test_copies_of_a_row_send_one_entry_per_task(spark):
     assert set(found) == {(1, False), (2, True)} and len(found) <= 4
 
 
+def test_keys_with_the_same_few_owners_are_one_bucket_and_no_bucket_is_split(spark):
+    layout = np.dtype([("key", "i8"), ("owner", "i8")])
+
+    def entries_of(batch):
+        yield np.array([tuple(row.values()) for row in batch.to_pylist()], layout)
+
+    here = [(key, owner) for key in range(1, 20) for owner in range(key)] + [(key, 50) for key in range(100, 125)]
+    there = [(key, 99) for key in [*range(1, 20), *range(100, 125)]]
+    one, other = (frame(spark, rows, "key long, owner long").coalesce(1) for rows in (here, there))
+    found = shared_entries(one.union(other), ["key", "owner"], entries_of, layout, 0)
+    buckets = found.groupBy("bucket").agg(F.sort_array(F.collect_set("owner"))).collect()
+    assert sorted(owners for _, owners in buckets) == sorted([[50, 99], *([*range(key), 99] for key in range(1, 20))])
+
+
+@pytest.mark.parametrize(("most_bytes", "most_others"), [(1 << 20, 0.03), (256, 0.3)])
+def test_a_sieve_passes_all_of_its_hashes_and_few_others(spark, most_bytes, most_others):
+    own, others = np.split(np.random.default_rng(1).integers(-(2**63), 2**63, 10_500), [500])
+    sieve = Sieve(frame(spark, [(value,) for value in own.tolist()], "owner long"), most_bytes)
+    assert sieve.passes(own).all() and sieve.passes(others).mean() < most_others
+
+
 def test_union_find_unites_chains_and_hubs_that_span_many_tasks(spark):
     chain = random.Random(2).sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300)), (2000, 2001), (2001, 2000)]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from daytrail.expected import expected_sql
 from daytrail.llm import similarity
-from daytrail.llm.minhash import MinHash, circulant_signatures, permutations, word_shingles
+from daytrail.llm.minhash import MinHash, character_shingles, circulant_signatures, permutations, word_shingles
 from daytrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_components, near_duplicates
 from daytrail.llm.similarity import Overlaps, Room
 from tests.builders import values
@@ -34,6 +34,16 @@ def test_signatures_are_the_minima_under_circular_shifts_of_one_permutation():
     assert circulant_signatures(shingles, 40, 10).tolist() == expected
 
 
+@pytest.mark.parametrize("bits", [8, 12, 16])
+def test_long_short_and_repetitive_texts_all_get_their_exact_minima(bits):
+    texts = [*(prose(n, 2 * n + 1) for n in range(200)), "ab" * 3000, "x"]
+    shingles = character_shingles([text.encode() for text in texts], 7)
+    first, second = permutations(bits)
+    places = [first[distinct >> np.uint64(64 - bits)] for distinct in shingles.sets()]
+    expected = [second.take(own[:, None] + np.arange(125), mode="wrap").min(axis=0).tolist() for own in places]
+    assert circulant_signatures(shingles, 125, bits).tolist() == expected
+
+
 def test_bands_find_every_pair_at_the_threshold_and_no_unrelated_one():
     minhash = MinHash(word_shingles, 1, 0.85, coordinates=256, universe_bits=20, miss_chance=1e-5)
     texts = [" ".join(f"w{pair}x{n}" for n in range(words)).encode() for pair in range(3000) for words in (17, 20)]
