@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from daytrail.llm.arrays import offsets, text_function
 from daytrail.llm.frames import digest, ids_and_texts, read_table, stored, whole_text, working_tables
 from daytrail.llm.minhash import MinHash, word_shingles
+from daytrail.llm.sieve import maybe_among
 from daytrail.llm.similarity import Room, band_entries, near_copy_groups, shared_buckets, with_first_of_group
 
 _BLOCK = Room(texts=4096, text_bytes=4 << 20)
@@ -39,7 +40,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     banded = sketched.where("n_shingles > 0").select("owner", "band_keys")
     with working_tables(docs.sparkSession) as store:
         buckets = store(shared_buckets(banded, "owner", _entries, sketched.count(), minhash))
-        groups = near_copy_groups(docs, buckets, minhash, block)
+
+        # Most texts have no bucket in common with another, and those need not be shuffled.
+        texts = docs.where(maybe_among(F.xxhash64("text"), buckets.select("owner")))
+        groups = near_copy_groups(texts, buckets, minhash, block)
     component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("first")), "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     return with_first_of_group(sketched, groups, F.col("doc_id")).select(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytrail.llm.shipping import ship_library
+
 _MOST_BYTES = 16 << 20
 
 
@@ -25,3 +28,14 @@ class Sieve:
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """For each hash, whether it may be among those that the sieve was made of."""
         return self._words[(hashes >> 6) % len(self._words)] >> (hashes & 63) & 1 == 1
+
+
+def maybe_among(value: Column, hashes: DataFrame) -> Column:
+    """Whether a hash passes the ``Sieve`` of ``hashes``, which is made and broadcast now. Python sees only the hash."""
+    ship_library(hashes.sparkSession)
+    sieve = hashes.sparkSession.sparkContext.broadcast(Sieve(hashes))
+
+    def passes(values: pa.Array) -> pa.Array:
+        return pa.array(sieve.value.passes(values.to_numpy()))
+
+    return F.arrow_udf(passes, "boolean")(value)

@@ -121,8 +121,14 @@ def with_first_of_group(rows: DataFrame, groups: DataFrame, place: Column) -> Da
 
 
 def _candidates(texts: DataFrame, buckets: DataFrame) -> DataFrame:
-    sharing = texts.select("text", F.xxhash64("text").alias("owner")).join(buckets.where("size(keys) > 0"), "owner")
-    distinct = sharing.withColumn("digest", digest("text")).dropDuplicates(["digest"])
+    """Each distinct text in a bucket, with its ``keys``. Unlike a join, grouping drops copies before it shuffles."""
+    owned = texts.select("text", F.xxhash64("text").alias("owner"))
+    both = owned.unionByName(buckets.where("size(keys) > 0"), allowMissingColumns=True)
+    grouped = both.groupBy("owner").agg(
+        F.collect_set("text").alias("texts"), F.first("keys", ignorenulls=True).alias("keys")
+    )
+    sharing = grouped.where("keys is not null").select("owner", "keys", F.explode("texts").alias("text"))
+    distinct = sharing.withColumn("digest", digest("text"))
     return distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.octet_length("text")})
 
 

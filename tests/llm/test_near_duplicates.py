@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from daytrail.expected import expected_sql
 from daytrail.llm import similarity
+from daytrail.llm.frames import stored
 from daytrail.llm.minhash import MinHash, character_shingles, circulant_signatures, permutations, word_shingles
 from daytrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_components, near_duplicates
 from daytrail.llm.similarity import Overlaps, Room
-from tests.builders import values
+from tests.builders import shuffled_bytes, values
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose
@@ -98,6 +99,16 @@ def test_a_hot_group_loses_no_link_when_its_buckets_are_cut_into_blocks(spark, m
     assert 20 < len({row[2] for row in expected}) < 130
 
 
+@pytest.mark.parametrize("seeds", [range(100), [0] * 100], ids=["unrelated", "equal"])
+def test_unrelated_texts_and_exact_copies_stay_out_of_the_shuffles(spark, settings, seeds):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    texts = [*(prose(seed, 6_000) for seed in seeds), edited(prose(0, 6_000), 5, 0)]
+    docs, found = stored(documents(spark, enumerate(texts))), []
+    moved = shuffled_bytes(spark, lambda: found.extend(values(near_duplicates(docs), "doc_id", "component_id")))
+    assert found == list(enumerate([*seeds, 0]))
+    assert moved < sum(map(len, texts)) / 4
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(4, 200), prose(5, 200)
     rows = [(7, text), (7, text), (None, text), (9, edited(text, 1, 0)), (None, other), (3, None), (3, None), (4, "")]
